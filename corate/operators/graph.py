@@ -4,13 +4,13 @@ Where the result allows it, a job walks from movie to user to movie along the ra
 linear in the ratings, while the edges between movies grow with the square of a history.
 """
 
-from collections.abc import Callable
 from itertools import cycle
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from corate.functions.numbers import at_nine_decimals
+from corate.operators.iteration import STEPS_PER_CUT, iterate
 from corate.operators.matrix import strongest_neighbors, totals_without_matrix
 from corate.operators.pairs import mirror
 from corate.operators.ranking import top_per_group
@@ -18,18 +18,6 @@ from corate.operators.ratings import USER_ITEM
 from corate.operators.skew import KeySplit, spread
 from corate.sources.scratch import materialize, materialize_counted
 
-# An iterative job stores its state after this many steps, which cuts its lineage.
-STEPS_PER_CUT = 4
-
-
-def iterate(state: DataFrame, step: Callable[[DataFrame], DataFrame], times: int) -> DataFrame:
-    """Apply ``step`` a fixed number of times and return the stored result."""
-    for done in range(1, times + 1):
-        state = step(state)
-        if done % STEPS_PER_CUT == 0 or done == times:
-            state = materialize(state)
-    return state
-
 
 def pagerank(interactions: DataFrame, iterations: int = 15, damping: float = 0.85) -> DataFrame:
     """Each movie's ``centrality`` for a walk that follows the counts in its matrix row.

@@ -7,6 +7,8 @@ which are summed on the spot. Two things keep the tasks even:
 * The raters of a popular movie are cut into shares, and each share gets a copy of the row.
 * If any row or history is long, the candidates are cut into stripes. An array then holds one
   stripe of a row, and a task owns one stripe of a user.
+
+A matrix that is counted to be small is broadcast instead.
 """
 
 from dataclasses import dataclass
@@ -22,6 +24,8 @@ from corate.sources.scratch import materialize_measured
 STRIPE_WIDTH = 1024
 # The cells of a row that a search for the best candidates looks at first.
 HEAD_WIDTH = 128
+# With about this many terms, the sums of a task still fit into the processor's cache.
+TERMS_PER_TASK = 400_000
 
 CANDIDATE = ["user_id", "stripe", "item_id"]
 
@@ -32,6 +36,7 @@ class Workload:
 
     totals: DataFrame
     raters: skew.KeySplit
+    n_cells: int
     n_stripes: int
     n_terms: float
     n_head_terms: float
@@ -58,6 +63,7 @@ class Workload:
             tallies.withColumn("shares", shares),
             keep=F.col("width") > 0,
             n_items=F.count("item_id"),
+            n_cells=F.sum("width"),
             n_hot=F.count_if(F.col("shares") > 1),
             n_negative=F.count_if(F.col("least") < 0),
             longest=F.max(F.when(F.isnull("item_id"), F.col("entries")).otherwise(F.col("width"))),
@@ -68,6 +74,7 @@ class Workload:
         return cls(
             totals=items.select("item_id", "total"),
             raters=skew.KeySplit(["item_id"], hot, measured["n_items"]),
+            n_cells=measured["n_cells"] or 0,
             n_stripes=ceil((measured["longest"] or 1) / STRIPE_WIDTH),
             n_terms=measured["n_terms"] or 0,
             n_head_terms=measured["n_head_terms"] or 0,
@@ -81,25 +88,39 @@ def multiply(profiles: DataFrame, cells: DataFrame, load: Workload) -> DataFrame
     The profile's movie becomes ``source_id`` and the cell's ``item_b`` becomes ``item_id``. All
     other columns of both sides are carried along, so pass only those that are needed.
     """
+    if load.n_stripes > 1:
+        return _ship_rows(profiles, cells, load, ["stripe"])
+    if load.n_cells * len(cells.columns) > skew.BROADCAST_VALUES:
+        terms = _ship_rows(profiles, cells, load, [])
+    else:
+        sources = _owned(profiles, load, []).withColumnRenamed("item_id", "source_id")
+        named = cells.withColumnsRenamed({"item_a": "source_id", "item_b": "item_id"})
+        terms = sources.join(F.broadcast(named), "source_id")
+    return terms.withColumn("stripe", F.lit(0))
+
+
+def per_candidate(terms: DataFrame) -> GroupedData:
+    """Group the rows of ``multiply`` by user and candidate, where they already lie."""
+    return terms.groupBy(*CANDIDATE)
+
+
+def _ship_rows(profiles: DataFrame, cells: DataFrame, load: Workload, stripe: list[str]) -> DataFrame:
     carried = [name for name in cells.columns if name not in ("item_a", "item_b")]
     pieces = cells.select(
         F.col("item_a").alias("item_id"),
         skew.share_of(["item_b"], load.n_stripes).alias("stripe"),
         F.struct(F.col("item_b").alias("item_id"), *carried).alias("cell"),
     )
-    # With one stripe, partitioning by the id alone also serves the join and any per-user window.
-    by_stripe = ["stripe"] if load.n_stripes > 1 else []
     packed = (
-        skew.spread(pieces, "item_id", *by_stripe)
-        .groupBy("item_id", "stripe")
+        skew.spread(pieces, "item_id", *stripe)
+        .groupBy("item_id", *stripe)
         .agg(F.collect_list("cell").alias("cells"))
     )
-    routed = load.raters.join(profiles, packed, salt_by=["user_id"])
-    owned = skew.spread(routed, "user_id", *by_stripe, work=load.n_terms)
-    sourced = owned.withColumnRenamed("item_id", "source_id")
+    routed = _owned(load.raters.join(profiles, packed, salt_by=["user_id"]), load, stripe)
+    sourced = routed.withColumnRenamed("item_id", "source_id")
     return sourced.select("*", F.inline("cells")).drop("cells")
 
 
-def per_candidate(terms: DataFrame) -> GroupedData:
-    """Group the rows of ``multiply`` by user and candidate, where they already lie."""
-    return terms.groupBy(*CANDIDATE)
+def _owned(rows: DataFrame, load: Workload, stripe: list[str]) -> DataFrame:
+    """Move rows to the task that owns their user. Without stripes it can rank that user, too."""
+    return skew.spread(rows, "user_id", *stripe, tasks=ceil(load.n_terms / TERMS_PER_TASK))

@@ -6,7 +6,6 @@ measure their keys first and split the hot ones with a ``KeySplit``.
 """
 
 from dataclasses import dataclass
-from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,14 +22,13 @@ BROADCAST_VALUES = 2_000_000
 PAGE_SIZE = 4096
 
 
-def spread(rows: DataFrame, *keys: str, work: float = 0) -> DataFrame:
-    """Partition by ``keys`` ahead of a step that turns few rows into many (``work`` in all).
+def spread(rows: DataFrame, *keys: str, tasks: int = 0) -> DataFrame:
+    """Partition by ``keys`` ahead of a step that turns few rows into many.
 
     The number of tasks is stated, because adaptive execution would size them by their small input.
     """
     least = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    wanted = min(ceil(work / ROWS_PER_TASK), least * MAX_TASK_FACTOR)
-    return rows.repartition(max(least, wanted), *keys)
+    return rows.repartition(min(max(least, tasks), least * MAX_TASK_FACTOR), *keys)
 
 
 def share_of(columns: list[str], shares: Column | int) -> Column:

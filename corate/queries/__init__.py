@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from corate.queries import (
     evaluation,
     graph,
+    learning,
     loading,
     matrix,
     recommendations,
@@ -37,6 +38,7 @@ MODULES = (
     similarity,
     evaluation,
     graph,
+    learning,
 )
 
 

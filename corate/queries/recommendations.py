@@ -23,6 +23,7 @@ ACTIVE_PERIOD = timedelta(days=7)
 AUDIENCE_SIZE = 20
 HALF_LIFE = timedelta(days=180)
 KEPT_NEIGHBORS = 20
+WEAK_CELL_SHARE = 0.25
 
 
 def recommend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,6 +127,12 @@ SELECT * FROM (
 """
 
 
+def approx_top_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nearly the exact top-ten lists, from a matrix without the cells that hardly matter."""
+    model = inputs.model(spark, data_dir).without_weak_cells(LIST_LENGTH, WEAK_CELL_SHARE)
+    return model.top_lists(LIST_LENGTH)
+
+
 def explain_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each top-ten entry, the "because you rated" movie and how much it adds to the score."""
     model = inputs.model(spark, data_dir)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from corate.functions.text import id_list_text
 from corate.operators import similarity
 from corate.operators.itemsets import frequent_sets
+from corate.operators.minhash import SetIndex
 from corate.operators.ratings import mean_ratings
 from corate.operators.sessions import session_pairs
 from corate.queries import inputs
@@ -16,6 +17,7 @@ from corate.sources.tables import read_table
 
 SESSION_GAP = timedelta(hours=6)
 HEAVY_SHARE = 0.002
+MIN_JACCARD = 0.5
 
 
 def item_overlap_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,3 +133,17 @@ WITH {sql.USED}, {sql.LINKS}
 SELECT item_a, item_b, n_both AS n_estimate
 FROM overlap, everyone WHERE item_a < item_b AND n_both >= n_all // 500
 """
+
+
+def approx_similar_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of movies with five or more raters each that share half of their joint audience."""
+    audiences = inputs.links(spark, data_dir).selectExpr("item_id as set_id", "user_id as member")
+    pairs = SetIndex(audiences, min_size=5).similar_pairs(MIN_JACCARD)
+    return pairs.toDF("item_a", "item_b", "similarity")
+
+
+def approx_similar_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For users with eight or more movies, up to five others who share half of their joint movies."""
+    histories = inputs.links(spark, data_dir).selectExpr("user_id as set_id", "item_id as member")
+    matches = SetIndex(histories, min_size=8).some_matches(MIN_JACCARD, k=5)
+    return matches.toDF("user_id", "neighbor_id", "similarity")

@@ -10,6 +10,9 @@ DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # The default type for timestamps has no statistics, so filters on it could skip no files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Iterative jobs come back to more generated classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
