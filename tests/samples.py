@@ -112,6 +112,7 @@ def odd_ratings() -> list[tuple]:
     rows += [(2, 1, 4.5, times[6])] * 40
     rows += [(user, item, 5.0, times[7]) for user in range(200, 226) for item in range(1, 6)]
     rows += [(226, item, 5.0 - (item == 5), times[7]) for item in range(1, 6)]
+    rows += [(250 + i, item, 4.0, times[8]) for i in range(10) for item in range(7 + i, 16 + i + i % 4)]
     rows += [(300 + step, 500 - step - end, 2.0, None) for step in range(6) for end in (0, 1)]
     rows += [(LARGEST_ID, LARGEST_ID, 4.0, at()), (LARGEST_ID, SMALLEST_ID, 1.0, at())]
     rows += [(SMALLEST_ID, SMALLEST_ID, 2.0, None), (400, 999, 3.0, at())]
@@ -150,13 +151,13 @@ def odd_viewings() -> list[tuple]:
 def odd_tables() -> dict[str, list[tuple]]:
     """Every table, with the kinds of rows that break careless code."""
     ratings = odd_ratings()
-    titles = ["Café", "CAFÉ ", "Cafe", "a \tb", " A B", "", " ", None, "null", "x, y: z"]
+    titles = ["Caf\u00e9", "CAFE\u0301 ", "Cafe", "a\u00a0\tb", " A B", "", " ", None, "null", "x, y: z"]
     rating_lines = csv_lines([row[:3] for row in ratings]) + [
         *(" 2 , 010 ,\t4.5 ", "+3,7,4.", "3,8,.5,extra", "4,9,5.0E-4", "-5,1,1e7", "6,2,3\r"),
         *("", " \t", "1,2", "1,2,", "x,2,3", "1,7.0,3", "1,2,4d", "1,2,0x1p3", "1,2,1e999", '"1",2,3'),
-        *("1;2;3", "1, 2,3", "١,2,3", "1,2,3 ", f"{2**63},2,3", ",,"),
+        *("1;2;3", "1,\u00a02,3", "\u0661,2,3", "1,2,3\u2028", f"{2**63},2,3", ",,"),
     ]
-    title_lines = ["1,First", "01, Second, cut: no ", "1, ", "2,null", "3", "x,y", "", "4, ", "5,A"]
+    title_lines = ["1,First", "01, Second, cut: no ", "1, ", "2,null", "3", "x,y", "", "4,\u00a0", "5,A"]
     history_lines = [
         *("1\t1:4.0,2:3,1:5", "1\t1:4.0,2:3,1:5", " 2\t 03 : .5 , 4:1:x \textra", "3\t1:1"),
         "4\t" + ",".join(f"{item}:2" for item in range(1, 20)),
