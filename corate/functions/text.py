@@ -25,15 +25,14 @@ def id_list_text(ids: Column) -> Column:
     return F.array_join(ids.cast("array<string>"), ",")
 
 
-def history_text(history: Column) -> Column:
-    """An array of ``(item_id, rating)`` as ``item:rating,item:rating``."""
-    entries = F.transform(history, lambda e: F.concat_ws(":", e.item_id, decimal_text(e.rating)))
-    return F.array_join(entries, ",")
+def entry_text(item_id: Column, rating: Column) -> Column:
+    """One entry of a history, ``item:rating``."""
+    return F.concat_ws(":", item_id, decimal_text(rating))
 
 
-def neighbors_text(neighbors: Column) -> Column:
-    """An array of ``(item_id, n)`` as ``item:n,item:n``."""
-    return F.array_join(F.transform(neighbors, lambda e: F.concat_ws(":", e.item_id, e.n)), ",")
+def history_text(entries: Column) -> Column:
+    """An array of ``(item_id, rating)`` as ``item:rating,item:rating``."""
+    return F.array_join(F.transform(entries, lambda e: entry_text(e.item_id, e.rating)), ",")
 
 
 def title_key(title: Column) -> Column:

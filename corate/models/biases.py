@@ -5,8 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corate.operators.iteration import iterate
-from corate.operators.skew import KeySplit
+from corate.operators.iteration import RatingGraph, iterate
 from corate.sources.scratch import materialize
 
 
@@ -31,20 +30,19 @@ def fit_biases(interactions: DataFrame, sweeps: int = 10, damping: float = 5) ->
     ``damping`` counts as that many ratings without bias, which keeps thin evidence near 0.
     """
     mean = interactions.agg(F.sum("rating") / F.sum("n_rows")).first()[0]
-    splits = {side: KeySplit.measure(interactions, [side]) for side in ("user_id", "item_id")}
+    graph = RatingGraph(interactions)
     residual = F.col("rating") - F.col("n_rows") * (F.lit(mean) + F.col("bias"))
     fitted = (
         F.sum("n_rows").alias("n_ratings"),
         (F.sum(residual) / (F.sum("n_rows") + damping)).alias("bias"),
     )
 
-    def refit(side: str, other: str, biases: DataFrame) -> DataFrame:
-        rows = splits[other].look_up(interactions, biases.select(other, "bias"), [side])
-        return rows.groupBy(side).agg(*fitted)
-
     def sweep(items: DataFrame) -> DataFrame:
-        return refit("item_id", "user_id", refit("user_id", "item_id", items))
+        edges = graph.with_user_sums(items.drop("n_ratings"), off=residual, n=F.col("n_rows"))
+        with_user_bias = edges.withColumn("bias", F.col("off") / (F.col("n") + damping))
+        return with_user_bias.groupBy("item_id").agg(*fitted)
 
     first = interactions.withColumn("bias", F.lit(0.0)).groupBy("item_id").agg(*fitted)
     items = iterate(first, sweep, sweeps - 1)
-    return Biases(mean, materialize(refit("user_id", "item_id", items)), items)
+    users = graph.with_items(items.drop("n_ratings")).groupBy("user_id").agg(*fitted)
+    return Biases(mean, materialize(users), items)

@@ -56,7 +56,7 @@ def _model(spark: SparkSession, vocabulary: list[int], centres: np.ndarray) -> D
 def _entries(links: DataFrame, model: DataFrame) -> DataFrame:
     """One row per user and vocabulary movie, and one with a null movie that counts all others."""
     known = model.select("item_id", F.col("item_id").alias("known_id"))
-    marked = links.join(known, "item_id", "left")
+    marked = links.join(F.broadcast(known.limit(VOCABULARY_SIZE)), "item_id", "left")
     return marked.groupBy("user_id", F.col("known_id").alias("item_id")).count()
 
 

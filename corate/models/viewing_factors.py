@@ -17,9 +17,9 @@ from corate.models.als import fit_factors
 from corate.operators.lists import popular_fill, top_k
 from corate.operators.ranking import top_per_group
 from corate.operators.ratings import USER_ITEM
-from corate.operators.skew import spread
+from corate.operators.skew import sized, spread
 from corate.sources.files import refuse_existing
-from corate.sources.scratch import materialize
+from corate.sources.scratch import materialize, materialize_counted
 from corate.sources.tables import write_table
 
 RANK = 16
@@ -52,8 +52,11 @@ def recommend_unwatched(links: DataFrame, path: str, k: int) -> DataFrame:
     items = read(f"{path}/items").withColumnRenamed("vector", "item_vector")
     score = dot("vector", "item_vector", RANK).alias("score")
 
-    shortlists = materialize(_shortlists(users, items, SHORTLIST_FACTOR * k).join(items, "item_id"))
-    offers = spread(users, "user_id").join(shortlists, "cell").select(*USER_ITEM, score)
+    length = SHORTLIST_FACTOR * k
+    shortlists, n_rows = materialize_counted(_shortlists(users, items, length).join(items, "item_id"))
+    shortlists = sized(shortlists, n_rows * (RANK + 2))
+    offers = spread(users, "user_id", work=users.count() * length).join(shortlists, "cell")
+    offers = offers.select(*USER_ITEM, score)
     lists = materialize(top_k(offers.join(links, USER_ITEM, "left_anti"), k).drop("rank"))
     extra = popular_fill(users, lists, links, k).join(users, "user_id").join(items, "item_id")
     return top_k(lists.unionByName(extra.select(*USER_ITEM, score)), k)

@@ -11,7 +11,7 @@ from corate.operators.lists import top_k
 from corate.operators.matrix import CELL, common_raters
 from corate.operators.product import per_candidate
 from corate.operators.ranking import running_totals, top_per_group
-from corate.operators.ratings import USER_ITEM
+from corate.operators.ratings import USER_ITEM, interactions
 from corate.operators.recommender import Recommender
 from corate.operators.scoring import contributions, exact_score, is_rated, rounded_score, score_terms
 from corate.operators.similarity import audience_sizes, count_users, jaccard
@@ -62,7 +62,8 @@ def leave_last_out(ratings: DataFrame) -> DataFrame:
         (F.min("item_id") < F.max("item_id")).alias("has_two"),
     )
     hidden = materialize(latest.where("has_two").select(*USER_ITEM))
-    model = Recommender.fit(ratings.join(hidden, USER_ITEM, "left_anti"))
+    remaining = interactions(ratings).join(hidden, USER_ITEM, "left_anti")
+    model = Recommender.of_interactions(materialize(remaining))
 
     terms = contributions(hidden.join(model.divisors(), "item_id"), model.profiles, model.matrix)
     found = terms.groupBy("user_id", F.col("item_id").alias("hidden_id")).agg(
@@ -89,7 +90,7 @@ def neighbor_count_trials(
 
     The smaller models are parts of the largest, so one product scores them all.
     """
-    sizes = {f"cells_{n}": F.count_if(F.col("rank").between(1, n)) for n in counts}
+    sizes = {f"cells_{n}": f"count_if(rank between 1 and {n})" for n in counts}
     cells, n_cells = materialize_measured(model.pruned_cells(max(counts)), **sizes)
 
     def trial(n: int):
@@ -134,7 +135,7 @@ def exposure(lists: DataFrame, movies: DataFrame) -> DataFrame:
         entries.groupBy("item_id").agg(
             F.count("rank").alias("n_lists"), F.count_if(F.col("rank") == 1).alias("n_first")
         ),
-        n_entries=F.sum("n_lists"),
+        n_entries="sum(n_lists)",
     )
     ranked = running_totals(
         counts, [F.desc("n_lists"), "item_id"], exposure_rank=F.lit(1), so_far=F.col("n_lists")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from corate.functions.numbers import at_nine_decimals
-from corate.operators.iteration import STEPS_PER_CUT, iterate
+from corate.operators.iteration import STEPS_PER_CUT, RatingGraph, iterate
 from corate.operators.matrix import strongest_neighbors, totals_without_matrix
 from corate.operators.pairs import mirror
 from corate.operators.ranking import top_per_group
@@ -18,6 +18,9 @@ from corate.operators.ratings import USER_ITEM
 from corate.operators.skew import KeySplit, spread
 from corate.sources.scratch import materialize, materialize_counted
 
+# How far a node follows the hooks beyond its own in one pass of the search for components.
+FURTHER_HOPS = 3
+
 
 def pagerank(interactions: DataFrame, iterations: int = 15, damping: float = 0.85) -> DataFrame:
     """Each movie's ``centrality`` for a walk that follows the counts in its matrix row.
@@ -25,18 +28,14 @@ def pagerank(interactions: DataFrame, iterations: int = 15, damping: float = 0.8
     The matrix is the product of the ratings with themselves, so a step through it is a step to
     the raters and a step back to their movies.
     """
-    totals, n_items = materialize_counted(totals_without_matrix(interactions))
-    edges = interactions.join(totals, "item_id")
-    edges = materialize(edges.select(*USER_ITEM, "n_rows", F.expr("n_rows / total as outflow")))
-    items, users = KeySplit.measure(edges, ["item_id"]), KeySplit.measure(edges, ["user_id"])
-    uniform = 1 / max(n_items, 1)
+    totals = materialize(totals_without_matrix(interactions).drop("diagonal"))
+    graph = RatingGraph(materialize(interactions.drop("rating").join(totals, "item_id")))
+    uniform = 1 / max(graph.items.n_keys, 1)
 
     def step(ranks: DataFrame) -> DataFrame:
-        at_users = items.look_up(edges, ranks, ["user_id"]).groupBy("user_id")
-        held = at_users.agg(F.expr("sum(centrality * outflow)").alias("held"))
+        edges = graph.with_user_sums(ranks, held=F.expr("centrality * n_rows / total"))
         arrived = (1 - damping) * uniform + damping * F.expr("sum(held * n_rows)")
-        at_items = users.look_up(edges, held, ["item_id"]).groupBy("item_id")
-        return at_items.agg(arrived.alias("centrality"))
+        return edges.groupBy("item_id").agg(arrived.alias("centrality"))
 
     return iterate(totals.select("item_id", F.lit(uniform).alias("centrality")), step, iterations)
 
@@ -49,6 +48,9 @@ def communities(matrix: DataFrame, iterations: int = 8) -> DataFrame:
     """
     edges = matrix.selectExpr("item_a", "item_b as item_id", "if(item_a = item_b, 0, n) as votes")
     voters = KeySplit.measure(edges, ["item_id"])
+    if voters.hot is None:
+        # The matrix is symmetric, so no row is long either, and one task can tally a whole row.
+        edges = spread(edges, "item_a", work=voters.n_rows)
 
     def step(labels: DataFrame) -> DataFrame:
         tally = voters.look_up(edges, labels, ["item_a"]).groupBy("item_a", "community_id")
@@ -56,7 +58,7 @@ def communities(matrix: DataFrame, iterations: int = 8) -> DataFrame:
         by_item = tally.agg(F.sum("votes").alias("votes")).groupBy(F.col("item_a").alias("item_id"))
         return by_item.agg(winner.alias("community_id"))
 
-    own = edges.where("item_a = item_id").select("item_id", F.col("item_id").alias("community_id"))
+    own = matrix.where("item_a = item_b").selectExpr("item_a as item_id", "item_a as community_id")
     labels = iterate(own, step, iterations)
     sizes = materialize(labels.groupBy("community_id").agg(F.count("*").alias("community_size")))
     return labels.join(sizes, "community_id").select("item_id", *sizes.columns)
@@ -73,10 +75,10 @@ def related_by_walks(
     moves = strongest_neighbors(matrix, n_neighbors).select("item_a", "item_b", share.alias("p"))
     # A move to itself that carries nothing keeps the start in the state, to receive the restart.
     stays = matrix.where("item_a = item_b").select("item_a", "item_b", F.lit(0.0).alias("p"))
-    moves = materialize(moves.unionByName(stays).toDF("related_id", "next_id", "p"))
+    moves, n_moves = materialize_counted(moves.union(stays).toDF("related_id", "next_id", "p"))
 
     starts = stays.selectExpr("item_a as item_id", "item_a as related_id", "1d as score")
-    state = spread(starts, "item_id")
+    state = spread(starts, "item_id", work=n_moves * n_neighbors * steps)
     for _ in range(steps):
         back = F.when(F.col("item_id") == F.col("next_id"), restart).otherwise(0.0)
         score = (1 - restart) * F.expr("sum(score * p)") + back
@@ -109,9 +111,10 @@ def components(links: DataFrame) -> DataFrame:
 def _contractions(edges: DataFrame) -> list[DataFrame]:
     """Tables of ``node, into`` that, applied in turn, merge each component into one node.
 
-    Every node merges into the one with the lowest hash among itself and its neighbours. Fresh
-    hashes remove a constant share of the nodes in each pass, however long the chains are
-    (Boegeholz, Brand and Todor, "In-database connected component analysis", 2020).
+    Every node hooks onto the one with the lowest hash among itself and its neighbours, and merges
+    into the node that a few such hooks lead to. Fresh hashes remove a constant share of the nodes
+    in each pass, however long the chains are (Boegeholz, Brand and Todor, "In-database connected
+    component analysis", 2020).
     """
     tables: list[DataFrame] = []
     while True:
@@ -125,7 +128,10 @@ def _contractions(edges: DataFrame) -> list[DataFrame]:
             F.col("item_a").alias("node"), F.explode(F.array("item_a", "item_b")).alias("choice")
         )
         lowest = F.min_by("choice", F.xxhash64(F.lit(len(tables)), "choice"))
-        merged = materialize(choices.groupBy("node").agg(lowest.alias("into")))
+        merged = hooks = materialize(choices.groupBy("node").agg(lowest.alias("into")))
+        for _ in range(FURTHER_HOPS):
+            merged = merged.toDF("node", "via").join(hooks.toDF("via", "into"), "via").drop("via")
+        merged = materialize(merged)
         tables.append(merged)
         edges = (
             edges.join(merged.toDF("item_a", "a"), "item_a")
@@ -140,16 +146,17 @@ def dense_core(links: DataFrame, min_degree: int = 5) -> DataFrame:
     Users and movies are peeled off in turn until one side loses nobody. The result has each
     link with its ``user_items`` and ``item_users`` inside the core.
     """
-    degrees: dict[str, DataFrame] = {}
-    is_weak = F.col("count") < min_degree
-    for turn, side in enumerate(cycle(USER_ITEM), start=1):
-        weak, n_weak = materialize_counted(links.groupBy(side).count().where(is_weak).select(side))
-        if turn > 1 and not n_weak:
+    stored = links
+    for turn, side in enumerate(cycle(USER_ITEM)):
+        thin = links.groupBy(side).count().where(F.col("count") < min_degree)
+        thin, n_thin = materialize_counted(thin.select(side))
+        if turn and not n_thin:
             break
-        links = links.join(weak, side, "left_anti")
-        if turn % STEPS_PER_CUT == 2:
-            links = materialize(links)
-    for side, name in zip(USER_ITEM, ("user_items", "item_users")):
-        degrees[side] = materialize(links.groupBy(side).agg(F.count("*").alias(name)))
-    counted = links.join(degrees["user_id"], "user_id").join(degrees["item_id"], "item_id")
+        links = links.join(thin, side, "left_anti")
+        if turn % STEPS_PER_CUT == 0:
+            links = stored = materialize(links)
+    core = links if links is stored else materialize(links)
+    users = materialize(core.groupBy("user_id").agg(F.count("*").alias("user_items")))
+    items = materialize(core.groupBy("item_id").agg(F.count("*").alias("item_users")))
+    counted = core.join(users, "user_id").join(items, "item_id")
     return counted.select(*USER_ITEM, "user_items", "item_users")

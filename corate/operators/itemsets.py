@@ -6,34 +6,41 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corate.operators.pairs import tiled_pairs
-from corate.sources.scratch import materialize
+from corate.operators.skew import share_of, sized
+from corate.sources.scratch import materialize, materialize_counted
+
+# The users of a stem are handled in lanes of about this many, whose counts combine in one task.
+USERS_PER_LANE = 2000
 
 
 def frequent_sets(links: DataFrame, min_users: int, max_size: int) -> DataFrame:
     """Each sorted array of 2 to ``max_size`` ``items`` with at least ``min_users`` as ``n_users``.
 
-    Sets grow one movie at a time. Two frequent sets of a user that differ only in their last
-    movie make one that is larger, so nothing is built on a set already known to be rare. MLlib's
-    FP-growth has no size limit, and one ring of cloned accounts would make it list every subset
-    of their history.
+    Sets grow one movie at a time. Two frequent sets of a user that share a stem, all but their
+    last movie, make one that is larger, so nothing is built on a set already known to be rare.
+    MLlib's FP-growth has no size limit, and one ring of cloned accounts would make it list every
+    subset of their history.
     """
     if max_size < 2:
         raise ValueError(f"max_size must be at least 2, not {max_size}")
 
-    def frequent(occurrences: DataFrame, members: list[str]) -> DataFrame:
+    def frequent(occurrences: DataFrame, members: list[str]) -> tuple[DataFrame, int]:
         counts = occurrences.groupBy(*members).agg(F.count("*").alias("n_users"))
-        return materialize(counts.where(F.col("n_users") >= min_users))
+        return materialize_counted(counts.where(F.col("n_users") >= min_users))
 
     stem: list[str] = []
-    occurrences = links.select("user_id", "item_id")
-    level = frequent(occurrences, ["item_id"])
+    occurrences = links.select("user_id", "item_id", F.col("user_id").alias("lane"))
+    level, n_sets = frequent(occurrences, ["item_id"])
     found = []
     for size in range(2, max_size + 1):
-        kept = materialize(occurrences.join(level, [*stem, "item_id"], "left_semi"))
-        pairs = tiled_pairs(kept, ["user_id", *stem]).where("a.item_id < b.item_id")
+        kept = materialize(occurrences.join(sized(level, n_sets * size), [*stem, "item_id"]))
+        pairs = tiled_pairs(kept, [*stem, "lane", "user_id"], together=[*stem, "lane"])
+        lane = share_of(["user_id"], F.ceil(F.col("a.n_users") / USERS_PER_LANE)).alias("lane")
         fixed = f"item_{size - 1}"
-        occurrences = pairs.select("user_id", *stem, F.col("a.item_id").alias(fixed), "b.item_id")
+        occurrences = pairs.where("a.item_id < b.item_id").select(
+            "user_id", *stem, F.col("a.item_id").alias(fixed), "b.item_id", lane
+        )
         stem = [*stem, fixed]
-        level = frequent(occurrences, [*stem, "item_id"])
+        level, n_sets = frequent(occurrences, [*stem, "item_id"])
         found.append(level.select(F.array(*stem, "item_id").alias("items"), "n_users"))
     return reduce(DataFrame.unionByName, found)

@@ -3,15 +3,16 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from corate.operators.packing import joined_lists
 from corate.operators.ranking import number_rows, top_per_group
-from corate.operators.ratings import USER_ITEM, with_both_ids
+from corate.operators.ratings import USER_ITEM, user_item_links, with_both_ids
 from corate.operators.skew import count_up
-from corate.sources.scratch import materialize_measured
+from corate.sources.scratch import materialize, materialize_measured
 
 
 def exclude_seen(scores: DataFrame, seen: DataFrame) -> DataFrame:
     """Drop the rows whose user and movie occur together in ``seen``."""
-    return scores.join(seen.select(*USER_ITEM).distinct(), USER_ITEM, "left_anti")
+    return scores.join(user_item_links(seen), USER_ITEM, "left_anti")
 
 
 def attach_titles(
@@ -35,16 +36,17 @@ def top_k(scores: DataFrame, k: int, by: Column | str = "score") -> DataFrame:
 
 
 def seen_lists(ratings: DataFrame, viewings: DataFrame) -> DataFrame:
-    """Each user's sorted ``items``, rated or watched, and ``n_rated`` of them.
+    """Each user's rated or watched movies as sorted ``item_ids``, with ``n_items`` and ``n_rated``.
 
     This is an export format; ``exclude_seen`` works on flat rows.
     """
-    rated = with_both_ids(ratings).select(*USER_ITEM, F.lit(True).alias("rated"))
-    watched = with_both_ids(viewings).select(*USER_ITEM, F.lit(False).alias("rated"))
+    rated = with_both_ids(ratings).selectExpr(*USER_ITEM, "1 as rated")
+    watched = with_both_ids(viewings).selectExpr(*USER_ITEM, "0 as rated")
     seen = rated.unionByName(watched).groupBy(*USER_ITEM).agg(F.max("rated").alias("rated"))
-    return seen.groupBy("user_id").agg(
-        F.sort_array(F.collect_list("item_id")).alias("items"), F.count_if("rated").alias("n_rated")
-    )
+    counts = {"n_items": F.lit(1), "n_rated": F.col("rated")}
+    entry = F.col("item_id").cast("string")
+    lists = joined_lists(materialize(seen), "user_id", ["item_id"], entry, "item_ids", **counts)
+    return lists.select("user_id", "item_ids", *counts)
 
 
 def popular_fill(users: DataFrame, lists: DataFrame, links: DataFrame, k: int) -> DataFrame:
@@ -65,7 +67,7 @@ def popular_fill(users: DataFrame, lists: DataFrame, links: DataFrame, k: int) -
         )
     )
     short, measured = materialize_measured(
-        tallies.where(F.col("wanted") & (F.col("n_listed") < k)), deepest=F.max("depth")
+        tallies.where(F.col("wanted") & (F.col("n_listed") < k)), deepest="max(depth)"
     )
     deepest = measured["deepest"] or 0
     chart = number_rows(links.groupBy("item_id").count(), [F.desc("count"), "item_id"], "place")

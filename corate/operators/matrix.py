@@ -4,9 +4,12 @@
 matrix is sparse and symmetric, and it includes each movie with itself.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from corate.operators.packing import joined_lists
 from corate.operators.pairs import mirror, per_item_pair, tiled_pairs
 from corate.operators.ranking import top_per_group
 from corate.operators.ratings import history_entries
@@ -82,14 +85,13 @@ def normalize_cooccurrence(matrix: DataFrame, totals: DataFrame) -> DataFrame:
 
 
 def neighbor_lists(matrix: DataFrame) -> DataFrame:
-    """Each movie's whole matrix row as ``neighbors``, a sorted array of ``(item_id, n)``.
+    """Each row of a stored matrix as ``n_neighbors`` and ``neighbors``, the text ``item:n,...``.
 
     This is an export format. Scoring packs rows in pieces of bounded size instead.
     """
-    neighbor = F.struct(F.col("item_b").alias("item_id"), "n")
-    return matrix.groupBy(F.col("item_a").alias("item_id")).agg(
-        F.sort_array(F.collect_list(neighbor)).alias("neighbors")
-    )
+    cells = matrix.withColumnRenamed("item_a", "item_id")
+    entry = F.concat_ws(":", "item_b", "n")
+    return joined_lists(cells, "item_id", ["item_b"], entry, "neighbors", n_neighbors=F.lit(1))
 
 
 def strongest_neighbors(matrix: DataFrame, k: int) -> DataFrame:
@@ -100,11 +102,8 @@ def strongest_neighbors(matrix: DataFrame, k: int) -> DataFrame:
 def side_by_side(**matrices: DataFrame) -> DataFrame:
     """One row per cell of any of the matrices, with a count named after each; 0 where absent."""
     tagged = [m.select(*CELL, "n", F.lit(name).alias("side")) for name, m in matrices.items()]
-    cells = tagged[0]
-    for other in tagged[1:]:
-        cells = cells.unionByName(other)
     counts = (
         F.sum(F.when(F.col("side") == name, F.col("n")).otherwise(0)).alias(name)
         for name in matrices
     )
-    return cells.groupBy(*CELL).agg(*counts)
+    return reduce(DataFrame.unionByName, tagged).groupBy(*CELL).agg(*counts)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from corate.operators.pairs import tiled_pairs
 from corate.operators.ranking import top_per_group
 from corate.operators.similarity import jaccard
-from corate.operators.skew import share_of
+from corate.operators.skew import share_of, sized, spread
 from corate.sources.scratch import materialize, materialize_counted, materialize_measured
 
 # 56 bands of 4 hashes propose a pair with probability 0.97 at a similarity of 0.5 and 0.09 at 0.2.
@@ -33,12 +33,18 @@ class SetIndex:
     def __init__(self, members: DataFrame, min_size: int):
         sizes = members.groupBy("set_id").agg(F.count("*").alias("size"))
         sizes, measured = materialize_measured(
-            sizes.where(F.col("size") >= min_size), largest=F.max("size")
+            sizes.where(F.col("size") >= min_size), largest="max(size)", n_members="sum(size)"
         )
+        n_members = measured["n_members"] or 0
         self._has_large_sets = (measured["largest"] or 0) > MAX_PACKED_SIZE
-        self._members = members.join(sizes, "set_id")
+        # The members of a set lie together, unless it is large.
+        part = share_of(["member"], F.ceil(F.col("size") / MAX_PACKED_SIZE))
+        members = members.join(sizes, "set_id").withColumn("part", part)
+        n_hashed = n_members * ROWS_PER_SET
+        self._members = materialize(spread(members, "set_id", "part", work=n_hashed).drop("part"))
         small = self._members.where(F.col("size") <= MAX_PACKED_SIZE).groupBy("set_id")
-        self._packed = materialize(small.agg(F.collect_list("member").alias("members")))
+        packed = materialize(small.agg(F.collect_list("member").alias("members")))
+        self._packed = sized(packed, n_members)
 
         buckets = materialize(_band_buckets(self._members))
         crowds = buckets.groupBy("bucket").agg(F.count("*").alias("crowd")).where("crowd > 1")
@@ -75,7 +81,7 @@ class SetIndex:
                 .join(have, "set_id", "left")
                 .select("set_id", (k - F.coalesce("count", F.lit(0))).alias("lacks"))
             )
-            lacking, measured = materialize_measured(lacking.where("lacks > 0"), n=F.sum("lacks"))
+            lacking, measured = materialize_measured(lacking.where("lacks > 0"), n="sum(lacks)")
             if (measured["n"] or 0) <= MAX_SHORTFALL * n_found:
                 return found
             crowded = self._buckets.where(F.col("crowd") > width).join(lacking, "set_id", "left")

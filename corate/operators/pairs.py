@@ -22,18 +22,20 @@ def tiled_pairs(
     *,
     left: Column | None = None,
     right: Column | None = None,
+    together: list[str] | None = None,
 ) -> DataFrame:
     """The ordered pairs of entries in each group, every entry with itself included.
 
     ``entries`` is read twice and has one row per group and member. The result has the group's
     columns and the structs ``a`` and ``b``, which hold the other columns of the two entries.
-    ``left`` and ``right`` say which entries may stand as ``a`` and as ``b``.
+    ``left`` and ``right`` say which entries may stand as ``a`` and as ``b``. Groups that are
+    equal in the columns ``together`` share a task, so that their pairs combine before a shuffle.
     """
     entry = F.struct(*(name for name in entries.columns if name not in group))
     block, n_blocks, step = F.col("block"), F.col("shares"), F.col("step")
-    blocked = KeySplit.measure(entries, group, BLOCK_SIZE).with_shares(entries)
+    split = KeySplit.measure(entries, group, BLOCK_SIZE)
     # An entry visits the tiles in its block's row, and then the other tiles in its block's column.
-    visits = blocked.select(
+    visits = split.with_shares(entries).select(
         *group,
         n_blocks,
         entry.alias("entry"),
@@ -53,10 +55,10 @@ def tiled_pairs(
         ((tile_column == block) & F.col("may_follow")).alias("follows"),
     ).where("leads or follows")
 
-    tile = [*group, "tile_row", "tile_column"]
+    tile = ["tile_row", "tile_column"]
     tiles = (
-        spread(routed, *tile)
-        .groupBy(*tile)
+        spread(routed, *(together or group), *tile, work=split.n_pairs)
+        .groupBy(*group, *tile)
         .agg(
             F.collect_list(F.when(F.col("leads"), F.col("entry"))).alias("leading"),
             F.collect_list(F.when(F.col("follows"), F.col("entry"))).alias("following"),

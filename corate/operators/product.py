@@ -8,7 +8,7 @@ which are summed on the spot. Two things keep the tasks even:
 * If any row or history is long, the candidates are cut into stripes. An array then holds one
   stripe of a row, and a task owns one stripe of a user.
 
-A matrix that is counted to be small is broadcast instead.
+If the rows that are needed are counted to be few, they are broadcast instead.
 """
 
 from dataclasses import dataclass
@@ -32,10 +32,15 @@ CANDIDATE = ["user_id", "stripe", "item_id"]
 
 @dataclass(frozen=True)
 class Workload:
-    """What a product will cost, measured in one pass over its two stored inputs."""
+    """What a product will cost, measured in one pass over its two stored inputs.
+
+    ``n_cells`` counts the cells that take part. If that is not all of them, ``needed_rows`` has
+    the ``item_a`` of their rows.
+    """
 
     totals: DataFrame
     raters: skew.KeySplit
+    needed_rows: DataFrame | None
     n_cells: int
     n_stripes: int
     n_terms: float
@@ -44,41 +49,45 @@ class Workload:
 
     @classmethod
     def measure(cls, profiles: DataFrame, matrix: DataFrame) -> "Workload":
-        """Count the cells and raters of each movie, and the movies of each user."""
+        """Count the cells and profile entries of each movie, and the entries of each user."""
         tallies = (
-            matrix.select(F.col("item_a").alias("item_id"), "n")
+            matrix.selectExpr("item_a as item_id", "n")
             .unionByName(profiles.select("item_id"), allowMissingColumns=True)
             .unionByName(profiles.select("user_id"), allowMissingColumns=True)
             .groupBy("item_id", "user_id")
             .agg(
-                F.sum("n").alias("total"),
-                F.min("n").alias("least"),
-                F.count("n").alias("width"),
-                F.count_if(F.col("n").isNull()).cast("double").alias("entries"),
+                F.expr("sum(n) as total"),
+                F.expr("min(n) as lowest"),
+                F.expr("count(n) as width"),
+                F.expr("double(count_if(n is null)) as entries"),
             )
         )
-        terms = F.col("entries") * F.col("width")
-        shares = F.least(F.ceil(terms / skew.ROWS_PER_TASK), F.col("entries")).cast("int")
+        shares = f"int(least(ceil(entries * width / {skew.ROWS_PER_TASK}), entries)) as shares"
         items, measured = materialize_measured(
-            tallies.withColumn("shares", shares),
-            keep=F.col("width") > 0,
-            n_items=F.count("item_id"),
-            n_cells=F.sum("width"),
-            n_hot=F.count_if(F.col("shares") > 1),
-            n_negative=F.count_if(F.col("least") < 0),
-            longest=F.max(F.when(F.isnull("item_id"), F.col("entries")).otherwise(F.col("width"))),
-            n_terms=F.sum(terms),
-            n_head_terms=F.sum(F.col("entries") * F.least("width", F.lit(HEAD_WIDTH))),
+            tallies.selectExpr("*", shares),
+            keep="width > 0",
+            n_items="count(item_id)",
+            n_hot="count_if(shares > 1)",
+            n_negative="count_if(lowest < 0)",
+            n_cells="sum(width)",
+            n_needed="sum(if(entries > 0, width, 0))",
+            longest="max(if(item_id is null, entries, if(entries > 0, width, 0)))",
+            n_terms="sum(entries * width)",
+            n_head_terms=f"sum(entries * least(width, {HEAD_WIDTH}))",
         )
-        hot = items.where("shares > 1").select("item_id", "shares") if measured["n_hot"] else None
+        count = {name: value or 0 for name, value in measured.items()}
+        hot = skew.hot_keys(items, ["item_id"], count["n_hot"])
+        needed_rows = items.where("entries > 0").selectExpr("item_id as item_a")
+        few_needed = 2 * count["n_needed"] < count["n_cells"]
         return cls(
             totals=items.select("item_id", "total"),
-            raters=skew.KeySplit(["item_id"], hot, measured["n_items"]),
-            n_cells=measured["n_cells"] or 0,
-            n_stripes=ceil((measured["longest"] or 1) / STRIPE_WIDTH),
-            n_terms=measured["n_terms"] or 0,
-            n_head_terms=measured["n_head_terms"] or 0,
-            has_negative_cells=measured["n_negative"] > 0,
+            raters=skew.KeySplit(["item_id"], hot, count["n_items"]),
+            needed_rows=needed_rows if few_needed else None,
+            n_cells=count["n_needed" if few_needed else "n_cells"],
+            n_stripes=max(1, ceil(count["longest"] / STRIPE_WIDTH)),
+            n_terms=count["n_terms"],
+            n_head_terms=count["n_head_terms"],
+            has_negative_cells=count["n_negative"] > 0,
         )
 
 
@@ -88,14 +97,16 @@ def multiply(profiles: DataFrame, cells: DataFrame, load: Workload) -> DataFrame
     The profile's movie becomes ``source_id`` and the cell's ``item_b`` becomes ``item_id``. All
     other columns of both sides are carried along, so pass only those that are needed.
     """
+    if load.needed_rows is not None:
+        cells = cells.join(load.needed_rows, "item_a", "left_semi")
     if load.n_stripes > 1:
         return _ship_rows(profiles, cells, load, ["stripe"])
-    if load.n_cells * len(cells.columns) > skew.BROADCAST_VALUES:
-        terms = _ship_rows(profiles, cells, load, [])
-    else:
-        sources = _owned(profiles, load, []).withColumnRenamed("item_id", "source_id")
+    if skew.fits_broadcast(load.n_cells * len(cells.columns)):
+        sources = _to_owners(profiles, load, [])
         named = cells.withColumnsRenamed({"item_a": "source_id", "item_b": "item_id"})
         terms = sources.join(F.broadcast(named), "source_id")
+    else:
+        terms = _ship_rows(profiles, cells, load, [])
     return terms.withColumn("stripe", F.lit(0))
 
 
@@ -104,23 +115,30 @@ def per_candidate(terms: DataFrame) -> GroupedData:
     return terms.groupBy(*CANDIDATE)
 
 
-def _ship_rows(profiles: DataFrame, cells: DataFrame, load: Workload, stripe: list[str]) -> DataFrame:
-    carried = [name for name in cells.columns if name not in ("item_a", "item_b")]
+def _ship_rows(
+    profiles: DataFrame, cells: DataFrame, load: Workload, stripe: list[str]
+) -> DataFrame:
+    values = [name for name in cells.columns if name not in ("item_a", "item_b")]
     pieces = cells.select(
         F.col("item_a").alias("item_id"),
         skew.share_of(["item_b"], load.n_stripes).alias("stripe"),
-        F.struct(F.col("item_b").alias("item_id"), *carried).alias("cell"),
+        F.struct("item_b", *values).alias("cell"),
     )
+    # One array per field takes little more than half the bytes of an array of structs.
     packed = (
-        skew.spread(pieces, "item_id", *stripe)
+        skew.spread(pieces, "item_id", *stripe, work=load.n_terms)
         .groupBy("item_id", *stripe)
         .agg(F.collect_list("cell").alias("cells"))
+        .select("item_id", *stripe, *(f"cells.{name}" for name in ("item_b", *values)))
     )
-    routed = _owned(load.raters.join(profiles, packed, salt_by=["user_id"]), load, stripe)
-    sourced = routed.withColumnRenamed("item_id", "source_id")
-    return sourced.select("*", F.inline("cells")).drop("cells")
+    supplied = load.raters.join(profiles, packed, salt_by=["user_id"], work=load.n_terms)
+    routed = _to_owners(supplied, load, stripe)
+    unfolded = routed.select("*", F.posexplode("item_b").alias("position", "item_id"))
+    fields = {name: F.expr(f"{name}[position]") for name in values}
+    return unfolded.withColumns(fields).drop("item_b", "position")
 
 
-def _owned(rows: DataFrame, load: Workload, stripe: list[str]) -> DataFrame:
-    """Move rows to the task that owns their user. Without stripes it can rank that user, too."""
-    return skew.spread(rows, "user_id", *stripe, tasks=ceil(load.n_terms / TERMS_PER_TASK))
+def _to_owners(entries: DataFrame, load: Workload, stripe: list[str]) -> DataFrame:
+    """Move entries to the task that owns their user. Without stripes it can rank that user, too."""
+    owned = skew.spread(entries, "user_id", *stripe, work=load.n_terms, per_task=TERMS_PER_TASK)
+    return owned.withColumnRenamed("item_id", "source_id")

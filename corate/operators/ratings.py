@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corate.functions.numbers import is_finite
+from corate.functions.text import entry_text
 from corate.functions.times import micros, micros_between
+from corate.operators.packing import joined_lists
 from corate.sources.scratch import materialize
 
 USER_ITEM = ["user_id", "item_id"]
@@ -69,15 +71,25 @@ def user_item_links(rows: DataFrame) -> DataFrame:
     return materialize(rows.select(*USER_ITEM).distinct())
 
 
-def decayed(ratings: DataFrame, half_life: timedelta) -> DataFrame:
-    """Halve each rating for every ``half_life`` by which it precedes its user's latest one.
+def of_users(rows: DataFrame, users: DataFrame) -> DataFrame:
+    """The rows whose ``user_id`` occurs in ``users``."""
+    return rows.join(materialize(users.select("user_id").distinct()), "user_id", "left_semi")
+
+
+def decayed_interactions(ratings: DataFrame, half_life: timedelta) -> DataFrame:
+    """``interactions`` in which a rating halves for every ``half_life`` before its user's latest.
 
     Rows without a time are left out.
     """
-    timed = ratings.where(F.col("rated_at").isNotNull())
-    latest = materialize(timed.groupBy("user_id").agg(F.max("rated_at").alias("latest")))
+    timed = ratings.where("rated_at is not null").groupBy(*USER_ITEM, "rated_at")
+    moments = materialize(timed.agg(F.expr("count(*) as n_rows"), F.expr("sum(rating) as rating")))
+    latest = materialize(moments.groupBy("user_id").agg(F.max("rated_at").alias("latest")))
     weight = F.pow(0.5, micros_between("rated_at", "latest") / micros(half_life))
-    return timed.join(latest, "user_id").withColumn("rating", weight * F.col("rating")).drop("latest")
+    # Asking for this shuffle leaves Spark free to split a hot user in the join before it.
+    aged = moments.join(latest, "user_id").repartition(*USER_ITEM).groupBy(*USER_ITEM)
+    return materialize(
+        aged.agg(F.sum("n_rows").alias("n_rows"), F.sum(weight * F.col("rating")).alias("rating"))
+    )
 
 
 def current_ratings(ratings: DataFrame) -> DataFrame:
@@ -92,21 +104,20 @@ def current_ratings(ratings: DataFrame) -> DataFrame:
 
 
 def user_histories(ratings: DataFrame) -> DataFrame:
-    """Each user's ``history``: all their ``(item_id, rating)`` entries, sorted, repeats included.
+    """Each user's ``n_ratings`` and ``history``, the text ``item:rating,...`` in numeric order.
 
-    This is an export format, and its rows are as long as the histories. Repeats travel as counts
-    and are unfolded last. The matrix and the scores never depend on it.
+    Repeats stay: they travel as a count and are unfolded when printed. ``ratings`` may already be
+    ``distinct_ratings``. This is an export format; matrix and scores never depend on it.
     """
-    runs = ratings.groupBy(*USER_ITEM, "rating").agg(F.count("*").cast("int").alias("copies"))
-    run = F.struct(F.struct("item_id", "rating").alias("entry"), "copies")
-    unfolded = F.transform(
-        F.sort_array(F.collect_list(run)), lambda r: F.array_repeat(r.entry, r.copies)
-    )
-    return runs.groupBy("user_id").agg(F.flatten(unfolded).alias("history"))
+    runs = ratings if "copies" in ratings.columns else distinct_ratings(ratings)
+    entry = entry_text(F.col("item_id"), F.col("rating"))
+    repeats = F.repeat(F.concat(F.lit(","), entry), F.expr("int(copies - 1)"))
+    order, text = ["item_id", "rating"], F.concat(entry, repeats)
+    return joined_lists(runs, "user_id", order, text, "history", n_ratings=F.col("copies"))
 
 
 def history_entries(histories: DataFrame) -> DataFrame:
-    """One row per entry of each ``history``, with its ``entry_no`` from 1."""
-    entries = histories.select("*", F.posexplode("history").alias("position", "entry"))
-    kept = [name for name in histories.columns if name != "history"]
+    """One row per entry in each array of ``entries``, with its ``entry_no`` from 1."""
+    entries = histories.select("*", F.posexplode("entries").alias("position", "entry"))
+    kept = [name for name in histories.columns if name != "entries"]
     return entries.select(*kept, (F.col("position") + 1).alias("entry_no"), "entry.*")

@@ -6,15 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corate.operators.lists import attach_titles, exclude_seen, filter_min_score, top_k
-from corate.operators.matrix import (
-    CELL,
-    cooccurrence,
-    normalize_cooccurrence,
-    row_totals,
-    strongest_neighbors,
-)
-from corate.operators.ranking import top_per_group
-from corate.operators.ratings import USER_ITEM, distinct_ratings, interactions, usable_ratings
+from corate.operators.matrix import CELL, cooccurrence, row_totals, strongest_neighbors
+from corate.operators.ratings import distinct_ratings, interactions, of_users, usable_ratings
 from corate.operators.scoring import contributions, score_terms, sum_scores
 from corate.operators.search import best_candidates
 from corate.sources.scratch import materialize
@@ -34,14 +27,16 @@ class Recommender:
     @classmethod
     def fit(cls, ratings: DataFrame) -> "Recommender":
         """Build the matrix from the usable rows of ``ratings``, and score those same rows."""
-        profiles = interactions(usable_ratings(ratings))
+        return cls.of_interactions(interactions(usable_ratings(ratings)))
+
+    @classmethod
+    def of_interactions(cls, profiles: DataFrame) -> "Recommender":
+        """The same from a stored table of ``user_id, item_id, n_rows, rating``."""
         return cls(profiles, materialize(cooccurrence(profiles)))
 
     def for_users(self, users: DataFrame) -> "Recommender":
         """Score only the users named in ``users``. The matrix stays that of everyone."""
-        wanted = materialize(users.select("user_id").distinct())
-        chosen = self.profiles.join(wanted, "user_id", "left_semi")
-        return replace(self, profiles=materialize(chosen))
+        return replace(self, profiles=materialize(of_users(self.profiles, users)))
 
     def divisors(self) -> DataFrame:
         """The stored ``total`` of each movie."""
@@ -52,23 +47,6 @@ class Recommender:
         diagonal = self.matrix.where("item_a = item_b").withColumn("rank", F.lit(0))
         return strongest_neighbors(self.matrix, n_neighbors).unionByName(diagonal)
 
-    def without_weak_cells(self, k: int, share: float) -> "Recommender":
-        """A cheaper model whose top ``k`` are nearly the same.
-
-        A row keeps the cells that weigh at least ``share`` of its k-th strongest beside the
-        diagonal. Measuring each row against itself thins out long tails and spares flat rows.
-        """
-        totals = self.divisors()
-        weights = normalize_cooccurrence(self.matrix, totals)
-        strongest = top_per_group(weights.where("item_a != item_b"), ["item_a"], "weight", "item_b", k)
-        floors = strongest.where(F.col("rank") == k).select(
-            "item_a", (share * F.col("weight")).alias("floor")
-        )
-        kept = weights.join(materialize(floors), "item_a", "left").where(
-            "item_a = item_b or floor is null or weight >= floor"
-        )
-        return replace(self, matrix=materialize(kept.select(*CELL, "n")), totals=totals)
-
     def candidates(self) -> DataFrame:
         """``user_id, item_id, score`` for every scored movie outside the user's profile."""
         scores = sum_scores(score_terms(self.profiles, self.matrix, self.totals))
@@ -121,7 +99,7 @@ def recommend(
     if rounded:
         profiles = distinct_ratings(ratings)
     if users is not None:
-        profiles = Recommender(profiles, matrix).for_users(users).profiles
+        profiles = materialize(of_users(profiles, users))
 
     if k is not None and not rounded:
         cells = materialize(matrix.groupBy(*CELL).agg(F.sum("n").alias("n"))) if saved else matrix

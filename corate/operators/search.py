@@ -11,17 +11,15 @@ the work, the search goes the way of the threshold algorithm (Fagin, Lotem and N
 3. If a movie outside all heads could still reach the bar, the user is scored in full.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from corate.operators import product
-from corate.operators.lists import exclude_seen, top_k
+from corate.operators.lists import top_k
 from corate.operators.matrix import CELL, normalize_cooccurrence
 from corate.operators.product import Workload, multiply, per_candidate
 from corate.operators.ranking import top_per_group
-from corate.operators.ratings import USER_ITEM
+from corate.operators.ratings import USER_ITEM, user_item_links
 from corate.operators.scoring import contributions, is_rated, score_terms, sum_scores
 from corate.sources.scratch import materialize
 
@@ -49,26 +47,58 @@ def best_candidates(
     """
     load = Workload.measure(profiles, matrix)
     totals = load.totals if totals is None else totals
+    return top_k(_enough_scores(profiles, matrix, totals, load, k, seen), k, by)
+
+
+def nearly_best_candidates(
+    profiles: DataFrame, matrix: DataFrame, k: int, min_share: float
+) -> DataFrame:
+    """Like ``best_candidates``, but with fewer terms and so with slightly low scores.
+
+    A row keeps the cells that weigh at least ``min_share`` of its k-th strongest beside the
+    diagonal. Measuring each row against itself thins out long tails and spares flat rows.
+    """
+    load = Workload.measure(profiles, matrix)
+    if not _worth_bounding(load, k):
+        weights = normalize_cooccurrence(matrix, load.totals)
+        ranked = top_per_group(weights.where("item_a != item_b"), ["item_a"], "weight", "item_b", k)
+        floors = ranked.where(F.col("rank") == k).selectExpr("item_a", "weight as kth")
+        weak = (F.col("weight") < min_share * F.col("kth")) & F.expr("item_a != item_b")
+        compared = weights.join(materialize(floors), "item_a", "left")
+        matrix = compared.where(F.isnull("kth") | ~weak).select(*CELL, "n")
+    return top_k(_enough_scores(profiles, matrix, load.totals, load, k, seen=None), k)
+
+
+def _enough_scores(
+    profiles: DataFrame,
+    matrix: DataFrame,
+    totals: DataFrame,
+    load: Workload,
+    k: int,
+    seen: DataFrame | None,
+) -> DataFrame:
+    """Exact scores for unseen movies, among them each user's ``k`` best."""
+    links = None if seen is None else user_item_links(seen)
 
     def unseen(scores: DataFrame) -> DataFrame:
-        kept = scores.where("not rated") if seen is None else exclude_seen(scores, seen)
-        return kept.drop("rated")
+        if links is None:
+            return scores.where("not rated").drop("rated")
+        return scores.drop("rated").join(links, USER_ITEM, "left_anti")
 
     if not _worth_bounding(load, k):
-        return top_k(unseen(sum_scores(score_terms(profiles, matrix, totals, load))), k, by)
+        return unseen(sum_scores(score_terms(profiles, matrix, totals, load)))
 
-    weights = normalize_cooccurrence(matrix, totals)
-    contenders = materialize(_contenders(profiles, weights, k, unseen))
+    intervals = unseen(_score_intervals(profiles, normalize_cooccurrence(matrix, totals)))
+    contenders = materialize(_contenders(intervals, k))
     settled = (
         contributions(contenders, profiles, matrix)
         .groupBy(*USER_ITEM)
         .agg(F.sum("product").alias("product"))
         .join(totals, "item_id")
-        .select(*USER_ITEM, (F.col("product") / F.col("total")).alias("score"))
+        .selectExpr(*USER_ITEM, "product / total as score")
     )
     others = materialize(profiles.join(contenders, "user_id", "left_anti"))
-    in_full = unseen(sum_scores(score_terms(others, matrix, totals)))
-    return top_k(settled.unionByName(in_full), k, by)
+    return settled.unionByName(unseen(sum_scores(score_terms(others, matrix, totals))))
 
 
 def _worth_bounding(load: Workload, k: int) -> bool:
@@ -80,15 +110,12 @@ def _worth_bounding(load: Workload, k: int) -> bool:
     )
 
 
-def _contenders(
-    profiles: DataFrame, weights: DataFrame, k: int, unseen: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
+def _contenders(intervals: DataFrame, k: int) -> DataFrame:
     """For the users whom the heads settle, a set of candidates that holds their ``k`` best."""
     ranked = Window.partitionBy("user_id").orderBy(F.desc("low"))
     whole = ranked.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
-        unseen(_score_intervals(profiles, weights))
-        .withColumn("bar", F.nth_value("low", k).over(whole) - F.col("margin"))
+        intervals.withColumn("bar", F.nth_value("low", k).over(whole) - F.col("margin"))
         .where("bar > most_unseen and high >= bar")
         .select(*USER_ITEM)
     )

@@ -1,16 +1,18 @@
 """Keeps work even when one user or one movie holds a large part of all rows.
 
-One-off lookups join a stored table and leave hot keys to adaptive execution. That does not help
-where a join multiplies its rows, or runs again and again against a fresh aggregate. Those places
-measure their keys first and split the hot ones with a ``KeySplit``.
+A one-off lookup joins a stored table. Spark then knows that table's size, and adaptive execution
+can split hot keys, which it cannot do against a fresh aggregate on the same key. That is not
+enough where a join multiplies its rows or runs again and again. Those places measure their keys
+first and cut the hot ones into shares with a ``KeySplit``.
 """
 
 from dataclasses import dataclass
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corate.sources.scratch import materialize_measured
+from corate.sources.scratch import materialize_counted, materialize_measured
 
 # The rows that one task should handle, and so the most that one share of a key may bring.
 ROWS_PER_TASK = 2_000_000
@@ -22,13 +24,16 @@ BROADCAST_VALUES = 2_000_000
 PAGE_SIZE = 4096
 
 
-def spread(rows: DataFrame, *keys: str, tasks: int = 0) -> DataFrame:
-    """Partition by ``keys`` ahead of a step that turns few rows into many.
+def spread(rows: DataFrame, *keys: str, work: float, per_task: int | None = None) -> DataFrame:
+    """Partition by ``keys`` ahead of a step that turns few rows into many, ``work`` in all.
 
     The number of tasks is stated, because adaptive execution would size them by their small input.
     """
-    least = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(min(max(least, tasks), least * MAX_TASK_FACTOR), *keys)
+    spark = rows.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    fewest = min(partitions, spark.sparkContext.defaultParallelism)
+    wanted = max(fewest, ceil(work / (per_task or ROWS_PER_TASK)))
+    return rows.repartition(min(wanted, partitions * MAX_TASK_FACTOR), *keys)
 
 
 def share_of(columns: list[str], shares: Column | int) -> Column:
@@ -36,30 +41,52 @@ def share_of(columns: list[str], shares: Column | int) -> Column:
     return F.pmod(F.xxhash64(*columns), F.lit(shares)).cast("int")
 
 
+def fits_broadcast(n_values: int) -> bool:
+    """Whether a table of that many numbers may be sent to every executor."""
+    return n_values <= BROADCAST_VALUES
+
+
+def sized(table: DataFrame, n_values: int) -> DataFrame:
+    """Mark a join side for a broadcast if it is small, and for a sort-merge join if it is not."""
+    return F.broadcast(table) if fits_broadcast(n_values) else table.hint("merge")
+
+
+def lookup_table(rows: DataFrame) -> DataFrame:
+    """Store a table of numbers, and let its count decide how it is joined.
+
+    For joins with exploded rows, which Spark takes to be small and might broadcast in its place.
+    """
+    table, n_rows = materialize_counted(rows)
+    return sized(table, n_rows * len(table.columns))
+
+
 @dataclass(frozen=True)
 class KeySplit:
     """Into how many shares each key of a table is cut.
 
     ``hot`` lists the keys that have more than one, with their ``shares``; it is None if there are
-    no such keys. ``n_keys`` counts all keys.
+    no such keys. ``n_pairs`` is the sum over all keys of their squared row counts.
     """
 
     keys: list[str]
     hot: DataFrame | None
     n_keys: int
+    n_rows: int = 0
+    n_pairs: float = 0
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: list[str], capacity: int | None = None) -> "KeySplit":
         """Count the rows per key and allow each share about ``capacity`` of them."""
-        shares = F.ceil(F.count("*") / (capacity or ROWS_PER_TASK)).cast("int")
-        is_hot = F.col("shares") > 1
-        hot, measured = materialize_measured(
-            rows.groupBy(*keys).agg(shares.alias("shares")),
-            keep=is_hot,
-            n_keys=F.count("*"),
-            n_hot=F.count_if(is_hot),
+        shares = F.expr(f"int(ceil(count / {capacity or ROWS_PER_TASK}))")
+        stored, measured = materialize_measured(
+            rows.groupBy(*keys).count().withColumn("shares", shares),
+            keep="shares > 1",
+            n_hot="count_if(shares > 1)",
+            n_keys="count(*)",
+            n_rows="coalesce(sum(count), 0)",
+            n_pairs="coalesce(sum(pow(count, 2)), 0)",
         )
-        return cls(keys, hot if measured["n_hot"] else None, measured["n_keys"])
+        return cls(keys, hot_keys(stored, keys, measured.pop("n_hot")), **measured)
 
     def with_shares(self, rows: DataFrame) -> DataFrame:
         """Add the number of ``shares`` of each row's key."""
@@ -67,22 +94,31 @@ class KeySplit:
             return rows.withColumn("shares", F.lit(1))
         return rows.join(self.hot, self.keys, "left").fillna(1, ["shares"])
 
-    def join(self, rows: DataFrame, other: DataFrame, salt_by: list[str]) -> DataFrame:
+    def join(self, rows: DataFrame, other: DataFrame, salt_by: list[str], work: float) -> DataFrame:
         """Inner join in which each share of ``rows`` meets its own copy of ``other``'s rows."""
         on = self.keys
         if self.hot is not None:
             on = [*on, "share"]
-            every_share = F.explode(F.sequence(F.lit(0), F.col("shares") - 1))
+            every_share = F.expr("explode(sequence(0, shares - 1))")
             rows = self.with_shares(rows).withColumn("share", share_of(salt_by, F.col("shares")))
             other = self.with_shares(other).withColumn("share", every_share).drop("shares")
-        joined = spread(rows, *on).join(spread(other, *on).hint("merge"), on)
-        return joined.drop("share", "shares")
-
-    def look_up(self, rows: DataFrame, values: DataFrame, salt_by: list[str]) -> DataFrame:
-        """Inner join with ``values``, a table of numbers with at most one row per measured key."""
-        if self.n_keys * len(values.columns) <= BROADCAST_VALUES:
+        rows, other = (spread(side, *on, work=work) for side in (rows, other))
+        return rows.join(other.hint("merge"), on).drop("share", "shares")
+
+    def look_up(
+        self, rows: DataFrame, values: DataFrame, salt_by: list[str], width: int = 1
+    ) -> DataFrame:
+        """Inner join with ``values``, which has ``width`` numbers for each of the measured keys."""
+        if fits_broadcast(self.n_keys * (len(self.keys) + width)):
             return rows.join(F.broadcast(values), self.keys)
-        return self.join(rows, values, salt_by)
+        return self.join(rows, values, salt_by, work=self.n_rows)
+
+
+def hot_keys(shares: DataFrame, keys: list[str], n_hot: int) -> DataFrame | None:
+    """The ``hot`` table of a ``KeySplit``, from stored keys of which ``n_hot`` have several shares."""
+    if not n_hot:
+        return None
+    return sized(shares.where("shares > 1").select(*keys, "shares"), n_hot * (len(keys) + 1))
 
 
 def count_up(rows: DataFrame, limit: str, name: str, largest: int, keys: list[str]) -> DataFrame:
@@ -91,8 +127,8 @@ def count_up(rows: DataFrame, limit: str, name: str, largest: int, keys: list[st
     Long runs are first cut into pages, and the pages of a row are spread over tasks by ``keys``.
     """
     if largest <= PAGE_SIZE:
-        return rows.withColumn(name, F.explode(F.sequence(F.lit(1), limit)))
-    page = F.col("page_start")
-    pages = rows.withColumn("page_start", F.explode(F.sequence(F.lit(1), limit, F.lit(PAGE_SIZE))))
-    numbers = F.explode(F.sequence(page, F.least(page + PAGE_SIZE - 1, F.col(limit))))
-    return spread(pages, *keys, "page_start").withColumn(name, numbers).drop("page_start")
+        return rows.selectExpr("*", f"explode(sequence(1, {limit})) as {name}")
+    pages = rows.selectExpr("*", f"explode(sequence(1, {limit}, {PAGE_SIZE})) as page")
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    numbers = f"explode(sequence(page, least(page + {PAGE_SIZE - 1}, {limit}))) as {name}"
+    return pages.repartition(tasks, *keys, "page").selectExpr("*", numbers).drop("page")

@@ -35,7 +35,7 @@ def history_length_classes(interactions: DataFrame, matrix: DataFrame) -> DataFr
             F.expr("sum(length * length)").alias("n_pairs"),
             F.sum("n_terms").alias("n_terms"),
         ),
-        all_pairs=F.sum("n_pairs"),
+        all_pairs="sum(n_pairs)",
     )
     share = (F.col("n_pairs") / F.lit(measured["all_pairs"])).alias("pair_share")
     return classes.select("min_length", "n_users", "n_ratings", "n_pairs", share, "n_terms")
@@ -48,7 +48,7 @@ def rating_summary(ratings: DataFrame, movies: DataFrame, damping: float = 10) -
     five-star rating does not lead the chart.
     """
     histogram, measured = materialize_measured(
-        ratings.groupBy("item_id", "rating").count(), mean=F.expr("sum(rating * count) / sum(count)")
+        ratings.groupBy("item_id", "rating").count(), mean="sum(rating * count) / sum(count)"
     )
     stars = histogram.groupBy("item_id").agg(
         F.sum("count").alias("n_ratings"), F.expr("sum(rating * count)").alias("stars")

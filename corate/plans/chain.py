@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from corate.operators.lists import attach_titles, exclude_seen, filter_min_score, top_k
 from corate.operators.matrix import cooccurrence, history_cooccurrence, side_by_side
-from corate.operators.ratings import USER_ITEM, distinct_ratings, interactions, user_histories
+from corate.operators.ratings import USER_ITEM, distinct_ratings, folded, user_histories
 from corate.operators.scoring import score_terms, sum_scores
 from corate.sources import files, text
 from corate.sources.scratch import materialize
@@ -56,7 +56,7 @@ def scores_stage(
     quarantine = _claim(spark, output, strict)
     cells = text.read_cooccurrence(spark, matrix, quarantine("matrix"))
     rows = text.read_ratings(spark, ratings, quarantine("ratings"))
-    return _write_scores(rows, cells, output, rounded)
+    return _write_scores(distinct_ratings(rows), cells, output, rounded)
 
 
 def results_stage(
@@ -150,7 +150,7 @@ def run_chain(
 
     @cache
     def rated() -> DataFrame:
-        return text.read_ratings(spark, ratings, quarantine("ratings"))
+        return distinct_ratings(text.read_ratings(spark, ratings, quarantine("ratings")))
 
     def earlier(stage: str, read: Callable[[SparkSession, str], DataFrame]) -> DataFrame:
         return tables[stage] if stage in tables else read(spark, folders[stage])
@@ -159,7 +159,7 @@ def run_chain(
         if stage == "histories":
             return _write_histories(rated(), output)
         if stage == "matrix":
-            return _write_matrix(cooccurrence(interactions(rated())), output)
+            return _write_matrix(cooccurrence(folded(rated())), output)
         if stage == "scores":
             return _write_scores(rated(), earlier("matrix", text.read_cooccurrence), output, rounded)
         known = rated() if seen == ratings else text.read_ratings(spark, seen, quarantine("seen"))
@@ -196,8 +196,8 @@ def _write_matrix(cells: DataFrame, output: str) -> DataFrame:
     return matrix
 
 
-def _write_scores(ratings: DataFrame, matrix: DataFrame, output: str, rounded: bool) -> DataFrame:
-    sums = sum_scores(score_terms(distinct_ratings(ratings), matrix), rounded)
+def _write_scores(profiles: DataFrame, matrix: DataFrame, output: str, rounded: bool) -> DataFrame:
+    sums = sum_scores(score_terms(profiles, matrix), rounded)
     scores = materialize(sums.select(*USER_ITEM, "score"))
     text.write_scores(scores, output)
     return scores

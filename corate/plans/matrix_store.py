@@ -14,8 +14,8 @@ from corate.operators.matrix import (
     row_totals,
     side_by_side,
 )
-from corate.operators.ratings import USER_ITEM, interactions, usable_ratings
-from corate.sources.scratch import materialize
+from corate.operators.ratings import USER_ITEM, interactions, of_users, usable_ratings
+from corate.sources.scratch import materialize, materialize_counted
 from corate.sources.store import Batch, Store, Table
 from corate.sources.tables import SCHEMAS
 
@@ -39,7 +39,7 @@ def add_ratings(store: Store, ratings: DataFrame, name: str) -> None:
         return
     with store.batch(name) as batch:
         new = batch.append(RATINGS, usable_ratings(ratings))
-        old = store.read(RATINGS).join(new.select("user_id").distinct(), "user_id", "left_semi")
+        old = of_users(store.read(RATINGS), new)
         counts = (
             old.select(*USER_ITEM, F.lit(1).alias("stored"))
             .unionByName(new.select(*USER_ITEM, F.lit(0).alias("stored")))
@@ -57,11 +57,12 @@ def erase_users(store: Store, users: DataFrame) -> list[str]:
     """
     closed = materialize(users.select("user_id").distinct())
     ratings = store.read(RATINGS)
-    erased = interactions(ratings.join(closed, "user_id", "left_semi"))
-    if not erased.isEmpty():
+    erased, n_erased = materialize_counted(ratings.join(closed, "user_id", "left_semi"))
+    if n_erased:
+        their_share = cooccurrence(interactions(erased))
         with store.batch() as batch:
             batch.replace(RATINGS, ratings.join(closed, "user_id", "left_anti"))
-            _change_cells_and_totals(batch, cooccurrence(erased).selectExpr(*CELL, "-n as change"))
+            _change_cells_and_totals(batch, their_share.selectExpr(*CELL, "-n as change"))
     return store.purge(RATINGS)
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corate.operators.changes import deciding_changes, invalid_changes, newer_than_stored
-from corate.operators.ratings import USER_ITEM, current_ratings, usable_ratings
+from corate.operators.ratings import USER_ITEM, current_ratings, of_users, usable_ratings
 from corate.sources.store import Batch, Store, Table
 from corate.sources.tables import SCHEMAS
 
@@ -45,8 +45,8 @@ def apply_changes(batch: Batch, changes: DataFrame) -> DataFrame:
 
 def touched_histories(batch: Batch, applied: DataFrame) -> DataFrame:
     """All rows of the users in ``applied`` as of the end of the batch, with their ``old_rating``."""
-    stored = batch.store.read(CURRENT).join(applied.select("user_id").distinct(), "user_id", "left_semi")
-    both = stored.withColumn("is_new", F.lit(False)).unionByName(applied.withColumn("is_new", F.lit(True)))
+    stored = of_users(batch.store.read(CURRENT), applied).withColumn("is_new", F.lit(False))
+    both = stored.unionByName(applied.withColumn("is_new", F.lit(True)))
     return both.groupBy(*USER_ITEM).agg(
         F.max_by("rating", "is_new").alias("rating"),
         F.max("rated_at").alias("rated_at"),

@@ -1,9 +1,7 @@
 """The co-occurrence matrix of the ratings table, and views of it."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from corate.functions.text import neighbors_text
 from corate.operators import matrix
 from corate.operators.lists import attach_titles
 from corate.operators.ratings import interactions
@@ -23,11 +21,7 @@ COOCCURRENCE_COUNTS_SQL = f"WITH {sql.MODEL} SELECT * FROM matrix"
 
 def item_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each movie's whole matrix row as one ``item:count`` list."""
-    return matrix.neighbor_lists(inputs.model(spark, data_dir).matrix).select(
-        "item_id",
-        F.size("neighbors").cast("bigint").alias("n_neighbors"),
-        neighbors_text(F.col("neighbors")).alias("neighbors"),
-    )
+    return matrix.neighbor_lists(inputs.model(spark, data_dir).matrix)
 
 
 ITEM_NEIGHBORS_SQL = f"""

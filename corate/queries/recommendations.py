@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corate.functions.numbers import at_nine_decimals
-from corate.functions.text import id_list_text
 from corate.operators import recommender
 from corate.operators.lists import attach_titles, seen_lists
 from corate.operators.ranking import top_per_group
-from corate.operators.ratings import decayed
+from corate.operators.ratings import decayed_interactions
 from corate.operators.recommender import Recommender
+from corate.operators.search import nearly_best_candidates
 from corate.operators.sessions import recent_viewers
 from corate.plans import serving
 from corate.queries import inputs
@@ -107,7 +107,8 @@ SELECT user_id, item_id, score, rank FROM candidates WHERE rank <= 10
 
 def recommend_time_decayed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top-ten lists in which a rating counts half for every 180 days before the user's latest."""
-    model = Recommender.fit(decayed(inputs.ratings(spark, data_dir), HALF_LIFE))
+    profiles = decayed_interactions(inputs.ratings(spark, data_dir), HALF_LIFE)
+    model = Recommender.of_interactions(profiles)
     return model.top_lists(LIST_LENGTH, by=at_nine_decimals(F.col("score")))
 
 
@@ -129,8 +130,8 @@ SELECT * FROM (
 
 def approx_top_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearly the exact top-ten lists, from a matrix without the cells that hardly matter."""
-    model = inputs.model(spark, data_dir).without_weak_cells(LIST_LENGTH, WEAK_CELL_SHARE)
-    return model.top_lists(LIST_LENGTH)
+    model = inputs.model(spark, data_dir)
+    return nearly_best_candidates(model.profiles, model.matrix, LIST_LENGTH, WEAK_CELL_SHARE)
 
 
 def explain_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,13 +173,8 @@ SELECT * FROM (
 
 def seen_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's list of movies that they rated or watched, and that should not be suggested."""
-    seen = seen_lists(read_table(spark, data_dir, "ratings"), read_table(spark, data_dir, "watch_log"))
-    return seen.select(
-        "user_id",
-        id_list_text(F.col("items")).alias("item_ids"),
-        F.size("items").cast("bigint").alias("n_items"),
-        "n_rated",
-    )
+    viewings = read_table(spark, data_dir, "watch_log")
+    return seen_lists(read_table(spark, data_dir, "ratings"), viewings)
 
 
 SEEN_ITEMS_SQL = """

@@ -1,9 +1,7 @@
 """The text chain and its stages, run on the files that the line tables hold."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from corate.functions.text import history_text
 from corate.plans import chain
 from corate.queries import sql_parts as sql
 from corate.queries.inputs import output_folder, text_files
@@ -27,12 +25,7 @@ SELECT user_id, item_id, title, rounded AS score FROM candidates LEFT JOIN title
 def group_ratings_by_user(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stage one alone: pack rating files into one sorted history per user."""
     ratings = text_files(spark, data_dir, "rating_lines")
-    histories = chain.histories_stage(spark, ratings, f"{output_folder(spark, output)}/histories")
-    return histories.select(
-        "user_id",
-        F.size("history").cast("bigint").alias("n_ratings"),
-        history_text(F.col("history")).alias("history"),
-    )
+    return chain.histories_stage(spark, ratings, f"{output_folder(spark, output)}/histories")
 
 
 GROUP_RATINGS_BY_USER_SQL = f"""

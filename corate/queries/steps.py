@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corate.functions.text import history_text
 from corate.operators import lists, matrix, ratings, scoring
 from corate.queries import inputs
 from corate.queries import sql_parts as sql
@@ -16,12 +15,12 @@ _SAVED_MODEL = f"{sql.RATING_LINES}, {sql.MATRIX_LINES}, {sql.scores_of('rated',
 
 def user_histories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's sorted history in the ratings table, repeats included."""
-    histories = ratings.user_histories(inputs.ratings(spark, data_dir))
-    return histories.withColumn("history", history_text(F.col("history")))
+    return ratings.user_histories(inputs.ratings(spark, data_dir))
 
 
 USER_HISTORIES_SQL = f"""
-WITH {sql.USED} SELECT user_id, {sql.HISTORY_TEXT} AS history FROM used GROUP BY user_id
+WITH {sql.USED}
+SELECT user_id, count(*) AS n_ratings, {sql.HISTORY_TEXT} AS history FROM used GROUP BY user_id
 """
 
 

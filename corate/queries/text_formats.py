@@ -36,7 +36,7 @@ def read_histories(spark: SparkSession, data_dir: str, output: str | None = None
     """The lines of the history files, with their entries printed in standard form."""
     files = text_files(spark, data_dir, "history_lines")
     histories = text.read_histories(spark, files, _quarantine(spark, output))
-    return histories.select("user_id", history_text(F.col("history")).alias("history"))
+    return histories.select("user_id", history_text(F.col("entries")).alias("history"))
 
 
 READ_HISTORIES_SQL = f"""

@@ -35,7 +35,7 @@ def parse_titles(lines: DataFrame) -> DataFrame:
 
 
 def parse_histories(lines: DataFrame) -> DataFrame:
-    """``user<TAB>item:rating,...`` into ``user_id`` and ``history``. One bad entry spoils it."""
+    """``user<TAB>item:rating,...`` into ``user_id`` and ``entries``. One bad entry spoils it."""
 
     def entry(parts: Column) -> Column:
         return F.struct(
@@ -43,13 +43,13 @@ def parse_histories(lines: DataFrame) -> DataFrame:
             as_decimal(F.get(parts, 1)).alias("rating"),
         )
 
-    entries = F.transform(F.split(F.get("fields", 1), ","), lambda text: F.split(text, ":"))
+    parts = F.transform(F.split(F.get("fields", 1), ","), lambda text: F.split(text, ":"))
     parsed = _split(lines, "\t").withColumns(
-        {"user_id": as_integer(F.get("fields", 0)), "history": F.transform(entries, entry)}
+        {"user_id": as_integer(F.get("fields", 0)), "entries": F.transform(parts, entry)}
     )
-    sound = F.forall("history", lambda e: e.item_id.isNotNull() & e.rating.isNotNull())
-    checked = parsed.withColumn("history", F.when(sound, F.col("history")))
-    return _diagnose(checked, 2, bad_user="user_id", bad_entry="history")
+    sound = F.forall("entries", lambda e: e.item_id.isNotNull() & e.rating.isNotNull())
+    checked = parsed.withColumn("entries", F.when(sound, F.col("entries")))
+    return _diagnose(checked, 2, bad_user="user_id", bad_entry="entries")
 
 
 def parse_cells(lines: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from functools import cache
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from corate.sources.files import locate
@@ -39,7 +39,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str = "table") -> str:
     """A path in scratch space that nothing has used yet."""
-    return f"{_scope_folder.get() or _application_folder(spark)}/{label}-{uuid4().hex}"
+    folder = _scope_folder.get() or _application_folder(spark, shared_folder(spark))
+    return f"{folder}/{label}-{uuid4().hex}"
 
 
 @contextmanager
@@ -62,27 +63,28 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_measured(
-    rows: DataFrame, keep: Column | None = None, **measures: Column
+    rows: DataFrame, keep: str | None = None, **measures: str
 ) -> tuple[DataFrame, dict[str, Any]]:
-    """Materialize ``rows`` and evaluate aggregates over them in the same pass.
+    """Materialize ``rows`` and evaluate SQL aggregates over them in the same pass.
 
     With ``keep``, only matching rows are stored, but the measures still cover all rows.
     """
     observation = Observation()
-    observed = rows.observe(observation, *(value.alias(name) for name, value in measures.items()))
+    aggregates = (F.expr(f"{value} as {name}") for name, value in measures.items())
+    observed = rows.observe(observation, *aggregates)
     table = materialize(observed if keep is None else observed.where(keep))
     return table, observation.get
 
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """Materialize ``rows`` and count them in the same pass."""
-    table, measured = materialize_measured(rows, n_rows=F.count("*"))
+    table, measured = materialize_measured(rows, n_rows="count(*)")
     return table, measured["n_rows"]
 
 
 @cache
-def _application_folder(spark: SparkSession) -> str:
-    folder = f"{shared_folder(spark)}/corate-{uuid4().hex}"
+def _application_folder(spark: SparkSession, shared: str) -> str:
+    folder = f"{shared}/corate-{uuid4().hex}"
     system, location = locate(spark, folder)
     system.mkdirs(location)
     system.deleteOnExit(location)

@@ -8,7 +8,6 @@ across its part files, which takes a sampling pass, so give it a stored table.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corate.functions.text import history_text
 from corate.sources import formats
 from corate.sources.files import marking_writer
 from corate.sources.quarantine import screen
@@ -41,9 +40,9 @@ def read_titles(spark: SparkSession, path: str, quarantine: str | None = None) -
 
 
 def read_histories(spark: SparkSession, path: str, quarantine: str | None = None) -> DataFrame:
-    """``line_id, user_id, history``, one row per line, even if a user comes again."""
+    """``line_id, user_id`` and an array of ``entries`` per line, even if a user comes again."""
     parsed = formats.parse_histories(read_lines(spark, path))
-    return screen(parsed, quarantine).select("line_id", "user_id", "history")
+    return screen(parsed, quarantine).select("line_id", "user_id", "entries")
 
 
 def read_cooccurrence(spark: SparkSession, path: str, quarantine: str | None = None) -> DataFrame:
@@ -59,9 +58,8 @@ def read_scores(spark: SparkSession, path: str, quarantine: str | None = None) -
 
 
 def write_histories(histories: DataFrame, path: str) -> None:
-    """One line ``user<TAB>item:rating,...`` per row."""
-    line = F.concat_ws("\t", "user_id", history_text(F.col("history")))
-    write_lines(histories, line, ["user_id"], path)
+    """One line ``user<TAB>history`` per row."""
+    write_lines(histories, F.concat_ws("\t", "user_id", "history"), ["user_id"], path)
 
 
 def write_cooccurrence(matrix: DataFrame, path: str) -> None:

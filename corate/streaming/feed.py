@@ -10,10 +10,9 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corate.functions.text import history_text
 from corate.operators.changes import valid_puts
 from corate.operators.matrix import cooccurrence_change
-from corate.operators.ratings import USER_ITEM
+from corate.operators.ratings import USER_ITEM, user_histories
 from corate.operators.recommender import Recommender
 from corate.operators.search import best_candidates
 from corate.plans.matrix_store import MATRIX, add_to_counts
@@ -39,14 +38,11 @@ def follow_histories(changes: DataFrame, store: Store, interval: str | None = No
 
     def apply(batch: Batch, rows: DataFrame) -> None:
         quarantine_invalid(batch, rows)
-        touched = touched_histories(batch, apply_changes(batch, rows))
-        live = F.when(F.isnotnull("rating"), F.struct("item_id", "rating"))
-        histories = touched.groupBy("user_id").agg(
-            F.count("rating").alias("n_items"),
-            history_text(F.sort_array(F.collect_list(live))).alias("history"),
-            F.max("rated_at").alias("last_changed_at"),
-        )
-        batch.merge(HISTORIES, histories, delete=F.col("n_items") == 0)
+        touched = materialize(touched_histories(batch, apply_changes(batch, rows)))
+        users = touched.groupBy("user_id").agg(F.max("rated_at").alias("last_changed_at"))
+        live = touched.where("rating is not null").withColumn("copies", F.lit(1))
+        histories = user_histories(live).withColumnRenamed("n_ratings", "n_items")
+        batch.merge(HISTORIES, users.join(histories, "user_id", "left"), delete=F.isnull("history"))
 
     run_into_store(changes, store, apply, interval)
 
@@ -78,13 +74,11 @@ def follow_recommendations(
 
     def apply(batch: Batch, puts: DataFrame) -> None:
         applied = apply_changes(batch, puts)
-        users = applied.select("user_id").distinct()
+        users = materialize(applied.select("user_id").distinct())
         profiles = materialize(touched_histories(batch, applied).select(*USER_ITEM, "rating"))
         earlier = model.profiles.join(users, "user_id", "left_semi")
         seen = profiles.unionByName(earlier.select(*profiles.columns))
-        needed = profiles.select(F.col("item_id").alias("item_a")).distinct()
-        rows = materialize(model.matrix.join(needed, "item_a", "left_semi"))
-        lists = best_candidates(profiles, rows, k, totals=model.totals, seen=seen)
+        lists = best_candidates(profiles, model.matrix, k, totals=model.totals, seen=seen)
         entries = F.collect_list(F.struct("item_id", "score", "rank")).alias("entries")
         packed = users.join(lists.groupBy("user_id").agg(entries), "user_id", "left")
         batch.merge(FRESH_LISTS, packed, delete=F.isnull("entries"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from corate.functions.times import micros
 from corate.operators.changes import valid_puts
-from corate.operators.ratings import USER_ITEM, with_both_ids
+from corate.operators.ratings import USER_ITEM, user_item_links, with_both_ids
 from corate.operators.verification import viewings_before
 from corate.sources.scratch import materialize_measured
 from corate.sources.store import Batch, Store, Table
@@ -41,16 +41,16 @@ def follow_verified(
 
 
 def _apply(batch: Batch, events: DataFrame) -> None:
-    instant = F.unix_micros(F.coalesce("changed_at", "watched_at"))
-    events, span = materialize_measured(events.distinct(), first=F.min(instant), last=F.max(instant))
+    time = "unix_micros(coalesce(changed_at, watched_at))"
+    events, span = materialize_measured(events.distinct(), first=f"min({time})", last=f"max({time})")
     if span["first"] is None:
         return
-    touched = events.select(*USER_ITEM).distinct()
+    touched = user_item_links(events)
 
-    def near(time: str, periods_before: int) -> Column:
+    def near(column: str, periods_before: int) -> Column:
         first = span["first"] - periods_before * micros(PERIOD)
         bounds = (F.timestamp_micros(F.lit(end)) for end in (first, span["last"] + micros(PERIOD)))
-        return F.col(time).between(*bounds)
+        return F.col(column).between(*bounds)
 
     def stored(table: Table, in_reach: Column) -> DataFrame:
         return batch.store.read(table).where(in_reach).join(touched, USER_ITEM, "left_semi")

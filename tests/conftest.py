@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from corate import build_session
-from corate.operators import minhash, pairs, product, search, skew
+from corate.operators import minhash, packing, pairs, product, search, skew
 from tests import samples
 
 
@@ -47,6 +47,7 @@ def empty_dir(tmp_path_factory) -> str:
 @pytest.fixture
 def tiny_limits(monkeypatch):
     """Shrink the size limits, so that small inputs take the paths meant for huge and skewed ones."""
+    monkeypatch.setattr(packing, "MAX_COLLECTED", 5)
     monkeypatch.setattr(pairs, "BLOCK_SIZE", 4)
     monkeypatch.setattr(product, "STRIPE_WIDTH", 8)
     monkeypatch.setattr(skew, "ROWS_PER_TASK", 20)

@@ -109,8 +109,8 @@ def test_repeated_ratings_multiply_the_counts(spark):
 
 
 def test_histories_keep_repeats_in_order(spark):
-    (row,) = user_histories(frame(spark, [(1, 10, 5.0), (1, 9, 3.0), (1, 10, 5.0)])).collect()
-    assert row.history == [(9, 3.0), (10, 5.0), (10, 5.0)]
+    histories = user_histories(frame(spark, [(1, 10, 5.0), (1, 9, 3.0), (1, 10, 5.0)]))
+    assert rows_of(histories) == [(1, 3, "9:3.0,10:5.0,10:5.0")]
 
 
 @pytest.mark.parametrize("k", [None, 5])
