@@ -17,12 +17,15 @@ from corate.models.als import fit_factors
 from corate.operators.lists import popular_fill, top_k
 from corate.operators.ranking import top_per_group
 from corate.operators.ratings import USER_ITEM
+from corate.operators.similarity import audience_sizes
 from corate.operators.skew import sized, spread
 from corate.sources.files import refuse_existing
 from corate.sources.scratch import materialize, materialize_counted
 from corate.sources.tables import write_table
 
 RANK = 16
+# One more element carries popularity, which regularisation takes out of the factors.
+DIMENSIONS = RANK + 1
 # A shortlist is this many times as long as the lists that are drawn from it.
 SHORTLIST_FACTOR = 5
 
@@ -34,12 +37,16 @@ def train_viewing_model(
     regularization: float = 1.0,
     confidence: float = 20.0,
 ) -> None:
-    """Write the tables ``users`` and ``items`` with a ``vector`` each. Repeat viewings count once."""
+    """Write the tables ``users`` and ``items`` with a ``vector`` each. Repeat viewings count once.
+
+    The last element is 1 for a user, and for a movie the root of the share of users who watched it.
+    """
     refuse_existing(links.sparkSession, path)
     watched = links.withColumn("value", F.lit(1.0))
     users, items = fit_factors(watched, RANK, iterations, regularization, confidence)
-    write_table(users, f"{path}/users")
-    write_table(items, f"{path}/items")
+    users = write_table(users.withColumn("vector", F.array_append("vector", 1.0)), f"{path}/users")
+    vector = F.array_append("vector", F.sqrt(F.col("n_users") / users.count())).alias("vector")
+    write_table(items.join(audience_sizes(links), "item_id").select("item_id", vector), f"{path}/items")
 
 
 def recommend_unwatched(links: DataFrame, path: str, k: int) -> DataFrame:
@@ -48,13 +55,13 @@ def recommend_unwatched(links: DataFrame, path: str, k: int) -> DataFrame:
     Users who have watched too much of their shortlist get popular movies as further candidates.
     """
     read = links.sparkSession.read.parquet
-    users = read(f"{path}/users").withColumn("cell", _cell(F.col("vector")))
+    users = read(f"{path}/users").withColumn("cell", _cell(F.slice("vector", 1, RANK)))
     items = read(f"{path}/items").withColumnRenamed("vector", "item_vector")
-    score = dot("vector", "item_vector", RANK).alias("score")
+    score = dot("vector", "item_vector", DIMENSIONS).alias("score")
 
     length = SHORTLIST_FACTOR * k
     shortlists, n_rows = materialize_counted(_shortlists(users, items, length).join(items, "item_id"))
-    shortlists = sized(shortlists, n_rows * (RANK + 2))
+    shortlists = sized(shortlists, n_rows * (DIMENSIONS + 2))
     offers = spread(users, "user_id", work=users.count() * length).join(shortlists, "cell")
     offers = offers.select(*USER_ITEM, score)
     lists = materialize(top_k(offers.join(links, USER_ITEM, "left_anti"), k).drop("rank"))
@@ -73,9 +80,9 @@ def _cell(vector: Column) -> Column:
 
 def _shortlists(users: DataFrame, items: DataFrame, length: int) -> DataFrame:
     """``cell, item_id`` for the movies with the highest dot product with each cell's users."""
-    summed = users.groupBy("cell").agg(vector_sum("vector", RANK).alias("direction")).collect()
+    summed = users.groupBy("cell").agg(vector_sum("vector", DIMENSIONS).alias("direction")).collect()
     cells = np.array([row.cell for row in summed], dtype=np.int32)
-    directions = np.array([row.direction for row in summed]).reshape(-1, RANK)
+    directions = np.array([row.direction for row in summed]).reshape(-1, DIMENSIONS)
 
     def best_of_each_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from corate.operators.lists import attach_titles, exclude_seen, filter_min_score, top_k
 from corate.operators.matrix import CELL, cooccurrence, row_totals, strongest_neighbors
 from corate.operators.ratings import distinct_ratings, interactions, of_users, usable_ratings
-from corate.operators.scoring import contributions, score_terms, sum_scores
+from corate.operators.scoring import contributions, score_terms, sum_scores, weighty_terms
 from corate.operators.search import best_candidates
 from corate.sources.scratch import materialize
 
@@ -105,7 +105,9 @@ def recommend(
         cells = materialize(matrix.groupBy(*CELL).agg(F.sum("n").alias("n"))) if saved else matrix
         scores = best_candidates(profiles, cells, k, seen=exclude)
     else:
-        scores = sum_scores(score_terms(profiles, matrix), rounded)
+        zeros_unwanted = rounded and min_score is not None and min_score > 0
+        terms = weighty_terms(profiles, matrix) if zeros_unwanted else score_terms(profiles, matrix)
+        scores = sum_scores(terms, rounded)
         scores = scores.where("not rated") if exclude is None else exclude_seen(scores, exclude)
         scores = scores.drop("rated") if k is None else top_k(scores.drop("rated"), k)
     if min_score is not None:

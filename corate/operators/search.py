@@ -26,7 +26,7 @@ from corate.sources.scratch import materialize
 # Bounding takes further passes. It is used if the heads are at most this share of all terms
 MAX_HEAD_SHARE = 0.2
 # and leave out at least this many.
-MIN_TERMS_SAVED = 50_000_000
+MIN_TERMS_SAVED = 20_000_000
 # Intervals are widened by this much, relative to the ratings, to cover floating-point error.
 MARGIN = 2e-9
 

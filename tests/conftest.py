@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from corate import build_session
-from corate.operators import minhash, packing, pairs, product, search, skew
+from corate.operators import itemsets, minhash, packing, pairs, product, search, skew
 from tests import samples
 
 
@@ -16,10 +16,12 @@ def spark(tmp_path_factory):
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.buffer.pageSize": "1m",
+        "spark.default.parallelism": "4",
+        "spark.driver.memory": "3g",
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.sql.shuffle.partitions": "3",
     }
-    session = build_session("local[4]", settings)
+    session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 
@@ -44,9 +46,9 @@ def empty_dir(tmp_path_factory) -> str:
     return samples.write_tables(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture
-def tiny_limits(monkeypatch):
-    """Shrink the size limits, so that small inputs take the paths meant for huge and skewed ones."""
+def shrink_limits(monkeypatch: pytest.MonkeyPatch) -> None:
+    """Make small inputs take the paths that are meant for huge and skewed ones."""
+    monkeypatch.setattr(itemsets, "USERS_PER_LANE", 10)
     monkeypatch.setattr(packing, "MAX_COLLECTED", 5)
     monkeypatch.setattr(pairs, "BLOCK_SIZE", 4)
     monkeypatch.setattr(product, "STRIPE_WIDTH", 8)
@@ -57,6 +59,11 @@ def tiny_limits(monkeypatch):
     monkeypatch.setattr(minhash, "FIRST_WIDTH", 2)
 
 
+@pytest.fixture
+def tiny_limits(monkeypatch):
+    shrink_limits(monkeypatch)
+
+
 @pytest.fixture
 def always_bound(monkeypatch):
     """Make every search for the best candidates work from short heads of the matrix rows."""

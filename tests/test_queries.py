@@ -1,28 +1,45 @@
-"""Every query that has SQL must return exactly what the SQL says."""
+"""Every query that has SQL must return exactly what the SQL says.
+
+That holds for ordinary data, for odd rows with every key split, and for empty tables. Jobs this
+small mostly wait for their next stage, so the queries of one data folder run side by side.
+"""
+
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
 from corate.queries import catalog
 from tests.comparison import assert_matches_sql, sql_of
+from tests.conftest import shrink_limits
 
-QUERIES = catalog()
-WITH_SQL = [name for name, query in QUERIES.items() if sql_of(query)]
+WITH_SQL = {name: query for name, query in catalog().items() if sql_of(query)}
+WITHOUT_SQL = [query for query in catalog().values() if not sql_of(query)]
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_matches_sql(spark, small_dir, name):
-    assert_matches_sql(QUERIES[name](spark, small_dir), sql_of(QUERIES[name]), small_dir)
+@pytest.fixture(scope="module", params=["small_dir", "odd_dir", "empty_dir"])
+def comparisons(request, spark) -> dict[str, Future]:
+    """The finished comparison of each selected query on one data folder."""
+    data_dir = request.getfixturevalue(request.param)
+    selected = {item.name for item in request.session.items}
+
+    def compare(query) -> None:
+        assert_matches_sql(query(spark, data_dir), sql_of(query), data_dir)
+
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(5) as pool:
+        if request.param == "odd_dir":
+            shrink_limits(patch)
+        return {
+            name: pool.submit(compare, query)
+            for name, query in WITH_SQL.items()
+            if f"test_matches_sql[{request.param}-{name}]" in selected
+        }
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_matches_sql_on_odd_rows_with_every_key_split(spark, odd_dir, tiny_limits, name):
-    assert_matches_sql(QUERIES[name](spark, odd_dir), sql_of(QUERIES[name]), odd_dir)
+def test_matches_sql(comparisons, name):
+    comparisons[name].result()
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables(spark, empty_dir, name):
-    result = QUERIES[name](spark, empty_dir)
-    if name in WITH_SQL:
-        assert_matches_sql(result, sql_of(QUERIES[name]), empty_dir)
-    else:
-        assert result.dropna().isEmpty()
+@pytest.mark.parametrize("query", WITHOUT_SQL)
+def test_the_other_queries_accept_empty_tables(spark, empty_dir, query):
+    assert query(spark, empty_dir).dropna().isEmpty()
