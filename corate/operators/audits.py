@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from corate.functions.numbers import is_finite
 from corate.functions.text import title_key
-from corate.operators.matrix import CELL, side_by_side
+from corate.operators.matrix import CELL, one_row_per_cell, side_by_side
 from corate.operators.ratings import MAX_STARS, MIN_STARS, USER_ITEM
 from corate.sources.scratch import materialize
 
@@ -73,9 +73,9 @@ def damaged_cells(saved: DataFrame) -> DataFrame:
 def row_distances(saved: DataFrame, fresh: DataFrame) -> DataFrame:
     """Per movie, both row totals and the total variation ``distance`` between the two rows.
 
-    Each row is scaled to sum to 1 first, so growth alone is no drift. Counts below 1 are ignored.
+    Each row is scaled to sum to 1 first, so growth alone is no drift. Saved counts below 1 are ignored.
     """
-    cells = materialize(side_by_side(saved=saved.where("n > 0"), fresh=fresh.where("n > 0")))
+    cells = materialize(side_by_side(saved=one_row_per_cell(saved.where("n > 0")), fresh=fresh))
     totals = cells.groupBy("item_a").agg(
         F.sum("saved").alias("saved_total"), F.sum("fresh").alias("fresh_total")
     )

@@ -99,11 +99,12 @@ def strongest_neighbors(matrix: DataFrame, k: int) -> DataFrame:
     return top_per_group(matrix.where("item_a != item_b"), ["item_a"], "n", "item_b", k)
 
 
+def one_row_per_cell(saved: DataFrame) -> DataFrame:
+    """Add up the counts of the cells that a saved matrix lists more than once."""
+    return saved.groupBy(*CELL).agg(F.sum("n").alias("n"))
+
+
 def side_by_side(**matrices: DataFrame) -> DataFrame:
-    """One row per cell of any of the matrices, with a count named after each; 0 where absent."""
-    tagged = [m.select(*CELL, "n", F.lit(name).alias("side")) for name, m in matrices.items()]
-    counts = (
-        F.sum(F.when(F.col("side") == name, F.col("n")).otherwise(0)).alias(name)
-        for name in matrices
-    )
-    return reduce(DataFrame.unionByName, tagged).groupBy(*CELL).agg(*counts)
+    """Join matrices with one row per cell. Each gives a count under its name, 0 where absent."""
+    named = (matrix.select(*CELL, F.col("n").alias(name)) for name, matrix in matrices.items())
+    return reduce(lambda left, right: left.join(right, CELL, "full"), named).fillna(0, list(matrices))

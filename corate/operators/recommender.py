@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corate.operators.lists import attach_titles, exclude_seen, filter_min_score, top_k
-from corate.operators.matrix import CELL, cooccurrence, row_totals, strongest_neighbors
-from corate.operators.ratings import distinct_ratings, interactions, of_users, usable_ratings
-from corate.operators.scoring import contributions, score_terms, sum_scores, weighty_terms
-from corate.operators.search import best_candidates
+from corate.operators.matrix import CELL, cooccurrence, one_row_per_cell, row_totals, strongest_neighbors
+from corate.operators.ratings import distinct_ratings, folded, interactions, of_users, usable_ratings
+from corate.operators.scoring import contributions, score_terms, sum_scores
+from corate.operators.search import best_candidates, terms_reaching
 from corate.sources.scratch import materialize
 
 
@@ -90,24 +90,21 @@ def recommend(
     :param k: how many movies to keep per user, with their ``rank``.
     """
     ratings = usable_ratings(ratings)
-    profiles = interactions(ratings)
-    saved = matrix is not None
-    matrix = matrix.select(*CELL, "n") if saved else materialize(cooccurrence(profiles))
-    if saved and exclude is None:
+    profiles = distinct_ratings(ratings) if rounded else interactions(ratings)
+    if matrix is None:
+        matrix = materialize(cooccurrence(folded(profiles) if rounded else profiles))
+    else:
+        # Repeated cells must be rounded one by one, and may be added up otherwise.
+        matrix = matrix.select(*CELL, "n") if rounded else materialize(one_row_per_cell(matrix))
         # A saved matrix may lack the diagonal cells by which rated movies are recognised.
-        exclude = profiles
-    if rounded:
-        profiles = distinct_ratings(ratings)
+        exclude = profiles if exclude is None else exclude
     if users is not None:
         profiles = materialize(of_users(profiles, users))
 
     if k is not None and not rounded:
-        cells = materialize(matrix.groupBy(*CELL).agg(F.sum("n").alias("n"))) if saved else matrix
-        scores = best_candidates(profiles, cells, k, seen=exclude)
+        scores = best_candidates(profiles, matrix, k, seen=exclude)
     else:
-        zeros_unwanted = rounded and min_score is not None and min_score > 0
-        terms = weighty_terms(profiles, matrix) if zeros_unwanted else score_terms(profiles, matrix)
-        scores = sum_scores(terms, rounded)
+        scores = sum_scores(terms_reaching(profiles, matrix, min_score, rounded), rounded)
         scores = scores.where("not rated") if exclude is None else exclude_seen(scores, exclude)
         scores = scores.drop("rated") if k is None else top_k(scores.drop("rated"), k)
     if min_score is not None:

@@ -43,18 +43,6 @@ def score_terms(
     )
 
 
-def weighty_terms(profiles: DataFrame, matrix: DataFrame) -> DataFrame:
-    """``score_terms`` without the cells whose terms round to 0 even for the largest rating.
-
-    On a large catalogue that is most of them. Every rounded score other than 0 stays the same.
-    """
-    load = Workload.measure(profiles, matrix)
-    largest = profiles.agg(F.max(F.abs("rating"))).first()[0] or 0.0
-    matters = hundredths(largest * F.col("n") / F.col("total")) != 0
-    cells = normalize_cooccurrence(matrix, load.totals).where(matters | F.expr("item_a = item_b"))
-    return score_terms(profiles, cells.select(*matrix.columns), load=load)
-
-
 def round_terms(terms: DataFrame) -> DataFrame:
     """Each ``term`` rounded to two decimals."""
     return terms.withColumn("term", from_hundredths(hundredths(F.col("term"))))

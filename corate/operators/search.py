@@ -14,14 +14,15 @@ the work, the search goes the way of the threshold algorithm (Fagin, Lotem and N
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from corate.functions.numbers import hundredths
 from corate.operators import product
 from corate.operators.lists import top_k
 from corate.operators.matrix import CELL, normalize_cooccurrence
 from corate.operators.product import Workload, multiply, per_candidate
 from corate.operators.ranking import top_per_group
-from corate.operators.ratings import USER_ITEM, user_item_links
+from corate.operators.ratings import USER_ITEM, of_users, user_item_links
 from corate.operators.scoring import contributions, is_rated, score_terms, sum_scores
-from corate.sources.scratch import materialize
+from corate.sources.scratch import materialize, materialize_measured
 
 # Bounding takes further passes. It is used if the heads are at most this share of all terms
 MAX_HEAD_SHARE = 0.2
@@ -69,6 +70,31 @@ def nearly_best_candidates(
     return top_k(_enough_scores(profiles, matrix, load.totals, load, k, seen=None), k)
 
 
+def terms_reaching(
+    profiles: DataFrame, matrix: DataFrame, min_score: float | None, rounded: bool
+) -> DataFrame:
+    """``score_terms``, without those that make no difference to any score of ``min_score`` or more.
+
+    These are all terms of users who would fall short even with the strongest cell of every row,
+    and, if terms are rounded, the cells whose terms come to 0 for the largest rating.
+    """
+    load = Workload.measure(profiles, matrix)
+    if (min_score or 0) <= 0 or load.has_negative_cells or load.n_terms < MIN_TERMS_SAVED:
+        return score_terms(profiles, matrix, load=load)
+
+    weights = normalize_cooccurrence(matrix, load.totals)
+    strongest = weights.groupBy(F.col("item_a").alias("item_id")).agg(F.max("weight").alias("weight"))
+    largest_term = F.expr("greatest(rating, 0) * weight") * (1 + MARGIN) + (0.005 if rounded else 0)
+    copies = F.col("copies") if "copies" in profiles.columns else 1
+    reach = profiles.join(materialize(strongest), "item_id").groupBy("user_id")
+    hopeful = reach.agg((F.sum(largest_term * copies) >= min_score).alias("hopeful")).where("hopeful")
+    profiles, measured = materialize_measured(of_users(profiles, hopeful), largest="max(abs(rating))")
+    if rounded:
+        matters = hundredths((measured["largest"] or 0.0) * F.col("n") / F.col("total")) != 0
+        matrix = materialize(weights.where(matters | F.expr("item_a = item_b")).select(*CELL, "n"))
+    return score_terms(profiles, matrix, load.totals)
+
+
 def _enough_scores(
     profiles: DataFrame,
     matrix: DataFrame,

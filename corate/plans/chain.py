@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corate.operators.lists import attach_titles, exclude_seen, filter_min_score, top_k
-from corate.operators.matrix import cooccurrence, history_cooccurrence, side_by_side
+from corate.operators.matrix import cooccurrence, history_cooccurrence, one_row_per_cell, side_by_side
 from corate.operators.ratings import USER_ITEM, distinct_ratings, folded, user_histories
 from corate.operators.scoring import score_terms, sum_scores
 from corate.sources import files, text
@@ -91,7 +91,7 @@ def extend_matrix(
     """
     quarantine = _claim(spark, output, strict)
     parts = side_by_side(
-        n_saved=text.read_cooccurrence(spark, matrix, quarantine("matrix")),
+        n_saved=one_row_per_cell(text.read_cooccurrence(spark, matrix, quarantine("matrix"))),
         n_added=history_cooccurrence(text.read_histories(spark, histories, quarantine("histories"))),
     )
     return _write_matrix(parts.withColumn("n", F.col("n_saved") + F.col("n_added")), output)

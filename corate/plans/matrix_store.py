@@ -75,9 +75,10 @@ def changes_since_start(store: Store) -> DataFrame:
 def add_to_counts(batch: Batch, table: Table, changes: DataFrame) -> None:
     """Add stored rows of keys and a ``change`` to a table of counts, deleting those that reach 0."""
     keys, count = list(table.keys), table.columns[-1]
+    # The semi join lets a small batch pick its rows out of the table without shuffling the table.
     touched = batch.store.read(table).join(changes, keys, "left_semi")
-    both = touched.unionByName(changes.withColumnRenamed("change", count))
-    batch.merge(table, both.groupBy(*keys).agg(F.sum(count).alias(count)), delete=F.col(count) == 0)
+    summed = F.coalesce(count, F.lit(0)) + F.col("change")
+    batch.merge(table, changes.join(touched, keys, "left").withColumn(count, summed), F.col(count) == 0)
 
 
 def _change_cells_and_totals(batch: Batch, changes: DataFrame) -> None:

@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from posixpath import basename, dirname
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -163,9 +163,8 @@ def _combine(spark: SparkSession, table: Table, parts: list[str]) -> DataFrame:
     keys = list(table.keys)
     latest = changes = scan(merges, f"{table.schema}, _deleted boolean, _batch int")
     if len(merges) > 1:
-        values = F.struct(*(name for name in changes.columns if name not in keys))
-        latest = changes.groupBy(*keys).agg(F.max_by(values, "_batch").alias("latest"))
-        latest = latest.select(*keys, "latest.*")
+        last_batch = F.max("_batch").over(Window.partitionBy(*keys))
+        latest = changes.withColumn("_last", last_batch).where("_batch = _last")
     untouched = scan([p for p in parts if p not in merges]).join(changes, keys, "left_anti")
     merged = latest.where(~F.col("_deleted")).select(*table.columns)
     return merged.unionByName(untouched)

@@ -7,7 +7,7 @@ from itertools import accumulate, product
 import pytest
 from pyspark.sql import functions as F
 
-from corate import Recommender
+from corate import Recommender, recommend
 from corate.operators import search, skew
 from corate.operators.lists import exclude_seen, top_k
 from corate.operators.pairs import tiled_pairs
@@ -28,7 +28,7 @@ def largest_share(result) -> float:
 
 
 @pytest.fixture(scope="module")
-def hot_model(spark):
+def hot_ratings(spark):
     """Nearly everyone rated movie 0, and user 0 rated everything."""
     pick = random.Random(4)
     stars = [1.0, 2.5, 3.0, 4.0, 4.0, 5.0, 5.0, 0.0, -1.0]
@@ -37,7 +37,12 @@ def hot_model(spark):
         for user in range(1, 300)
         for item in [*pick.choices(range(1, 60), k=user % 4), *([0] if user % 10 else [])]
     ]
-    return Recommender.fit(frame(spark, rows + [(0, item, 3.0) for item in range(60)]))
+    return frame(spark, rows + [(0, item, 3.0) for item in range(60)])
+
+
+@pytest.fixture(scope="module")
+def hot_model(hot_ratings):
+    return Recommender.fit(hot_ratings)
 
 
 def test_tiles_yield_every_pair_exactly_once(spark, tiny_limits):
@@ -99,6 +104,14 @@ def test_bounded_search_with_a_separate_seen_list(spark, hot_model, always_bound
     assert rows_of(found) == rows_of(top_k(exclude_seen(scores, seen), 3))
 
 
+@pytest.mark.parametrize("rounded", [False, True])
+def test_a_threshold_skips_terms_but_loses_no_score(spark, hot_ratings, always_bound, rounded):
+    # The copies raise the total of movie 1 so far that most terms for it round to 0.
+    ratings = hot_ratings.union(frame(spark, [(1000, 1, 5.0)] * 200 + [(1001, 0, 0.5)] * 6))
+    expected = rows_of(recommend(ratings, rounded=rounded).where("score >= 0.4"))
+    assert expected and rows_of(recommend(ratings, rounded=rounded, min_score=0.4)) == expected
+
+
 def test_long_lists_are_ranked_in_two_passes(spark, settings):
     settings("spark.sql.optimizer.windowGroupLimitThreshold", 2)
     scores = frame(spark, [(1, item, float(item // 2)) for item in range(50)] + [(2, 0, -1.0)])
