@@ -85,11 +85,10 @@ def decayed_interactions(ratings: DataFrame, half_life: timedelta) -> DataFrame:
     moments = materialize(timed.agg(F.expr("count(*) as n_rows"), F.expr("sum(rating) as rating")))
     latest = materialize(moments.groupBy("user_id").agg(F.max("rated_at").alias("latest")))
     weight = F.pow(0.5, micros_between("rated_at", "latest") / micros(half_life))
-    # Asking for this shuffle leaves Spark free to split a hot user in the join before it.
-    aged = moments.join(latest, "user_id").repartition(*USER_ITEM).groupBy(*USER_ITEM)
-    return materialize(
-        aged.agg(F.sum("n_rows").alias("n_rows"), F.sum(weight * F.col("rating")).alias("rating"))
-    )
+    # Grouping by a struct does not rely on the join's partitioning, so Spark may split a hot user.
+    aged = moments.join(latest, "user_id").groupBy(F.struct(*USER_ITEM).alias("key"))
+    sums = aged.agg(F.sum("n_rows").alias("n_rows"), F.sum(weight * F.col("rating")).alias("rating"))
+    return materialize(sums.select("key.*", "n_rows", "rating"))
 
 
 def current_ratings(ratings: DataFrame) -> DataFrame:

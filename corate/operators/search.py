@@ -24,9 +24,9 @@ from corate.operators.ratings import USER_ITEM, of_users, user_item_links
 from corate.operators.scoring import contributions, is_rated, score_terms, sum_scores
 from corate.sources.scratch import materialize, materialize_measured
 
-# Bounding takes further passes. It is used if the heads are at most this share of all terms
+# Bounding takes further passes, so it is used only if the heads are at most this share of all terms.
 MAX_HEAD_SHARE = 0.2
-# and leave out at least this many.
+# Nor is it worth them for saving fewer terms than this.
 MIN_TERMS_SAVED = 20_000_000
 # Intervals are widened by this much, relative to the ratings, to cover floating-point error.
 MARGIN = 2e-9
@@ -137,19 +137,26 @@ def _worth_bounding(load: Workload, k: int) -> bool:
 
 
 def _contenders(intervals: DataFrame, k: int) -> DataFrame:
-    """For the users whom the heads settle, a set of candidates that holds their ``k`` best."""
+    """For the users whom the heads settle, a set of candidates that holds their ``k`` best.
+
+    A user is settled if their bar is out of reach for all movies outside the heads. Rows with many
+    equal weights never allow that, so it also suffices that ``k`` candidates are ``dominant``.
+    """
     ranked = Window.partitionBy("user_id").orderBy(F.desc("low"))
     whole = ranked.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
         intervals.withColumn("bar", F.nth_value("low", k).over(whole) - F.col("margin"))
-        .where("bar > most_unseen and high >= bar")
+        .withColumn("dominated", F.count_if("dominant").over(whole) >= k)
+        .where("(bar > outside_high or dominated) and high >= bar")
         .select(*USER_ITEM)
     )
 
 
 def _score_intervals(profiles: DataFrame, weights: DataFrame) -> DataFrame:
-    """``low`` and ``high`` for the candidates in a head, and ``most_unseen`` for all others.
+    """``low`` and ``high`` for the candidates in a head, and ``outside_high`` for all others.
 
+    A candidate is ``dominant`` if all ratings are positive and it is in the head of every row that
+    was cut. It then beats each movie outside the heads, by score or by the lower id.
     Long histories are left to the full product, which bounds the candidates per user here.
     """
     width = product.HEAD_WIDTH
@@ -165,11 +172,14 @@ def _score_intervals(profiles: DataFrame, weights: DataFrame) -> DataFrame:
         "rating",
         F.greatest(reach, F.lit(0.0)).alias("gain"),
         F.least(reach, F.lit(0.0)).alias("loss"),
+        F.isnotnull("weight").alias("cut"),
     )
     users = sources.groupBy("user_id").agg(
         F.count("*").alias("length"),
-        F.sum("gain").alias("most_unseen"),
-        F.sum("loss").alias("least_unseen"),
+        F.count_if("cut").alias("n_cut"),
+        F.min("rating").alias("lowest_rating"),
+        F.sum("gain").alias("outside_high"),
+        F.sum("loss").alias("outside_low"),
         (MARGIN * (1 + F.sum(F.abs("rating")))).alias("margin"),
     )
     users = materialize(users.where(F.col("length") <= width))
@@ -179,8 +189,15 @@ def _score_intervals(profiles: DataFrame, weights: DataFrame) -> DataFrame:
     known = per_candidate(terms).agg(
         F.expr("sum(rating * weight - loss)").alias("low"),
         F.expr("sum(rating * weight - gain)").alias("high"),
+        F.count_if("cut").alias("in_cut_heads"),
         is_rated().alias("rated"),
     )
-    return known.join(users, "user_id").withColumns(
-        {"low": F.expr("low + least_unseen"), "high": F.expr("high + most_unseen")}
+    return known.join(users, "user_id").selectExpr(
+        *USER_ITEM,
+        "rated",
+        "low + outside_low as low",
+        "high + outside_high as high",
+        "outside_high",
+        "margin",
+        "lowest_rating > 0 and in_cut_heads = n_cut as dominant",
     )

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from corate.operators.lists import attach_titles, exclude_seen, filter_min_score, top_k
 from corate.operators.matrix import cooccurrence, history_cooccurrence, one_row_per_cell, side_by_side
-from corate.operators.ratings import USER_ITEM, distinct_ratings, folded, user_histories
+from corate.operators.ratings import distinct_ratings, folded, user_histories
 from corate.operators.scoring import score_terms, sum_scores
 from corate.sources import files, text
 from corate.sources.scratch import materialize
@@ -56,7 +56,7 @@ def scores_stage(
     quarantine = _claim(spark, output, strict)
     cells = text.read_cooccurrence(spark, matrix, quarantine("matrix"))
     rows = text.read_ratings(spark, ratings, quarantine("ratings"))
-    return _write_scores(distinct_ratings(rows), cells, output, rounded)
+    return _write_scores(distinct_ratings(rows), cells, output, rounded).drop("rated")
 
 
 def results_stage(
@@ -72,14 +72,11 @@ def results_stage(
 ) -> DataFrame:
     """Drop the movies in the rating files ``seen`` from saved scores, and attach titles."""
     quarantine = _claim(spark, output, strict)
-    return _write_results(
+    unseen = exclude_seen(
         text.read_scores(spark, scores, quarantine("scores")),
         text.read_ratings(spark, seen, quarantine("seen")),
-        text.read_titles(spark, titles, quarantine("titles")),
-        output,
-        min_score,
-        k,
     )
+    return _write_results(unseen, text.read_titles(spark, titles, quarantine("titles")), output, min_score, k)
 
 
 def extend_matrix(
@@ -155,6 +152,12 @@ def run_chain(
     def earlier(stage: str, read: Callable[[SparkSession, str], DataFrame]) -> DataFrame:
         return tables[stage] if stage in tables else read(spark, folders[stage])
 
+    def unseen() -> DataFrame:
+        if seen == ratings and "scores" in tables:
+            return tables["scores"].where("not rated")
+        known = rated() if seen == ratings else text.read_ratings(spark, seen, quarantine("seen"))
+        return exclude_seen(earlier("scores", text.read_scores), known)
+
     def run(stage: str, output: str) -> DataFrame:
         if stage == "histories":
             return _write_histories(rated(), output)
@@ -162,9 +165,8 @@ def run_chain(
             return _write_matrix(cooccurrence(folded(rated())), output)
         if stage == "scores":
             return _write_scores(rated(), earlier("matrix", text.read_cooccurrence), output, rounded)
-        known = rated() if seen == ratings else text.read_ratings(spark, seen, quarantine("seen"))
         names = text.read_titles(spark, titles, quarantine("titles"))
-        return _write_results(earlier("scores", text.read_scores), known, names, output, min_score, k)
+        return _write_results(unseen().drop("rated"), names, output, min_score, k)
 
     for stage, folder in folders.items():
         if tables or not files.is_complete(spark, folder):
@@ -197,25 +199,18 @@ def _write_matrix(cells: DataFrame, output: str) -> DataFrame:
 
 
 def _write_scores(profiles: DataFrame, matrix: DataFrame, output: str, rounded: bool) -> DataFrame:
-    sums = sum_scores(score_terms(profiles, matrix), rounded)
-    scores = materialize(sums.select(*USER_ITEM, "score"))
+    scores = materialize(sum_scores(score_terms(profiles, matrix), rounded))
     text.write_scores(scores, output)
     return scores
 
 
 def _write_results(
-    scores: DataFrame,
-    seen: DataFrame,
-    titles: DataFrame,
-    output: str,
-    min_score: float | None,
-    k: int | None,
+    scores: DataFrame, titles: DataFrame, output: str, min_score: float | None, k: int | None
 ) -> DataFrame:
-    kept = exclude_seen(scores, seen)
     if min_score is not None:
-        kept = filter_min_score(kept, min_score)
+        scores = filter_min_score(scores, min_score)
     if k is not None:
-        kept = top_k(kept, k)
-    results = materialize(attach_titles(kept, titles))
+        scores = top_k(scores, k)
+    results = materialize(attach_titles(scores, titles))
     text.write_recommendations(results, output)
     return results

@@ -13,7 +13,7 @@ from corate.operators.ratings import USER_ITEM, history_entries
 from corate.operators.skew import share_of
 from corate.sources import formats
 from corate.sources.files import refuse_existing
-from corate.sources.quarantine import screen
+from corate.sources.quarantine import REJECTED_SCHEMA, screen, separate
 from corate.sources.store import Store, Table
 from corate.sources.tables import write_table
 from corate.sources.text import READING_ORDER, read_lines
@@ -21,6 +21,7 @@ from corate.sources.text import READING_ORDER, read_lines
 CATALOG = Table(
     "catalog", "item_id bigint, title string, line_id bigint, file_name string", ("item_id",)
 )
+REJECTED_TITLES = Table("rejected_titles", REJECTED_SCHEMA, ("line_id",))
 
 # A backlog of more title files than this is applied in this many batches of whole files.
 MAX_TITLE_BATCHES = 12
@@ -54,14 +55,15 @@ def load_scores(lines: DataFrame, output: str, quarantine: str | None = None) ->
     return write_table(final, output)
 
 
-def upsert_titles(lines: DataFrame, store: Store, quarantine: str | None = None) -> DataFrame:
+def upsert_titles(lines: DataFrame, store: Store, strict: bool = False) -> DataFrame:
     """Merge title files into the catalogue one by one, and return the catalogue.
 
     A title replaces only one with a lower ``line_id``. So files can come in any order, and a file
-    that comes again changes nothing.
+    that comes again changes nothing. The quarantine is a table of the store, for the same reason.
     """
-    refuse_existing(lines.sparkSession, quarantine)
-    titles = screen(formats.parse_titles(lines), quarantine)
+    titles, rejected = separate(formats.parse_titles(lines), strict)
+    with store.batch() as batch:
+        batch.merge(REJECTED_TITLES, rejected)
     last = F.max(F.struct("line_id", "title", "file_name")).alias("last")
     for in_batch in _file_batches(titles):
         offered = titles.where(in_batch).groupBy("item_id").agg(last).select("item_id", "last.*")

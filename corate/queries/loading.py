@@ -30,9 +30,7 @@ FROM rating_fields raw LEFT JOIN rated USING (line_id)
 
 def upsert_title_catalog(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge the title files into a catalogue that keeps the last line for each movie."""
-    folder = output_folder(spark, output)
-    lines = read_table(spark, data_dir, "title_lines")
-    return loads.upsert_titles(lines, open_store(spark, folder), f"{folder}/rejected")
+    return loads.upsert_titles(read_table(spark, data_dir, "title_lines"), open_store(spark, output))
 
 
 UPSERT_TITLE_CATALOG_SQL = f"WITH {sql.TITLE_LINES} SELECT * FROM titles"

@@ -46,16 +46,17 @@ FROM saved JOIN totals ON item_id = item_b WHERE total <> 0
 
 
 def score_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The unrounded term of each rating line with each line of the saved matrix for its movie."""
-    terms = scoring.score_terms(
-        typed_lines(spark, data_dir, "rating_lines"), typed_lines(spark, data_dir, "matrix_lines")
-    )
-    return terms.select("user_id", "source_id", "item_id", "product", "total", "term")
+    """The unrounded term of each distinct rating line with each saved matrix line for its movie."""
+    profiles = ratings.distinct_ratings(typed_lines(spark, data_dir, "rating_lines"))
+    terms = scoring.score_terms(profiles, typed_lines(spark, data_dir, "matrix_lines"))
+    return terms.select("user_id", "source_id", "item_id", "copies", "product", "total", "term")
 
 
 SCORE_TERMS_SQL = f"""
-WITH {_SAVED_MODEL}
-SELECT user_id, source_id, item_id, product, total, product / total AS term FROM terms
+WITH {_SAVED_MODEL},
+profiles AS (SELECT user_id, item_id AS source_id, rating, count(*) AS copies FROM rated GROUP BY ALL)
+SELECT user_id, source_id, item_id, copies, rating * n AS product, total, product / total AS term
+FROM profiles JOIN saved ON item_a = source_id JOIN totals ON item_id = item_b WHERE total <> 0
 """
 
 
@@ -64,10 +65,7 @@ def round_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.round_terms(score_terms(spark, data_dir))
 
 
-ROUND_TERMS_SQL = f"""
-WITH {_SAVED_MODEL}
-SELECT user_id, source_id, item_id, product, total, rounded_term::DOUBLE AS term FROM terms
-"""
+ROUND_TERMS_SQL = f"SELECT * REPLACE (printf('%.2f', term)::DOUBLE AS term) FROM ({SCORE_TERMS_SQL})"
 
 
 def sum_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,36 +1,50 @@
 """Separates malformed lines from the rest, so that none is lost unnoticed."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corate.sources.files import is_complete, set_aside
-from corate.sources.scratch import materialize
+from corate.sources.scratch import materialize_measured
 from corate.sources.tables import write_table
 
 REJECTED_SCHEMA = "line_id bigint, file_name string, line string, problem string"
 
+_log = logging.getLogger(__name__)
+
 
 class MalformedLineError(ValueError):
     """A line does not follow its format and there is no quarantine to take it."""
 
 
 def screen(parsed: DataFrame, quarantine: str | None = None) -> DataFrame:
-    """The well-formed rows of ``parsed``, as a scratch table, so each line is parsed only once.
+    """The well-formed rows of ``parsed``. The others go to the Parquet folder ``quarantine``.
 
-    The others go to the Parquet folder ``quarantine`` with their file name, text and problem.
-    A complete quarantine folder is kept as it is: a resumed run reports each line once.
-    Without a quarantine the load is strict and fails on a malformed line, naming it.
+    A complete quarantine folder is kept as it is, so a resumed run reports each line once.
+    Without a quarantine the load is strict.
     """
     spark = parsed.sparkSession
-    table = materialize(without_sound_text(parsed))
-    rejected = rejected_lines(table)
-    if quarantine is None:
-        if bad := rejected.first():
-            raise MalformedLineError(f"{bad.problem} in {bad.file_name}: {bad.line!r}")
-    elif not is_complete(spark, quarantine):
+    accepted, rejected = separate(parsed, strict=quarantine is None)
+    if quarantine is not None and not is_complete(spark, quarantine):
         set_aside(spark, quarantine)
         write_table(rejected, quarantine)
-    return well_formed(table)
+    return accepted
+
+
+def separate(parsed: DataFrame, strict: bool) -> tuple[DataFrame, DataFrame]:
+    """The well-formed and the rejected lines, both from one scratch table, so each is parsed once.
+
+    If ``strict``, a malformed line is an error that names it.
+    """
+    table, measured = materialize_measured(without_sound_text(parsed), n_rejected="count(problem)")
+    rejected = rejected_lines(table)
+    if measured["n_rejected"]:
+        if strict:
+            bad = rejected.first()
+            raise MalformedLineError(f"{bad.problem} in {bad.file_name}: {bad.line!r}")
+        _log.warning("malformed lines for the quarantine: %d", measured["n_rejected"])
+    return well_formed(table), rejected
 
 
 def well_formed(parsed: DataFrame) -> DataFrame:

@@ -90,5 +90,6 @@ def write_lines(rows: DataFrame, line: Column, keys: list[str], path: str) -> No
 
 
 def order_by_key(rows: DataFrame, *keys: str) -> DataFrame:
-    """Sort across partitions. Ranges cover all keys, so a hot first key spans several tasks."""
-    return rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    """Sort across partitions. The position of a row breaks ties, so even equal keys span tasks."""
+    placed = rows.withColumn("_position", F.monotonically_increasing_id())
+    return placed.repartitionByRange(*keys, "_position").drop("_position").sortWithinPartitions(*keys)

@@ -13,6 +13,7 @@ from corate.operators.lists import exclude_seen, top_k
 from corate.operators.pairs import tiled_pairs
 from corate.operators.ranking import running_totals, top_per_group
 from corate.operators.scoring import score_terms, sum_scores
+from corate.sources.text import order_by_key
 from tests.samples import frame, rows_of
 
 LINK_SCHEMA = "user_id bigint, item_id bigint"
@@ -78,6 +79,12 @@ def test_a_hot_key_is_joined_in_many_tasks(spark, tiny_limits, settings):
     assert largest_share(joined) < 0.3
 
 
+def test_copies_of_one_row_are_sorted_in_many_tasks(spark, settings):
+    settings("spark.sql.shuffle.partitions", 8)
+    settings("spark.sql.adaptive.coalescePartitions.enabled", False)
+    assert largest_share(order_by_key(frame(spark, [(1, 1, 4.0)] * 900), "user_id", "item_id")) < 0.3
+
+
 def test_terms_are_summed_and_ranked_without_a_shuffle(hot_model, monkeypatch):
     monkeypatch.setattr(skew, "BROADCAST_VALUES", 0)
     after_unfolding, found, _ = plan_of(hot_model.top_lists(10)).partition("Generate")
@@ -97,6 +104,20 @@ def test_bounded_search_equals_scoring_everything(hot_model, always_bound, k):
     assert rows_of(hot_model.top_lists(k)) == rows_of(top_k(hot_model.candidates(), k))
 
 
+def test_equal_weights_do_not_force_a_full_product(spark, always_bound, monkeypatch):
+    # Each user rated the hot movie and one of their own, so its row is one long tie.
+    model = Recommender.fit(frame(spark, [(u, item, 4.0) for u in range(1, 80) for item in (0, u)]))
+    expected, scored_in_full = rows_of(top_k(model.candidates(), 5)), []
+
+    def watched(profiles, *arguments):
+        scored_in_full.append(profiles.count())
+        return score_terms(profiles, *arguments)
+
+    monkeypatch.setattr(search, "score_terms", watched)
+    assert rows_of(model.top_lists(5)) == expected
+    assert scored_in_full == [0]
+
+
 def test_bounded_search_with_a_separate_seen_list(spark, hot_model, always_bound, tiny_limits):
     seen = frame(spark, [(u, i) for u in range(300) for i in range(u % 7, 60, 5)], LINK_SCHEMA)
     scores = sum_scores(score_terms(hot_model.profiles, hot_model.matrix)).drop("rated")

@@ -80,12 +80,13 @@ def test_refreshing_lists_writes_only_the_difference(spark, reopen):
 
 
 def test_title_files_may_come_in_any_order_and_again(spark, reopen, monkeypatch):
-    lines = frame(spark, line_table(["1,Old", "2,Kept", "1,Newer", "1,Newest"]), "title_lines")
+    lines = frame(spark, line_table(["1,Old", "2,Kept", "1,", "1,Newer", "1,Newest", "2, "]), "title_lines")
     for name in ("a.txt", "b.txt"):
         loads.upsert_titles(lines.where(lines.file_name == name), reopen())
     monkeypatch.setattr(loads, "MAX_TITLE_BATCHES", 1)
     catalog = loads.upsert_titles(lines, reopen())
-    assert rows_of(catalog) == [(1, "Newest", 10, "a.txt"), (2, "Kept", 4, "b.txt")]
+    assert rows_of(catalog) == [(1, "Newest", 13, "a.txt"), (2, "Kept", 4, "b.txt")]
+    assert rows_of(reopen().read(loads.REJECTED_TITLES), "line") == [("1,",), ("2, ",)]
 
 
 def test_a_strict_load_writes_nothing(spark, tmp_path):
