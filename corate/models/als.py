@@ -5,7 +5,7 @@ a hot id gets several numbers that share its ratings. Their vectors are combined
 """
 
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corate.functions.vectors import vector_sum
@@ -66,5 +66,5 @@ def _numbered(values: DataFrame, side: str) -> DataFrame:
     return materialize(running_totals(shares, [side], last=F.col("shares")))
 
 
-def _number(other_side: str, name: str):
+def _number(other_side: str, name: str) -> Column:
     return (F.col("last") - skew.share_of([other_side], F.col("shares"))).alias(name)

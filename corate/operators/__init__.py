@@ -1 +1,14 @@
-"""Functions from DataFrames to DataFrames. They know no paths and no table names."""
+"""Functions from DataFrames to DataFrames. They know no paths and no table names.
+
+The same words stand for the same shapes throughout:
+
+* *ratings*: ``user_id, item_id, rating``, one row per rating given, repeats included.
+* *interactions*: one row per user and movie, with ``n_rows`` and the sum of ``rating``.
+* *links*: the distinct pairs of ``user_id`` and ``item_id``.
+* *profiles*: the ratings to be scored; interactions, or distinct ratings with their ``copies``.
+* *matrix*, *cells*: ``item_a, item_b, n``. A *row* of the matrix is all cells of one ``item_a``.
+* *lists*: ``user_id, item_id, rank`` and usually ``score``, with a few rows per user.
+
+A *stored* table is one that is read from files, such as the result of ``materialize``. Operators
+ask for one where they read an input twice. Any DataFrame gives the same result, at twice the cost.
+"""

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from itertools import accumulate
 from math import log2
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from corate.operators.lists import top_k
@@ -36,7 +36,7 @@ def ranking_metrics(model: Recommender, later: DataFrame, cutoffs: Sequence[int]
     )
     ideal_gains = F.lit(list(accumulate(1 / log2(rank + 2) for rank in range(max(cutoffs)))))
 
-    def metrics(k: int):
+    def metrics(k: int) -> Column:
         ranks = F.filter(F.coalesce("ranks", F.array()), lambda rank: rank <= k)
         gain = F.aggregate(ranks, F.lit(0.0), lambda total, rank: total + 1 / F.log2(rank + 1))
         ideal = F.element_at(ideal_gains, F.least("n_targets", F.lit(k)).cast("int"))
@@ -93,7 +93,7 @@ def neighbor_count_trials(
     sizes = {f"cells_{n}": f"count_if(rank between 1 and {n})" for n in counts}
     cells, n_cells = materialize_measured(model.pruned_cells(max(counts)), **sizes)
 
-    def trial(n: int):
+    def trial(n: int) -> Column:
         kept_products = F.sum(F.when(F.col("rank") <= n, F.col("product")))
         return F.struct(F.lit(n).alias("n_neighbors"), (kept_products / F.max("total")).alias("score"))
 
@@ -112,7 +112,7 @@ def neighbor_count_trials(
         .agg(F.count("*").alias("n_listed"), F.count("hit").alias("n_hits"))
     )
 
-    def outcome(n: int):
+    def outcome(n: int) -> Column:
         in_trial = (F.col("n_neighbors") == n).cast("bigint")
         return F.struct(
             F.lit(n).alias("n_neighbors"),
@@ -177,19 +177,22 @@ def rounding_effects(profiles: DataFrame, matrix: DataFrame, k: int) -> DataFram
     scores = per_candidate(score_terms(profiles, matrix)).agg(
         exact_score().alias("exact"), rounded_score().alias("rounded"), is_rated().alias("rated")
     )
-    scores = materialize(scores.where("not rated").select(*USER_ITEM, "exact", "rounded"))
+    stripe = Window.partitionBy("user_id", "stripe")
 
-    def listed(score: str) -> DataFrame:
-        in_order = F.sort_array(F.collect_list(F.struct("rank", "item_id"))).item_id
-        return top_k(scores, k, score).groupBy("user_id").agg(in_order.alias(score))
+    def if_leading(score: str) -> Column:
+        """A sort key for the ``k`` best of each stripe, among which are the user's ``k`` best."""
+        rank = F.row_number().over(stripe.orderBy(F.desc(score), "item_id"))
+        return F.when(rank <= k, F.struct(-F.col(score), "item_id"))
 
-    counts = scores.groupBy("user_id").agg(
+    def best(leading: str) -> Column:
+        return F.slice(F.sort_array(F.collect_list(leading)), 1, k).item_id
+
+    marked = scores.where("not rated").withColumns(
+        {"by_exact": if_leading("exact"), "by_rounded": if_leading("rounded")}
+    )
+    return marked.groupBy("user_id").agg(
         F.count("*").alias("n_candidates"),
         F.expr("count_if(rounded = 0 and exact != 0)").alias("n_zeroed"),
-    )
-    compared = counts.join(listed("exact"), "user_id").join(listed("rounded"), "user_id")
-    return compared.select(
-        *counts.columns,
-        F.size(F.array_intersect("exact", "rounded")).alias("n_shared"),
-        (F.get("exact", 0) == F.get("rounded", 0)).alias("same_first"),
+        F.size(F.array_intersect(best("by_exact"), best("by_rounded"))).alias("n_shared"),
+        (best("by_exact")[0] == best("by_rounded")[0]).alias("same_first"),
     )

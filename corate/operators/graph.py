@@ -4,13 +4,14 @@ Where the result allows it, a job walks from movie to user to movie along the ra
 linear in the ratings, while the edges between movies grow with the square of a history.
 """
 
+from functools import reduce
 from itertools import cycle
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from corate.functions.numbers import at_nine_decimals
-from corate.operators.iteration import STEPS_PER_CUT, RatingGraph, iterate
+from corate.operators.iteration import RatingGraph, iterate
 from corate.operators.matrix import strongest_neighbors, totals_without_matrix
 from corate.operators.pairs import mirror
 from corate.operators.ranking import top_per_group
@@ -146,16 +147,25 @@ def dense_core(links: DataFrame, min_degree: int = 5) -> DataFrame:
     Users and movies are peeled off in turn until one side loses nobody. The result has each
     link with its ``user_items`` and ``item_users`` inside the core.
     """
-    stored = links
-    for turn, side in enumerate(cycle(USER_ITEM)):
-        thin = links.groupBy(side).count().where(F.col("count") < min_degree)
-        thin, n_thin = materialize_counted(thin.select(side))
-        if turn and not n_thin:
+
+    def thin(rows: DataFrame, side: str) -> DataFrame:
+        return rows.groupBy(side).count().where(F.col("count") < min_degree).select(side)
+
+    def remaining(*sides: str) -> DataFrame:
+        return reduce(lambda rows, side: rows.join(peeled[side], side, "left_anti"), sides, links)
+
+    # The first turn removes the most. After it only the peeled ids are written, not the links.
+    links = materialize(links.join(materialize(thin(links, "user_id")), "user_id", "left_anti"))
+    peeled = {side: links.select(side).limit(0) for side in USER_ITEM}
+    n_peeled = dict.fromkeys(USER_ITEM, 0)
+    for side, other in cycle([("item_id", "user_id"), ("user_id", "item_id")]):
+        before = n_peeled[side]
+        grown = peeled[side].union(thin(remaining(side, other), side))
+        peeled[side], n_peeled[side] = materialize_counted(grown)
+        if n_peeled[side] == before:
             break
-        links = links.join(thin, side, "left_anti")
-        if turn % STEPS_PER_CUT == 0:
-            links = stored = materialize(links)
-    core = links if links is stored else materialize(links)
+
+    core = materialize(remaining(*USER_ITEM))
     users = materialize(core.groupBy("user_id").agg(F.count("*").alias("user_items")))
     items = materialize(core.groupBy("item_id").agg(F.count("*").alias("item_users")))
     counted = core.join(users, "user_id").join(items, "item_id")

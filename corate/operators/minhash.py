@@ -23,8 +23,9 @@ BANDS_PER_ROW, ROWS_PER_SET = 8, 7
 MAX_PACKED_SIZE = 2048
 # A search for a few matches per set starts with this many sets per bucket, and widens by a factor.
 FIRST_WIDTH, WIDENING = 64, 8
-# It ends once all that is left to find is below this share of what it has found.
-MAX_SHORTFALL = 0.03
+# It ends once all that could be left to find is below this share of what it has found. With the
+# pairs that no band proposes, that still makes nine matches in ten.
+MAX_SHORTFALL = 0.06
 
 
 class SetIndex:

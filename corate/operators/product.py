@@ -90,6 +90,10 @@ class Workload:
             has_negative_cells=count["n_negative"] > 0,
         )
 
+    def needed(self, cells: DataFrame) -> DataFrame:
+        """The cells that take part."""
+        return cells if self.needed_rows is None else cells.join(self.needed_rows, "item_a", "left_semi")
+
 
 def multiply(profiles: DataFrame, cells: DataFrame, load: Workload) -> DataFrame:
     """One row per profile entry and cell in the row of its movie.
@@ -97,8 +101,7 @@ def multiply(profiles: DataFrame, cells: DataFrame, load: Workload) -> DataFrame
     The profile's movie becomes ``source_id`` and the cell's ``item_b`` becomes ``item_id``. All
     other columns of both sides are carried along, so pass only those that are needed.
     """
-    if load.needed_rows is not None:
-        cells = cells.join(load.needed_rows, "item_a", "left_semi")
+    cells = load.needed(cells)
     if load.n_stripes > 1:
         return _ship_rows(profiles, cells, load, ["stripe"])
     if skew.fits_broadcast(load.n_cells * len(cells.columns)):

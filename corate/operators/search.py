@@ -114,7 +114,7 @@ def _enough_scores(
     if not _worth_bounding(load, k):
         return unseen(sum_scores(score_terms(profiles, matrix, totals, load)))
 
-    intervals = unseen(_score_intervals(profiles, normalize_cooccurrence(matrix, totals)))
+    intervals = unseen(_score_intervals(profiles, normalize_cooccurrence(load.needed(matrix), totals)))
     contenders = materialize(_contenders(intervals, k))
     settled = (
         contributions(contenders, profiles, matrix)
