@@ -100,8 +100,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = vars(build_parser().parse_args(argv))
     command = arguments.pop("command")
     if command == "list":
-        for name, query in catalog().items():
-            print(f"{name}: {_summary(query)}")
+        print("".join(f"{name}: {_summary(query)}\n" for name, query in catalog().items()), end="")
         return
     try:
         COMMANDS[command](SparkSession.getActiveSession() or build_session(), **arguments)

@@ -21,8 +21,7 @@ def predict_from_neighbors(training: DataFrame, targets: DataFrame) -> DataFrame
         F.count("*").alias("n"), F.expr("avg(b.rating - a.rating)").alias("lead_of_b")
     )
     entries = training.unionByName(targets.select(*USER_ITEM), allowMissingColumns=True)
-    is_target = F.isnull("rating")
-    sources = tiled_pairs(entries, ["user_id"], left=~is_target, right=is_target).select(
+    sources = tiled_pairs(entries, ["user_id"], left="rating is not null", right="rating is null").select(
         "user_id",
         "b.item_id",
         "a.rating",

@@ -7,7 +7,6 @@ from math import log2
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from corate.operators.lists import top_k
 from corate.operators.matrix import CELL, common_raters
 from corate.operators.product import per_candidate
 from corate.operators.ranking import running_totals, top_per_group

@@ -24,8 +24,7 @@ def cooccurrence(interactions: DataFrame, group: str = "user_id") -> DataFrame:
     Only one half is counted and shuffled. The other is its mirror image.
     """
     pairs = tiled_pairs(interactions.select(group, "item_id", "n_rows"), [group])
-    count = F.sum(F.col("a.n_rows") * F.col("b.n_rows"))
-    return mirror(per_item_pair(pairs, diagonal=True).agg(count.alias("n")))
+    return mirror(per_item_pair(pairs, diagonal=True).agg(F.expr("sum(a.n_rows * b.n_rows) as n")))
 
 
 def history_cooccurrence(histories: DataFrame) -> DataFrame:
@@ -47,7 +46,7 @@ def cooccurrence_change(counts: DataFrame) -> DataFrame:
     those users. Two unchanged entries are never paired, so the work follows the size of the change.
     """
     entries = counts.withColumn("changed", F.col("before") != F.col("after"))
-    pairs = tiled_pairs(entries, ["user_id"], left=F.col("changed"))
+    pairs = tiled_pairs(entries, ["user_id"], left="changed")
     once = pairs.where("not b.changed or a.item_id <= b.item_id")
     upper = once.groupBy(
         F.least("a.item_id", "b.item_id").alias("item_a"),
@@ -79,9 +78,8 @@ def normalize_cooccurrence(matrix: DataFrame, totals: DataFrame) -> DataFrame:
 
     Cells whose candidate has no total, or a total of 0, cannot be weighted and are left out.
     """
-    divisors = totals.where("total != 0").select(F.col("item_id").alias("item_b"), "total")
-    weight = F.col("n") / F.col("total")
-    return matrix.join(divisors, "item_b").select(*matrix.columns, "total", weight.alias("weight"))
+    divisors = totals.where("total != 0").selectExpr("item_id as item_b", "total")
+    return matrix.join(divisors, "item_b").selectExpr(*matrix.columns, "total", "n / total as weight")
 
 
 def neighbor_lists(matrix: DataFrame) -> DataFrame:

@@ -70,7 +70,7 @@ class SetIndex:
             width = FIRST_WIDTH * WIDENING**attempt
             lane = share_of(["set_id", "bucket"], F.ceil(F.col("crowd") / width)).alias("lane")
             lanes = entries.select("bucket", lane, "set_id", "size", "searching")
-            pairs = tiled_pairs(lanes, ["bucket", "lane"], "set_id", left=F.col("searching"))
+            pairs = tiled_pairs(lanes, ["bucket", "lane"], "set_id", left="searching")
             matches = self._verified(pairs.where("a.set_id != b.set_id"), threshold)
             matches = matches if found is None else matches.unionByName(found).distinct()
             best = top_per_group(matches, ["set_a"], "similarity", "set_b", k).drop("rank")

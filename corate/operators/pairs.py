@@ -3,10 +3,10 @@
 A history of k movies touches k x k cells of the matrix. No task may do all of that for a long
 history, and none of it may be left out. So a group is cut into blocks by a hash of its members,
 and each combination of two blocks is a tile that can run anywhere. A short group is one tile.
-Pairs exist only inside a task: callers aggregate or filter them before the next shuffle.
+Callers aggregate the pairs in the task that makes them, unless they ask for only a few.
 """
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from corate.operators.skew import KeySplit, share_of, spread
@@ -14,73 +14,65 @@ from corate.operators.skew import KeySplit, share_of, spread
 # Members per block, on average. A tile yields the square of this.
 BLOCK_SIZE = 512
 
+_TILE = ["tile_row", "tile_column"]
+
 
 def tiled_pairs(
     entries: DataFrame,
     group: list[str],
     member: str = "item_id",
     *,
-    left: Column | None = None,
-    right: Column | None = None,
+    left: str = "true",
+    right: str = "true",
     together: list[str] | None = None,
 ) -> DataFrame:
     """The ordered pairs of entries in each group, every entry with itself included.
 
     ``entries`` is read twice and has one row per group and member. The result has the group's
     columns and the structs ``a`` and ``b``, which hold the other columns of the two entries.
-    ``left`` and ``right`` say which entries may stand as ``a`` and as ``b``. Groups that are
-    equal in the columns ``together`` share a task, so that their pairs combine before a shuffle.
+    The SQL conditions ``left`` and ``right`` say which entries may stand as ``a`` and as ``b``.
+    Groups that are equal in the columns ``together`` share a task, so their pairs combine there.
     """
-    entry = F.struct(*(name for name in entries.columns if name not in group))
-    block, n_blocks, step = F.col("block"), F.col("shares"), F.col("step")
     split = KeySplit.measure(entries, group, BLOCK_SIZE)
+    fields = ", ".join(name for name in entries.columns if name not in group)
+    blocked = split.with_shares(entries).withColumn("block", share_of([member], F.col("shares")))
     # An entry visits the tiles in its block's row, and then the other tiles in its block's column.
-    visits = split.with_shares(entries).select(
-        *group,
-        n_blocks,
-        entry.alias("entry"),
-        share_of([member], n_blocks).alias("block"),
-        (F.lit(True) if left is None else left).alias("may_lead"),
-        (F.lit(True) if right is None else right).alias("may_follow"),
-        F.explode(F.sequence(F.lit(0), 2 * n_blocks - 2)).alias("step"),
+    visits = blocked.selectExpr("*", "explode(sequence(0, 2 * shares - 2)) as step").selectExpr(
+        "*",
+        "if(step < shares, block, (block + step + 1) % shares) as tile_row",
+        "if(step < shares, step, block) as tile_column",
     )
-    tile_row = F.when(step < n_blocks, block).otherwise((block + step + 1) % n_blocks)
-    tile_column = F.when(step < n_blocks, step).otherwise(block)
-    routed = visits.select(
+    routed = visits.selectExpr(
         *group,
-        tile_row.alias("tile_row"),
-        tile_column.alias("tile_column"),
-        "entry",
-        ((tile_row == block) & F.col("may_lead")).alias("leads"),
-        ((tile_column == block) & F.col("may_follow")).alias("follows"),
-    ).where("leads or follows")
-
-    tile = ["tile_row", "tile_column"]
+        *_TILE,
+        f"struct({fields}) as entry",
+        f"tile_row = block and ({left}) as leads",
+        f"tile_column = block and ({right}) as follows",
+    )
     tiles = (
-        spread(routed, *(together or group), *tile, work=split.n_pairs)
-        .groupBy(*group, *tile)
+        spread(routed.where("leads or follows"), *(together or group), *_TILE, work=split.n_pairs)
+        .groupBy(*group, *_TILE)
         .agg(
-            F.collect_list(F.when(F.col("leads"), F.col("entry"))).alias("leading"),
-            F.collect_list(F.when(F.col("follows"), F.col("entry"))).alias("following"),
+            F.expr("collect_list(if(leads, entry, null)) as firsts"),
+            F.expr("collect_list(if(follows, entry, null)) as seconds"),
         )
     )
-    firsts = tiles.select(*group, F.explode("leading").alias("a"), "following")
-    return firsts.select(*group, "a", F.explode("following").alias("b"))
+    halves = tiles.selectExpr(*group, "explode(firsts) as a", "seconds")
+    return halves.selectExpr(*group, "a", "explode(seconds) as b")
 
 
 def per_item_pair(pairs: DataFrame, *more_keys: str, diagonal: bool = False) -> GroupedData:
     """Group tiled pairs of movies by ``item_a < item_b``, or ``<=`` with the diagonal."""
-    first, second = F.col("a.item_id"), F.col("b.item_id")
-    upper = pairs.where(first <= second if diagonal else first < second)
-    return upper.groupBy(first.alias("item_a"), second.alias("item_b"), *more_keys)
+    cells = pairs.selectExpr("*", "a.item_id as item_a", "b.item_id as item_b")
+    upper = cells.where("item_a <= item_b" if diagonal else "item_a < item_b")
+    return upper.groupBy("item_a", "item_b", *more_keys)
 
 
 def mirror(upper: DataFrame) -> DataFrame:
     """Complete a symmetric table that holds each pair of ``item_a`` and ``item_b`` in one order."""
-    first, second, flipped = F.col("item_a"), F.col("item_b"), F.col("flipped")
-    doubled = upper.withColumn("flipped", F.explode(F.array(F.lit(False), F.lit(True))))
-    swapped = {
-        "item_a": F.when(flipped, second).otherwise(first),
-        "item_b": F.when(flipped, first).otherwise(second),
-    }
-    return doubled.where(~flipped | (first != second)).withColumns(swapped).drop("flipped")
+    doubled = upper.selectExpr("*", "explode(array(false, true)) as flipped")
+    return doubled.where("not flipped or item_a != item_b").selectExpr(
+        "if(flipped, item_b, item_a) as item_a",
+        "if(flipped, item_a, item_b) as item_b",
+        *(name for name in upper.columns if name not in ("item_a", "item_b")),
+    )

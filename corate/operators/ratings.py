@@ -57,8 +57,8 @@ def distinct_ratings(ratings: DataFrame) -> DataFrame:
 
 
 def folded(distinct: DataFrame) -> DataFrame:
-    """``user_id, item_id, n_rows`` from distinct ratings, which saves a second scan of all rows."""
-    return distinct.groupBy(*USER_ITEM).agg(F.sum("copies").alias("n_rows"))
+    """Stored ``user_id, item_id, n_rows`` from distinct ratings, without another scan of all rows."""
+    return materialize(distinct.groupBy(*USER_ITEM).agg(F.sum("copies").alias("n_rows")))
 
 
 def mean_ratings(ratings: DataFrame) -> DataFrame:

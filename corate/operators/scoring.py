@@ -3,9 +3,6 @@
 A rating r of movie i gives each movie j in the row of i the term ``r * n(i, j) / total(j)``. The
 divisor belongs to the candidate, which keeps popular movies from leading every list. A user's
 score for j is the sum of their terms for it.
-
-A *profile* table holds the ratings to score, as ``user_id, item_id, rating``. An optional column
-``copies`` says how many equal ratings a row stands for.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -33,14 +30,8 @@ def score_terms(
     cells = normalize_cooccurrence(matrix, load.totals if totals is None else totals)
     counted = ["copies"] if "copies" in profiles.columns else []
     terms = multiply(profiles.select(*USER_ITEM, "rating", *counted), cells.drop("weight"), load)
-    product = F.col("rating") * F.col("n")
-    return terms.withColumns(
-        {
-            "copies": F.col("copies") if counted else F.lit(1),
-            "product": product,
-            "term": product / F.col("total"),
-        }
-    )
+    default = [] if counted else ["1 as copies"]
+    return terms.selectExpr("*", *default, "rating * n as product", "rating * n / total as term")
 
 
 def round_terms(terms: DataFrame) -> DataFrame:

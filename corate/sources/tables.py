@@ -35,7 +35,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def stream_reader(spark: SparkSession) -> DataStreamReader:
     """A reader for file streams whose micro-batches fit the size of the cluster."""
     batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    return spark.readStream.option("maxBytesPerTrigger", batch_bytes)
+    # By default Spark would silently skip a late file that is dated a week before the newest.
+    return spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

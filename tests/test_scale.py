@@ -53,7 +53,7 @@ def test_tiles_yield_every_pair_exactly_once(spark, tiny_limits):
     columns = ("user_id", "a.item_id as a", "b.item_id as b")
     assert rows_of(tiled_pairs(links, ["user_id"]).selectExpr(*columns)) == expected
 
-    some = tiled_pairs(links, ["user_id"], left=F.expr("item_id < 5"), right=F.expr("item_id > 1"))
+    some = tiled_pairs(links, ["user_id"], left="item_id < 5", right="item_id > 1")
     assert rows_of(some.selectExpr(*columns)) == [row for row in expected if row[1] < 5 and row[2] > 1]
 
 

@@ -87,3 +87,11 @@ def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_a_local_session_without_a_shared_folder_gets_a_temporary_one(spark):
+    chosen = []
+    context = SimpleNamespace(master="local", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
+    session = SimpleNamespace(conf={}, sparkContext=context, _jvm=spark._jvm, _jsc=spark._jsc)
+    assert [scratch.shared_folder(session)] == chosen
+    assert Path(urlparse(chosen[0]).path).is_dir()

@@ -1,5 +1,6 @@
 """Streams give the batch answer although files come out of order and the job dies on the way."""
 
+import os
 import random
 
 import pyarrow.parquet as pq
@@ -62,12 +63,13 @@ def test_stops_just_before_and_after_a_commit(spark, tmp_path, monkeypatch, quer
     assert len(list(tmp_path.glob("out/store/batches/*/_COMMITTED"))) == 3
 
 
-def test_text_files_are_picked_up_once(spark, tmp_path):
+def test_text_files_are_picked_up_once_however_old(spark, tmp_path):
     command = ["ingest", f"{tmp_path}/inbox", f"{tmp_path}/store"]
     # The last line of the first file is damaged on purpose.
     write_text(tmp_path / "inbox" / "monday.txt", ["1,10,4", "1,10,4", "1,10"])
     cli.main(command)
-    write_text(tmp_path / "inbox" / "tuesday.txt", ["2,10,0.5"])
+    long_delayed = write_text(tmp_path / "inbox" / "tuesday.txt", ["2,10,0.5"])
+    os.utime(long_delayed, (0, 0))
     cli.main(command)
     assert rows_of(ingest.file_report(Store(spark, f"{tmp_path}/store"))) == [
         ("monday.txt", 2, 1, 1, 8.0),
