@@ -1,8 +1,8 @@
 """Recommends from viewings alone, with implicit-feedback factors.
 
 Scoring every movie for every user would be a cross join. Users are instead sorted into a bounded
-number of cells by the direction of their vector. Each cell gets one shortlist, the movies that
-suit its mean direction best, and a user scores only the shortlist of their cell.
+number of sectors by the direction of their vector. Each sector gets one shortlist, the movies that
+suit its mean direction best, and a user scores only the shortlist of their sector.
 """
 
 from collections.abc import Iterator
@@ -55,21 +55,21 @@ def recommend_unwatched(links: DataFrame, path: str, k: int) -> DataFrame:
     Users who have watched too much of their shortlist get popular movies as further candidates.
     """
     read = links.sparkSession.read.parquet
-    users = read(f"{path}/users").withColumn("cell", _cell(F.slice("vector", 1, RANK)))
+    users = read(f"{path}/users").withColumn("sector", _sector(F.slice("vector", 1, RANK)))
     items = read(f"{path}/items").withColumnRenamed("vector", "item_vector")
     score = dot("vector", "item_vector", DIMENSIONS).alias("score")
 
     length = SHORTLIST_FACTOR * k
     shortlists, n_rows = materialize_counted(_shortlists(users, items, length).join(items, "item_id"))
     shortlists = sized(shortlists, n_rows * (DIMENSIONS + 2))
-    offers = spread(users, "user_id", work=users.count() * length).join(shortlists, "cell")
+    offers = spread(users, "user_id", work=users.count() * length).join(shortlists, "sector")
     offers = offers.select(*USER_ITEM, score)
     lists = materialize(top_k(offers.join(links, USER_ITEM, "left_anti"), k).drop("rank"))
     extra = popular_fill(users, lists, links, k).join(users, "user_id").join(items, "item_id")
     return top_k(lists.unionByName(extra.select(*USER_ITEM, score)), k)
 
 
-def _cell(vector: Column) -> Column:
+def _sector(vector: Column) -> Column:
     """The two strongest dimensions of a vector with their signs: under (2 x RANK) ** 2 values."""
     axes = F.transform(
         vector, lambda x, i: F.struct(F.abs(x).alias("size"), (2 * i + (x < 0).cast("int")).alias("axis"))
@@ -79,9 +79,9 @@ def _cell(vector: Column) -> Column:
 
 
 def _shortlists(users: DataFrame, items: DataFrame, length: int) -> DataFrame:
-    """``cell, item_id`` for the movies with the highest dot product with each cell's users."""
-    summed = users.groupBy("cell").agg(vector_sum("vector", DIMENSIONS).alias("direction")).collect()
-    cells = np.array([row.cell for row in summed], dtype=np.int32)
+    """``sector, item_id`` for the movies with the highest dot product with each sector's users."""
+    summed = users.groupBy("sector").agg(vector_sum("vector", DIMENSIONS).alias("direction")).collect()
+    sectors = np.array([row.sector for row in summed], dtype=np.int32)
     directions = np.array([row.direction for row in summed]).reshape(-1, DIMENSIONS)
 
     def best_of_each_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,11 +92,11 @@ def _shortlists(users: DataFrame, items: DataFrame, length: int) -> DataFrame:
             best = np.argpartition(fits, -n_best, axis=1)[:, -n_best:]
             yield pa.record_batch(
                 {
-                    "cell": np.repeat(cells, n_best),
+                    "sector": np.repeat(sectors, n_best),
                     "item_id": batch["item_id"].to_numpy()[best].ravel(),
                     "fit": np.take_along_axis(fits, best, axis=1).ravel(),
                 }
             )
 
-    fits = items.mapInArrow(best_of_each_batch, "cell int, item_id bigint, fit double")
-    return top_per_group(fits, ["cell"], "fit", "item_id", length).select("cell", "item_id")
+    fits = items.mapInArrow(best_of_each_batch, "sector int, item_id bigint, fit double")
+    return top_per_group(fits, ["sector"], "fit", "item_id", length).select("sector", "item_id")

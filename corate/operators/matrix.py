@@ -27,6 +27,15 @@ def cooccurrence(interactions: DataFrame, group: str = "user_id") -> DataFrame:
     return mirror(per_item_pair(pairs, diagonal=True).agg(F.expr("sum(a.n_rows * b.n_rows) as n")))
 
 
+def cooccurrence_rows(interactions: DataFrame, items: DataFrame) -> DataFrame:
+    """Only the matrix rows of the movies in ``items``, for when those are few."""
+    wanted = materialize(items.selectExpr("item_id", "true as wanted").distinct())
+    entries = interactions.select("user_id", "item_id", "n_rows").join(wanted, "item_id", "left")
+    pairs = tiled_pairs(materialize(entries), ["user_id"], left="wanted is not null")
+    cells = pairs.selectExpr("a.item_id as item_a", "b.item_id as item_b", "a.n_rows * b.n_rows as n")
+    return one_row_per_cell(cells)
+
+
 def history_cooccurrence(histories: DataFrame) -> DataFrame:
     """The matrix of packed histories. Each ``line_id`` stands alone, even if its user recurs."""
     entries = history_entries(histories).groupBy("line_id", "item_id")
@@ -97,9 +106,9 @@ def strongest_neighbors(matrix: DataFrame, k: int) -> DataFrame:
     return top_per_group(matrix.where("item_a != item_b"), ["item_a"], "n", "item_b", k)
 
 
-def one_row_per_cell(saved: DataFrame) -> DataFrame:
-    """Add up the counts of the cells that a saved matrix lists more than once."""
-    return saved.groupBy(*CELL).agg(F.sum("n").alias("n"))
+def one_row_per_cell(cells: DataFrame) -> DataFrame:
+    """Add up the counts of cells that are listed more than once, as in a saved matrix."""
+    return cells.groupBy(*CELL).agg(F.sum("n").alias("n"))
 
 
 def side_by_side(**matrices: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ from corate.sources.scratch import materialize_measured
 STRIPE_WIDTH = 1024
 # The cells of a row that a search for the best candidates looks at first.
 HEAD_WIDTH = 128
-# With about this many terms, the sums of a task still fit into the processor's cache.
+# Sums are fastest in small hash tables, so tasks get about this many terms while their number allows.
 TERMS_PER_TASK = 400_000
 
 CANDIDATE = ["user_id", "stripe", "item_id"]
@@ -144,4 +144,5 @@ def _ship_rows(
 def _to_owners(entries: DataFrame, load: Workload, stripe: list[str]) -> DataFrame:
     """Move entries to the task that owns their user. Without stripes it can rank that user, too."""
     owned = skew.spread(entries, "user_id", *stripe, work=load.n_terms, per_task=TERMS_PER_TASK)
-    return owned.withColumnRenamed("item_id", "source_id")
+    # With a user's terms together, their sums stay in the cache, and a spill cuts few of them in two.
+    return owned.sortWithinPartitions("user_id").withColumnRenamed("item_id", "source_id")

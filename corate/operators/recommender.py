@@ -6,12 +6,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corate.operators.lists import attach_titles, exclude_seen, filter_min_score, top_k
-from corate.operators.matrix import CELL, cooccurrence, one_row_per_cell, row_totals, strongest_neighbors
+from corate.operators.matrix import (
+    CELL,
+    cooccurrence,
+    cooccurrence_rows,
+    one_row_per_cell,
+    row_totals,
+    strongest_neighbors,
+    totals_without_matrix,
+)
 from corate.operators.ratings import distinct_ratings, folded, interactions, of_users, usable_ratings
 from corate.operators.scoring import contributions, score_terms, sum_scores
 from corate.operators.search import best_candidates, terms_reaching
 from corate.sources.scratch import materialize
 
+# To score at most this share of the ratings, only the matrix rows of their movies are built.
+FEW_PROFILES = 0.02
+
 
 @dataclass(frozen=True)
 class Recommender:
@@ -84,27 +95,32 @@ def recommend(
     :param titles: ``item_id, title``, to add a ``title`` column.
     :param matrix: a saved matrix to score with, in place of one built from ``ratings``.
     :param exclude: ``user_id, item_id`` of the movies to leave out, in place of the rated ones.
-    :param users: ``user_id`` of those to score. The matrix is still built from everyone.
+    :param users: ``user_id`` of those to score. The counts still come from everyone.
     :param rounded: whether each term is rounded to two decimals before it is summed.
     :param min_score: the lowest score to keep.
     :param k: how many movies to keep per user, with their ``rank``.
     """
     ratings = usable_ratings(ratings)
-    profiles = distinct_ratings(ratings) if rounded else interactions(ratings)
-    if matrix is None:
-        matrix = materialize(cooccurrence(folded(profiles) if rounded else profiles))
-    else:
+    everyone = distinct_ratings(ratings) if rounded else interactions(ratings)
+    profiles = everyone if users is None else materialize(of_users(everyone, users))
+    totals = None
+    if matrix is not None:
         # Repeated cells must be rounded one by one, and may be added up otherwise.
         matrix = matrix.select(*CELL, "n") if rounded else materialize(one_row_per_cell(matrix))
         # A saved matrix may lack the diagonal cells by which rated movies are recognised.
         exclude = profiles if exclude is None else exclude
-    if users is not None:
-        profiles = materialize(of_users(profiles, users))
+    else:
+        counts = folded(everyone) if rounded else everyone
+        if users is not None and profiles.count() <= FEW_PROFILES * everyone.count():
+            matrix = materialize(cooccurrence_rows(counts, profiles))
+            totals = materialize(totals_without_matrix(counts).drop("diagonal"))
+        else:
+            matrix = materialize(cooccurrence(counts))
 
     if k is not None and not rounded:
-        scores = best_candidates(profiles, matrix, k, seen=exclude)
+        scores = best_candidates(profiles, matrix, k, totals=totals, seen=exclude)
     else:
-        scores = sum_scores(terms_reaching(profiles, matrix, min_score, rounded), rounded)
+        scores = sum_scores(terms_reaching(profiles, matrix, totals, min_score, rounded), rounded)
         scores = scores.where("not rated") if exclude is None else exclude_seen(scores, exclude)
         scores = scores.drop("rated") if k is None else top_k(scores.drop("rated"), k)
     if min_score is not None:

@@ -71,7 +71,7 @@ def nearly_best_candidates(
 
 
 def terms_reaching(
-    profiles: DataFrame, matrix: DataFrame, min_score: float | None, rounded: bool
+    profiles: DataFrame, matrix: DataFrame, totals: DataFrame | None, min_score: float | None, rounded: bool
 ) -> DataFrame:
     """``score_terms``, without those that make no difference to any score of ``min_score`` or more.
 
@@ -79,10 +79,11 @@ def terms_reaching(
     and, if terms are rounded, the cells whose terms come to 0 for the largest rating.
     """
     load = Workload.measure(profiles, matrix)
+    totals = load.totals if totals is None else totals
     if (min_score or 0) <= 0 or load.has_negative_cells or load.n_terms < MIN_TERMS_SAVED:
-        return score_terms(profiles, matrix, load=load)
+        return score_terms(profiles, matrix, totals, load)
 
-    weights = normalize_cooccurrence(matrix, load.totals)
+    weights = normalize_cooccurrence(matrix, totals)
     strongest = weights.groupBy(F.col("item_a").alias("item_id")).agg(F.max("weight").alias("weight"))
     largest_term = F.expr("greatest(rating, 0) * weight") * (1 + MARGIN) + (0.005 if rounded else 0)
     copies = F.col("copies") if "copies" in profiles.columns else 1
@@ -92,7 +93,7 @@ def terms_reaching(
     if rounded:
         matters = hundredths((measured["largest"] or 0.0) * F.col("n") / F.col("total")) != 0
         matrix = materialize(weights.where(matters | F.expr("item_a = item_b")).select(*CELL, "n"))
-    return score_terms(profiles, matrix, load.totals)
+    return score_terms(profiles, matrix, totals)
 
 
 def _enough_scores(

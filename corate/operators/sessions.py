@@ -1,8 +1,8 @@
 """Viewing sessions, and the movies that they bring together.
 
 A shared account can hold a large part of the log, so no window spans all of a user's viewings.
-Time is cut into slots as long as the session gap. The viewings within a slot always belong to one
-session, which leaves one row per user and slot to decide where sessions start.
+Time is cut into short slots. The viewings within a slot always belong to one session, which leaves
+one row per user and slot to decide where sessions start: at most about 100,000 per year.
 """
 
 from datetime import timedelta
@@ -17,6 +17,7 @@ from corate.operators.ratings import USER_ITEM, with_both_ids
 from corate.sources.scratch import materialize
 
 SESSION = ["user_id", "session"]
+SLOT = timedelta(minutes=5)
 
 
 def recent_viewers(viewings: DataFrame, period: timedelta) -> DataFrame:
@@ -32,7 +33,7 @@ def sessionize(viewings: DataFrame, gap: timedelta) -> DataFrame:
     A pause longer than ``gap`` starts a new session. Viewings at one instant go by movie id.
     """
     distinct = with_both_ids(viewings).select(*USER_ITEM, "watched_at").distinct()
-    slotted = materialize(distinct.withColumn("slot", time_slot("watched_at", gap)))
+    slotted = materialize(distinct.withColumn("slot", time_slot("watched_at", min(SLOT, gap))))
 
     by_slot = Window.partitionBy("user_id").orderBy("slot")
     continues = micros_between("before.watched_at", "first_at") <= micros(gap)

@@ -37,7 +37,7 @@ def test_equal_fingerprints_alone_never_group_users(spark, monkeypatch):
 
 
 def test_a_session_ends_only_after_more_than_the_gap(spark):
-    hours = [5, 11, 11, 17, 23.001, 100]
+    hours = [5, 11, 11, 17, 23.001, 100, 100.01, 106.01]
     viewings = frame(spark, [(1, item, at(hour)) for item, hour in enumerate(hours)] * 2, "watch_log")
     sessions = sessionize(viewings, timedelta(hours=6))
     assert rows_of(sessions, "item_id", "session", "previous_item") == [
@@ -47,6 +47,8 @@ def test_a_session_ends_only_after_more_than_the_gap(spark):
         (3, 1, 2),
         (4, 2, None),
         (5, 3, None),
+        (6, 3, 5),
+        (7, 3, 6),
     ]
 
 

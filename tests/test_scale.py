@@ -133,6 +133,13 @@ def test_a_threshold_skips_terms_but_loses_no_score(spark, hot_ratings, always_b
     assert expected and rows_of(recommend(ratings, rounded=rounded, min_score=0.4)) == expected
 
 
+@pytest.mark.parametrize("options", [{"k": 5}, {"rounded": True, "min_score": 0.1}])
+def test_a_few_users_get_the_same_from_a_part_of_the_matrix(spark, hot_ratings, always_bound, options):
+    users = frame(spark, [(3,), (10,)], "user_id bigint")
+    expected = rows_of(recommend(hot_ratings, **options).where("user_id in (3, 10)"))
+    assert expected and rows_of(recommend(hot_ratings, users=users, **options)) == expected
+
+
 def test_long_lists_are_ranked_in_two_passes(spark, settings):
     settings("spark.sql.optimizer.windowGroupLimitThreshold", 2)
     scores = frame(spark, [(1, item, float(item // 2)) for item in range(50)] + [(2, 0, -1.0)])
