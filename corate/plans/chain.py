@@ -76,7 +76,8 @@ def results_stage(
         text.read_scores(spark, scores, quarantine("scores")),
         text.read_ratings(spark, seen, quarantine("seen")),
     )
-    return _write_results(unseen, text.read_titles(spark, titles, quarantine("titles")), output, min_score, k)
+    names = text.read_titles(spark, titles, quarantine("titles"))
+    return _write_results(unseen, names, output, min_score, k).drop("line_id")
 
 
 def extend_matrix(
@@ -166,7 +167,7 @@ def run_chain(
         if stage == "scores":
             return _write_scores(rated(), earlier("matrix", text.read_cooccurrence), output, rounded)
         names = text.read_titles(spark, titles, quarantine("titles"))
-        return _write_results(unseen().drop("rated"), names, output, min_score, k)
+        return _write_results(unseen().drop("rated", "line_id"), names, output, min_score, k)
 
     for stage, folder in folders.items():
         if tables or not files.is_complete(spark, folder):

@@ -10,6 +10,8 @@ from corate.queries import inputs
 from corate.queries import sql_parts as sql
 from corate.queries.inputs import LIST_LENGTH, output_folder, text_files
 from corate.sources import text
+from corate.sources.formats import parse_scores
+from corate.sources.quarantine import screen
 from corate.sources.scratch import materialize
 from corate.sources.tables import read_table
 
@@ -58,7 +60,7 @@ READ_COOCCURRENCE_SQL = f"WITH {sql.MATRIX_LINES} SELECT * FROM saved"
 def read_scores(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The scores in the score files."""
     files = text_files(spark, data_dir, "score_lines")
-    return text.read_scores(spark, files, _quarantine(spark, output))
+    return text.read_scores(spark, files, _quarantine(spark, output)).drop("line_id")
 
 
 READ_SCORES_SQL = f"WITH {sql.SCORE_LINES} SELECT user_id, item_id, score FROM saved_scores"
@@ -93,7 +95,8 @@ SELECT item_a || ':' || item_b || chr(9) || n AS line FROM matrix
 def write_scores(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Rewrite the saved scores as clean, ordered score files, and return their lines."""
     folder = f"{output_folder(spark, output)}/scores"
-    text.write_scores(inputs.typed_lines(spark, data_dir, "score_lines"), folder)
+    parsed = parse_scores(read_table(spark, data_dir, "score_lines"))
+    text.write_scores(screen(parsed, _quarantine(spark, output)), folder)
     return _lines(spark, folder)
 
 

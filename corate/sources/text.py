@@ -52,9 +52,9 @@ def read_cooccurrence(spark: SparkSession, path: str, quarantine: str | None = N
 
 
 def read_scores(spark: SparkSession, path: str, quarantine: str | None = None) -> DataFrame:
-    """``user_id, item_id, score``, one row per line."""
+    """``line_id, user_id, item_id, score``, one row per line."""
     parsed = formats.parse_scores(read_lines(spark, path))
-    return screen(parsed, quarantine).select("user_id", "item_id", "score")
+    return screen(parsed, quarantine).select("line_id", "user_id", "item_id", "score")
 
 
 def write_histories(histories: DataFrame, path: str) -> None:
@@ -90,6 +90,9 @@ def write_lines(rows: DataFrame, line: Column, keys: list[str], path: str) -> No
 
 
 def order_by_key(rows: DataFrame, *keys: str) -> DataFrame:
-    """Sort across partitions. The position of a row breaks ties, so even equal keys span tasks."""
-    placed = rows.withColumn("_position", F.monotonically_increasing_id())
-    return placed.repartitionByRange(*keys, "_position").drop("_position").sortWithinPartitions(*keys)
+    """Sort across partitions. Ranges cover all keys, so a hot first key spans several tasks.
+
+    Rows that came from lines may repeat all keys. Their ``line_id`` then cuts the copies apart.
+    """
+    order = [*keys, "line_id"] if "line_id" in rows.columns else keys
+    return rows.repartitionByRange(*order).sortWithinPartitions(*order)

@@ -79,10 +79,11 @@ def test_a_hot_key_is_joined_in_many_tasks(spark, tiny_limits, settings):
     assert largest_share(joined) < 0.3
 
 
-def test_copies_of_one_row_are_sorted_in_many_tasks(spark, settings):
+def test_copies_of_one_line_are_sorted_in_many_tasks(spark, settings):
     settings("spark.sql.shuffle.partitions", 8)
     settings("spark.sql.adaptive.coalescePartitions.enabled", False)
-    assert largest_share(order_by_key(frame(spark, [(1, 1, 4.0)] * 900), "user_id", "item_id")) < 0.3
+    copies = spark.range(900).selectExpr("id as line_id", "1 as user_id", "1 as item_id")
+    assert largest_share(order_by_key(copies, "user_id", "item_id")) < 0.3
 
 
 def test_terms_are_summed_and_ranked_without_a_shuffle(hot_model, monkeypatch):

@@ -1,15 +1,17 @@
 """Readers and writers against literal lines. The damaged lines are made up for these tests."""
 
+import random
+
 import pytest
 from pyspark.errors import AnalysisException
 
 from corate.operators.ratings import user_histories
 from corate.plans.loads import numbered_lines
-from corate.queries import text_formats
+from corate.queries import loading, text_formats
 from corate.sources import text
 from corate.sources.quarantine import MalformedLineError
-from tests.comparison import assert_matches_sql
-from tests.samples import frame, read_text, rows_of, write_text
+from tests.comparison import assert_matches_sql, sql_of
+from tests.samples import frame, line_table, read_text, rows_of, write_tables, write_text
 
 
 def test_ratings_ignore_padding_leading_zeros_and_extra_fields(spark, tmp_path):
@@ -89,5 +91,29 @@ def test_score_and_result_lines(spark, tmp_path):
 
 def test_scores_survive_writing_and_reading(spark, odd_dir, tmp_path):
     text_formats.write_scores(spark, odd_dir, str(tmp_path))
-    again = text.read_scores(spark, f"{tmp_path}/scores")
+    again = text.read_scores(spark, f"{tmp_path}/scores").drop("line_id")
     assert_matches_sql(again, text_formats.READ_SCORES_SQL, odd_dir)
+
+
+@pytest.mark.parametrize(
+    ("query", "table", "sound_line"),
+    [
+        (loading.load_rating_files, "rating_lines", "12,34,4.5"),
+        (text_formats.read_titles, "title_lines", "12345,A, b"),
+        (loading.import_history_files, "history_lines", "12\t34:4.5,56:1"),
+        (text_formats.read_cooccurrence, "matrix_lines", "12:34\t56"),
+        (text_formats.read_scores, "score_lines", "12\t34:0.25"),
+    ],
+)
+def test_randomly_damaged_lines_are_read_as_the_sql_says(spark, tmp_path, query, table, sound_line):
+    pick = random.Random(7)
+    pieces = [*"0179,:.+-eEdx \t\r\0\x7f\u00a0", "", "", "9" * 18]
+
+    def damaged(line: str) -> str:
+        for _ in range(pick.randrange(4)):
+            start = pick.randrange(len(line) + 1)
+            line = line[:start] + pick.choice(pieces) + line[start + pick.randrange(3) :]
+        return line
+
+    data_dir = write_tables(tmp_path, **{table: line_table([damaged(sound_line) for _ in range(5000)])})
+    assert_matches_sql(query(spark, data_dir), sql_of(query), data_dir)
