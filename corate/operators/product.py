@@ -35,14 +35,14 @@ class Workload:
     """What a product will cost, measured in one pass over its two stored inputs.
 
     ``n_cells`` counts the cells that take part. If that is not all of them, ``needed_rows`` has
-    the ``item_a`` of their rows.
+    the ``item_a`` of their rows. ``longest`` is the length of the longest such row or profile.
     """
 
     totals: DataFrame
     raters: skew.KeySplit
     needed_rows: DataFrame | None
     n_cells: int
-    n_stripes: int
+    longest: int
     n_terms: float
     n_head_terms: float
     has_negative_cells: bool
@@ -84,7 +84,7 @@ class Workload:
             raters=skew.KeySplit(["item_id"], hot, count["n_items"]),
             needed_rows=needed_rows if few_needed else None,
             n_cells=count["n_needed" if few_needed else "n_cells"],
-            n_stripes=max(1, ceil(count["longest"] / STRIPE_WIDTH)),
+            longest=max(1, count["longest"]),
             n_terms=count["n_terms"],
             n_head_terms=count["n_head_terms"],
             has_negative_cells=count["n_negative"] > 0,
@@ -102,14 +102,15 @@ def multiply(profiles: DataFrame, cells: DataFrame, load: Workload) -> DataFrame
     other columns of both sides are carried along, so pass only those that are needed.
     """
     cells = load.needed(cells)
-    if load.n_stripes > 1:
-        return _ship_rows(profiles, cells, load, ["stripe"])
-    if skew.fits_broadcast(load.n_cells * len(cells.columns)):
-        sources = _to_owners(profiles, load, [])
+    # A user has no more terms than the matrix has cells, unless the profile repeats movies heavily.
+    bounded_users = load.longest <= max(STRIPE_WIDTH, load.raters.n_keys)
+    if bounded_users and skew.fits_broadcast(load.n_cells * len(cells.columns)):
         named = cells.withColumnsRenamed({"item_a": "source_id", "item_b": "item_id"})
-        terms = sources.join(F.broadcast(named), "source_id")
-    else:
+        terms = _to_owners(profiles, load, []).join(F.broadcast(named), "source_id")
+    elif load.longest <= STRIPE_WIDTH:
         terms = _ship_rows(profiles, cells, load, [])
+    else:
+        return _ship_rows(profiles, cells, load, ["stripe"])
     return terms.withColumn("stripe", F.lit(0))
 
 
@@ -124,7 +125,7 @@ def _ship_rows(
     values = [name for name in cells.columns if name not in ("item_a", "item_b")]
     pieces = cells.select(
         F.col("item_a").alias("item_id"),
-        skew.share_of(["item_b"], load.n_stripes).alias("stripe"),
+        skew.share_of(["item_b"], ceil(load.longest / STRIPE_WIDTH)).alias("stripe"),
         F.struct("item_b", *values).alias("cell"),
     )
     # One array per field takes little more than half the bytes of an array of structs.

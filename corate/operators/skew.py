@@ -18,6 +18,8 @@ from corate.sources.scratch import materialize_counted, materialize_measured
 ROWS_PER_TASK = 2_000_000
 # Measured work can raise the number of tasks to this multiple of spark.sql.shuffle.partitions.
 MAX_TASK_FACTOR = 32
+# It does not raise them beyond this, where shuffle blocks would become too many and too small.
+MAX_RAISED_TASKS = 20_000
 # A table is broadcast only if it is counted to hold at most this many numbers.
 BROADCAST_VALUES = 2_000_000
 # The longest run of numbers that one row is expanded into at once.
@@ -32,8 +34,9 @@ def spread(rows: DataFrame, *keys: str, work: float, per_task: int | None = None
     spark = rows.sparkSession
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     fewest = min(partitions, spark.sparkContext.defaultParallelism)
-    wanted = max(fewest, ceil(work / (per_task or ROWS_PER_TASK)))
-    return rows.repartition(min(wanted, partitions * MAX_TASK_FACTOR), *keys)
+    most = max(partitions, min(partitions * MAX_TASK_FACTOR, MAX_RAISED_TASKS))
+    wanted = ceil(work / (per_task or ROWS_PER_TASK))
+    return rows.repartition(min(max(fewest, wanted), most), *keys)
 
 
 def share_of(columns: list[str], shares: Column | int) -> Column:

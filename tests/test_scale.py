@@ -100,6 +100,16 @@ def test_nothing_is_broadcast_beyond_the_size_limits(hot_model, tiny_limits, set
         assert operator not in plan
 
 
+def test_a_result_survives_the_loss_of_all_executor_state(spark, hot_ratings):
+    lists = recommend(hot_ratings, k=3)
+    expected = rows_of(lists)
+    environment = spark._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in spark._jsc.getPersistentRDDs():
+        environment.blockManager().master().removeRdd(cached, True)
+    assert rows_of(lists) == expected
+
+
 @pytest.mark.parametrize("k", [1, 3, 10])
 def test_bounded_search_equals_scoring_everything(hot_model, always_bound, k):
     assert rows_of(hot_model.top_lists(k)) == rows_of(top_k(hot_model.candidates(), k))
