@@ -7,13 +7,7 @@ only the histories of the users it touches, and writes only the cells that chang
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corate.operators.matrix import (
-    CELL,
-    cooccurrence,
-    cooccurrence_change,
-    row_totals,
-    side_by_side,
-)
+from corate.operators.matrix import CELL, cooccurrence, cooccurrence_change, row_totals, side_by_side
 from corate.operators.ratings import USER_ITEM, interactions, of_users, usable_ratings
 from corate.sources.scratch import materialize, materialize_counted
 from corate.sources.store import Batch, Store, Table
@@ -77,8 +71,8 @@ def add_to_counts(batch: Batch, table: Table, changes: DataFrame) -> None:
     keys, count = list(table.keys), table.columns[-1]
     # The semi join lets a small batch pick its rows out of the table without shuffling the table.
     touched = batch.store.read(table).join(changes, keys, "left_semi")
-    summed = F.coalesce(count, F.lit(0)) + F.col("change")
-    batch.merge(table, changes.join(touched, keys, "left").withColumn(count, summed), F.col(count) == 0)
+    summed = changes.join(touched, keys, "left").withColumn(count, F.expr(f"coalesce({count}, 0) + change"))
+    batch.merge(table, summed, delete=F.col(count) == 0)
 
 
 def _change_cells_and_totals(batch: Batch, changes: DataFrame) -> None:

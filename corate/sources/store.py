@@ -55,6 +55,7 @@ class Store:
         committed = {dirname(entry) for entry in entries if basename(entry) == _MARKER}
         self._batches = {basename(folder).split("_", 2)[2]: _number(folder) for folder in committed}
         self._parts = [entry for entry in entries if dirname(entry) in committed]
+        self._abandoned = [entry for entry in entries if dirname(entry) not in committed]
         self._own_parts: set[str] = set()
 
     def has(self, batch: str) -> bool:
@@ -67,7 +68,7 @@ class Store:
 
     def live_parts(self, table: Table, as_of: str | None = None) -> list[str]:
         """The folders that make up a table: its last full copy and the changes since."""
-        parts = self._all_parts(table)
+        parts = _of_table(self._parts, table)
         if as_of is not None:
             parts = [part for part in parts if _number(dirname(part)) <= self._batches[as_of]]
         start = max((i for i, part in enumerate(parts) if part.endswith(".full")), default=0)
@@ -98,18 +99,15 @@ class Store:
     def purge(self, table: Table) -> list[str]:
         """Remove the superseded copies of a table that this object wrote itself.
 
-        Returns those of earlier runs. Nothing reads them any more, and removing them is left to
-        the owner of the data.
+        Returns those of earlier runs, and what their stopped batches left behind. The current
+        table does not need them, and removing them is left to the owner of the data.
         """
-        superseded = set(self._all_parts(table)) - set(self.live_parts(table))
+        superseded = set(_of_table(self._parts, table)) - set(self.live_parts(table))
         for part in superseded & self._own_parts:
             system, location = files.locate(self.spark, part)
             system.delete(location, True)
             self._parts.remove(part)
-        return sorted(superseded - self._own_parts)
-
-    def _all_parts(self, table: Table) -> list[str]:
-        return [part for part in self._parts if basename(part).rpartition(".")[0] == table.name]
+        return sorted(superseded - self._own_parts) + _of_table(self._abandoned, table)
 
 
 class Batch:
@@ -146,6 +144,10 @@ class Batch:
         return write_table(rows, self.parts[-1])
 
 
+def _of_table(parts: list[str], table: Table) -> list[str]:
+    return [part for part in parts if basename(part).rpartition(".")[0] == table.name]
+
+
 def _number(folder: str) -> int:
     return int(basename(folder).partition("_")[0])
 

@@ -17,7 +17,6 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.buffer.pageSize": "1m",
         "spark.default.parallelism": "4",
-        "spark.driver.memory": "3g",
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.sql.shuffle.partitions": "3",
     }

@@ -47,9 +47,13 @@ def test_erasure_leaves_no_row_of_the_user_on_disk(spark, reopen, tmp_path):
 
 
 def test_erasure_names_the_copies_of_earlier_runs_and_leaves_them(spark, reopen):
-    matrix_store.start(reopen(), frame(spark, [(1, 1, 1.0, None), (2, 1, 1.0, None)], "ratings"))
-    (old_copy,) = matrix_store.erase_users(reopen(), frame(spark, [(2,)], "user_id bigint"))
-    assert rows_of(spark.read.parquet(old_copy), "user_id") == [(1,), (2,)]
+    ratings = frame(spark, [(1, 1, 1.0, None), (2, 1, 1.0, None)], "ratings")
+    matrix_store.start(reopen(), ratings)
+    with pytest.raises(OSError), reopen().batch() as stopped:
+        stopped.append(matrix_store.RATINGS, ratings)
+        raise OSError
+    copies = matrix_store.erase_users(reopen(), frame(spark, [(2,)], "user_id bigint"))
+    assert [rows_of(spark.read.parquet(copy), "user_id") for copy in copies] == [[(1,), (2,)]] * 2
     assert rows_of(reopen().read(matrix_store.RATINGS), "user_id") == [(1,)]
 
 
