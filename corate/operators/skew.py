@@ -1,9 +1,8 @@
 """Keeps work even when one user or one movie holds a large part of all rows.
 
-A one-off lookup joins a stored table. Spark then knows that table's size, and adaptive execution
-can split hot keys, which it cannot do against a fresh aggregate on the same key. That is not
-enough where a join multiplies its rows or runs again and again. Those places measure their keys
-first and cut the hot ones into shares with a ``KeySplit``.
+A join on a key that may be hot goes through ``look_up``, which needs no help from the session's
+settings. Where a join multiplies its rows or runs again and again, its keys are measured once and
+the hot ones are cut into shares with a ``KeySplit``.
 """
 
 from dataclasses import dataclass
@@ -12,7 +11,7 @@ from math import ceil
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corate.sources.scratch import materialize_counted, materialize_measured
+from corate.sources.scratch import materialize_counted, materialize_measured, row_count
 
 # The rows that one task should handle, and so the most that one share of a key may bring.
 ROWS_PER_TASK = 2_000_000
@@ -97,8 +96,10 @@ class KeySplit:
             return rows.withColumn("shares", F.lit(1))
         return rows.join(self.hot, self.keys, "left").fillna(1, ["shares"])
 
-    def join(self, rows: DataFrame, other: DataFrame, salt_by: list[str], work: float) -> DataFrame:
-        """Inner join in which each share of ``rows`` meets its own copy of ``other``'s rows."""
+    def join(
+        self, rows: DataFrame, other: DataFrame, salt_by: list[str], work: float, how: str = "inner"
+    ) -> DataFrame:
+        """An inner or left join in which each share of ``rows`` meets its own copy of ``other``'s rows."""
         on = self.keys
         if self.hot is not None:
             on = [*on, "share"]
@@ -106,7 +107,7 @@ class KeySplit:
             rows = self.with_shares(rows).withColumn("share", share_of(salt_by, F.col("shares")))
             other = self.with_shares(other).withColumn("share", every_share).drop("shares")
         rows, other = (spread(side, *on, work=work) for side in (rows, other))
-        return rows.join(other.hint("merge"), on).drop("share", "shares")
+        return rows.join(other.hint("merge"), on, how).drop("share", "shares")
 
     def look_up(
         self, rows: DataFrame, values: DataFrame, salt_by: list[str], width: int = 1
@@ -117,6 +118,20 @@ class KeySplit:
         return self.join(rows, values, salt_by, work=self.n_rows)
 
 
+def look_up(
+    rows: DataFrame, table: DataFrame, keys: list[str], salt_by: list[str], how: str = "inner"
+) -> DataFrame:
+    """An inner or left join of ``rows``, whose keys may be hot, with a stored table of short values.
+
+    The table is broadcast if it is counted to be small. Otherwise the keys of ``rows`` are counted,
+    and the hot ones are cut into shares by the columns ``salt_by``.
+    """
+    if fits_broadcast(row_count(table) * len(table.columns)):
+        return rows.join(F.broadcast(table), keys, how)
+    split = KeySplit.measure(rows, keys)
+    return split.join(rows, table, salt_by, split.n_rows, how)
+
+
 def hot_keys(shares: DataFrame, keys: list[str], n_hot: int) -> DataFrame | None:
     """The ``hot`` table of a ``KeySplit``, from stored keys of which ``n_hot`` have several shares."""
     if not n_hot:

@@ -6,12 +6,13 @@ Each application works in a subfolder of its own, which is removed when the appl
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
 from typing import Any
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,9 @@ from corate.sources.files import locate
 from corate.sources.tables import write_table
 
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+# Where this application wrote each of its scratch tables, and the row counts that it knows.
+_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_row_counts: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -59,7 +63,14 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now, once, and return them as a scratch table."""
-    return write_table(rows, scratch_path(rows.sparkSession))
+    return _store(rows, scratch_path(rows.sparkSession))
+
+
+def materialize_result(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``job`` returns, and remove the scratch tables that it made on the way."""
+    path = scratch_path(spark)
+    with scratch_scope(spark):
+        return _store(job(), path)
 
 
 def materialize_measured(
@@ -79,9 +90,31 @@ def materialize_measured(
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """Materialize ``rows`` and count them in the same pass."""
     table, measured = materialize_measured(rows, n_rows="count(*)")
+    _row_counts[table] = measured["n_rows"]
     return table, measured["n_rows"]
 
 
+def row_count(table: DataFrame) -> int:
+    """The rows of a stored table, which are counted at most once."""
+    if table not in _row_counts:
+        _row_counts[table] = table.count()
+    return _row_counts[table]
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove scratch tables that nothing will read again. Any other DataFrame is left alone."""
+    for table in tables:
+        if path := _paths.pop(table, None):
+            system, location = locate(table.sparkSession, path)
+            system.delete(location, True)
+
+
+def _store(rows: DataFrame, path: str) -> DataFrame:
+    table = write_table(rows, path)
+    _paths[table] = path
+    return table
+
+
 @cache
 def _application_folder(spark: SparkSession, shared: str) -> str:
     folder = f"{shared}/corate-{uuid4().hex}"
