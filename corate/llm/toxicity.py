@@ -7,7 +7,7 @@ dictionaries have not seen, turns the windows that reach each threshold of gain
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, cycle
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +28,9 @@ GAIN_THRESHOLDS = np.array([1, 2, 3, 4])
 # The densest run of this many windows is measured too, so a passage stands out in a long text.
 STRETCH_WINDOWS = 32
 CALIBRATION_FOLDS = 3
+# One in this many examples is used once more, behind so many ordinary texts in turn.
+LENGTHENED_STRIDE = 4
+LENGTHENED_BY = (4, 16, 64)
 # The penalty on the squared weights of the logistic curve.
 RIDGE = 0.3
 
@@ -59,14 +62,12 @@ class ToxicityModel:
         texts, toxic = _normalised(sample["text"].combine_chunks()), sample["toxic"].to_numpy() == 1
         examples = Examples(texts, toxic)
         folds = sample["text_hash"].to_numpy() % CALIBRATION_FOLDS
-        features = np.zeros((len(texts), _N_FEATURES))
+        gains = np.empty(len(texts), object)
         for fold in range(CALIBRATION_FOLDS):
-            unseen = folds == fold
-            features[unseen] = _Meter(examples.train(~unseen)).features(texts.filter(unseen))
-        # Each class weighs as much as it does among all labels, whatever its share of the sample.
-        shares = np.array(class_sizes) / max(sum(class_sizes), 1)
-        importance = len(texts) * shares / np.maximum(np.bincount(toxic, minlength=2), 1)
-        weights = _logistic_weights(features, toxic, importance[toxic.astype(int)])
+            meter = _Meter(examples.train(folds != fold))
+            for row in np.flatnonzero(folds == fold):
+                gains[row] = meter.gains(texts[row].as_py().encode())
+        weights = _calibrate(list(gains[~toxic]), list(gains[toxic]), class_sizes)
         return cls(examples.train(np.ones(len(texts), bool)), weights)
 
     def score(self, docs: DataFrame) -> DataFrame:
@@ -78,7 +79,8 @@ class ToxicityModel:
         def rate(batches: Batches) -> Iterator[Columns]:
             meter = _Meter(self.dictionaries)
             for batch in slices(batches):
-                score = _sigmoid(meter.features(_normalised(batch["text"])) @ self.weights)
+                texts = _normalised(batch["text"]).cast(pa.large_binary()).to_pylist()
+                score = _sigmoid(np.array([_features(meter.gains(text)) for text in texts]) @ self.weights)
                 score[pc.binary_length(batch["text"]).to_numpy() == 0] = 0
                 yield {name: batch[name] for name in IDENTITY} | {"score": score}
 
@@ -86,31 +88,48 @@ class ToxicityModel:
         return scored.selectExpr("doc_id", "score", "int(score >= 0.5) as predicted", "text_hash")
 
 
-_N_FEATURES = 2 + 3 * len(GAIN_THRESHOLDS)
-
-
 class _Meter:
     """Measures normalised texts against a pair of dictionaries."""
 
     def __init__(self, dictionaries: Dictionaries):
         self._compressors = [_compressor(dictionaries.ordinary), _compressor(dictionaries.toxic)]
 
-    def features(self, texts: pa.Array) -> np.ndarray:
-        """Per text and threshold, the number, share and densest run of windows that reach it."""
-        return np.array([self._summary(text) for text in texts.cast(pa.large_binary()).to_pylist()]).reshape(
-            -1, _N_FEATURES
-        )
-
-    def _summary(self, text: bytes) -> np.ndarray:
+    def gains(self, text: bytes) -> np.ndarray:
+        """The gain of each window, of which there is at least one."""
         starts = range(0, max(len(text) - WINDOW_BYTES + WINDOW_STEP, 1), WINDOW_STEP)
         windows = [_PADDED % text[start : start + WINDOW_BYTES] for start in starts]
         ordinary, toxic = (np.fromiter(map(len, map(c.compress, windows)), int) for c in self._compressors)
-        so_far = np.cumsum((ordinary - toxic)[:, None] >= GAIN_THRESHOLDS, axis=0)
-        in_stretch = so_far.copy()
-        in_stretch[STRETCH_WINDOWS:] -= so_far[:-STRETCH_WINDOWS]
-        counts, densest = so_far[-1], in_stretch.max(axis=0)
-        shares = 3 * np.sqrt(counts / len(windows))
-        return np.concatenate([[1, np.log(len(windows))], np.log1p(counts), shares, np.log1p(densest)])
+        return ordinary - toxic
+
+
+def _features(gains: np.ndarray) -> np.ndarray:
+    """The length of a text and, per threshold, the number, share and densest run of windows that reach it."""
+    so_far = np.cumsum(gains[:, None] >= GAIN_THRESHOLDS, axis=0)
+    in_stretch = so_far.copy()
+    in_stretch[STRETCH_WINDOWS:] -= so_far[:-STRETCH_WINDOWS]
+    counts, densest = so_far[-1], in_stretch.max(axis=0)
+    shares = 3 * np.sqrt(counts / len(gains))
+    return np.concatenate([[1, np.log(len(gains))], np.log1p(counts), shares, np.log1p(densest)])
+
+
+def _calibrate(ordinary: list[np.ndarray], toxic: list[np.ndarray], class_sizes: list[int]) -> np.ndarray:
+    """The weights of the logistic curve, from the gains of the examples of both classes.
+
+    Some examples are also appended to many ordinary ones. That teaches the curve that a toxic
+    passage counts in a text of any length, and that length alone does not.
+    """
+    draw, features, labels, importance = np.random.default_rng(0), [], [], []
+    for label, examples in enumerate([ordinary, toxic]):
+        lengthened = [
+            np.concatenate([*(ordinary[row] for row in draw.choice(len(ordinary), n_before)), gains])
+            for gains, n_before in zip(examples[::LENGTHENED_STRIDE] if ordinary else [], cycle(LENGTHENED_BY))
+        ]
+        rows = list(map(_features, examples + lengthened))
+        # Each class weighs as much as it does among all labels, whatever its share of the sample.
+        weight = (len(ordinary) + len(toxic)) * class_sizes[label] / max(sum(class_sizes) * len(rows), 1)
+        features, labels, importance = features + rows, labels + [label] * len(rows), importance + [weight] * len(rows)
+    n_features = len(_features(np.zeros(1)))
+    return _logistic_weights(np.reshape(features, (-1, n_features)), np.array(labels), np.array(importance))
 
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
