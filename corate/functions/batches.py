@@ -49,14 +49,35 @@ def gathered(batches: Batches, n_rows: int) -> Iterator[pa.RecordBatch]:
         yield pa.concat_batches(waiting)
 
 
-def runs(batches: Batches, keys: list[str]) -> Iterator[pa.RecordBatch]:
-    """One batch for each run of rows with equal numeric ``keys``. A run must fit in memory."""
+def whole_runs(batches: Batches, keys: list[str]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches that never cut a run of equal numeric ``keys``. A run must fit in memory."""
     last = None
     for batch in filter(len, batches):
         batch = batch if last is None else pa.concat_batches([last, batch])
-        values = np.column_stack([batch[key].to_numpy() for key in keys])
-        starts = [0, *(np.flatnonzero((values[1:] != values[:-1]).any(axis=1)) + 1)]
-        yield from (batch[start:end] for start, end in pairwise(starts))
-        last = batch[starts[-1] :]
+        start = _run_starts(batch, keys)[-1]
+        if start:
+            yield batch[:start]
+        last = batch[start:]
     if last is not None:
         yield last
+
+
+def runs(batches: Batches, keys: list[str]) -> Iterator[pa.RecordBatch]:
+    """One batch for each run of rows with equal numeric ``keys``. A run must fit in memory."""
+    for batch in whole_runs(batches, keys):
+        yield from (batch[start:end] for start, end in pairwise([*_run_starts(batch, keys), len(batch)]))
+
+
+def as_matrix(lists: pa.ListArray) -> np.ndarray:
+    """A column of equally long arrays, as one row each."""
+    return lists.flatten().to_numpy().reshape(len(lists), -1)
+
+
+def as_lists(matrix: np.ndarray) -> pa.ListArray:
+    """The rows of a matrix, as a column of arrays."""
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
+
+
+def _run_starts(batch: pa.RecordBatch, keys: list[str]) -> list[int]:
+    values = np.column_stack([batch[key].to_numpy() for key in keys])
+    return [0, *(np.flatnonzero((values[1:] != values[:-1]).any(axis=1)) + 1).tolist()]

@@ -1,10 +1,13 @@
 """Top-k lists and running totals that never bring a whole group or table into one task."""
 
 import json
+from collections.abc import Sequence
+from functools import reduce
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from corate.operators.skew import share_of
 from corate.sources.scratch import materialize
@@ -29,27 +32,36 @@ def top_per_group(rows: DataFrame, group: list[str], by: Column | str, tie: str,
     return best(rows, *group)
 
 
-def running_totals(rows: DataFrame, order: list[Column | str], **amounts: Column) -> DataFrame:
-    """Add a running sum over the whole table for each named integer amount.
+def running_totals(
+    rows: DataFrame, order: list[Column | str], per: Sequence[str] = (), **amounts: Column
+) -> DataFrame:
+    """Add a running sum for each named integer amount, over the whole table or ``per`` group.
 
-    The table is cut into ranges. Each range sums on its own and starts from the total of the
-    ranges before it, so only one row per range is ever collected. ``order`` must be unique.
+    The table is cut into ranges, across groups and within them. Each range sums on its own, and a
+    group that began in earlier ranges starts from its total there. Only one row per range is ever
+    collected. Rows that tie in ``order`` are summed in any order, and groups must not be null.
     """
-    ranges = materialize(rows.repartitionByRange(*order).withColumn("range", F.spark_partition_id()))
-    sums = [F.sum(amount).alias(name) for name, amount in amounts.items()]
-    totals = {row["range"]: row for row in ranges.groupBy("range").agg(*sums).collect()}
-    so_far = (
-        Window.partitionBy("range")
-        .orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-
-    def running(name: str) -> Column:
-        sizes = (totals[i][name] if i in totals else 0 for i in range(max(totals, default=0)))
-        starts = F.from_json(F.lit(json.dumps([0, *accumulate(sizes)])), "array<bigint>")
-        return starts[F.col("range")] + F.sum(amounts[name]).over(so_far)
-
-    return ranges.withColumns({name: running(name) for name in amounts}).drop("range")
+    ranges = materialize(rows.repartitionByRange(*per, *order).withColumn("range", F.spark_partition_id()))
+    sums = ranges.groupBy("range", *per).agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
+    if per:
+        sums = sums.groupBy("range").agg(F.max(F.struct(*per, *amounts)).alias("last")).select("range", "last.*")
+    last_groups = {row["range"]: row.asDict() for row in sums.collect()}
+
+    def carry_on(before: dict, number: int) -> dict:
+        last = last_groups.get(number)
+        goes_on = last and before and all(before[key] == last[key] for key in per)
+        return last | {name: before[name] + last[name] for name in amounts} if goes_on else last or before
+
+    carried = list(accumulate(range(max(last_groups, default=0)), carry_on, initial={}))
+    before = F.from_json(F.lit(json.dumps(carried)), ArrayType(sums.schema))[F.col("range")]
+    same_group = reduce(Column.__and__, (before[key] == F.col(key) for key in per), F.lit(True))
+    so_far = Window.partitionBy("range", *per).orderBy(*order)
+    so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = {
+        name: F.coalesce(F.when(same_group, before[name]), F.lit(0)) + F.sum(amount).over(so_far)
+        for name, amount in amounts.items()
+    }
+    return ranges.withColumns(totals).drop("range")
 
 
 def number_rows(rows: DataFrame, order: list[Column | str], name: str) -> DataFrame:

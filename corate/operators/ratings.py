@@ -9,7 +9,7 @@ from corate.functions.numbers import is_finite
 from corate.functions.text import entry_text
 from corate.functions.times import micros, micros_between
 from corate.operators.packing import joined_lists
-from corate.sources.scratch import materialize
+from corate.sources.scratch import counted, materialize
 
 USER_ITEM = ["user_id", "item_id"]
 MIN_STARS, MAX_STARS = 0.5, 5.0
@@ -45,7 +45,7 @@ def interactions(ratings: DataFrame) -> DataFrame:
     are folded before the first shuffle.
     """
     sums = F.count("*").alias("n_rows"), F.sum("rating").alias("rating")
-    return materialize(ratings.groupBy(*USER_ITEM).agg(*sums))
+    return counted(ratings.groupBy(*USER_ITEM).agg(*sums))
 
 
 def distinct_ratings(ratings: DataFrame) -> DataFrame:

@@ -110,12 +110,21 @@ class KeySplit:
         return rows.join(other.hint("merge"), on, how).drop("share", "shares")
 
     def look_up(
-        self, rows: DataFrame, values: DataFrame, salt_by: list[str], width: int = 1
+        self,
+        rows: DataFrame,
+        values: DataFrame,
+        salt_by: list[str],
+        width: int = 1,
+        how: str = "inner",
+        n_values: int | None = None,
     ) -> DataFrame:
-        """Inner join with ``values``, which has ``width`` numbers for each of the measured keys."""
-        if fits_broadcast(self.n_keys * (len(self.keys) + width)):
-            return rows.join(F.broadcast(values), self.keys)
-        return self.join(rows, values, salt_by, work=self.n_rows)
+        """Join with ``values``, which has ``width`` numbers in each of its ``n_values`` rows.
+
+        By default that is one row for each of the measured keys.
+        """
+        if fits_broadcast((self.n_keys if n_values is None else n_values) * (len(self.keys) + width)):
+            return rows.join(F.broadcast(values), self.keys, how)
+        return self.join(rows, values, salt_by, self.n_rows, how)
 
 
 def look_up(

@@ -1,5 +1,6 @@
 """Folder operations on any file system that Spark can reach."""
 
+from contextlib import closing
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -11,6 +12,12 @@ def locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme, as listings give it and as other machines understand it."""
+    system, location = locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder of that name is there."""
     system, location = locate(spark, path)
@@ -29,6 +36,38 @@ def touch(spark: SparkSession, path: str) -> None:
     system.create(location, False).close()
 
 
+def write_lines(spark: SparkSession, path: str, lines: list[str]) -> None:
+    """Write a short text file, unless it is there."""
+    system, location = locate(spark, path)
+    if not system.exists(location):
+        with closing(system.create(location, False)) as file:
+            file.write("".join(f"{line}\n" for line in lines).encode())
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless it is there."""
+    system, location = locate(spark, path)
+    system.mkdirs(location)
+
+
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files of a folder."""
+    system, location = locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
+def versions(spark: SparkSession, pattern: str) -> list[tuple[str, int, int]]:
+    """The name, size and time of change of every file in the paths that match a pattern."""
+    system, location = locate(spark, pattern)
+    found = []
+    for match in system.globStatus(location) or []:
+        listing = system.listFiles(match.getPath(), True)
+        while listing.hasNext():
+            file = listing.next()
+            found.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
+    return sorted(found)
+
+
 def refuse_existing(spark: SparkSession, *paths: str | None) -> None:
     """Fail before any work is done if one of the outputs is already there."""
     for path in filter(None, paths):

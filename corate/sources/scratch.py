@@ -94,6 +94,11 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return table, measured["n_rows"]
 
 
+def counted(rows: DataFrame) -> DataFrame:
+    """Materialize ``rows`` so that their ``row_count`` is known without another pass."""
+    return materialize_counted(rows)[0]
+
+
 def row_count(table: DataFrame) -> int:
     """The rows of a stored table, which are counted at most once."""
     if table not in _row_counts:

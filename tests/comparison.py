@@ -9,8 +9,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from corate.sources.tables import SCHEMAS
-
 
 def sql_of(query: Callable) -> str | None:
     """The SQL that stands beside a query, if it has one."""
@@ -21,11 +19,9 @@ def connect(data_dir: str, **results: DataFrame):
     """A DuckDB connection with a view for each table of a data folder and each Spark result."""
     connection = duckdb.connect()
     connection.execute("SET TimeZone = 'UTC'")
-    for name in SCHEMAS:
-        path = Path(data_dir, f"{name}.parquet")
-        if path.exists():
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+    for path in Path(data_dir).glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
     for name, result in results.items():
         connection.register(name, result.toArrow())
     return connection

@@ -25,14 +25,20 @@ def spark(tmp_path_factory):
     return session
 
 
+def data_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return data_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return data_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -63,14 +69,18 @@ def tiny_limits(monkeypatch):
     shrink_limits(monkeypatch)
 
 
-@pytest.fixture
-def always_bound(monkeypatch):
+def force_bounds(monkeypatch: pytest.MonkeyPatch) -> None:
     """Make every search for the best candidates work from short heads of the matrix rows."""
     monkeypatch.setattr(product, "HEAD_WIDTH", 12)
     monkeypatch.setattr(search, "MAX_HEAD_SHARE", 1)
     monkeypatch.setattr(search, "MIN_TERMS_SAVED", 0)
 
 
+@pytest.fixture
+def always_bound(monkeypatch):
+    force_bounds(monkeypatch)
+
+
 @pytest.fixture
 def settings(spark):
     """A function that changes a session setting for the length of one test."""
