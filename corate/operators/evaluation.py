@@ -7,6 +7,7 @@ from math import log2
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from corate.operators import product
 from corate.operators.matrix import CELL, common_raters
 from corate.operators.product import per_candidate
 from corate.operators.ranking import running_totals, top_per_group
@@ -14,7 +15,8 @@ from corate.operators.ratings import USER_ITEM, interactions
 from corate.operators.recommender import Recommender
 from corate.operators.scoring import contributions, exact_score, is_rated, rounded_score, score_terms
 from corate.operators.similarity import audience_sizes, count_users, jaccard
-from corate.sources.scratch import materialize, materialize_measured
+from corate.operators.skew import KeySplit, look_up
+from corate.sources.scratch import counted, materialize, materialize_measured
 
 
 def ranking_metrics(model: Recommender, later: DataFrame, cutoffs: Sequence[int]) -> DataFrame:
@@ -64,7 +66,7 @@ def leave_last_out(ratings: DataFrame) -> DataFrame:
     remaining = interactions(ratings).join(hidden, USER_ITEM, "left_anti")
     model = Recommender.of_interactions(materialize(remaining))
 
-    terms = contributions(hidden.join(model.divisors(), "item_id"), model.profiles, model.matrix)
+    terms = contributions(look_up(hidden, model.divisors(), ["item_id"], ["user_id"]), model.profiles, model.matrix)
     found = terms.groupBy("user_id", F.col("item_id").alias("hidden_id")).agg(
         (F.sum("product") / F.max("total")).alias("hidden_score")
     )
@@ -73,9 +75,9 @@ def leave_last_out(ratings: DataFrame) -> DataFrame:
         "(score > hidden_score or (score = hidden_score and item_id < hidden_id))"
     )
     rank = F.when(F.count("hidden_id") > 0, F.count_if(is_better) + 1).cast("int")
+    histories = KeySplit.measure(model.profiles, ["user_id"], product.STRIPE_WIDTH)
     places = (
-        model.candidates()
-        .join(materialize(found), "user_id", "left")
+        histories.look_up(model.candidates(), materialize(found), ["item_id"], width=2, how="left")
         .groupBy("user_id")
         .agg(F.count("*").alias("n_candidates"), rank.alias("rank"))
     )
@@ -151,7 +153,7 @@ def diversity_and_novelty(lists: DataFrame, links: DataFrame) -> DataFrame:
     """
     n_users = float(count_users(links))
     listed = (
-        lists.join(audience_sizes(links), "item_id")
+        look_up(materialize(lists), audience_sizes(links), ["item_id"], ["user_id"])
         .groupBy("user_id")
         .agg(
             F.collect_list(F.struct("item_id", "n_users")).alias("items"),
@@ -163,8 +165,8 @@ def diversity_and_novelty(lists: DataFrame, links: DataFrame) -> DataFrame:
         listed.select("*", F.size("items").alias("n_listed"), F.inline("items").alias("item_a", "n_a"))
         .select("*", F.inline("items").alias("item_b", "n_b"))
         .where("item_a < item_b or n_listed = 1")
-        .join(materialize(common_raters(links)), CELL, "left")
     )
+    pairs = look_up(pairs, counted(common_raters(links)), CELL, ["user_id"], "left")
     distance = F.when(F.col("n_listed") > 1, 1 - F.coalesce(jaccard(), F.lit(0.0)))
     return pairs.groupBy("user_id", "n_listed").agg(
         F.max("novelty").alias("novelty"), F.avg(distance).alias("diversity")

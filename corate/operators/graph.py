@@ -4,23 +4,19 @@ Where the result allows it, a job walks from movie to user to movie along the ra
 linear in the ratings, while the edges between movies grow with the square of a history.
 """
 
-from functools import reduce
-from itertools import cycle
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from corate.functions.numbers import at_nine_decimals
+from corate.operators import skew
+from corate.operators.connectivity import connected_components
 from corate.operators.iteration import RatingGraph, iterate
 from corate.operators.matrix import strongest_neighbors, totals_without_matrix
-from corate.operators.pairs import mirror
 from corate.operators.ranking import top_per_group
 from corate.operators.ratings import USER_ITEM
-from corate.operators.skew import KeySplit, spread
-from corate.sources.scratch import materialize, materialize_counted
-
-# How far a node follows the hooks beyond its own in one pass of the search for components.
-FURTHER_HOPS = 3
+from corate.operators.skew import KeySplit, look_up, sized, spread
+from corate.sources.buckets import BucketedTable
+from corate.sources.scratch import counted, materialize, materialize_counted, materialize_measured, release
 
 
 def pagerank(interactions: DataFrame, iterations: int = 15, damping: float = 0.85) -> DataFrame:
@@ -80,10 +76,13 @@ def related_by_walks(
 
     starts = stays.selectExpr("item_a as item_id", "item_a as related_id", "1d as score")
     state = spread(starts, "item_id", work=n_moves * n_neighbors * steps)
+    # Walks gather on the movies that many moves lead to.
+    arrivals = moves.selectExpr("next_id as related_id")
+    hubs = KeySplit.measure(arrivals, ["related_id"], max(1, skew.ROWS_PER_TASK // (n_neighbors * steps)))
     for _ in range(steps):
         back = F.when(F.col("item_id") == F.col("next_id"), restart).otherwise(0.0)
         score = (1 - restart) * F.expr("sum(score * p)") + back
-        moved = state.join(moves, "related_id").groupBy("item_id", "next_id")
+        moved = hubs.look_up(state, moves, ["item_id"], width=2, n_values=n_moves).groupBy("item_id", "next_id")
         state = moved.agg(score.alias("score")).withColumnRenamed("next_id", "related_id")
     reached = state.where("item_id != related_id and score > 0")
     return top_per_group(reached, ["item_id"], at_nine_decimals(F.col("score")), "related_id", k)
@@ -92,81 +91,41 @@ def related_by_walks(
 def components(links: DataFrame) -> DataFrame:
     """Each movie's ``component_id``, the lowest id on its island, with ``n_items`` and ``n_users``."""
     # Tying a user's movies to one of them connects as much as tying all pairs.
-    anchors = materialize(links.groupBy("user_id").agg(F.min("item_id").alias("anchor")))
-    anchored = links.join(anchors, "user_id")
+    anchors = counted(links.groupBy("user_id").agg(F.min("item_id").alias("anchor")))
+    anchored = look_up(links, anchors, ["user_id"], ["item_id"])
     items = anchored.groupBy("item_id").agg(F.expr("count_if(item_id = anchor)").alias("n_users"))
 
-    placed = items.withColumn("node", F.col("item_id"))
-    for merged in _contractions(anchored.selectExpr("anchor as item_a", "item_id as item_b")):
-        placed = placed.join(merged, "node", "left")
-        placed = placed.withColumn("node", F.coalesce("into", "node")).drop("into")
-    placed = materialize(placed)
-    islands = placed.groupBy("node").agg(
-        F.min("item_id").alias("component_id"),
-        F.count("*").alias("n_items"),
-        F.sum("n_users").alias("n_users"),
-    )
-    return placed.drop("n_users").join(materialize(islands), "node").drop("node")
-
-
-def _contractions(edges: DataFrame) -> list[DataFrame]:
-    """Tables of ``node, into`` that, applied in turn, merge each component into one node.
-
-    Every node hooks onto the one with the lowest hash among itself and its neighbours, and merges
-    into the node that a few such hooks lead to. Fresh hashes remove a constant share of the nodes
-    in each pass, however long the chains are (Boegeholz, Brand and Todor, "In-database connected
-    component analysis", 2020).
-    """
-    tables: list[DataFrame] = []
-    while True:
-        ordered = edges.where("item_a != item_b").selectExpr(
-            "least(item_a, item_b) as item_a", "greatest(item_a, item_b) as item_b"
-        )
-        edges, n_edges = materialize_counted(ordered.distinct())
-        if not n_edges:
-            return tables
-        choices = mirror(edges).select(
-            F.col("item_a").alias("node"), F.explode(F.array("item_a", "item_b")).alias("choice")
-        )
-        lowest = F.min_by("choice", F.xxhash64(F.lit(len(tables)), "choice"))
-        merged = hooks = materialize(choices.groupBy("node").agg(lowest.alias("into")))
-        for _ in range(FURTHER_HOPS):
-            merged = merged.toDF("node", "via").join(hooks.toDF("via", "into"), "via").drop("via")
-        merged = materialize(merged)
-        tables.append(merged)
-        edges = (
-            edges.join(merged.toDF("item_a", "a"), "item_a")
-            .join(merged.toDF("item_b", "b"), "item_b")
-            .selectExpr("a as item_a", "b as item_b")
-        )
+    lowest = connected_components(anchored.select("anchor", "item_id")).toDF("item_id", "lowest")
+    placed = items.join(lowest, "item_id", "left").withColumn("component_id", F.coalesce("lowest", "item_id"))
+    placed = materialize(placed.drop("lowest"))
+    islands = placed.groupBy("component_id").agg(F.count("*").alias("n_items"), F.sum("n_users").alias("n_users"))
+    sizes = look_up(placed.drop("n_users"), counted(islands), ["component_id"], ["item_id"])
+    return sizes.select("item_id", *islands.columns)
 
 
 def dense_core(links: DataFrame, min_degree: int = 5) -> DataFrame:
     """The largest set of links in which every user and movie has at least ``min_degree``.
 
-    Users and movies are peeled off in turn until one side loses nobody. The result has each
-    link with its ``user_items`` and ``item_users`` inside the core.
+    Users and movies below it are peeled off, turn by turn, until none is left. A turn reads only
+    the buckets that hold their links, and lowers the degrees at the other ends. The result has
+    each link with its ``user_items`` and ``item_users`` inside the core.
     """
-
-    def thin(rows: DataFrame, side: str) -> DataFrame:
-        return rows.groupBy(side).count().where(F.col("count") < min_degree).select(side)
-
-    def remaining(*sides: str) -> DataFrame:
-        return reduce(lambda rows, side: rows.join(peeled[side], side, "left_anti"), sides, links)
-
-    # The first turn removes the most. After it only the peeled ids are written, not the links.
-    links = materialize(links.join(materialize(thin(links, "user_id")), "user_id", "left_anti"))
-    peeled = {side: links.select(side).limit(0) for side in USER_ITEM}
-    n_peeled = dict.fromkeys(USER_ITEM, 0)
-    for side, other in cycle([("item_id", "user_id"), ("user_id", "item_id")]):
-        before = n_peeled[side]
-        grown = peeled[side].union(thin(remaining(side, other), side))
-        peeled[side], n_peeled[side] = materialize_counted(grown)
-        if n_peeled[side] == before:
-            break
-
-    core = materialize(remaining(*USER_ITEM))
-    users = materialize(core.groupBy("user_id").agg(F.count("*").alias("user_items")))
-    items = materialize(core.groupBy("item_id").agg(F.count("*").alias("item_users")))
-    counted = core.join(users, "user_id").join(items, "item_id")
-    return counted.select(*USER_ITEM, "user_items", "item_users")
+    node, is_thin = ["is_user", "id"], f"degree < {min_degree}"
+    ends = links.selectExpr("stack(2, true, user_id, item_id, false, item_id, user_id) as (is_user, id, other)")
+    adjacent = BucketedTable(ends, "id")
+    thin_nodes = {"count": f"count_if({is_thin})", "buckets": f"collect_set(if({is_thin}, {adjacent.buckets.sql}, null))"}
+
+    degrees, thin = materialize_measured(ends.groupBy(*node).agg(F.count("*").alias("degree")), **thin_nodes)
+    while thin["count"]:
+        peeled = sized(degrees.where(is_thin).select(*node), 2 * thin["count"])
+        cut = adjacent.read(thin["buckets"]).join(peeled, node, "left_semi")
+        losses = cut.groupBy(F.expr("not is_user as is_user"), F.col("other").alias("id")).count()
+        lowered = degrees.where(f"not {is_thin}").join(losses, node, "left")
+        superseded, lowered = degrees, lowered.selectExpr(*node, "degree - coalesce(count, 0) as degree")
+        degrees, thin = materialize_measured(lowered, **thin_nodes)
+        release(superseded)
+
+    users = degrees.where("is_user").selectExpr("id as user_id", "degree as user_items")
+    items = degrees.where("not is_user").selectExpr("id as item_id", "degree as item_users")
+    core = look_up(look_up(links, users, ["user_id"], ["item_id"]), items, ["item_id"], ["user_id"])
+    return core.select(*USER_ITEM, "user_items", "item_users")

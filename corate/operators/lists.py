@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corate.operators.packing import joined_lists
-from corate.operators.ranking import number_rows, top_per_group
+from corate.operators.ranking import number_rows, running_totals, top_per_group
 from corate.operators.ratings import USER_ITEM, user_item_links, with_both_ids
-from corate.operators.skew import count_up
-from corate.sources.scratch import materialize, materialize_measured
+from corate.operators.skew import count_up, look_up
+from corate.sources.scratch import counted, materialize, materialize_measured
 
 
 def exclude_seen(scores: DataFrame, seen: DataFrame) -> DataFrame:
@@ -25,6 +25,12 @@ def attach_titles(
     return rows.join(named, item, "left").select(*columns)
 
 
+def final_scores(lines: DataFrame, *order: str) -> DataFrame:
+    """Each user's and movie's last ``score`` in ``order``, of ``n_lines`` that hold running totals."""
+    last = F.max_by("score", F.struct(*order)).alias("score")
+    return lines.groupBy(*USER_ITEM).agg(last, F.count("*").alias("n_lines"))
+
+
 def filter_min_score(scores: DataFrame, min_score: float) -> DataFrame:
     """Keep the scores that reach ``min_score``."""
     return scores.where(F.col("score") >= min_score)
@@ -35,6 +41,12 @@ def top_k(scores: DataFrame, k: int, by: Column | str = "score") -> DataFrame:
     return top_per_group(scores, ["user_id"], by, "item_id", k)
 
 
+def ranked(scores: DataFrame) -> DataFrame:
+    """Add the ``rank`` of every movie in its user's list, however long. Ties go to the lower movie id."""
+    numbered = running_totals(scores, [F.desc("score"), "item_id"], per=["user_id"], rank=F.lit(1))
+    return numbered.withColumn("rank", F.col("rank").cast("int"))
+
+
 def seen_lists(ratings: DataFrame, viewings: DataFrame) -> DataFrame:
     """Each user's rated or watched movies as sorted ``item_ids``, with ``n_items`` and ``n_rated``.
 
@@ -71,9 +83,8 @@ def popular_fill(users: DataFrame, lists: DataFrame, links: DataFrame, k: int) -
     )
     deepest = measured["deepest"] or 0
     chart = number_rows(links.groupBy("item_id").count(), [F.desc("count"), "item_id"], "place")
-    offers = count_up(short, "depth", "place", deepest, ["user_id"]).join(
-        chart.where(F.col("place") <= deepest), "place"
-    )
+    chart = counted(chart.where(F.col("place") <= deepest))
+    offers = look_up(count_up(short, "depth", "place", deepest, ["user_id"]), chart, ["place"], ["user_id"])
     taken = links.select(*USER_ITEM).unionByName(lists.select(*USER_ITEM))
     picks = top_k(offers.join(taken, USER_ITEM, "left_anti"), k, by="count")
     rank = (F.col("n_listed") + F.col("rank")).cast("int")

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from corate.operators.packing import joined_lists
 from corate.operators.pairs import mirror, per_item_pair, tiled_pairs
 from corate.operators.ranking import top_per_group
-from corate.operators.ratings import history_entries
-from corate.sources.scratch import materialize
+from corate.operators.ratings import history_entries, of_users
+from corate.operators.skew import look_up
+from corate.sources.scratch import counted, materialize
 
 CELL = ["item_a", "item_b"]
 
@@ -29,9 +30,9 @@ def cooccurrence(interactions: DataFrame, group: str = "user_id") -> DataFrame:
 
 def cooccurrence_rows(interactions: DataFrame, items: DataFrame) -> DataFrame:
     """Only the matrix rows of the movies in ``items``, for when those are few."""
-    wanted = materialize(items.selectExpr("item_id", "true as wanted").distinct())
-    entries = interactions.select("user_id", "item_id", "n_rows").join(wanted, "item_id", "left")
-    pairs = tiled_pairs(materialize(entries), ["user_id"], left="wanted is not null")
+    wanted = counted(items.selectExpr("item_id", "true as wanted").distinct())
+    entries = look_up(interactions.select("user_id", "item_id", "n_rows"), wanted, ["item_id"], ["user_id"], "left")
+    pairs = tiled_pairs(materialize(of_users(entries, entries.where("wanted"))), ["user_id"], left="wanted is true")
     cells = pairs.selectExpr("a.item_id as item_a", "b.item_id as item_b", "a.n_rows * b.n_rows as n")
     return one_row_per_cell(cells)
 
@@ -69,11 +70,15 @@ def row_totals(matrix: DataFrame) -> DataFrame:
     return matrix.groupBy(F.col("item_a").alias("item_id")).agg(F.sum("n").alias("total"))
 
 
+def history_lengths(interactions: DataFrame) -> DataFrame:
+    """Stored ``user_id, length``: the number of each user's rating rows."""
+    return counted(interactions.groupBy("user_id").agg(F.sum("n_rows").alias("length")))
+
+
 def totals_without_matrix(interactions: DataFrame) -> DataFrame:
     """``item_id, total, diagonal`` in linear time: each row adds its user's history length."""
-    lengths = materialize(interactions.groupBy("user_id").agg(F.sum("n_rows").alias("length")))
     return (
-        interactions.join(lengths, "user_id")
+        look_up(interactions, history_lengths(interactions), ["user_id"], ["item_id"])
         .groupBy("item_id")
         .agg(
             F.expr("sum(n_rows * length)").alias("total"),

@@ -34,11 +34,12 @@ CANDIDATE = ["user_id", "stripe", "item_id"]
 class Workload:
     """What a product will cost, measured in one pass over its two stored inputs.
 
+    ``rows`` has the ``total`` and the ``n_terms`` of each movie's row.
     ``n_cells`` counts the cells that take part. If that is not all of them, ``needed_rows`` has
     the ``item_a`` of their rows. ``longest`` is the length of the longest such row or profile.
     """
 
-    totals: DataFrame
+    rows: DataFrame
     raters: skew.KeySplit
     needed_rows: DataFrame | None
     n_cells: int
@@ -80,7 +81,7 @@ class Workload:
         needed_rows = items.where("entries > 0").selectExpr("item_id as item_a")
         few_needed = 2 * count["n_needed"] < count["n_cells"]
         return cls(
-            totals=items.select("item_id", "total"),
+            rows=items.selectExpr("item_id", "total", "entries * width as n_terms"),
             raters=skew.KeySplit(["item_id"], hot, count["n_items"]),
             needed_rows=needed_rows if few_needed else None,
             n_cells=count["n_needed" if few_needed else "n_cells"],
@@ -90,6 +91,18 @@ class Workload:
             has_negative_cells=count["n_negative"] > 0,
         )
 
+    @property
+    def totals(self) -> DataFrame:
+        """``item_id, total`` for each row of the matrix."""
+        return self.rows.select("item_id", "total")
+
+    def costliest_rows(self, count: int, min_terms: float) -> list[int]:
+        """Up to ``count`` movies whose rows cause the most terms, if at least ``min_terms``."""
+        if self.n_terms < min_terms:
+            return []
+        costly = self.rows.where(F.col("n_terms") >= min_terms).orderBy(F.desc("n_terms"), "item_id")
+        return [row.item_id for row in costly.take(count)]
+
     def needed(self, cells: DataFrame) -> DataFrame:
         """The cells that take part."""
         return cells if self.needed_rows is None else cells.join(self.needed_rows, "item_a", "left_semi")

@@ -5,6 +5,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from corate.operators.cohort import Cohort
 from corate.operators.lists import attach_titles, exclude_seen, filter_min_score, top_k
 from corate.operators.matrix import (
     CELL,
@@ -13,14 +14,14 @@ from corate.operators.matrix import (
     one_row_per_cell,
     row_totals,
     strongest_neighbors,
-    totals_without_matrix,
 )
 from corate.operators.ratings import distinct_ratings, folded, interactions, of_users, usable_ratings
 from corate.operators.scoring import contributions, score_terms, sum_scores
 from corate.operators.search import best_candidates, terms_reaching
-from corate.sources.scratch import materialize
+from corate.operators.skew import look_up
+from corate.sources.scratch import counted, materialize, row_count
 
-# To score at most this share of the ratings, only the matrix rows of their movies are built.
+# To score at most this share of the ratings, no more of the matrix is built than they need.
 FEW_PROFILES = 0.02
 
 
@@ -69,7 +70,8 @@ class Recommender:
 
     def explain(self, lists: DataFrame) -> DataFrame:
         """Add the rated movie that contributes most to each entry, its amount, and ``n_sources``."""
-        terms = contributions(lists.join(self.divisors(), "item_id"), self.profiles, self.matrix)
+        entries = look_up(materialize(lists), self.divisors(), ["item_id"], ["user_id"])
+        terms = contributions(entries, self.profiles, self.matrix)
         amount = F.col("product") / F.col("total")
         return terms.groupBy(*lists.columns).agg(
             F.min_by("source_id", F.struct(-amount, "source_id")).alias("source_id"),
@@ -102,8 +104,8 @@ def recommend(
     """
     ratings = usable_ratings(ratings)
     everyone = distinct_ratings(ratings) if rounded else interactions(ratings)
-    profiles = everyone if users is None else materialize(of_users(everyone, users))
-    totals = None
+    profiles = everyone if users is None else counted(of_users(everyone, users))
+    totals = cohort = None
     if matrix is not None:
         # Repeated cells must be rounded one by one, and may be added up otherwise.
         matrix = matrix.select(*CELL, "n") if rounded else materialize(one_row_per_cell(matrix))
@@ -111,13 +113,18 @@ def recommend(
         exclude = profiles if exclude is None else exclude
     else:
         counts = folded(everyone) if rounded else everyone
-        if users is not None and profiles.count() <= FEW_PROFILES * everyone.count():
-            matrix = materialize(cooccurrence_rows(counts, profiles))
-            totals = materialize(totals_without_matrix(counts).drop("diagonal"))
+        if users is not None and row_count(profiles) <= FEW_PROFILES * row_count(everyone):
+            cohort = Cohort.measure(profiles, counts)
+            # Rounding needs each term on its own, and so the cells.
+            if rounded or not cohort.peers_pay_off:
+                matrix, totals = materialize(cooccurrence_rows(counts, profiles)), cohort.totals
         else:
             matrix = materialize(cooccurrence(counts))
 
-    if k is not None and not rounded:
+    if matrix is None:
+        scores = exclude_seen(cohort.scores(), profiles if exclude is None else exclude)
+        scores = scores if k is None else top_k(scores, k)
+    elif k is not None and not rounded:
         scores = best_candidates(profiles, matrix, k, totals=totals, seen=exclude)
     else:
         scores = sum_scores(terms_reaching(profiles, matrix, totals, min_score, rounded), rounded)

@@ -5,14 +5,20 @@ divisor belongs to the candidate, which keeps popular movies from leading every
 score for j is the sum of their terms for it.
 """
 
+from math import ceil
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from corate.functions.numbers import from_hundredths, hundredths
+from corate.operators import skew
 from corate.operators.matrix import normalize_cooccurrence
 from corate.operators.product import CANDIDATE, Workload, multiply, per_candidate
 from corate.operators.ratings import USER_ITEM
-from corate.operators.skew import count_up
+from corate.operators.skew import KeySplit, count_up, look_up
+
+# Tasks that look up the terms of chosen candidates are sized for this many of them per user.
+CHOSEN_PER_USER = 16
 
 
 def score_terms(
@@ -66,11 +72,14 @@ def sum_scores(terms: DataFrame, rounded: bool = False) -> DataFrame:
 def contributions(candidates: DataFrame, profiles: DataFrame, matrix: DataFrame) -> DataFrame:
     """The ``source_id`` and ``product`` of each term behind a few chosen candidates per user.
 
-    Looks up single cells, and so never reads a matrix row as a whole.
+    Looks up single cells, and so never reads a matrix row as a whole. A long history is cut into
+    shares, each with its own copy of the candidates.
     """
     sources = profiles.select("user_id", F.col("item_id").alias("source_id"), "rating")
     cells = matrix.withColumnsRenamed({"item_a": "source_id", "item_b": "item_id"})
-    terms = candidates.join(sources, "user_id").join(cells, ["source_id", "item_id"])
+    histories = KeySplit.measure(sources, ["user_id"], ceil(skew.ROWS_PER_TASK / CHOSEN_PER_USER))
+    wanted = histories.join(sources, candidates, ["source_id"], histories.n_rows * CHOSEN_PER_USER)
+    terms = look_up(wanted, cells, ["source_id", "item_id"], ["user_id"])
     return terms.withColumn("product", F.col("rating") * F.col("n"))
 
 

@@ -17,12 +17,13 @@ from pyspark.sql import functions as F
 from corate.functions.numbers import hundredths
 from corate.operators import product
 from corate.operators.lists import top_k
-from corate.operators.matrix import CELL, normalize_cooccurrence
+from corate.operators.matrix import CELL, normalize_cooccurrence, row_totals
 from corate.operators.product import Workload, multiply, per_candidate
 from corate.operators.ranking import top_per_group
 from corate.operators.ratings import USER_ITEM, of_users, user_item_links
 from corate.operators.scoring import contributions, is_rated, score_terms, sum_scores
-from corate.sources.scratch import materialize, materialize_measured
+from corate.operators.skew import look_up
+from corate.sources.scratch import counted, materialize, materialize_measured
 
 # Bounding takes further passes, so it is used only if the heads are at most this share of all terms.
 MAX_HEAD_SHARE = 0.2
@@ -48,7 +49,8 @@ def best_candidates(
     """
     load = Workload.measure(profiles, matrix)
     totals = load.totals if totals is None else totals
-    return top_k(_enough_scores(profiles, matrix, totals, load, k, seen), k, by)
+    by_exact_score = isinstance(by, str) and by == "score"
+    return top_k(_enough_scores(profiles, matrix, totals, load, k, seen, by_exact_score), k, by)
 
 
 def nearly_best_candidates(
@@ -57,17 +59,17 @@ def nearly_best_candidates(
     """Like ``best_candidates``, but with fewer terms and so with slightly low scores.
 
     A row keeps the cells that weigh at least ``min_share`` of its k-th strongest beside the
-    diagonal. Measuring each row against itself thins out long tails and spares flat rows.
+    diagonal. Measuring each row against itself thins out long tails and spares flat rows. The
+    lists are the exact ones of that pruned matrix, with the totals of the full one.
     """
-    load = Workload.measure(profiles, matrix)
-    if not _worth_bounding(load, k):
-        weights = normalize_cooccurrence(matrix, load.totals)
-        ranked = top_per_group(weights.where("item_a != item_b"), ["item_a"], "weight", "item_b", k)
-        floors = ranked.where(F.col("rank") == k).selectExpr("item_a", "weight as kth")
-        weak = (F.col("weight") < min_share * F.col("kth")) & F.expr("item_a != item_b")
-        compared = weights.join(materialize(floors), "item_a", "left")
-        matrix = compared.where(F.isnull("kth") | ~weak).select(*CELL, "n")
-    return top_k(_enough_scores(profiles, matrix, load.totals, load, k, seen=None), k)
+    totals = materialize(row_totals(matrix))
+    weights = normalize_cooccurrence(matrix, totals)
+    ranked = top_per_group(weights.where("item_a != item_b"), ["item_a"], "weight", "item_b", k)
+    floors = counted(ranked.where(F.col("rank") == k).selectExpr("item_a", "weight as kth"))
+    weak = (F.col("weight") < min_share * F.col("kth")) & F.expr("item_a != item_b")
+    compared = look_up(weights, floors, ["item_a"], ["item_b"], "left")
+    pruned = materialize(compared.where(F.isnull("kth") | ~weak).select(*CELL, "n"))
+    return best_candidates(profiles, pruned, k, totals=totals)
 
 
 def terms_reaching(
@@ -103,6 +105,7 @@ def _enough_scores(
     load: Workload,
     k: int,
     seen: DataFrame | None,
+    by_exact_score: bool,
 ) -> DataFrame:
     """Exact scores for unseen movies, among them each user's ``k`` best."""
     links = None if seen is None else user_item_links(seen)
@@ -116,14 +119,10 @@ def _enough_scores(
         return unseen(sum_scores(score_terms(profiles, matrix, totals, load)))
 
     intervals = unseen(_score_intervals(profiles, normalize_cooccurrence(load.needed(matrix), totals)))
-    contenders = materialize(_contenders(intervals, k))
-    settled = (
-        contributions(contenders, profiles, matrix)
-        .groupBy(*USER_ITEM)
-        .agg(F.sum("product").alias("product"))
-        .join(totals, "item_id")
-        .selectExpr(*USER_ITEM, "product / total as score")
-    )
+    contenders = materialize(_contenders(intervals, k, by_exact_score))
+    products = contributions(contenders, profiles, matrix).groupBy(*USER_ITEM).agg(F.sum("product").alias("product"))
+    divided = look_up(materialize(products), totals, ["item_id"], ["user_id"])
+    settled = divided.selectExpr(*USER_ITEM, "product / total as score")
     others = materialize(profiles.join(contenders, "user_id", "left_anti"))
     return settled.unionByName(unseen(sum_scores(score_terms(others, matrix, totals))))
 
@@ -137,17 +136,18 @@ def _worth_bounding(load: Workload, k: int) -> bool:
     )
 
 
-def _contenders(intervals: DataFrame, k: int) -> DataFrame:
+def _contenders(intervals: DataFrame, k: int, by_exact_score: bool) -> DataFrame:
     """For the users whom the heads settle, a set of candidates that holds their ``k`` best.
 
     A user is settled if their bar is out of reach for all movies outside the heads. Rows with many
     equal weights never allow that, so it also suffices that ``k`` candidates are ``dominant``.
+    That holds only ``by_exact_score``: at a lower precision, a weaker movie can tie and win by its id.
     """
     ranked = Window.partitionBy("user_id").orderBy(F.desc("low"))
     whole = ranked.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
         intervals.withColumn("bar", F.nth_value("low", k).over(whole) - F.col("margin"))
-        .withColumn("dominated", F.count_if("dominant").over(whole) >= k)
+        .withColumn("dominated", (F.count_if("dominant").over(whole) >= k) & by_exact_score)
         .where("(bar > outside_high or dominated) and high >= bar")
         .select(*USER_ITEM)
     )
@@ -168,7 +168,7 @@ def _score_intervals(profiles: DataFrame, weights: DataFrame) -> DataFrame:
 
     # A cell outside the head adds between ``loss`` and ``gain`` to a score.
     reach = F.col("rating") * F.coalesce("weight", F.lit(0.0))
-    sources = profiles.join(ceilings, "item_id", "left").select(
+    sources = look_up(profiles, ceilings, ["item_id"], ["user_id"], "left").select(
         *USER_ITEM,
         "rating",
         F.greatest(reach, F.lit(0.0)).alias("gain"),

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from corate.functions.numbers import at_nine_decimals
 from corate.operators import recommender
+from corate.operators.audience import best_audiences
 from corate.operators.lists import attach_titles, seen_lists
-from corate.operators.ranking import top_per_group
 from corate.operators.ratings import decayed_interactions
 from corate.operators.recommender import Recommender
 from corate.operators.search import nearly_best_candidates
@@ -157,8 +157,8 @@ QUALIFY row_number() OVER (PARTITION BY user_id, c.item_id ORDER BY contribution
 
 def top_audience_per_item(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each movie, the twenty users who have not rated it and score it highest."""
-    candidates = inputs.model(spark, data_dir).candidates().select("item_id", "user_id", "score")
-    return top_per_group(candidates, ["item_id"], "score", "user_id", AUDIENCE_SIZE)
+    model = inputs.model(spark, data_dir)
+    return best_audiences(model.profiles, model.matrix, AUDIENCE_SIZE)
 
 
 TOP_AUDIENCE_PER_ITEM_SQL = f"""

@@ -1,7 +1,8 @@
 """Every query that has SQL must return exactly what the SQL says.
 
-That holds for ordinary data, for odd rows with every key split, and for empty tables. Jobs this
-small mostly wait for their next stage, so the queries of one data folder run side by side.
+That holds for ordinary data, for odd rows with every key split and every search bounded, and for
+empty tables. Jobs this small mostly wait for their next stage, so the queries of one data folder
+run side by side.
 """
 
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -10,7 +11,7 @@ import pytest
 
 from corate.queries import catalog
 from tests.comparison import assert_matches_sql, sql_of
-from tests.conftest import shrink_limits
+from tests.conftest import force_bounds, shrink_limits
 
 WITH_SQL = {name: query for name, query in catalog().items() if sql_of(query)}
 WITHOUT_SQL = [query for query in catalog().values() if not sql_of(query)]
@@ -28,6 +29,7 @@ def comparisons(request, spark) -> dict[str, Future]:
     with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(5) as pool:
         if request.param == "odd_dir":
             shrink_limits(patch)
+            force_bounds(patch)
         return {
             name: pool.submit(compare, query)
             for name, query in WITH_SQL.items()

@@ -1,20 +1,25 @@
 """The techniques for large and skewed inputs: they split the work and change no result."""
 
 import random
-from collections import Counter
-from itertools import accumulate, product
+from collections import Counter, defaultdict
+from itertools import accumulate, pairwise, product
 
 import pytest
 from pyspark.sql import functions as F
 
 from corate import Recommender, recommend
-from corate.operators import search, skew
-from corate.operators.lists import exclude_seen, top_k
+from corate.functions.numbers import at_nine_decimals
+from corate.operators import cohort, search, skew
+from corate.operators.audience import best_audiences
+from corate.operators.connectivity import connected_components
+from corate.operators.evaluation import leave_last_out
+from corate.operators.graph import related_by_walks
+from corate.operators.lists import exclude_seen, popular_fill, top_k
 from corate.operators.pairs import tiled_pairs
 from corate.operators.ranking import running_totals, top_per_group
-from corate.operators.scoring import score_terms, sum_scores
+from corate.operators.scoring import contributions, score_terms, sum_scores
 from corate.sources.text import order_by_key
-from tests.samples import frame, rows_of
+from tests.samples import at, frame, rows_of
 
 LINK_SCHEMA = "user_id bigint, item_id bigint"
 
@@ -79,6 +84,58 @@ def test_a_hot_key_is_joined_in_many_tasks(spark, tiny_limits, settings):
     assert largest_share(joined) < 0.3
 
 
+@pytest.fixture
+def joined_shares(tiny_limits, settings, monkeypatch) -> dict[str, list[float]]:
+    """With broadcasts off, the ``largest_share`` of every join that splits its keys, by its first key."""
+    settings("spark.sql.shuffle.partitions", 8)
+    settings("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr(skew, "MAX_TASK_FACTOR", 2)
+    join, shares = skew.KeySplit.join, defaultdict(list)
+
+    def watched(split, *arguments, **options):
+        joined = join(split, *arguments, **options)
+        if not joined.isEmpty():
+            shares[split.keys[0]].append(largest_share(joined))
+        return joined
+
+    monkeypatch.setattr(skew.KeySplit, "join", watched)
+    return shares
+
+
+def test_the_terms_behind_one_long_history_are_looked_up_in_many_tasks(spark, joined_shares):
+    profiles = frame(spark, [(1, item, 3.0) for item in range(1, 200)])
+    cells = frame(spark, [(item, 0, 1) for item in range(1, 200)], "item_a bigint, item_b bigint, n bigint")
+    assert contributions(frame(spark, [(1, 0)], LINK_SCHEMA), profiles, cells).count() == 199
+    assert max(joined_shares["user_id"]) < 0.3
+
+
+def test_the_candidates_of_one_long_history_are_compared_in_many_tasks(spark, joined_shares):
+    rows = [(0, item, 3.0, at(item)) for item in range(1, 160)]
+    rows += [(user, item, 3.0, at(n)) for user in range(1, 160) for n, item in enumerate([user, -user, 0])]
+    assert leave_last_out(frame(spark, rows, "ratings")).where("user_id = 0").first().n_candidates == 158
+    assert joined_shares["user_id"][-1] < 0.4
+
+
+def test_the_head_of_the_chart_is_offered_in_many_tasks(spark, joined_shares):
+    users, links = spark.range(400).toDF("user_id"), frame(spark, [(0, 7)], LINK_SCHEMA)
+    assert popular_fill(users, links.limit(0), links, 1).count() == 399
+    assert max(joined_shares["place"]) < 0.3
+
+
+def test_walks_through_a_hit_go_on_in_many_tasks(spark, joined_shares):
+    cells = [cell for item in range(1, 100) for cell in [(item, item, 1), (item, 0, 1), (0, item, 1)]]
+    related_by_walks(frame(spark, cells, "item_a bigint, item_b bigint, n bigint"), steps=2)
+    assert max(joined_shares["related_id"]) < 0.3
+
+
+def test_components_of_chains_and_stars_that_no_task_may_hold(spark, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 60)
+    chain = random.Random(6).sample(range(10, 110), 100)
+    edges = [*pairwise(chain), *((500, leaf) for leaf in range(200, 240)), (7, 7)]
+    expected = [(node, 10) for node in range(11, 110)] + [(node, 200) for node in [*range(201, 240), 500]]
+    assert rows_of(connected_components(frame(spark, edges, LINK_SCHEMA))) == expected
+
+
 def test_copies_of_one_line_are_sorted_in_many_tasks(spark, settings):
     settings("spark.sql.shuffle.partitions", 8)
     settings("spark.sql.adaptive.coalescePartitions.enabled", False)
@@ -129,6 +186,29 @@ def test_equal_weights_do_not_force_a_full_product(spark, always_bound, monkeypa
     assert scored_in_full == [0]
 
 
+def test_scores_that_tie_at_a_lower_precision_go_to_the_lower_id(spark, always_bound):
+    # Movies 1 to 3 weigh a little less in the hit's row, but user -1 scores all of it as zero.
+    rows = [(user, item, 4.0) for user in range(1, 80) for item in (0, user)]
+    rows += [(100 + item, item, 4.0) for item in (1, 2, 3)] + [(-1, 0, 1e-15)]
+    lists = Recommender.fit(frame(spark, rows)).top_lists(3, by=at_nine_decimals(F.col("score")))
+    assert rows_of(lists.where("user_id = -1"), "rank", "item_id") == [(1, 1), (2, 2), (3, 3)]
+
+
+@pytest.mark.parametrize("k", [1, 20])
+def test_audiences_of_hits_equal_scoring_everything(hot_model, always_bound, k):
+    everything = hot_model.candidates().select("item_id", "user_id", "score")
+    expected = rows_of(top_per_group(everything, ["item_id"], "score", "user_id", k))
+    assert rows_of(best_audiences(hot_model.profiles, hot_model.matrix, k)) == expected
+
+
+@pytest.mark.parametrize("max_raters", [0, 30, 1000])
+def test_peers_and_matrix_rows_give_the_same_scores(hot_model, monkeypatch, max_raters):
+    monkeypatch.setattr(cohort, "MAX_RATERS", max_raters)
+    profiles = hot_model.profiles.where("user_id in (0, 3, 10)")
+    expected = rows_of(sum_scores(score_terms(profiles, hot_model.matrix)).drop("rated"))
+    assert rows_of(cohort.Cohort.measure(profiles, hot_model.profiles).scores()) == expected
+
+
 def test_bounded_search_with_a_separate_seen_list(spark, hot_model, always_bound, tiny_limits):
     seen = frame(spark, [(u, i) for u in range(300) for i in range(u % 7, 60, 5)], LINK_SCHEMA)
     scores = sum_scores(score_terms(hot_model.profiles, hot_model.matrix)).drop("rated")
@@ -167,6 +247,14 @@ def test_running_totals_carry_over_between_ranges(spark, settings):
     assert rows_of(totals, "place", "id", "total") == list(zip(range(1, 201), numbers, accumulate(numbers)))
 
 
+def test_running_totals_of_groups_carry_over_between_ranges(spark, settings):
+    settings("spark.sql.shuffle.partitions", 7)
+    settings("spark.sql.adaptive.coalescePartitions.enabled", False)
+    rows = [(user, item) for user, length in enumerate([3, 150, 1, 40]) for item in range(length)]
+    totals = running_totals(frame(spark, rows, LINK_SCHEMA), ["item_id"], per=["user_id"], place=F.lit(1))
+    assert rows_of(totals) == [(user, item, item + 1) for user, item in rows]
+
+
 def test_long_runs_are_counted_up_in_pages(spark, tiny_limits):
     runs = frame(spark, [(1, 1), (2, 7), (3, 22)], "key bigint, length bigint")
     numbers = skew.count_up(runs, "length", "number", 22, ["key"])
