@@ -1,19 +1,25 @@
-"""MLlib's alternating least squares, for 64-bit ids and hot keys.
+"""Alternating least squares, for explicit ratings and for implicit feedback (Hu, Koren and Volinsky, 2008).
 
-MLlib wants 32-bit ids and puts all ratings of one id into one task. Here each id is numbered, and
-a hot id gets several numbers that share its ratings. Their vectors are combined after training.
+The vector of an id solves a small system of equations, and that system is a sum over the id's rows.
+Tasks add up the rows that they hold, the partial sums of an id meet, and it is solved once. So the
+rows of a hot id can lie in many tasks, and the model does not depend on how they are divided.
 """
 
-from pyspark.ml.recommendation import ALS
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corate.functions.vectors import vector_sum
-from corate.operators import skew
-from corate.operators.ranking import running_totals
-from corate.sources.scratch import materialize, materialize_counted
+from corate.functions.batches import Batches, Columns, as_lists, as_matrix, map_batches, whole_runs
+from corate.operators.iteration import RatingGraph
+from corate.operators.skew import KeySplit, share_of, spread
+from corate.sources.scratch import materialize, release
 
 SEED = 7
+# A task forms the outer products of this many rows at a time.
+ROWS_PER_STEP = 4096
 
 
 def fit_factors(
@@ -26,45 +32,73 @@ def fit_factors(
     """``user_id, vector`` and ``item_id, vector`` from stored rows of ``user_id, item_id, value``.
 
     With ``confidence`` the values are implicit feedback, and that is the weight of one unit of it.
+    The penalty on a vector is ``regularization`` for each of its rows.
     """
-    users, items = _numbered(values, "user_id"), _numbered(values, "item_id")
-    rows = values.join(users, "user_id").select("item_id", "user_id", "value", _number("item_id", "user"))
-    rows = rows.join(items, "item_id").select("user", _number("user_id", "item"), "value")
-    rows, n_rows = materialize_counted(rows)
-    if not n_rows:
-        nothing = F.array().cast("array<double>").alias("vector")
-        return users.select("user_id", nothing), items.select("item_id", nothing)
-
-    cores = values.sparkSession.sparkContext.defaultParallelism
-    n_blocks = max(cores, n_rows // skew.ROWS_PER_TASK)
-    model = ALS(
-        rank=rank,
-        maxIter=iterations,
-        regParam=regularization,
-        implicitPrefs=confidence is not None,
-        alpha=confidence or 1.0,
-        ratingCol="value",
-        numUserBlocks=n_blocks,
-        numItemBlocks=n_blocks,
-        checkpointInterval=5,
-        seed=SEED,
-    ).fit(rows)
-
-    def combined(factors: DataFrame, numbers: DataFrame, side: str) -> DataFrame:
-        # Each share of explicit ratings estimates the whole vector; implicit shares add up to it.
-        weight = "1 / shares" if confidence is None else "1"
-        owners = numbers.withColumn("id", F.expr("explode(sequence(last - shares + 1, last))"))
-        vector = vector_sum("features", rank, weight).alias("vector")
-        return factors.join(owners, "id").groupBy(side).agg(vector)
-
-    return combined(model.userFactors, users, "user_id"), combined(model.itemFactors, items, "item_id")
-
-
-def _numbered(values: DataFrame, side: str) -> DataFrame:
-    """Give each id ``shares`` consecutive numbers that end at ``last``."""
-    shares = values.groupBy(side).agg(F.ceil(F.count("*") / skew.ROWS_PER_TASK).alias("shares"))
-    return materialize(running_totals(shares, [side], last=F.col("shares")))
-
-
-def _number(other_side: str, name: str) -> Column:
-    return (F.col("last") - skew.share_of([other_side], F.col("shares"))).alias(name)
+    graph = RatingGraph(values)
+
+    def solved(own: KeySplit, other: KeySplit, vectors: DataFrame) -> DataFrame:
+        rows = own.with_shares(other.look_up(values, vectors, own.keys, rank))
+        rows = rows.select(*own.keys, share_of(other.keys, F.col("shares")).alias("share"), "value", "vector")
+        rows = spread(rows.toDF("id", *rows.columns[1:]), "id", "share", work=own.n_rows * rank)
+        # Under implicit feedback every absent pair counts too, with a weight of 1 and a target of 0.
+        common = 0.0 if confidence is None else _gram(vectors, rank)
+        sums = spread(_partial_sums(rows.sortWithinPartitions("id"), confidence), "id", work=own.n_keys * rank**2)
+        return materialize(_solve(sums.sortWithinPartitions("id"), common, regularization).toDF(*own.keys, "vector"))
+
+    noise = (F.xxhash64(F.lit(SEED + axis), "user_id") / 2.0**63 * (3 / rank) ** 0.5 for axis in range(rank))
+    users = items = materialize(values.select("user_id").distinct().withColumn("vector", F.array(*noise)))
+    for _ in range(iterations):
+        superseded = users, items
+        items = solved(graph.items, graph.users, users)
+        users = solved(graph.users, graph.items, items)
+        release(*superseded)
+    return users, items
+
+
+def _partial_sums(rows: DataFrame, confidence: float | None) -> DataFrame:
+    """For runs of rows with one ``id``: their number, and the upper half and right side of their equations."""
+
+    def add_up(batches: Batches) -> Iterator[Columns]:
+        for batch in batches:
+            for start in range(0, len(batch), ROWS_PER_STEP):
+                step = batch[start : start + ROWS_PER_STEP]
+                vectors, values = as_matrix(step["vector"]), step["value"].to_numpy()[:, None]
+                weights, targets = (1, values) if confidence is None else (confidence * values, 1 + confidence * values)
+                first, second = np.triu_indices(vectors.shape[1])
+                halves = (weights * vectors)[:, first] * vectors[:, second]
+                ids, n, left, right = _sum_runs(step, np.ones(len(step)), halves, targets * vectors)
+                yield {"id": ids, "n": n, "left": as_lists(left), "right": as_lists(right)}
+
+    return map_batches(rows, add_up, "id long, n double, left array<double>, right array<double>")
+
+
+def _solve(sums: DataFrame, common: np.ndarray | float, regularization: float) -> DataFrame:
+    def solve(batches: Batches) -> Iterator[Columns]:
+        for batch in whole_runs(batches, ["id"]):
+            parts = batch["n"].to_numpy(), as_matrix(batch["left"]), as_matrix(batch["right"])
+            ids, n, halves, right = _sum_runs(batch, *parts)
+            rank = right.shape[1]
+            left, (first, second) = np.zeros((len(ids), rank, rank)), np.triu_indices(rank)
+            left[:, first, second] = left[:, second, first] = halves
+            left += common + regularization * n[:, None, None] * np.eye(rank)
+            yield {"id": ids, "vector": as_lists(np.linalg.solve(left, right[..., None])[..., 0])}
+
+    return map_batches(sums, solve, "id long, vector array<double>")
+
+
+def _sum_runs(batch: pa.RecordBatch, *columns: np.ndarray) -> list[np.ndarray]:
+    ids, starts = np.unique(batch["id"].to_numpy(), return_index=True)
+    return [ids, *(np.add.reduceat(column, starts) for column in columns)]
+
+
+def _gram(vectors: DataFrame, rank: int) -> np.ndarray:
+    """The sum of the outer products of all vectors."""
+
+    def products(batches: Batches) -> Iterator[Columns]:
+        for batch in filter(len, batches):
+            rows = as_matrix(batch["vector"])
+            yield {"cell": np.arange(rank * rank), "value": (rows.T @ rows).ravel()}
+
+    cells = map_batches(vectors.select("vector"), products, "cell int, value double")
+    totals = dict(cells.groupBy("cell").sum("value").collect())
+    return np.array([totals.get(cell, 0.0) for cell in range(rank * rank)]).reshape(rank, rank)

@@ -7,7 +7,8 @@ from corate.functions.numbers import clamp
 from corate.operators.matrix import CELL
 from corate.operators.pairs import per_item_pair, tiled_pairs
 from corate.operators.ratings import MAX_STARS, MIN_STARS, USER_ITEM
-from corate.operators.skew import lookup_table
+from corate.operators.skew import look_up
+from corate.sources.scratch import counted
 
 
 def predict_from_neighbors(training: DataFrame, targets: DataFrame) -> DataFrame:
@@ -30,7 +31,7 @@ def predict_from_neighbors(training: DataFrame, targets: DataFrame) -> DataFrame
     )
     moved = F.expr("rating + if(item_id = item_b, lead_of_b, -lead_of_b)")
     predictions = (
-        sources.join(lookup_table(differences), CELL)
+        look_up(sources, counted(differences), CELL, ["user_id"])
         .groupBy(*USER_ITEM)
         .agg(
             F.count("*").alias("n_sources"),

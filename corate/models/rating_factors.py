@@ -8,6 +8,7 @@ from corate.functions.vectors import dot
 from corate.models.als import fit_factors
 from corate.models.biases import fit_biases
 from corate.operators.ratings import MAX_STARS, MIN_STARS, USER_ITEM, interactions
+from corate.operators.skew import look_up
 from corate.sources.files import refuse_existing
 from corate.sources.scratch import materialize
 from corate.sources.tables import write_table
@@ -25,7 +26,8 @@ def train_rating_model(
     users = biases.users.selectExpr("user_id", "bias as user_bias")
     items = biases.items.selectExpr("item_id", "bias as item_bias")
     left_over = (F.expr("rating / n_rows - user_bias - item_bias") - mean).alias("value")
-    residuals = rows.join(users, "user_id").join(items, "item_id").select(*USER_ITEM, left_over)
+    residuals = look_up(look_up(rows, users, ["user_id"], ["item_id"]), items, ["item_id"], ["user_id"])
+    residuals = residuals.select(*USER_ITEM, left_over)
     user_vectors, item_vectors = fit_factors(materialize(residuals), rank, iterations, regularization)
 
     write_table(users.join(user_vectors.toDF("user_id", "user_vector"), "user_id"), f"{path}/users")

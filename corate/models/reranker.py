@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from corate.functions.times import micros
 from corate.operators.ratings import USER_ITEM, split_at
 from corate.operators.recommender import Recommender
+from corate.operators.skew import look_up
 from corate.sources.files import refuse_existing
 from corate.sources.scratch import materialize
 
@@ -81,5 +82,5 @@ def _described_candidates(ratings: DataFrame, n_candidates: int, now: int) -> Da
         )
 
     lists = Recommender.fit(ratings).top_lists(n_candidates)
-    described = lists.join(activity("user"), "user_id").join(activity("item"), "item_id")
+    described = look_up(materialize(lists.join(activity("user"), "user_id")), activity("item"), ["item_id"], ["user_id"])
     return described.withColumns({name: F.expr(value) for name, value in FEATURES.items()})

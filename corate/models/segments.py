@@ -1,98 +1,97 @@
 """Taste segments: k-means over the users' sets of movies, each scaled to length 1.
 
-The centres live on a fixed number of the most rated movies. Any other movie has next to no weight
-in the mean of a large segment, and leaving it out keeps the model small whatever the catalogue.
+The centres are a table with one row per movie, which is joined with the links in every pass. Only
+the sizes and lengths of the segments, a few numbers each, are ever collected.
 """
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corate.functions.vectors import vector_sum
-from corate.sources.scratch import materialize
+from corate.operators.iteration import RatingGraph
+from corate.operators.skew import KeySplit
+from corate.sources.scratch import materialize, materialize_measured, release, row_count
 from corate.sources.tables import write_table
 
-VOCABULARY_SIZE = 1024
 MAX_SEGMENTS = 256
 # Centres are multiples of this. Their sums are then exact in any order, so equal users stay together.
 GRID = 2.0**-30
+# A user who is closer than this to a centre, in squared distance, lies on it.
+ON_CENTRE = 1e-6
 
 
 def train_segments(links: DataFrame, path: str, n_segments: int, iterations: int = 5) -> None:
-    """Write ``item_id, weights``, the weight of each vocabulary movie in each segment's centre.
+    """Write ``item_id, weights``, the weight of every rated movie in each segment's centre.
 
     The first centres are the most rated movies, and one at the origin for those who rate none.
+    A segment that nobody is nearest to starts again from a user who is far from their centre.
     """
     if not 1 <= n_segments <= MAX_SEGMENTS:
         raise ValueError(f"n_segments must be from 1 to {MAX_SEGMENTS}, not {n_segments}")
-    spark = links.sparkSession
-    most_rated = links.groupBy("item_id").count().orderBy(F.desc("count"), "item_id")
-    vocabulary = [row.item_id for row in most_rated.take(VOCABULARY_SIZE)]
-    centres = np.eye(len(vocabulary), n_segments, k=1) / 2
-    entries = materialize(_entries(links, _model(spark, vocabulary, centres)))
-    for _ in range(iterations):
-        centres = _mean_profiles(_nearest(entries, vocabulary, centres), vocabulary, n_segments)
-    write_table(_model(spark, vocabulary, centres).coalesce(1), path)
+    graph, audiences = RatingGraph(links), materialize(links.groupBy("item_id").count())
+    seeds = [row.item_id for row in audiences.orderBy(F.desc("count"), "item_id").take(n_segments - 1)]
+    seeds = [None, *seeds, *[None] * (n_segments - 1 - len(seeds))]
+    weights = (F.col("item_id").eqNullSafe(seed).cast("double") / 2 for seed in seeds)
+    centres = audiences.select("item_id", F.array(*weights).alias("weights"))
+    for turn in range(iterations):
+        tallies = {f"n{segment}": f"count_if(segment = {segment})" for segment in range(n_segments)}
+        nearest = _nearest(graph.with_items(centres, n_segments), _squared_lengths(centres))
+        assigned, sizes = materialize_measured(nearest, **tallies)
+        release(centres)
+        centres = _mean_profiles(graph, *_refilled(assigned, [sizes[name] for name in tallies], turn))
+        release(assigned)
+    write_table(centres, path)
 
 
 def assign_segments(links: DataFrame, path: str) -> DataFrame:
     """``user_id, n_items, segment`` for any users, by the nearest centre of a saved model."""
-    model = links.sparkSession.read.parquet(path)
-    rows = model.take(VOCABULARY_SIZE)
-    centres = np.array([row.weights for row in rows]) if rows else np.zeros((0, 1))
-    nearest = _nearest(_entries(links, model), [row.item_id for row in rows], centres)
-    return nearest.select("user_id", "n_items", "segment")
-
-
-def _model(spark: SparkSession, vocabulary: list[int], centres: np.ndarray) -> DataFrame:
-    columns = {
-        "item_id": pa.array(vocabulary, pa.int64()),
-        "weights": pa.array(centres.tolist(), pa.list_(pa.float64())),
-    }
-    return spark.createDataFrame(pa.table(columns))
-
-
-def _entries(links: DataFrame, model: DataFrame) -> DataFrame:
-    """One row per user and vocabulary movie, and one with a null movie that counts all others."""
-    known = model.select("item_id", F.col("item_id").alias("known_id"))
-    marked = links.join(F.broadcast(known.limit(VOCABULARY_SIZE)), "item_id", "left")
-    return marked.groupBy("user_id", F.col("known_id").alias("item_id")).count()
-
-
-def _nearest(entries: DataFrame, vocabulary: list[int], centres: np.ndarray) -> DataFrame:
-    """Each user's ``segment``, with ``n_items`` and their vocabulary ``items``."""
-    model = F.broadcast(_model(entries.sparkSession, vocabulary, centres))
-    closeness = ", ".join(
-        f"2 * coalesce(sums[{segment}], 0) / sqrt(n_items) - {squared_length}d"
-        for segment, squared_length in enumerate((centres**2).sum(axis=0))
+    centres = links.sparkSession.read.parquet(path)
+    lengths = _squared_lengths(centres)
+    split = KeySplit.measure(links, ["item_id"])
+    weighted = split.look_up(links, centres, ["user_id"], len(lengths), "left", row_count(centres))
+    return _nearest(weighted, lengths).select("user_id", "n_items", "segment")
+
+
+def _squared_lengths(centres: DataFrame) -> list[float]:
+    cells = centres.selectExpr("posexplode(weights) as (segment, weight)")
+    sums = cells.groupBy("segment").agg(F.expr("sum(weight * weight)")).collect()
+    return [total for _, total in sorted(sums)] or [0.0]
+
+
+def _nearest(weighted: DataFrame, squared_lengths: list[float]) -> DataFrame:
+    """Each user's ``n_items``, nearest ``segment`` and squared ``distance``, from links with ``weights``."""
+    distances = ", ".join(
+        f"1 + {squared_length}d - 2 * coalesce(sums[{segment}], 0) / sqrt(n_items)"
+        for segment, squared_length in enumerate(squared_lengths)
     )
-    return (
-        entries.join(model, "item_id", "left")
-        .groupBy("user_id")
-        .agg(
-            F.sum("count").alias("n_items"),
-            F.collect_list("item_id").alias("items"),
-            vector_sum("weights", centres.shape[1]).alias("sums"),
-        )
-        .withColumn("closeness", F.expr(f"array({closeness})"))
-        .withColumn("segment", F.expr("int(array_position(closeness, array_max(closeness)) - 1)"))
+    sums = vector_sum("weights", len(squared_lengths)).alias("sums")
+    users = weighted.groupBy("user_id").agg(F.count("*").alias("n_items"), sums)
+    return users.withColumn("distances", F.expr(f"array({distances})")).selectExpr(
+        "user_id",
+        "n_items",
+        "int(array_position(distances, array_min(distances)) - 1) as segment",
+        "array_min(distances) as distance",
     )
 
 
-def _mean_profiles(assigned: DataFrame, vocabulary: list[int], n_segments: int) -> np.ndarray:
-    """The new centres. Every user also adds to a null movie, which counts the segment's members."""
-    movies = F.explode(F.array_append("items", F.lit(None).cast("bigint"))).alias("item_id")
-    tallies = (
-        assigned.select("segment", "n_items", movies)
-        .groupBy("segment", "item_id")
-        .agg(F.expr("sum(1 / sqrt(n_items))"), F.count("*"))
+def _refilled(assigned: DataFrame, sizes: list[int], seed: int) -> tuple[DataFrame, list[int]]:
+    """Move one user into each empty segment, drawn with a chance that follows their squared distance."""
+    empty = [segment for segment, size in enumerate(sizes) if not size]
+    if not empty:
+        return assigned, sizes
+    luck = -F.log(0.5 + F.xxhash64(F.lit(seed), "user_id") / 2.0**64) / F.col("distance")
+    drawn = assigned.where(F.col("distance") > ON_CENTRE).orderBy(luck, "user_id").take(len(empty))
+    moved = F.col("segment")
+    for segment, user in zip(empty, drawn):
+        sizes[user.segment], sizes[segment] = sizes[user.segment] - 1, 1
+        moved = F.when(F.col("user_id") == user.user_id, segment).otherwise(moved)
+    return assigned.withColumn("segment", moved), sizes
+
+
+def _mean_profiles(graph: RatingGraph, assigned: DataFrame, sizes: list[int]) -> DataFrame:
+    means = (
+        F.rint(F.expr(f"sum(if(segment = {segment}, value, 0))") / max(size, 1) / GRID) * GRID
+        for segment, size in enumerate(sizes)
     )
-    row_of = {item_id: row for row, item_id in enumerate(vocabulary)}
-    sums, sizes = np.zeros((len(vocabulary), n_segments)), np.ones(n_segments)
-    for segment, item_id, total, n_users in tallies.collect():
-        if item_id is None:
-            sizes[segment] = n_users
-        else:
-            sums[row_of[item_id], segment] = total
-    return np.rint(sums / sizes / GRID) * GRID
+    entries = graph.with_users(assigned.selectExpr("user_id", "segment", "1 / sqrt(n_items) as value"), 2)
+    return materialize(entries.groupBy("item_id").agg(F.array(*means).alias("weights")))

@@ -1,33 +1,36 @@
 """Recommends from viewings alone, with implicit-feedback factors.
 
-Scoring every movie for every user would be a cross join. Users are instead sorted into a bounded
-number of sectors by the direction of their vector. Each sector gets one shortlist, the movies that
-suit its mean direction best, and a user scores only the shortlist of their sector.
+The best movies of a user are found exactly, without scoring all of them. A dot product is at most
+the product of the two lengths, so movies are searched from the longest vector down, in widening
+shortlists. A user is done once their last listed score is beyond the reach of all movies left.
 """
 
-from collections.abc import Iterator
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corate.functions.vectors import dot, vector_sum
+from corate.functions.batches import as_matrix, expose_library
+from corate.functions.vectors import dot
 from corate.models.als import fit_factors
-from corate.operators.lists import popular_fill, top_k
-from corate.operators.ranking import top_per_group
-from corate.operators.ratings import USER_ITEM
+from corate.operators.lists import top_k
+from corate.operators.ranking import number_rows
 from corate.operators.similarity import audience_sizes
-from corate.operators.skew import sized, spread
+from corate.operators.skew import look_up, share_of, spread
 from corate.sources.files import refuse_existing
-from corate.sources.scratch import materialize, materialize_counted
+from corate.sources.scratch import materialize, materialize_counted, release
 from corate.sources.tables import write_table
 
 RANK = 16
-# One more element carries popularity, which regularisation takes out of the factors.
-DIMENSIONS = RANK + 1
-# A shortlist is this many times as long as the lists that are drawn from it.
-SHORTLIST_FACTOR = 5
+# Scores are computed in tiles of this many movies and about this many users.
+BLOCK_MOVIES, LANE_USERS = 512, 2048
+# Each shortlist reaches this many times as far as the one before.
+WIDENING = 4
+# A bound is raised by this much to cover floating-point error.
+MARGIN = 1e-9
 
 
 def train_viewing_model(
@@ -39,7 +42,8 @@ def train_viewing_model(
 ) -> None:
     """Write the tables ``users`` and ``items`` with a ``vector`` each. Repeat viewings count once.
 
-    The last element is 1 for a user, and for a movie the root of the share of users who watched it.
+    One more element after the factors carries popularity, which regularisation takes out of them.
+    It is 1 for a user, and for a movie the root of the share of users who watched it.
     """
     refuse_existing(links.sparkSession, path)
     watched = links.withColumn("value", F.lit(1.0))
@@ -50,53 +54,58 @@ def train_viewing_model(
 
 
 def recommend_unwatched(links: DataFrame, path: str, k: int) -> DataFrame:
-    """``k`` movies outside ``links`` per user of the model, ranked by the dot product ``score``.
-
-    Users who have watched too much of their shortlist get popular movies as further candidates.
-    """
-    read = links.sparkSession.read.parquet
-    users = read(f"{path}/users").withColumn("sector", _sector(F.slice("vector", 1, RANK)))
-    items = read(f"{path}/items").withColumnRenamed("vector", "item_vector")
-    score = dot("vector", "item_vector", DIMENSIONS).alias("score")
-
-    length = SHORTLIST_FACTOR * k
-    shortlists, n_rows = materialize_counted(_shortlists(users, items, length).join(items, "item_id"))
-    shortlists = sized(shortlists, n_rows * (DIMENSIONS + 2))
-    offers = spread(users, "user_id", work=users.count() * length).join(shortlists, "sector")
-    offers = offers.select(*USER_ITEM, score)
-    lists = materialize(top_k(offers.join(links, USER_ITEM, "left_anti"), k).drop("rank"))
-    extra = popular_fill(users, lists, links, k).join(users, "user_id").join(items, "item_id")
-    return top_k(lists.unionByName(extra.select(*USER_ITEM, score)), k)
-
-
-def _sector(vector: Column) -> Column:
-    """The two strongest dimensions of a vector with their signs: under (2 x RANK) ** 2 values."""
-    axes = F.transform(
-        vector, lambda x, i: F.struct(F.abs(x).alias("size"), (2 * i + (x < 0).cast("int")).alias("axis"))
-    )
-    strongest = F.sort_array(axes, asc=False).axis
-    return strongest[0] * 2 * RANK + strongest[1]
-
-
-def _shortlists(users: DataFrame, items: DataFrame, length: int) -> DataFrame:
-    """``sector, item_id`` for the movies with the highest dot product with each sector's users."""
-    summed = users.groupBy("sector").agg(vector_sum("vector", DIMENSIONS).alias("direction")).collect()
-    sectors = np.array([row.sector for row in summed], dtype=np.int32)
-    directions = np.array([row.direction for row in summed]).reshape(-1, DIMENSIONS)
-
-    def best_of_each_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            vectors = batch["item_vector"].flatten().to_numpy().reshape(batch.num_rows, -1)
-            fits = directions @ vectors.T
-            n_best = min(length, batch.num_rows)
-            best = np.argpartition(fits, -n_best, axis=1)[:, -n_best:]
-            yield pa.record_batch(
-                {
-                    "sector": np.repeat(sectors, n_best),
-                    "item_id": batch["item_id"].to_numpy()[best].ravel(),
-                    "fit": np.take_along_axis(fits, best, axis=1).ravel(),
-                }
-            )
-
-    fits = items.mapInArrow(best_of_each_batch, "sector int, item_id bigint, fit double")
-    return top_per_group(fits, ["sector"], "fit", "item_id", length).select("sector", "item_id")
+    """The ``k`` movies outside ``links`` with the highest dot product ``score``, per user of the model."""
+    spark, length = links.sparkSession, F.sqrt(dot("vector", "vector", RANK))
+    items = spark.read.parquet(f"{path}/items").withColumns({"length": length, "bonus": F.col("vector")[RANK]})
+    items = number_rows(items, [(F.col("length") + F.col("bonus")).desc(), "item_id"], "place")
+    items, n_items = materialize_counted(items.withColumn("block", F.expr(f"(place - 1) div {BLOCK_MOVIES}")))
+    watched = look_up(links, items.select("item_id", "block"), ["item_id"], ["user_id"])
+    watched = materialize(watched.groupBy("user_id", "block").agg(F.collect_list("item_id").alias("watched")))
+
+    users = spark.read.parquet(f"{path}/users").withColumns({"length": length, "bar": F.lit(float("-inf"))})
+    n_users, n_blocks = users.count(), ceil(n_items / BLOCK_MOVIES)
+    lists, blocks = spark.range(0).selectExpr("id as user_id", "id as item_id", "0d as score"), range(1)
+    while n_users and blocks.start < n_blocks:
+        superseded = lists, users
+        found = _best_in_blocks(users, n_users, items, watched, blocks, k)
+        lists = materialize(top_k(lists.union(found), k).drop("rank"))
+        blocks = range(blocks.stop, min(WIDENING * blocks.stop, n_blocks))
+        if blocks:
+            users, n_users = _unsettled(users, lists, items.where(F.col("block") >= blocks.start), k)
+            release(*superseded)
+    return top_k(lists, k)
+
+
+def _unsettled(users: DataFrame, lists: DataFrame, left: DataFrame, k: int) -> tuple[DataFrame, int]:
+    """The users for whom a movie that is ``left`` could still reach the ``bar``, their k-th score."""
+    longest, bonus = left.agg(F.max("length"), F.max("bonus")).first()
+    bars = lists.groupBy("user_id").agg(F.when(F.count("*") == k, F.min("score")).alias("bar"))
+    barred = users.drop("bar").join(bars, "user_id", "left").fillna(float("-inf"), ["bar"])
+    return materialize_counted(barred.where(F.col("length") * longest + bonus + MARGIN >= F.col("bar")))
+
+
+def _best_in_blocks(
+    users: DataFrame, n_users: int, items: DataFrame, watched: DataFrame, blocks: range, k: int
+) -> DataFrame:
+    """Of each block, each user's ``k`` best unwatched movies that reach their ``bar``."""
+
+    def best(lane: pa.Table, block: pa.Table) -> pa.Table:
+        if not len(lane):
+            return pa.table({"user_id": np.empty(0, int), "item_id": np.empty(0, int), "score": np.empty(0)})
+        block = block.sort_by("item_id")
+        ids, seen = block["item_id"].to_numpy(), lane["watched"].combine_chunks()
+        scores = as_matrix(lane["vector"].combine_chunks()) @ as_matrix(block["vector"].combine_chunks()).T
+        scores[pc.list_parent_indices(seen).to_numpy(), np.searchsorted(ids, seen.flatten().to_numpy())] = np.nan
+        rows, columns = np.nonzero(scores >= lane["bar"].to_numpy()[:, None])
+        order = np.lexsort((-scores[rows, columns], rows))[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
+        rows, columns = rows[order], columns[order]
+        return pa.table({"user_id": lane["user_id"].take(rows), "item_id": ids[columns], "score": scores[rows, columns]})
+
+    expose_library(users.sparkSession)
+    n_lanes, tile = ceil(n_users / LANE_USERS), ["block", "lane"]
+    lanes = users.withColumn("block", F.expr(f"explode(sequence({blocks[0]}L, {blocks[-1]}L))"))
+    lanes = lanes.join(watched, ["user_id", "block"], "left").withColumn("lane", share_of(["user_id"], n_lanes))
+    offered = items.where(F.col("block").between(blocks[0], blocks[-1]))
+    offered = offered.selectExpr("item_id", "vector", "block", f"explode(sequence(0, {n_lanes - 1})) as lane")
+    lanes, offered = (spread(side, *tile, work=n_users * len(blocks) * k).groupBy(*tile) for side in (lanes, offered))
+    return lanes.cogroup(offered).applyInArrow(best, "user_id long, item_id long, score double")

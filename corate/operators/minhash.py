@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from corate.operators.pairs import tiled_pairs
 from corate.operators.ranking import top_per_group
 from corate.operators.similarity import jaccard
-from corate.operators.skew import share_of, sized, spread
-from corate.sources.scratch import materialize, materialize_counted, materialize_measured
+from corate.operators.skew import KeySplit, look_up, share_of, sized, spread
+from corate.sources.scratch import counted, materialize, materialize_counted, materialize_measured
 
 # 56 bands of 4 hashes propose a pair with probability 0.97 at a similarity of 0.5 and 0.09 at 0.2.
 HASHES_PER_BAND = 4
@@ -23,9 +23,6 @@ BANDS_PER_ROW, ROWS_PER_SET = 8, 7
 MAX_PACKED_SIZE = 2048
 # A search for a few matches per set starts with this many sets per bucket, and widens by a factor.
 FIRST_WIDTH, WIDENING = 64, 8
-# It ends once all that could be left to find is below this share of what it has found. With the
-# pairs that no band proposes, that still makes nine matches in ten.
-MAX_SHORTFALL = 0.06
 
 
 class SetIndex:
@@ -52,10 +49,27 @@ class SetIndex:
         self._buckets = materialize(buckets.join(materialize(crowds), "bucket"))
 
     def similar_pairs(self, threshold: float) -> DataFrame:
-        """``set_a < set_b`` and their ``similarity``, for the pairs found to reach ``threshold``."""
-        entries = self._buckets.select("bucket", "set_id", "size")
-        pairs = tiled_pairs(entries, ["bucket"], "set_id").where("a.set_id < b.set_id")
-        return self._verified(pairs, threshold)
+        """``set_a < set_b`` and their ``similarity``, for the pairs found to reach ``threshold``.
+
+        Equal sets would meet in every band, so only the first of them searches, for all its twins.
+        """
+        contents = F.struct(*(F.expr(f"bit_xor(xxhash64({seed}, member))") for seed in range(2))).alias("contents")
+        sets = materialize(self._members.groupBy("set_id").agg(contents))
+        firsts = counted(sets.groupBy("contents").agg(F.min("set_id").alias("first")))
+        twins = counted(look_up(sets, firsts, ["contents"], ["set_id"]).select("first", "set_id"))
+
+        entries = self._buckets.join(firsts.selectExpr("first as set_id"), "set_id").select("bucket", "set_id", "size")
+        pairs = tiled_pairs(materialize(entries), ["bucket"], "set_id").where("a.set_id < b.set_id")
+        found = self._verified(pairs, threshold).union(firsts.selectExpr("first", "first", "1d"))
+        for end, other in (("set_a", "set_b"), ("set_b", "set_a")):
+            found = materialize(found)
+            split = KeySplit.measure(twins.toDF(end, "twin"), [end], FIRST_WIDTH)
+            found = split.join(twins.toDF(end, "twin"), found, ["twin"], split.n_pairs)
+            found = found.select(F.col("twin").alias(end), other, "similarity")
+        # Twins come in both orders, and all other pairs in one.
+        return found.where("set_a < set_b or similarity < 1").selectExpr(
+            "least(set_a, set_b) as set_a", "greatest(set_a, set_b) as set_b", "similarity"
+        )
 
     def some_matches(self, threshold: float, k: int) -> DataFrame:
         """Up to ``k`` sets ``set_b`` that reach ``threshold`` for each ``set_a``.
@@ -74,7 +88,7 @@ class SetIndex:
             matches = self._verified(pairs.where("a.set_id != b.set_id"), threshold)
             matches = matches if found is None else matches.unionByName(found).distinct()
             best = top_per_group(matches, ["set_a"], "similarity", "set_b", k).drop("rank")
-            found, n_found = materialize_counted(best)
+            found = materialize(best)
 
             have = found.groupBy(F.col("set_a").alias("set_id")).count()
             lacking = (
@@ -82,8 +96,8 @@ class SetIndex:
                 .join(have, "set_id", "left")
                 .select("set_id", (k - F.coalesce("count", F.lit(0))).alias("lacks"))
             )
-            lacking, measured = materialize_measured(lacking.where("lacks > 0"), n="sum(lacks)")
-            if (measured["n"] or 0) <= MAX_SHORTFALL * n_found:
+            lacking, n_lacking = materialize_counted(lacking.where("lacks > 0"))
+            if not n_lacking:
                 return found
             crowded = self._buckets.where(F.col("crowd") > width).join(lacking, "set_id", "left")
             entries = crowded.withColumn("searching", F.isnotnull("lacks"))

@@ -3,10 +3,12 @@
 import numpy as np
 import pytest
 
-from corate.models import segments
+from corate.models import segments, viewing_factors
+from corate.models.als import fit_factors
 from corate.operators import skew
 from corate.queries import inputs, learning
 from tests import quality, samples
+from tests.conftest import shrink_limits
 from tests.samples import frame, rows_of
 
 
@@ -22,6 +24,27 @@ def test_factors_predict_better_than_movie_means(spark, medium_dir, maybe_split)
     assert measured["error"] < measured["baseline_error"] and measured["wrong"] == 0
 
 
+def test_predictions_do_not_depend_on_how_keys_are_split(spark, odd_dir, monkeypatch):
+    def predictions() -> list[tuple]:
+        return rows_of(learning.factor_rating_predictions(spark, odd_dir), "user_id", "item_id", "predicted")
+
+    whole = predictions()
+    shrink_limits(monkeypatch)
+    np.testing.assert_allclose(predictions(), whole, rtol=1e-9)
+
+
+@pytest.mark.parametrize("confidence", [None, 5.0])
+def test_user_vectors_solve_their_least_squares_problem(spark, confidence):
+    rows = frame(spark, samples.RATINGS).withColumnRenamed("rating", "value")
+    users, items = (dict(side.collect()) for side in fit_factors(rows, 3, 1, 0.1, confidence))
+    design = np.array(list(items.values()))
+    for user, vector in users.items():
+        values = np.array([sum(r for u, i, r in samples.RATINGS if (u, i) == (user, item)) for item in items])
+        weights, targets = (values > 0, values) if confidence is None else (1 + confidence * values, values > 0)
+        slope = design.T @ (weights * (design @ vector - targets)) + 0.1 * (values > 0).sum() * np.array(vector)
+        np.testing.assert_allclose(slope, 0, atol=1e-9)
+
+
 def test_held_out_ratings_do_not_reach_the_factors(spark, odd_dir, tmp_path):
     def changed(user, item, rating, time):
         held_out = time is not None and time >= inputs.HOLDOUT_START
@@ -41,7 +64,9 @@ def test_viewing_factors_keep_up_with_popularity(spark, medium_dir, maybe_split)
     assert measured["watched"] == measured["wrong_length"] == measured["misranked"] == 0
 
 
-def test_viewing_scores_are_dot_products_of_the_saved_vectors(spark, tmp_path):
+def test_viewing_lists_are_the_best_by_the_saved_vectors(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(viewing_factors, "BLOCK_MOVIES", 12)
+    monkeypatch.setattr(viewing_factors, "LANE_USERS", 2)
     # User 1 has watched nearly the whole catalogue, and so most of any shortlist.
     early = samples.at(0, 1, 2024)
     log = [(1, item, early) for item in range(115)] + [(2 + i % 9, i, early) for i in range(120)]
@@ -53,8 +78,13 @@ def test_viewing_scores_are_dot_products_of_the_saved_vectors(spark, tmp_path):
     users, items = (
         dict(spark.read.parquet(f"{tmp_path}/out/model/{side}").collect()) for side in ("users", "items")
     )
-    for user, item, score in rows_of(result, "user_id", "item_id", "score"):
+    listed = rows_of(result, "user_id", "rank", "item_id", "score")
+    for user, _, item, score in listed:
         assert score == pytest.approx(np.dot(users[user], items[item]))
+    watched = {row[:2] for row in log + samples.odd_viewings() if row[2] < inputs.HOLDOUT_START}
+    for user, vector in users.items():
+        scores = sorted(np.dot(vector, items[item]) for item in items if (user, item) not in watched)
+        assert [row[3] for row in listed if row[0] == user] == pytest.approx(scores[:-11:-1])
 
 
 @pytest.mark.parametrize("folder", ["medium_dir", "odd_dir"])
@@ -80,6 +110,17 @@ def test_segments_reduce_the_spread_and_take_new_users(spark, request, folder, t
     assert stranger[:2] == (-8, 1) and placed_twin == (-7, n_items, segment)
 
 
+def test_segments_tell_apart_groups_that_differ_only_in_rare_movies(spark, tmp_path):
+    common = [(user, item) for user in range(12) for item in range(1100)]
+    rare = [(100 * group + n, 5000 * group + item) for group in (1, 2) for n in range(8) for item in range(3)]
+    links = frame(spark, common + rare, "user_id bigint, item_id bigint")
+    segments.train_segments(links, f"{tmp_path}/model", 4)
+    placed = segments.assign_segments(links, f"{tmp_path}/model").selectExpr("user_id div 100", "segment")
+    groups = rows_of(placed.distinct())
+    assert len(groups) == len({segment for _, segment in groups}) == 3
+    assert spark.read.parquet(f"{tmp_path}/model").count() == 1106
+
+
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
 def test_item_weights_equal_a_regression_over_all_users(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
