@@ -5,15 +5,19 @@ The jobs take a table of ``line_id, file_name, line``, where ``line_id`` is the
 one the load is strict and fails on such a line before it writes anything.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from corate.operators.lists import final_scores
 from corate.operators.ranking import number_rows
 from corate.operators.ratings import USER_ITEM, history_entries
-from corate.operators.skew import share_of
+from corate.operators.skew import look_up
 from corate.sources import formats
 from corate.sources.files import refuse_existing
 from corate.sources.quarantine import REJECTED_SCHEMA, screen, separate
+from corate.sources.scratch import materialize_counted, scratch_path
 from corate.sources.store import Store, Table
 from corate.sources.tables import write_table
 from corate.sources.text import READING_ORDER, read_lines
@@ -23,9 +27,6 @@ CATALOG = Table(
 )
 REJECTED_TITLES = Table("rejected_titles", REJECTED_SCHEMA, ("line_id",))
 
-# A backlog of more title files than this is applied in this many batches of whole files.
-MAX_TITLE_BATCHES = 12
-
 
 def numbered_lines(spark: SparkSession, path: str, after: int = 0) -> DataFrame:
     """The lines of text files, numbered in reading order from ``after + 1``."""
@@ -50,9 +51,7 @@ def load_histories(lines: DataFrame, output: str, quarantine: str | None = None)
 def load_scores(lines: DataFrame, output: str, quarantine: str | None = None) -> DataFrame:
     """Write the last ``score`` per user and movie: the lines before it are running totals."""
     refuse_existing(lines.sparkSession, output, quarantine)
-    scores = screen(formats.parse_scores(lines), quarantine).groupBy(*USER_ITEM)
-    final = scores.agg(F.max_by("score", "line_id").alias("score"), F.count("*").alias("n_lines"))
-    return write_table(final, output)
+    return write_table(final_scores(screen(formats.parse_scores(lines), quarantine), "line_id"), output)
 
 
 def upsert_titles(lines: DataFrame, store: Store, strict: bool = False) -> DataFrame:
@@ -64,19 +63,19 @@ def upsert_titles(lines: DataFrame, store: Store, strict: bool = False) -> DataF
     titles, rejected = separate(formats.parse_titles(lines), strict)
     with store.batch() as batch:
         batch.merge(REJECTED_TITLES, rejected)
-    last = F.max(F.struct("line_id", "title", "file_name")).alias("last")
-    for in_batch in _file_batches(titles):
-        offered = titles.where(in_batch).groupBy("item_id").agg(last).select("item_id", "last.*")
-        held = store.read(CATALOG).selectExpr("item_id as held_item", "line_id as held_line")
+    for offered in _last_titles_by_file(titles):
+        held = store.read(CATALOG, near=offered).selectExpr("item_id as held_item", "line_id as held_line")
         beaten = F.expr("held_item = item_id and held_line >= line_id")
         with store.batch() as batch:
             batch.merge(CATALOG, offered.join(held, beaten, "left_anti"))
     return store.read(CATALOG)
 
 
-def _file_batches(lines: DataFrame) -> list[Column]:
-    """One condition per batch, which together cover all files."""
-    names = lines.select("file_name").distinct().orderBy("file_name").take(MAX_TITLE_BATCHES + 1)
-    if len(names) <= MAX_TITLE_BATCHES:
-        return [F.col("file_name") == row.file_name for row in names]
-    return [share_of(["file_name"], MAX_TITLE_BATCHES) == i for i in range(MAX_TITLE_BATCHES)]
+def _last_titles_by_file(titles: DataFrame) -> Iterator[DataFrame]:
+    """For each file in name order, its last line per movie, in a scratch folder of its own."""
+    spark, folder = titles.sparkSession, scratch_path(titles.sparkSession)
+    names, n_files = materialize_counted(number_rows(titles.select("file_name").distinct(), ["file_name"], "file"))
+    last = titles.groupBy("file_name", "item_id").agg(F.max(F.struct("line_id", "title")).alias("last"))
+    offered = look_up(last, names, ["file_name"], ["item_id"]).select("file", "item_id", "last.*", "file_name")
+    offered.hint("rebalance", "file").write.partitionBy("file").parquet(folder)
+    return (spark.read.schema(CATALOG.schema).parquet(f"{folder}/file={n + 1}") for n in range(n_files))

@@ -4,11 +4,15 @@ Ratings, cells and row totals change in one batch, so they agree at every moment
 only the histories of the users it touches, and writes only the cells that change.
 """
 
+import logging
+from hashlib import sha256
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corate.operators.matrix import CELL, cooccurrence, cooccurrence_change, row_totals, side_by_side
 from corate.operators.ratings import USER_ITEM, interactions, of_users, usable_ratings
+from corate.sources import files
 from corate.sources.scratch import materialize, materialize_counted
 from corate.sources.store import Batch, Store, Table
 from corate.sources.tables import SCHEMAS
@@ -17,6 +21,8 @@ RATINGS = Table("ratings", SCHEMAS["ratings"])
 MATRIX = Table("matrix", "item_a bigint, item_b bigint, n bigint", ("item_a", "item_b"))
 TOTALS = Table("totals", "item_id bigint, total bigint", ("item_id",))
 
+_log = logging.getLogger(__name__)
+
 
 def start(store: Store, ratings: DataFrame) -> None:
     """Store the usable ratings with their matrix and its totals, unless that has been done."""
@@ -33,7 +39,7 @@ def add_ratings(store: Store, ratings: DataFrame, name: str) -> None:
         return
     with store.batch(name) as batch:
         new = batch.append(RATINGS, usable_ratings(ratings))
-        old = of_users(store.read(RATINGS), new)
+        old = of_users(store.read(RATINGS, near=new), new)
         counts = (
             old.select(*USER_ITEM, F.lit(1).alias("stored"))
             .unionByName(new.select(*USER_ITEM, F.lit(0).alias("stored")))
@@ -47,17 +53,22 @@ def erase_users(store: Store, users: DataFrame) -> list[str]:
     """Remove the ratings of ``users`` and their share of the matrix.
 
     The ratings are written anew without them. Returns the folders of earlier runs that still hold
-    old copies; the erasure is complete once the owner of the store has removed those.
+    old copies; the erasure is complete once the owner of the store has removed those. They are also
+    logged, and listed in a file under ``still_to_delete`` in the store.
     """
     closed = materialize(users.select("user_id").distinct())
-    ratings = store.read(RATINGS)
-    erased, n_erased = materialize_counted(ratings.join(closed, "user_id", "left_semi"))
+    erased, n_erased = materialize_counted(store.read(RATINGS, near=closed).join(closed, "user_id", "left_semi"))
     if n_erased:
         their_share = cooccurrence(interactions(erased))
         with store.batch() as batch:
-            batch.replace(RATINGS, ratings.join(closed, "user_id", "left_anti"))
+            batch.replace(RATINGS, store.read(RATINGS).join(closed, "user_id", "left_anti"))
             _change_cells_and_totals(batch, their_share.selectExpr(*CELL, "-n as change"))
-    return store.purge(RATINGS)
+    leftovers = store.purge(RATINGS)
+    if leftovers:
+        report = f"{store.path}/still_to_delete/{sha256(repr(leftovers).encode()).hexdigest()[:16]}.txt"
+        files.write_lines(store.spark, report, leftovers)
+        _log.warning("erased users are still in %d folders of earlier runs, listed in %s", len(leftovers), report)
+    return leftovers
 
 
 def changes_since_start(store: Store) -> DataFrame:
@@ -70,7 +81,7 @@ def add_to_counts(batch: Batch, table: Table, changes: DataFrame) -> None:
     """Add stored rows of keys and a ``change`` to a table of counts, deleting those that reach 0."""
     keys, count = list(table.keys), table.columns[-1]
     # The semi join lets a small batch pick its rows out of the table without shuffling the table.
-    touched = batch.store.read(table).join(changes, keys, "left_semi")
+    touched = batch.store.read(table, near=changes).join(changes, keys, "left_semi")
     summed = changes.join(touched, keys, "left").withColumn(count, F.expr(f"coalesce({count}, 0) + change"))
     batch.merge(table, summed, delete=F.col(count) == 0)
 
@@ -79,4 +90,4 @@ def _change_cells_and_totals(batch: Batch, changes: DataFrame) -> None:
     changes = materialize(changes)
     add_to_counts(batch, MATRIX, changes)
     by_row = changes.groupBy(F.col("item_a").alias("item_id")).agg(F.sum("change").alias("change"))
-    add_to_counts(batch, TOTALS, by_row)
+    add_to_counts(batch, TOTALS, materialize(by_row))

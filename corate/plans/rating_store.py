@@ -39,13 +39,13 @@ def quarantine_invalid(batch: Batch, changes: DataFrame) -> None:
 
 def apply_changes(batch: Batch, changes: DataFrame) -> DataFrame:
     """Write the inserts, updates and deletes that are newer than the stored rows; return them."""
-    newer = newer_than_stored(deciding_changes(changes), batch.store.read(CURRENT))
+    newer = newer_than_stored(deciding_changes(changes), batch.store.read(CURRENT, near=changes))
     return batch.merge(CURRENT, newer)
 
 
 def touched_histories(batch: Batch, applied: DataFrame) -> DataFrame:
     """All rows of the users in ``applied`` as of the end of the batch, with their ``old_rating``."""
-    stored = of_users(batch.store.read(CURRENT), applied).withColumn("is_new", F.lit(False))
+    stored = of_users(batch.store.read(CURRENT, near=applied), applied).withColumn("is_new", F.lit(False))
     both = stored.unionByName(applied.withColumn("is_new", F.lit(True)))
     return both.groupBy(*USER_ITEM).agg(
         F.max_by("rating", "is_new").alias("rating"),

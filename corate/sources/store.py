@@ -2,17 +2,22 @@
 
 A batch writes only what it changes, into a new folder::
 
-    <store>/batches/<number>_<attempt>_<batch name>/<table>.full      all rows of the table
-                                                   /<table>.changes   added or merged rows
+    <store>/batches/<number>_<attempt>_<batch name>/<table>.full       all rows of the table
+                                                   /<table>.changes    added or merged rows
+                                                   /<table>.since-<n>  the parts from batch n on, as one
                                                    /_COMMITTED
 
+Each such *part* has a subfolder for every bucket of keys in which it has rows. A batch reads only
+the buckets of the keys that it touches, and compacts only those that have gathered too many parts.
+
 The marker is written last and folders without it are ignored. So readers see all of a batch or
 none of it, a stopped batch leaves the earlier state readable, and a batch that is delivered again
 is recognised by its name. A store has one writer at a time.
 """
 
 import re
-from collections.abc import Iterator
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from posixpath import basename, dirname
@@ -23,21 +28,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from corate.sources import files
-from corate.sources.tables import write_table
+from corate.sources.buckets import BUCKET, Buckets
 
-# After this many merges a table is written in full again, which keeps reads cheap.
+# A bucket is compacted once it has more parts than this, which keeps reads cheap.
 MERGES_PER_REWRITE = 16
 
 _MARKER = "_COMMITTED"
+_LAYOUT = "_BUCKETS-"
+_ALIVE = "_deleted is not true"
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table of a store. With ``keys`` it takes merges; without them it takes appends."""
+    """A table of a store. With ``keys`` it takes merges; without them it takes appends.
+
+    Its rows are bucketed by ``bucket_by``, or else by the first column. Keys must determine it.
+    """
 
     name: str
     schema: str
     keys: tuple[str, ...] = ()
+    bucket_by: str | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -46,33 +57,55 @@ class Table:
 
 
 class Store:
-    """The batches that were committed under ``path`` when it was opened, and its own."""
+    """The batches that were committed under ``path`` when it was opened, and its own.
 
-    def __init__(self, spark: SparkSession, path: str):
+    A new store gets ``n_buckets``, by default one per core of the cluster, and keeps that number.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, n_buckets: int | None = None):
         self.spark = spark
-        self.path = path
+        self.path = path = files.qualified(spark, path)
         entries = files.glob(spark, f"{path}/batches/*/*")
         committed = {dirname(entry) for entry in entries if basename(entry) == _MARKER}
         self._batches = {basename(folder).split("_", 2)[2]: _number(folder) for folder in committed}
-        self._parts = [entry for entry in entries if dirname(entry) in committed]
+        self._parts: dict[str, list[int]] = {entry: [] for entry in entries if dirname(entry) in committed}
+        for folder in files.glob(spark, f"{path}/batches/*/*/{BUCKET}=*"):
+            self._parts.get(dirname(folder), []).append(_bucket(folder))
         self._abandoned = [entry for entry in entries if dirname(entry) not in committed]
         self._own_parts: set[str] = set()
+        recorded = (int(part.rpartition("-")[2]) for part in self._parts if _LAYOUT in basename(part))
+        self.n_buckets = next(recorded, n_buckets or spark.sparkContext.defaultParallelism)
 
     def has(self, batch: str) -> bool:
         """Whether a batch of that name has been committed."""
         return batch in self._batches
 
-    def read(self, table: Table, as_of: str | None = None) -> DataFrame:
-        """The rows of a table now, or after the batch ``as_of``. Later batches leave them alone."""
-        return _combine(self.spark, table, self.live_parts(table, as_of))
+    def buckets(self, table: Table) -> Buckets:
+        """How the rows of a table are divided."""
+        return Buckets(table.bucket_by or table.columns[0], self.n_buckets)
 
-    def live_parts(self, table: Table, as_of: str | None = None) -> list[str]:
-        """The folders that make up a table: its last full copy and the changes since."""
-        parts = _of_table(self._parts, table)
-        if as_of is not None:
-            parts = [part for part in parts if _number(dirname(part)) <= self._batches[as_of]]
-        start = max((i for i, part in enumerate(parts) if part.endswith(".full")), default=0)
-        return parts[start:]
+    def read(self, table: Table, as_of: str | None = None, near: DataFrame | None = None) -> DataFrame:
+        """The rows of a table now, or after the batch ``as_of``. Later batches leave them alone.
+
+        With the stored rows ``near``, only the buckets in which those fall are read.
+        """
+        live = self.live_folders(table, as_of)
+        wanted = self.buckets(table).of(near) if live and near is not None else live
+        return _combine(self.spark, table, [live[bucket] for bucket in wanted if bucket in live])
+
+    def live_folders(self, table: Table, as_of: str | None = None) -> dict[int, list[str]]:
+        """For each bucket, the folders that make it up, oldest first."""
+        last = len(self._batches) if as_of is None else self._batches[as_of]
+        live: dict[int, list[str]] = defaultdict(list)
+        for part in _of_table(self._parts, table):
+            if _number(dirname(part)) > last:
+                break
+            if part.endswith(".full"):
+                live.clear()
+            for bucket in self._parts[part]:
+                older = [folder for folder in live[bucket] if _batch_of(folder) < _covers_from(part)]
+                live[bucket] = [*older, f"{part}/{BUCKET}={bucket}"]
+        return dict(live)
 
     @contextmanager
     def batch(self, name: str | None = None) -> Iterator["Batch"]:
@@ -91,22 +124,28 @@ class Store:
         yield batch
         if files.glob(self.spark, f"{prefix}_*/{_MARKER}"):
             raise RuntimeError(f"another writer changed {self.path}; open it again and retry")
+        if not number:
+            files.make_folder(self.spark, f"{batch.folder}/{_LAYOUT}{self.n_buckets}")
         files.touch(self.spark, f"{batch.folder}/{_MARKER}")
         self._batches[name] = number
-        self._parts += batch.parts
+        self._parts |= batch.parts
         self._own_parts.update(batch.parts)
 
     def purge(self, table: Table) -> list[str]:
-        """Remove the superseded copies of a table that this object wrote itself.
+        """Remove the superseded parts of a table that this object wrote itself.
 
         Returns those of earlier runs, and what their stopped batches left behind. The current
         table does not need them, and removing them is left to the owner of the data.
         """
-        superseded = set(_of_table(self._parts, table)) - set(self.live_parts(table))
+        parts = _of_table(self._parts, table)
+        needed = {dirname(folder) for folders in self.live_folders(table).values() for folder in folders}
+        # Even without rows, the last full copy tells readers to ignore what came before it.
+        needed.update([part for part in parts if part.endswith(".full")][-1:])
+        superseded = set(parts) - needed
         for part in superseded & self._own_parts:
             system, location = files.locate(self.spark, part)
             system.delete(location, True)
-            self._parts.remove(part)
+            del self._parts[part]
         return sorted(superseded - self._own_parts) + _of_table(self._abandoned, table)
 
 
@@ -116,57 +155,102 @@ class Batch:
     def __init__(self, store: Store, folder: str, number: int):
         self.store = store
         self.folder = folder
-        self.parts: list[str] = []
+        self.parts: dict[str, list[int]] = {}
         self._number = number
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole content of a table."""
-        return self._write(f"{table.name}.full", rows.select(*table.columns))
+        return self._write(table, "full", rows.select(*table.columns))
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows to a table without keys."""
-        return self._write(f"{table.name}.changes", rows.select(*table.columns))
+        return self._change(table, rows.select(*table.columns))
 
     def merge(self, table: Table, rows: DataFrame, delete: Column | None = None) -> DataFrame:
         """Insert or update ``rows``, one per key, and delete the keys where ``delete`` holds."""
         deleted = F.lit(False) if delete is None else delete
-        changes = rows.select(
-            *table.columns, deleted.alias("_deleted"), F.lit(self._number).alias("_batch")
-        )
-        written = self._write(f"{table.name}.changes", changes)
-        parts = [*self.store.live_parts(table), self.parts[-1]]
-        if len(parts) > MERGES_PER_REWRITE:
-            self.replace(table, _combine(self.store.spark, table, parts))
-        return written.drop("_deleted", "_batch")
+        version = F.lit(self._number).alias("_batch")
+        return self._change(table, rows.select(*table.columns, deleted.alias("_deleted"), version))
 
-    def _write(self, part: str, rows: DataFrame) -> DataFrame:
-        self.parts.append(f"{self.folder}/{part}")
-        return write_table(rows, self.parts[-1])
+    def _change(self, table: Table, rows: DataFrame) -> DataFrame:
+        written, live = self._write(table, "changes", rows), self.store.live_folders(table)
+        part = f"{self.folder}/{table.name}.changes"
+        touched = ([*live.get(bucket, []), f"{part}/{BUCKET}={bucket}"] for bucket in self.parts[part])
+        if crowded := [folders for folders in touched if len(folders) > MERGES_PER_REWRITE]:
+            self._compact(table, crowded)
+        return written
 
+    def _compact(self, table: Table, buckets: list[list[str]]) -> None:
+        """Join the newer half of each bucket's parts, and older ones while they are no larger.
 
-def _of_table(parts: list[str], table: Table) -> list[str]:
+        So a large old part is written again only when as much has changed since.
+        """
+        spark, sizes = self.store.spark, Counter()
+        folders = [folder for bucket in buckets for folder in bucket]
+        for folder in folders:
+            sizes[_batch_of(folder)] += files.size(spark, folder)
+        since = min(_batch_of(bucket[(len(bucket) - 1) // 2]) for bucket in buckets)
+        for older in sorted((number for number in sizes if number < since), reverse=True):
+            if sizes[older] > sum(size for number, size in sizes.items() if number > older):
+                break
+            since = older
+        while (reach := min(_covers_from(dirname(f)) for f in folders if _batch_of(f) >= since)) < since:
+            since = reach
+        rows = _scan(spark, table, [folder for folder in folders if _batch_of(folder) >= since])
+        if table.keys:
+            # A deletion is needed for as long as an older part may hold the row.
+            rows = _latest(rows, table).where(_ALIVE if since <= min(sizes) else "true")
+        self._write(table, f"since-{since}", rows, [_bucket(bucket[0]) for bucket in buckets])
+
+    def _write(self, table: Table, kind: str, rows: DataFrame, even_if_empty: Iterable[int] = ()) -> DataFrame:
+        spark, part = self.store.spark, f"{self.folder}/{table.name}.{kind}"
+        written = self.store.buckets(table).write(rows, part)
+        for bucket in even_if_empty:
+            files.make_folder(spark, f"{part}/{BUCKET}={bucket}")
+        self.parts[part] = [_bucket(folder) for folder in files.glob(spark, f"{part}/{BUCKET}=*")]
+        return written.select(*table.columns)
+
+
+def _of_table(parts: Iterable[str], table: Table) -> list[str]:
     return [part for part in parts if basename(part).rpartition(".")[0] == table.name]
 
 
-def _number(folder: str) -> int:
-    return int(basename(folder).partition("_")[0])
+def _number(batch_folder: str) -> int:
+    return int(basename(batch_folder).partition("_")[0])
+
+
+def _batch_of(bucket_folder: str) -> int:
+    return _number(dirname(dirname(bucket_folder)))
+
+
+def _covers_from(part: str) -> int:
+    """The first batch whose rows a part stands for."""
+    return int(part.rpartition(".")[2].partition("-")[2] or _number(dirname(part)))
+
+
+def _bucket(bucket_folder: str) -> int:
+    return int(bucket_folder.rpartition("=")[2])
+
+
+def _scan(spark: SparkSession, table: Table, folders: list[str]) -> DataFrame:
+    versioned = f"{table.schema}, _deleted boolean, _batch int"
+    rows = spark.read.schema(versioned if table.keys else table.schema).parquet(*folders)
+    return rows if folders else rows.limit(0)
 
 
-def _combine(spark: SparkSession, table: Table, parts: list[str]) -> DataFrame:
-    """Lay the changes among ``parts`` over the full copy, if there is one."""
+def _latest(rows: DataFrame, table: Table) -> DataFrame:
+    last_batch = F.max("_batch").over(Window.partitionBy(*table.keys))
+    return rows.withColumn("_last", last_batch).where("_batch <=> _last").drop("_last")
 
-    def scan(folders: list[str], schema: str = table.schema) -> DataFrame:
-        rows = spark.read.schema(schema).parquet(*folders)
-        return rows if folders else rows.limit(0)
 
-    merges = [part for part in parts if part.endswith(".changes")]
-    if not (table.keys and merges):
-        return scan(parts)
-    keys = list(table.keys)
-    latest = changes = scan(merges, f"{table.schema}, _deleted boolean, _batch int")
-    if len(merges) > 1:
-        last_batch = F.max("_batch").over(Window.partitionBy(*keys))
-        latest = changes.withColumn("_last", last_batch).where("_batch = _last")
-    untouched = scan([p for p in parts if p not in merges]).join(changes, keys, "left_anti")
-    merged = latest.where(~F.col("_deleted")).select(*table.columns)
-    return merged.unionByName(untouched)
+def _combine(spark: SparkSession, table: Table, buckets: list[list[str]]) -> DataFrame:
+    """Lay the later folders of each bucket over its first, which is the largest and is not shuffled."""
+    bases, later = [bucket[0] for bucket in buckets], [folder for bucket in buckets for folder in bucket[1:]]
+    if not table.keys:
+        return _scan(spark, table, bases + later)
+    rows = _scan(spark, table, bases)
+    if later:
+        changes = _scan(spark, table, later)
+        latest = _latest(changes, table) if any(len(bucket) > 2 for bucket in buckets) else changes
+        rows = latest.unionByName(rows.join(changes, list(table.keys), "left_anti"))
+    return rows.where(_ALIVE).select(*table.columns)

@@ -5,18 +5,17 @@ stored table of current ratings, not memory on the executors. A micro-batch merg
 that table and then works only on the users it touched.
 """
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corate.operators.changes import valid_puts
-from corate.operators.matrix import cooccurrence_change
+from corate.operators.matrix import cooccurrence_change, normalize_cooccurrence
 from corate.operators.ratings import USER_ITEM, user_histories
 from corate.operators.recommender import Recommender
 from corate.operators.search import best_candidates
 from corate.plans.matrix_store import MATRIX, add_to_counts
 from corate.plans.rating_store import apply_changes, quarantine_invalid, touched_histories
+from corate.sources.buckets import BucketedTable
 from corate.sources.scratch import materialize
 from corate.sources.store import Batch, Store, Table
 from corate.streaming.runner import run_into_store
@@ -68,17 +67,20 @@ def follow_recommendations(
 ) -> None:
     """Keep each user's ``k`` best movies, scored from the ratings they put since ``model`` was fit.
 
-    Movies that the user rated before or since are left out. Deletes are not looked at.
+    Movies that the user rated before or since are left out. Deletes are not looked at. The model is
+    laid out once, so that a micro-batch reads only the rows of its own users and movies.
     """
-    model = replace(model, totals=model.divisors())
+    cells = BucketedTable(normalize_cooccurrence(model.matrix, model.divisors()).drop("weight"), "item_a")
+    rated_before = BucketedTable(model.profiles.select(*USER_ITEM), "user_id")
 
     def apply(batch: Batch, puts: DataFrame) -> None:
         applied = apply_changes(batch, puts)
         users = materialize(applied.select("user_id").distinct())
         profiles = materialize(touched_histories(batch, applied).select(*USER_ITEM, "rating"))
-        earlier = model.profiles.join(users, "user_id", "left_semi")
-        seen = profiles.unionByName(earlier.select(*profiles.columns))
-        lists = best_candidates(profiles, model.matrix, k, totals=model.totals, seen=seen)
+        seen = profiles.select(*USER_ITEM).union(rated_before.matching(users))
+        rows = materialize(cells.matching(profiles.selectExpr("item_id as item_a")))
+        totals = materialize(rows.selectExpr("item_b as item_id", "total").distinct())
+        lists = best_candidates(profiles, rows.drop("total"), k, totals=totals, seen=seen)
         entries = F.collect_list(F.struct("item_id", "score", "rank")).alias("entries")
         packed = users.join(lists.groupBy("user_id").agg(entries), "user_id", "left")
         batch.merge(FRESH_LISTS, packed, delete=F.isnull("entries"))

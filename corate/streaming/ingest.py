@@ -12,13 +12,14 @@ from corate.streaming.runner import run_into_store
 LOADED = Table(
     "loaded_ratings",
     "line_id bigint, file_name string, user_id bigint, item_id bigint, rating double",
+    bucket_by="user_id",
 )
 REJECTED = Table("rejected_lines", REJECTED_SCHEMA)
 
 
 def watch_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of the text files that land in ``folder``, as a stream. They have no ``line_id``."""
-    return stream_reader(spark).text(folder, lineSep="\n").select(
+    return stream_reader(spark).text(folder).select(
         F.lit(None).cast("bigint").alias("line_id"),
         F.col("_metadata.file_name").alias("file_name"),
         F.col("value").alias("line"),

@@ -1,4 +1,9 @@
-"""A chart of the movies that are being rated most, in sliding windows of event time."""
+"""A chart of the movies that are being rated most, in sliding windows of event time.
+
+Files may arrive in any order and more than once, so no watermark could bound Spark's own state
+without losing rows. The stream therefore keeps none. The changes that were counted lie in the
+store by day, and a micro-batch reads only the days and windows that it touches.
+"""
 
 from datetime import timedelta
 
@@ -8,42 +13,42 @@ from pyspark.sql import functions as F
 from corate.functions.times import micros, micros_between
 from corate.operators.changes import valid_puts
 from corate.operators.ranking import top_per_group
-from corate.sources.store import Store, Table
+from corate.sources.scratch import materialize
+from corate.sources.store import Batch, Store, Table
 from corate.streaming.runner import run_into_store
 
 WINDOW, SLIDE = "24 hours", "6 hours"
 # A rating that reached the service later than this after it was given is not news any more.
 MAX_DELAY = timedelta(hours=1)
 
+COUNTED = Table("counted_changes", "day bigint, change_id bigint")
 WINDOW_COUNTS = Table(
     "window_counts",
-    "window_start timestamp, item_id bigint, n_ratings bigint, mean_rating double",
+    "window_start timestamp, item_id bigint, n_ratings bigint, rating_sum double",
     ("window_start", "item_id"),
 )
 
 
-def follow_window_counts(
-    changes: DataFrame, store: Store, max_disorder: str | None = None, interval: str | None = None
-) -> None:
-    """Keep the number and mean of the fresh puts per window and movie, each change counted once.
-
-    By default files may arrive in any order and nothing is lost, at the price of state for every
-    window. If the source bounds its disorder, say so (``"2 days"``): that becomes the watermark,
-    and older state is dropped.
-    """
+def follow_window_counts(changes: DataFrame, store: Store, interval: str | None = None) -> None:
+    """Keep the number and sum of the fresh puts per window and movie, each change counted once."""
     is_fresh = micros_between("changed_at", "received_at") <= micros(MAX_DELAY)
-    puts = valid_puts(changes).where(is_fresh).select("change_id", "changed_at", "item_id", "rating")
-    if max_disorder:
-        puts = puts.withWatermark("changed_at", max_disorder)
-    counts = (
-        puts.dropDuplicates(["change_id", "changed_at"])
-        .groupBy(F.window("changed_at", WINDOW, SLIDE), "item_id")
-        .agg(F.count("*").alias("n_ratings"), F.avg("rating").alias("mean_rating"))
-        .select(F.col("window.start").alias("window_start"), "item_id", "n_ratings", "mean_rating")
-    )
-    run_into_store(counts, store, lambda batch, rows: batch.merge(WINDOW_COUNTS, rows), interval)
+    day = F.expr(f"unix_micros(changed_at) div {micros(timedelta(days=1))}").alias("day")
+    puts = valid_puts(changes).where(is_fresh).select(day, "change_id", "changed_at", "item_id", "rating")
+    run_into_store(puts, store, _count, interval)
 
 
 def charts(store: Store, k: int) -> DataFrame:
-    """The ``k`` most rated movies of each window, with their ``rank``."""
-    return top_per_group(store.read(WINDOW_COUNTS), ["window_start"], "n_ratings", "item_id", k)
+    """The ``k`` most rated movies of each window, with their ``mean_rating`` and ``rank``."""
+    counts = store.read(WINDOW_COUNTS).withColumn("mean_rating", F.expr("rating_sum / n_ratings"))
+    return top_per_group(counts.drop("rating_sum"), ["window_start"], "n_ratings", "item_id", k)
+
+
+def _count(batch: Batch, puts: DataFrame) -> None:
+    keys = list(WINDOW_COUNTS.keys)
+    new = materialize(puts.distinct().join(batch.store.read(COUNTED, near=puts), "change_id", "left_anti"))
+    batch.append(COUNTED, new)
+    windows = new.groupBy(F.window("changed_at", WINDOW, SLIDE).start.alias("window_start"), "item_id")
+    added = materialize(windows.agg(F.count("*").alias("n_ratings"), F.sum("rating").alias("rating_sum")))
+    held = batch.store.read(WINDOW_COUNTS, near=added).join(added, keys, "left_semi")
+    sums = (F.sum(name).alias(name) for name in ("n_ratings", "rating_sum"))
+    batch.merge(WINDOW_COUNTS, added.unionByName(held).groupBy(*keys).agg(*sums))

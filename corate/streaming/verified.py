@@ -26,6 +26,7 @@ VERIFIED = Table(
     "change_id bigint, user_id bigint, item_id bigint, changed_at timestamp, "
     "n_viewings bigint, last_watched_at timestamp",
     ("change_id",),
+    bucket_by="user_id",
 )
 
 _PUT = ["change_id", *USER_ITEM, "changed_at"]
@@ -53,7 +54,7 @@ def _apply(batch: Batch, events: DataFrame) -> None:
         return F.col(column).between(*bounds)
 
     def stored(table: Table, in_reach: Column) -> DataFrame:
-        return batch.store.read(table).where(in_reach).join(touched, USER_ITEM, "left_semi")
+        return batch.store.read(table, near=touched).where(in_reach).join(touched, USER_ITEM, "left_semi")
 
     new_viewings = batch.append(VIEWINGS, events.where(F.isnull("change_id")))
     viewings = new_viewings.unionByName(stored(VIEWINGS, near("watched_at", 1))).distinct()

@@ -29,7 +29,31 @@ def test_merges_insert_update_and_delete_across_rewrites(spark, tmp_path, monkey
         expected |= dict(rows)
         store = Store(spark, str(tmp_path))
         assert rows_of(store.read(COUNTS)) == sorted(row for row in expected.items() if row[1])
-        assert len(store.live_parts(COUNTS)) <= 3
+        assert all(len(folders) <= 3 for folders in store.live_folders(COUNTS).values())
+
+
+def test_small_merges_leave_a_large_part_alone_and_keep_its_deletions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store_module, "MERGES_PER_REWRITE", 2)
+    store = Store(spark, str(tmp_path), n_buckets=1)
+    merge(store, [(key, 1) for key in range(5000)])
+    ((base,),) = store.live_folders(COUNTS).values()
+    for key in range(3):
+        merge(store, [(key, 0)])
+    reopened = Store(spark, str(tmp_path))
+    assert reopened.n_buckets == 1 and reopened.live_folders(COUNTS)[0][:-1] == [base]
+    assert rows_of(reopened.read(COUNTS)) == [(key, 1) for key in range(3, 5000)]
+
+
+def test_appends_are_compacted(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store_module, "MERGES_PER_REWRITE", 2)
+    store = Store(spark, str(tmp_path))
+    for day in range(5):
+        with store.batch() as batch:
+            batch.append(LOG, frame(spark, [(1, 7), (day, day)], LOG.schema))
+    store.purge(LOG)
+    store = Store(spark, str(tmp_path))
+    assert rows_of(store.read(LOG)) == sorted([(1, 7)] * 5 + [(day, day) for day in range(5)])
+    assert all(len(folders) <= 2 for folders in store.live_folders(LOG).values())
 
 
 def test_a_stopped_batch_changes_no_table_and_can_be_repeated(spark, tmp_path):
@@ -82,6 +106,15 @@ def test_scratch_tables_lie_in_the_shared_folder_and_end_with_their_scope(spark)
     assert lasting.exists() and not passing.exists()
 
 
+def test_only_scratch_tables_can_be_released(spark, tmp_path):
+    spark.range(3).write.parquet(f"{tmp_path}/input")
+    given = spark.read.parquet(f"{tmp_path}/input")
+    table = scratch.materialize(given)
+    (file, *_) = table.inputFiles()
+    scratch.release(given, table)
+    assert given.count() == 3 and not Path(urlparse(file).path).exists()
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

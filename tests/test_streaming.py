@@ -77,13 +77,13 @@ def test_text_files_are_picked_up_once_however_old(spark, tmp_path):
     ]
 
 
-def test_a_watermark_loses_nothing_within_its_bound(spark, tmp_path):
+def test_charts_lose_no_late_change_and_keep_no_spark_state(spark, tmp_path):
     def put(change_id: int, hours: int) -> tuple:
-        return (change_id, 1, 10, "put", 4.0, at(hours), at(hours))
+        return (change_id, 1, 10, "put", float(change_id), at(hours), at(hours))
 
-    for part, rows in enumerate([[put(1, 0), put(2, 200)], [put(1, 0), put(3, 160)]]):
+    for part, rows in enumerate([[put(1, 0), put(2, 9000)], [put(1, 0), put(3, 160), put(4, 0)]]):
         deliver(tmp_path, "rating_changes", part, rows)
         store = Store(spark, f"{tmp_path}/store")
-        changes = stream_table(spark, str(tmp_path), "rating_changes")
-        trending.follow_window_counts(changes, store, max_disorder="2 days")
+        trending.follow_window_counts(stream_table(spark, str(tmp_path), "rating_changes"), store)
     assert_matches_sql(trending.charts(store, 10), streams.STREAM_TRENDING_ITEMS_SQL, str(tmp_path))
+    assert not (tmp_path / "store" / "progress" / "state").exists()

@@ -1,5 +1,7 @@
 """Stored tables end up right however their batches are cut, repeated or interrupted."""
 
+from pathlib import Path
+
 import pytest
 
 from corate import Recommender
@@ -33,6 +35,24 @@ def test_increments_add_up_to_a_rebuild(spark, reopen):
     assert_holds_model_of(reopen(), rows)
 
 
+def test_a_batch_of_one_user_reads_only_its_buckets(spark, reopen, monkeypatch):
+    rows = [(user, user, 4.0, None) for user in range(40)]
+    matrix_store.start(reopen(), frame(spark, rows, "ratings"))
+    read, buckets_read = Store.read, {}
+
+    def watched(store, table, **options):
+        result = read(store, table, **options)
+        buckets_read[table.name] = len({Path(file).parent.name for file in result.inputFiles()})
+        return result
+
+    with monkeypatch.context() as patch:
+        patch.setattr(Store, "read", watched)
+        matrix_store.add_ratings(reopen(), frame(spark, rows[:1], "ratings"), "again")
+    assert buckets_read == {"ratings": 1, "matrix": 1, "totals": 1}
+    assert len(reopen().live_folders(matrix_store.MATRIX)) == 4
+    assert_holds_model_of(reopen(), rows + rows[:1])
+
+
 def test_erasure_leaves_no_row_of_the_user_on_disk(spark, reopen, tmp_path):
     rows, store = odd_ratings(), reopen()
     closed = frame(spark, [(2,), (2,), (400,)], "user_id bigint")
@@ -46,7 +66,7 @@ def test_erasure_leaves_no_row_of_the_user_on_disk(spark, reopen, tmp_path):
     assert set(tmp_path.rglob("*")) == files
 
 
-def test_erasure_names_the_copies_of_earlier_runs_and_leaves_them(spark, reopen):
+def test_erasure_names_the_copies_of_earlier_runs_and_leaves_them(spark, reopen, tmp_path, caplog):
     ratings = frame(spark, [(1, 1, 1.0, None), (2, 1, 1.0, None)], "ratings")
     matrix_store.start(reopen(), ratings)
     with pytest.raises(OSError), reopen().batch() as stopped:
@@ -55,6 +75,8 @@ def test_erasure_names_the_copies_of_earlier_runs_and_leaves_them(spark, reopen)
     copies = matrix_store.erase_users(reopen(), frame(spark, [(2,)], "user_id bigint"))
     assert [rows_of(spark.read.parquet(copy), "user_id") for copy in copies] == [[(1,), (2,)]] * 2
     assert rows_of(reopen().read(matrix_store.RATINGS), "user_id") == [(1,)]
+    (report,) = tmp_path.glob("still_to_delete/[!.]*.txt")
+    assert report.read_text().splitlines() == copies and report.name in caplog.text
 
 
 def test_the_feed_may_come_in_pieces_and_again(spark, reopen, odd_dir):
@@ -83,16 +105,21 @@ def test_refreshing_lists_writes_only_the_difference(spark, reopen):
     assert serving.refresh_lists(reopen(), new).isEmpty()
 
 
-def test_title_files_may_come_in_any_order_and_again(spark, reopen, monkeypatch):
+def test_title_files_may_come_in_any_order_and_again(spark, reopen):
     lines = frame(spark, line_table(["1,Old", "2,Kept", "1,", "1,Newer", "1,Newest", "2, "]), "title_lines")
     for name in ("a.txt", "b.txt"):
         loads.upsert_titles(lines.where(lines.file_name == name), reopen())
-    monkeypatch.setattr(loads, "MAX_TITLE_BATCHES", 1)
     catalog = loads.upsert_titles(lines, reopen())
     assert rows_of(catalog) == [(1, "Newest", 13, "a.txt"), (2, "Kept", 4, "b.txt")]
     assert rows_of(reopen().read(loads.REJECTED_TITLES), "line") == [("1,",), ("2, ",)]
 
 
+def test_every_title_file_is_a_batch_of_its_own(spark, reopen, tmp_path):
+    lines = frame(spark, [(n, f"{n}.txt", f"1,Cut {n}") for n in range(13)], "title_lines")
+    assert rows_of(loads.upsert_titles(lines, reopen())) == [(1, "Cut 12", 12, "12.txt")]
+    assert len(list(tmp_path.glob("batches/*/catalog.changes"))) == 13
+
+
 def test_a_strict_load_writes_nothing(spark, tmp_path):
     # The second line is damaged on purpose.
     lines = frame(spark, line_table(["1,2,3", "1,two,3"]), "rating_lines")
