@@ -19,6 +19,7 @@ from corate.streaming import ingest
 OPTIONS = {
     "strict": ("--strict", {"action": "store_true", "help": "fail on a malformed line"}),
     "resume": ("--resume", {"action": "store_true", "help": "keep the finished stages"}),
+    "saved_matrix": ("--saved-matrix", {"help": "score with this matrix, not the fresh one"}),
     "last_stage": ("--last-stage", {"choices": chain.STAGES, "help": "stop after this stage"}),
     "rounded": ("--unrounded", {"action": "store_false", "help": "sum terms without rounding"}),
     "min_score": ("--min-score", {"type": float, "help": "drop lower scores"}),
@@ -104,7 +105,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     try:
         COMMANDS[command](SparkSession.getActiveSession() or build_session(), **arguments)
-    except (FileExistsError, MalformedLineError) as error:
+    except (FileExistsError, MalformedLineError, chain.ChangedInputError) as error:
         raise SystemExit(f"corate {command}: {error}") from error
 
 

@@ -9,9 +9,12 @@ Every entry point refuses an output folder that exists. Malformed input lines go
 beside the output, or fail the job if it is ``strict``. A stage returns the typed rows it wrote.
 """
 
+import json
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cache, reduce
+from hashlib import sha256
+from posixpath import basename
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +27,12 @@ from corate.sources import files, text
 from corate.sources.scratch import materialize
 
 STAGES = ("histories", "matrix", "scores", "results")
+# A finished stage of the chain holds an empty file that is named for its inputs and options.
+_RECIPE = "_RECIPE-"
+
+
+class ChangedInputError(ValueError):
+    """A run cannot be resumed, because its finished stages would not fit the rest."""
 
 
 def histories_stage(
@@ -70,10 +79,15 @@ def results_stage(
     min_score: float | None = None,
     k: int | None = None,
 ) -> DataFrame:
-    """Drop the movies in the rating files ``seen`` from saved scores, and attach titles."""
+    """Drop the movies in the rating files ``seen`` from saved scores, and attach titles.
+
+    Every score line gives a result line. A shortlist, by ``min_score`` or ``k``, takes several lines
+    for one user and movie as running totals, and goes by the last.
+    """
     quarantine = _claim(spark, output, strict)
+    read_scores = text.read_scores if min_score is None and k is None else text.read_final_scores
     unseen = exclude_seen(
-        text.read_scores(spark, scores, quarantine("scores")),
+        read_scores(spark, scores, quarantine("scores")),
         text.read_ratings(spark, seen, quarantine("seen")),
     )
     names = text.read_titles(spark, titles, quarantine("titles"))
@@ -123,6 +137,7 @@ def run_chain(
     stages: str,
     results: str,
     *,
+    saved_matrix: str | None = None,
     strict: bool = False,
     resume: bool = False,
     last_stage: str = "results",
@@ -135,8 +150,11 @@ def run_chain(
     The first three stages and the quarantine get folders under ``stages``. Within one start, typed
     tables pass from stage to stage, so no text is parsed twice.
 
-    With ``resume``, a stopped run with the same arguments goes on from its first unfinished stage.
-    Whatever lies in the folders from there on is set aside and never read.
+    With ``saved_matrix``, the fresh matrix is still written, but the scores come from the saved one.
+
+    With ``resume``, a stopped run goes on from its first unfinished stage. Whatever lies in the
+    folders from there on is set aside and never read. If a finished stage was made from other
+    input files or with other options, the run is refused.
     """
     wanted = STAGES[: STAGES.index(last_stage) + 1]
     folders = {stage: results if stage == "results" else f"{stages}/{stage}" for stage in wanted}
@@ -153,8 +171,13 @@ def run_chain(
     def earlier(stage: str, read: Callable[[SparkSession, str], DataFrame]) -> DataFrame:
         return tables[stage] if stage in tables else read(spark, folders[stage])
 
+    def cells() -> DataFrame:
+        if saved_matrix:
+            return text.read_cooccurrence(spark, saved_matrix, quarantine("matrix"))
+        return earlier("matrix", text.read_cooccurrence)
+
     def unseen() -> DataFrame:
-        if seen == ratings and "scores" in tables:
+        if seen == ratings and "scores" in tables and not saved_matrix:
             return tables["scores"].where("not rated")
         known = rated() if seen == ratings else text.read_ratings(spark, seen, quarantine("seen"))
         return exclude_seen(earlier("scores", text.read_scores), known)
@@ -165,17 +188,33 @@ def run_chain(
         if stage == "matrix":
             return _write_matrix(cooccurrence(folded(rated())), output)
         if stage == "scores":
-            return _write_scores(rated(), earlier("matrix", text.read_cooccurrence), output, rounded)
+            return _write_scores(rated(), cells(), output, rounded)
         names = text.read_titles(spark, titles, quarantine("titles"))
         return _write_results(unseen().drop("rated", "line_id"), names, output, min_score, k)
 
+    # What each stage depends on, beyond what the stages before it do.
+    sources = {"histories": [ratings], "matrix": [], "scores": [saved_matrix], "results": [seen, titles]}
+    options = {"scores": [rounded], "results": [min_score and float(min_score), k]}
+    recipe = sha256()
     for stage, folder in folders.items():
-        if tables or not files.is_complete(spark, folder):
+        versions = [files.versions(spark, path) for path in sources[stage] if path]
+        recipe.update(json.dumps([versions, options.get(stage)]).encode())
+        marker = f"{_RECIPE}{recipe.hexdigest()[:32]}"
+        if tables or not _is_finished(spark, folder, marker):
             files.set_aside(spark, folder)
             tables[stage] = run(stage, folder)
+            files.touch(spark, f"{folder}/{marker}")
     return ChainRun(folders, tables)
 
 
+def _is_finished(spark: SparkSession, folder: str, marker: str) -> bool:
+    found = [basename(path) for path in files.glob(spark, f"{folder}/{_RECIPE}*")]
+    finished = bool(found) and files.is_complete(spark, folder)
+    if finished and found != [marker]:
+        raise ChangedInputError(f"{folder} was made from other input files or with other options")
+    return finished
+
+
 def _claim(spark: SparkSession, output: str, strict: bool) -> Callable[[str], str | None]:
     """Check that a stage's outputs are free, and name the quarantine folder of each input."""
     rejected = None if strict else f"{output.rstrip('/')}.rejected"

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from corate.operators.ratings import usable_ratings, user_item_links
 from corate.operators.recommender import Recommender
 from corate.sources import formats
-from corate.sources.quarantine import well_formed
-from corate.sources.scratch import materialize, scratch_path
+from corate.sources.quarantine import separate
+from corate.sources.scratch import scratch_path
 from corate.sources.store import Store
 from corate.sources.tables import read_table
-from corate.sources.text import write_lines
+from corate.sources.text import LineFeedFiles
 
 LIST_LENGTH = 10
 # The lowest score that counts as a confident suggestion.
@@ -20,6 +20,8 @@ MIN_SCORE = 2.0
 # Evaluations learn from what happened before this instant and are judged on the rest.
 HOLDOUT_START = datetime(2024, 10, 1, tzinfo=UTC)
 
+# A file that is laid down holds lines whose ids differ only in this many low bits.
+_STRETCH_BITS = 22
 _PARSERS = {
     "rating_lines": formats.parse_ratings,
     "matrix_lines": formats.parse_cells,
@@ -42,24 +44,31 @@ def model(spark: SparkSession, data_dir: str) -> Recommender:
     return Recommender.fit(read_table(spark, data_dir, "ratings"))
 
 
-def typed_lines(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The fields of the well-formed lines of a line table, stored."""
-    parsed = _PARSERS[name](read_table(spark, data_dir, name).select("line"))
-    return well_formed(materialize(parsed.drop("line")))
+def typed_lines(spark: SparkSession, data_dir: str, name: str, *kept: str) -> DataFrame:
+    """The fields of the well-formed lines of a line table, stored. The others are counted in the log.
+
+    Of ``line_id`` and ``file_name``, only those named in ``kept`` remain.
+    """
+    accepted, _ = separate(_PARSERS[name](read_table(spark, data_dir, name)), strict=False)
+    return accepted.drop(*{"line_id", "file_name"}.difference(kept))
 
 
 def text_files(spark: SparkSession, data_dir: str, name: str) -> str:
-    """Lay a line table down as text files, unchanged, for a job that reads files.
+    """Lay a line table down as text files, unchanged and in reading order, for a job that reads files.
 
-    Only titles depend on the order of their lines, so only they are sorted.
+    Each run of lines from one source becomes a file under ``from_line=<line_id>/source=<file_name>``,
+    so a quarantined line can be traced from the path and the line number that it is reported with.
     """
     folder = scratch_path(spark, name)
+    stretch = f"(partition by shiftright(line_id, {_STRETCH_BITS}) order by line_id)"
     lines = read_table(spark, data_dir, name)
-    if name == "title_lines":
-        write_lines(lines, F.col("line"), ["line_id"], folder)
-    else:
-        lines.select("line").write.text(folder)
-    return folder
+    lines = lines.selectExpr("*", f"if(lag(file_name) over {stretch} = file_name, null, line_id) as opens")
+    lines = lines.selectExpr("line", "line_id", f"max(opens) over {stretch} as first", "file_name as source")
+    # Paths sort as text: equal widths put the numbers in order, and complements the negative ones.
+    from_line = F.expr("if(first < 0, concat('-', hex(first)), lpad(first, 19, '0'))").alias("from_line")
+    ordered = lines.select(from_line, "source", "line_id", "line").sortWithinPartitions("from_line", "source", "line_id")
+    ordered.drop("line_id").write.partitionBy("from_line", "source").text(folder)
+    return LineFeedFiles(f"{folder}/*/*")
 
 
 def output_folder(spark: SparkSession, output: str | None) -> str:

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from corate.operators.lists import ranked
 from corate.plans import chain
 from corate.queries import sql_parts as sql
-from corate.queries.inputs import output_folder, text_files
+from corate.queries.inputs import LIST_LENGTH, MIN_SCORE, output_folder, text_files
 
 
 def recommend_end_to_end(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -22,6 +23,22 @@ SELECT user_id, item_id, title, rounded AS score FROM candidates LEFT JOIN title
 """
 
 
+def run_chain_with_saved_matrix(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The whole chain, which writes a fresh matrix but scores with the one that was saved earlier."""
+    folder = output_folder(spark, output)
+    ratings = text_files(spark, data_dir, "rating_lines")
+    titles = text_files(spark, data_dir, "title_lines")
+    paths = (ratings, ratings, titles, f"{folder}/stages", f"{folder}/results")
+    run = chain.run_chain(spark, *paths, saved_matrix=text_files(spark, data_dir, "matrix_lines"))
+    return run.tables["results"]
+
+
+RUN_CHAIN_WITH_SAVED_MATRIX_SQL = f"""
+WITH {sql.RATING_LINES}, {sql.TITLE_LINES}, {sql.MATRIX_LINES}, {sql.scores_of("rated", "saved", "saved")}
+SELECT user_id, item_id, title, rounded AS score FROM candidates LEFT JOIN titles USING (item_id)
+"""
+
+
 def group_ratings_by_user(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stage one alone: pack rating files into one sorted history per user."""
     ratings = text_files(spark, data_dir, "rating_lines")
@@ -78,6 +95,30 @@ FROM saved_scores ANTI JOIN rated USING (user_id, item_id) LEFT JOIN titles USIN
 """
 
 
+def shortlist_final_scores(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Two titled shortlists of unseen movies by final saved score: the best ten, and all from 2 up."""
+    folder = output_folder(spark, output)
+    paths = [text_files(spark, data_dir, name) for name in ("rating_lines", "title_lines", "score_lines")]
+    top = chain.results_stage(spark, *paths, f"{folder}/top", k=LIST_LENGTH)
+    confident = chain.results_stage(spark, *paths, f"{folder}/min_score", min_score=MIN_SCORE)
+    # Whatever beats a score above the minimum is above it too, so these are the ranks among all.
+    confident = ranked(confident).selectExpr("'min_score' as shortlist", "*")
+    return top.selectExpr("'top' as shortlist", "*").unionByName(confident)
+
+
+SHORTLIST_FINAL_SCORES_SQL = f"""
+WITH {sql.RATING_LINES}, {sql.TITLE_LINES}, {sql.SCORE_LINES},
+final AS (SELECT user_id, item_id, arg_max(score, line_id) AS score FROM saved_scores GROUP BY ALL),
+ranked AS (
+    SELECT user_id, item_id, title, score,
+           (row_number() OVER (PARTITION BY user_id ORDER BY score DESC, item_id))::INT AS rank
+    FROM final ANTI JOIN rated USING (user_id, item_id) LEFT JOIN titles USING (item_id)
+)
+SELECT 'top' AS shortlist, * FROM ranked WHERE rank <= 10
+UNION ALL SELECT 'min_score', * FROM ranked WHERE score >= 2
+"""
+
+
 def add_histories_to_saved_matrix(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:

@@ -1,7 +1,6 @@
 """Single steps of the recommender, for looking at what lies between its stages."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from corate.operators import lists, matrix, ratings, scoring
 from corate.queries import inputs
@@ -129,14 +128,14 @@ WITH {sql.SCORE_LINES} SELECT user_id, item_id, score FROM saved_scores WHERE sc
 
 
 def top_k(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's ten movies with the highest saved score."""
-    scores = typed_lines(spark, data_dir, "score_lines").groupBy("user_id", "item_id")
-    return lists.top_k(scores.agg(F.max("score").alias("score")), LIST_LENGTH)
+    """Each user's ten movies with the highest saved score. Of running totals, the last counts."""
+    scores = lists.final_scores(typed_lines(spark, data_dir, "score_lines", "line_id"), "line_id")
+    return lists.top_k(scores.drop("n_lines"), LIST_LENGTH)
 
 
 TOP_K_SQL = f"""
 WITH {sql.SCORE_LINES},
-best AS (SELECT user_id, item_id, max(score) AS score FROM saved_scores GROUP BY ALL)
+best AS (SELECT user_id, item_id, arg_max(score, line_id) AS score FROM saved_scores GROUP BY ALL)
 SELECT *, (row_number() OVER (PARTITION BY user_id ORDER BY score DESC, item_id))::INT AS rank
 FROM best QUALIFY rank <= 10
 """

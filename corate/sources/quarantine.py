@@ -35,15 +35,18 @@ def screen(parsed: DataFrame, quarantine: str | None = None) -> DataFrame:
 def separate(parsed: DataFrame, strict: bool) -> tuple[DataFrame, DataFrame]:
     """The well-formed and the rejected lines, both from one scratch table, so each is parsed once.
 
-    If ``strict``, a malformed line is an error that names it.
+    If ``strict``, a malformed line is an error that names it. A rejected line that was read from a
+    file has its number in that file, from 1, as its ``line_id``.
     """
     table, measured = materialize_measured(without_sound_text(parsed), n_rejected="count(problem)")
     rejected = rejected_lines(table)
     if measured["n_rejected"]:
+        if "split_start" in table.columns:
+            rejected = _numbered_in_file(table)
         if strict:
             bad = rejected.first()
-            raise MalformedLineError(f"{bad.problem} in {bad.file_name}: {bad.line!r}")
-        _log.warning("malformed lines for the quarantine: %d", measured["n_rejected"])
+            raise MalformedLineError(f"{bad.problem} in {bad.file_name}: {bad.line!r} (line {bad.line_id})")
+        _log.warning("malformed lines left out: %d", measured["n_rejected"])
     return well_formed(table), rejected
 
 
@@ -62,3 +65,12 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
 def without_sound_text(parsed: DataFrame) -> DataFrame:
     """Keep the raw text only where it will be reported."""
     return parsed.withColumn("line", F.when(F.col("problem").isNotNull(), F.col("line")))
+
+
+def _numbered_in_file(lines: DataFrame) -> DataFrame:
+    """The rejected lines, numbered on from the lines of the earlier splits of their file."""
+    split = ["file_name", "split_start"]
+    sizes = lines.groupBy(*split).agg(F.min("line_id").alias("first"), F.count("*").alias("n"))
+    shifts = sizes.selectExpr(*split, "sum(n) over (partition by file_name order by split_start) - n - first as shift")
+    shifted = lines.where("problem is not null").join(shifts, split)
+    return rejected_lines(shifted.withColumn("line_id", F.expr("line_id + shift + 1")))

@@ -1,13 +1,15 @@
 """Readers and writers for text files in the five line formats.
 
-A reader takes a file, a folder or a glob. It fails on a malformed line unless it is given a
-``quarantine`` folder. A writer refuses a folder that exists. It orders the lines numerically
-across its part files, which takes a sampling pass, so give it a stored table.
+A reader takes a file, a folder or a glob, whose lines may end in LF, CRLF or CR. It fails on a
+malformed line unless it is given a ``quarantine`` folder. A writer refuses a folder that exists. It
+orders the lines numerically across its part files, which takes a sampling pass, so give it a stored
+table.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from corate.operators.lists import final_scores
 from corate.sources import formats
 from corate.sources.files import marking_writer
 from corate.sources.quarantine import screen
@@ -16,9 +18,13 @@ from corate.sources.quarantine import screen
 READING_ORDER = ("file_name", "split_start", "line_id")
 
 
+class LineFeedFiles(str):
+    """A path to files in which only LF ends a line, so that a CR is a character like any other."""
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """One row per line. ``line_id`` is unique, and rises within each split of a file."""
-    return spark.read.text(path, lineSep="\n").select(
+    """One row per line. ``line_id`` is unique, and rises by one within each split of a file."""
+    return spark.read.text(str(path), lineSep="\n" if isinstance(path, LineFeedFiles) else None).select(
         F.monotonically_increasing_id().alias("line_id"),
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("split_start"),
@@ -57,6 +63,12 @@ def read_scores(spark: SparkSession, path: str, quarantine: str | None = None) -
     return screen(parsed, quarantine).select("line_id", "user_id", "item_id", "score")
 
 
+def read_final_scores(spark: SparkSession, path: str, quarantine: str | None = None) -> DataFrame:
+    """``user_id, item_id, score``. Of several lines, running totals, the last in reading order counts."""
+    parsed = formats.parse_scores(read_lines(spark, path))
+    return final_scores(screen(parsed, quarantine), *READING_ORDER).drop("n_lines")
+
+
 def write_histories(histories: DataFrame, path: str) -> None:
     """One line ``user<TAB>history`` per row."""
     write_lines(histories, F.concat_ws("\t", "user_id", "history"), ["user_id"], path)

@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from corate import cli, run_chain
-from corate.plans.chain import STAGES
+from corate.plans.chain import STAGES, ChangedInputError
 from corate.sources import text
 from corate.sources.quarantine import MalformedLineError
 from tests.samples import RATINGS, TITLES, csv_lines, read_text, rows_of, write_text
@@ -114,6 +114,39 @@ def test_a_failed_run_resumes_at_the_failed_stage(spark, inputs, whole_run, tmp_
     assert run_chain(spark, *paths, resume=True).tables == {}
 
 
+def test_a_run_does_not_resume_with_other_inputs_or_options(spark, inputs, tmp_path):
+    ratings = write_text(tmp_path / "ratings.txt", csv_lines(RATINGS))
+    paths = (ratings, *inputs[1:], f"{tmp_path}/stages", f"{tmp_path}/results")
+    run_chain(spark, *paths, last_stage="scores")
+    with pytest.raises(ChangedInputError, match="scores"):
+        run_chain(spark, *paths, resume=True, rounded=False)
+    write_text(tmp_path / "ratings.txt", csv_lines(RATINGS[1:]))
+    with pytest.raises(ChangedInputError, match="histories"):
+        run_chain(spark, *paths, resume=True)
+
+
+def test_the_chain_scores_with_a_saved_matrix(spark, inputs, whole_run, tmp_path):
+    # Movie 10 has no diagonal cell here, and its raters must not be offered it all the same.
+    saved = write_text(tmp_path / "saved.txt", ["40:10\t1", "10:40\t8"])
+    cli.main(["chain", *inputs, f"{tmp_path}/stages", f"{tmp_path}/out", "--saved-matrix", saved])
+    assert read_text(tmp_path / "out") == ["1\tnull:40.0", "2\tnull:32.0", "3\tAmber Road:0.38", "7\tAmber Road:0.38"]
+    assert read_text(tmp_path / "stages" / "matrix") == read_text(whole_run.folders["matrix"])
+
+
+@pytest.mark.parametrize(
+    ("options", "expected"),
+    [
+        ([], ["Amber Road:3.0", "Amber Road:1.0", "Blue Hour:2.0"]),
+        (["--top", "1"], ["Blue Hour:2.0"]),
+        (["--min-score", "2"], ["Blue Hour:2.0"]),
+    ],
+)
+def test_shortlists_go_by_the_last_running_total(spark, inputs, tmp_path, options, expected):
+    scores = write_text(tmp_path / "scores.txt", ["9\t10:3.0", "9\t10:1.0", "9\t20:2.0"])
+    cli.main(["results", *inputs[1:], scores, f"{tmp_path}/out", *options])
+    assert read_text(tmp_path / "out") == [f"9\t{entry}" for entry in expected]
+
+
 def test_queries_run_from_the_command_line(spark, odd_dir, tmp_path, capsys):
     cli.main(["list"])
     assert "latest_ratings: " in capsys.readouterr().out

@@ -7,7 +7,7 @@ from pyspark.errors import AnalysisException
 
 from corate.operators.ratings import user_histories
 from corate.plans.loads import numbered_lines
-from corate.queries import loading, text_formats
+from corate.queries import loading, steps, text_formats
 from corate.sources import text
 from corate.sources.quarantine import MalformedLineError
 from tests.comparison import assert_matches_sql, sql_of
@@ -45,6 +45,33 @@ def test_the_quarantine_gets_file_text_and_problem(spark, tmp_path):
     assert (row.file_name[-6:], row.line, row.problem) == ("/r.txt", " 1;10;5", "too_few_fields")
 
 
+def test_the_quarantine_numbers_lines_within_their_file(spark, tmp_path, settings):
+    settings("spark.sql.files.maxPartitionBytes", 100)
+    for name in "ab":
+        write_text(tmp_path / "in" / name, [f"{name}{n}" if n % 25 == 1 else "1,10,5" for n in range(1, 61)])
+    text.read_ratings(spark, f"{tmp_path}/in", f"{tmp_path}/bad")
+    expected = [(f"{name}{n}", n) for name in "ab" for n in (1, 26, 51)]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/bad"), "line", "line_id") == expected
+
+
+def test_a_line_that_was_laid_down_from_a_table_can_be_traced(spark, tmp_path):
+    lines = [(7, "may.txt", "1,10,5"), (8, "june.txt", "1,10,5"), (9, "june.txt", "broken")]
+    text_formats.read_ratings(spark, write_tables(tmp_path, rating_lines=lines), f"{tmp_path}/out")
+    (row,) = spark.read.parquet(f"{tmp_path}/out/rejected").collect()
+    assert "0008/source=june.txt/" in row.file_name and row.line_id == 2
+
+
+def test_lines_that_a_query_leaves_out_are_counted_in_the_log(spark, tmp_path, caplog):
+    data_dir = write_tables(tmp_path, score_lines=line_table(["1\t10:2.5", "1\t10", ""]))
+    assert rows_of(steps.filter_min_score(spark, data_dir)) == [(1, 10, 2.5)]
+    assert "malformed lines left out: 2" in caplog.text
+
+
+def test_lines_may_end_in_lf_crlf_or_cr(spark, tmp_path):
+    (tmp_path / "titles.txt").write_bytes(b"1,One\r2,Two\r\n3,Three\n4,Four")
+    assert rows_of(text.read_titles(spark, str(tmp_path))) == [(1, "One"), (2, "Two"), (3, "Three"), (4, "Four")]
+
+
 def test_a_matrix_is_read_from_all_files_of_its_folder(spark, tmp_path):
     write_text(tmp_path / "part-0", ["10:20\t2"])
     write_text(tmp_path / "part-1", ["20:10\t2"])
