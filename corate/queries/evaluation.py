@@ -6,6 +6,7 @@ from corate.operators import evaluation
 from corate.operators.matrix import cooccurrence
 from corate.operators.ratings import distinct_ratings, folded, split_at
 from corate.operators.recommender import Recommender
+from corate.operators.replay import scores_as_of
 from corate.queries import inputs
 from corate.queries import sql_parts as sql
 from corate.queries.inputs import HOLDOUT_START, LIST_LENGTH
@@ -149,3 +150,37 @@ SELECT user_id, count(*) AS n_candidates, count(*) FILTER (rounded = 0 AND score
        bool_or(rank = 1 AND rounded_rank = 1) AS same_first
 FROM twice GROUP BY user_id
 """
+
+
+def replay_scores_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each user's first rating of a movie, the score that all earlier ratings gave that movie."""
+    return scores_as_of(inputs.ratings(spark, data_dir))
+
+
+REPLAY_SCORES_AS_OF_SQL = f"""
+WITH {sql.USED},
+timed AS (SELECT * FROM used WHERE rated_at IS NOT NULL),
+firsts AS (SELECT user_id, item_id, min(rated_at) AS first_rated_at FROM timed GROUP BY ALL),
+pairs AS (
+    SELECT a.item_id AS source_id, b.item_id, greatest(a.rated_at, b.rated_at) AS since, count(*) AS n
+    FROM timed a JOIN timed b USING (user_id) GROUP BY ALL
+),
+cells AS (
+    SELECT source_id, item_id, since, sum(n) OVER (PARTITION BY source_id, item_id ORDER BY since) AS n,
+           sum(n) OVER (PARTITION BY item_id ORDER BY since) AS total
+    FROM pairs
+),
+earlier AS (
+    SELECT f.*, t.item_id AS source_id, t.rating
+    FROM firsts f LEFT JOIN timed t ON t.user_id = f.user_id AND t.rated_at < first_rated_at
+),
+sums AS (
+    SELECT user_id, e.item_id, first_rated_at, count(rating) AS n_history,
+           count(DISTINCT c.source_id) AS n_sources, sum(rating * n) AS product
+    FROM earlier e ASOF LEFT JOIN cells c
+        ON c.source_id = e.source_id AND c.item_id = e.item_id AND first_rated_at > since
+    GROUP BY ALL
+)
+SELECT s.* EXCLUDE (product), coalesce(c.total, 0)::BIGINT AS total, product / c.total AS score
+FROM sums s ASOF LEFT JOIN cells c ON c.item_id = s.item_id AND first_rated_at > since
+"""
