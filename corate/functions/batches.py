@@ -78,6 +78,14 @@ def as_lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
 
 
+def best_of_rows(scores: np.ndarray, allowed: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rows and columns of the highest allowed scores, ``counts[i]`` of row ``i``, ties to the earlier column."""
+    rows, columns = np.nonzero(allowed)
+    rank = np.arange(len(rows)) - np.searchsorted(rows, rows)
+    chosen = np.lexsort((-scores[rows, columns], rows))[rank < counts[rows]]
+    return rows[chosen], columns[chosen]
+
+
 def _run_starts(batch: pa.RecordBatch, keys: list[str]) -> list[int]:
     values = np.column_stack([batch[key].to_numpy() for key in keys])
     return [0, *(np.flatnonzero((values[1:] != values[:-1]).any(axis=1)) + 1).tolist()]

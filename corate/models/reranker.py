@@ -81,6 +81,6 @@ def _described_candidates(ratings: DataFrame, n_candidates: int, now: int) -> Da
             )
         )
 
-    lists = Recommender.fit(ratings).top_lists(n_candidates)
-    described = look_up(materialize(lists.join(activity("user"), "user_id")), activity("item"), ["item_id"], ["user_id"])
+    lists = materialize(Recommender.fit(ratings).top_lists(n_candidates).join(activity("user"), "user_id"))
+    described = look_up(lists, activity("item"), ["item_id"], ["user_id"])
     return described.withColumns({name: F.expr(value) for name, value in FEATURES.items()})

@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corate.functions.batches import as_matrix, expose_library
+from corate.functions.batches import as_matrix, best_of_rows, expose_library
 from corate.functions.vectors import dot
 from corate.models.als import fit_factors
 from corate.operators.lists import top_k
@@ -96,10 +96,9 @@ def _best_in_blocks(
         ids, seen = block["item_id"].to_numpy(), lane["watched"].combine_chunks()
         scores = as_matrix(lane["vector"].combine_chunks()) @ as_matrix(block["vector"].combine_chunks()).T
         scores[pc.list_parent_indices(seen).to_numpy(), np.searchsorted(ids, seen.flatten().to_numpy())] = np.nan
-        rows, columns = np.nonzero(scores >= lane["bar"].to_numpy()[:, None])
-        order = np.lexsort((-scores[rows, columns], rows))[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
-        rows, columns = rows[order], columns[order]
-        return pa.table({"user_id": lane["user_id"].take(rows), "item_id": ids[columns], "score": scores[rows, columns]})
+        rows, columns = best_of_rows(scores, scores >= lane["bar"].to_numpy()[:, None], np.full(len(lane), k))
+        found = {"user_id": lane["user_id"].take(rows), "item_id": ids[columns], "score": scores[rows, columns]}
+        return pa.table(found)
 
     expose_library(users.sparkSession)
     n_lanes, tile = ceil(n_users / LANE_USERS), ["block", "lane"]

@@ -40,9 +40,8 @@ def best_audiences(profiles: DataFrame, matrix: DataFrame, k: int) -> DataFrame:
 
 def _contenders(profiles: DataFrame, matrix: DataFrame, totals: DataFrame, hits: list[int], k: int) -> DataFrame:
     def sums(rows: DataFrame) -> DataFrame:
-        grouped = per_candidate(score_terms(rows, matrix, totals))
-        summed = grouped.agg(F.sum("product").alias("product"), F.max("total").alias("total"), is_rated().alias("rated"))
-        return summed.drop("stripe")
+        parts = F.sum("product").alias("product"), F.max("total").alias("total"), is_rated().alias("rated")
+        return per_candidate(score_terms(rows, matrix, totals)).agg(*parts).drop("stripe")
 
     is_hit = F.col("item_id").isin(hits)
     taste = F.array_sort(F.collect_list(F.struct("item_id", "rating"))).alias("taste")

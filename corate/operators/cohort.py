@@ -43,7 +43,9 @@ class Cohort:
         rated = look_up(interactions, history_lengths(interactions), ["user_id"], ["item_id"])
         rows = rated.selectExpr("item_id", "n_rows * length as pairs").union(profiles.selectExpr("item_id", "null"))
         tallies = rows.groupBy("item_id").agg(
-            F.expr("sum(pairs) as total"), F.expr("count(pairs) as raters"), F.expr("count_if(pairs is null) as readers")
+            F.expr("sum(pairs) as total"),
+            F.expr("count(pairs) as raters"),
+            F.expr("count_if(pairs is null) as readers"),
         )
         by_peers = f"if(readers > 0, readers <= {MAX_READERS} and raters <= {MAX_RATERS}, null) as by_peers"
         movies, measured = materialize_measured(

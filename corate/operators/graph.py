@@ -113,7 +113,8 @@ def dense_core(links: DataFrame, min_degree: int = 5) -> DataFrame:
     node, is_thin = ["is_user", "id"], f"degree < {min_degree}"
     ends = links.selectExpr("stack(2, true, user_id, item_id, false, item_id, user_id) as (is_user, id, other)")
     adjacent = BucketedTable(ends, "id")
-    thin_nodes = {"count": f"count_if({is_thin})", "buckets": f"collect_set(if({is_thin}, {adjacent.buckets.sql}, null))"}
+    thin_buckets = f"collect_set(if({is_thin}, {adjacent.buckets.sql}, null))"
+    thin_nodes = {"count": f"count_if({is_thin})", "buckets": thin_buckets}
 
     degrees, thin = materialize_measured(ends.groupBy(*node).agg(F.count("*").alias("degree")), **thin_nodes)
     while thin["count"]:

@@ -39,9 +39,11 @@ def scores_as_of(ratings: DataFrame) -> DataFrame:
                     if(a.at < b.at, low < high, a.item_id < b.item_id), low, high) as (counts, low, high)""",
     )
     raises = raises.where("counts").groupBy(*_COUNTER, "at").agg(F.sum("amount").alias("amount"))
-    for_cells = pairs.where("b.first and a.at < b.at").select(*_COUNTER, "b.at", "user_id", "b.item_id", "a.n", "a.rating", "a.first")
+    asking = pairs.where("b.first and a.at < b.at")
+    for_cells = asking.select(*_COUNTER, "b.at", "user_id", "b.item_id", "a.n", "a.rating", "a.first")
     for_totals = moments.where("first").selectExpr("item_id as low", "item_id as high", "at", *USER_ITEM)
-    rows = for_cells.unionByName(for_totals, True).unionByName(raises, True).fillna(0, ["amount"])
+    rows = for_cells.unionByName(for_totals, allowMissingColumns=True)
+    rows = rows.unionByName(raises, allowMissingColumns=True).fillna(0, ["amount"])
 
     order = ["at", "amount", "user_id"]
     answers = running_totals(materialize(rows), order, per=_COUNTER, value=F.col("amount")).where("amount = 0")

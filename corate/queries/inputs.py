@@ -66,7 +66,8 @@ def text_files(spark: SparkSession, data_dir: str, name: str) -> str:
     lines = lines.selectExpr("line", "line_id", f"max(opens) over {stretch} as first", "file_name as source")
     # Paths sort as text: equal widths put the numbers in order, and complements the negative ones.
     from_line = F.expr("if(first < 0, concat('-', hex(first)), lpad(first, 19, '0'))").alias("from_line")
-    ordered = lines.select(from_line, "source", "line_id", "line").sortWithinPartitions("from_line", "source", "line_id")
+    placed = lines.select(from_line, "source", "line_id", "line")
+    ordered = placed.sortWithinPartitions("from_line", "source", "line_id")
     ordered.drop("line_id").write.partitionBy("from_line", "source").text(folder)
     return LineFeedFiles(f"{folder}/*/*")
 
