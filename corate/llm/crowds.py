@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from corate.llm.shingles import similar
 from corate.operators.skew import look_up
-from corate.sources.scratch import materialize, materialize_counted
+from corate.sources.scratch import counted, materialize
 
 
 class Crowd:
@@ -26,7 +26,7 @@ class Crowd:
     def __init__(self, sets: DataFrame, threshold: Fraction):
         self._threshold = threshold
         members = sets.selectExpr("node", "bigint(size(shingles)) as size", "explode(shingles) as shingle")
-        shared, _ = materialize_counted(members.groupBy("shingle").count().where("count > 1"))
+        shared = counted(members.groupBy("shingle").count().where("count > 1"))
         rest = "bigint(row_number() over (partition by node order by count desc, shingle)) as rest"
         ranked = look_up(members, shared, ["shingle"], ["node"]).selectExpr("shingle", "node", "size", rest)
         leading = materialize(ranked.where(similar(F.col("rest"), F.expr("size + rest"), threshold)))
@@ -34,7 +34,7 @@ class Crowd:
             F.expr("max(struct(rest / size, node, size, rest)) as hub"), F.min("size").alias("smallest")
         )
         fields = (f"hub.{name} as other_{name}" for name in ("node", "size", "rest"))
-        hubs, _ = materialize_counted(hubs.selectExpr("shingle", "smallest", *fields))
+        hubs = counted(hubs.selectExpr("shingle", "smallest", *fields))
         hopeful = similar(F.col("rest"), F.expr("size + smallest"), threshold)
         self._postings = look_up(leading, hubs, ["shingle"], ["node"]).where(hopeful)
 
@@ -52,7 +52,7 @@ class Crowd:
         fields = ["node", "size", "rest", "component"]
         # Of two sets in different components, at least one is not in that of the hub.
         apart = rows.where("component != coalesce(of_hub, other_node)")
-        apart, _ = materialize_counted(apart.selectExpr("shingle", *(f"{n} as other_{n}" for n in fields)))
+        apart = counted(apart.selectExpr("shingle", *(f"{n} as other_{n}" for n in fields)))
         met = look_up(rows.select("shingle", *fields), apart, ["shingle"], ["node"])
         possible = met.where(self._may_link() & F.expr("component != other_component"))
         return possible.selectExpr("least(node, other_node) as a", "greatest(node, other_node) as b").distinct()

@@ -22,7 +22,7 @@ from corate.llm.texts import slices
 from corate.operators.connectivity import connected_components
 from corate.operators.ranking import top_per_group
 from corate.operators.skew import look_up
-from corate.sources.scratch import materialize, materialize_counted, materialize_result
+from corate.sources.scratch import counted, materialize, materialize_counted, materialize_result
 
 # In a crowd, a node first tries this many of its neighbours with the longest common prefix.
 CLOSEST_NEIGHBOURS = 2
@@ -120,9 +120,9 @@ def _groups(sketches: DataFrame, nodes: DataFrame, components: DataFrame) -> Dat
     placed = materialize(placed)
     leaders = placed.groupBy("component").agg(F.min("first").alias("leader"), F.sum("copies").alias("size"))
     leaders = leaders.where("size > 1").select("component", "leader.doc_id", "leader.text_hash")
-    leaders, _ = materialize_counted(leaders.toDF("component", "leader_id", "leader_hash"))
+    leaders = counted(leaders.toDF("component", "leader_id", "leader_hash"))
     led = look_up(placed, leaders, ["component"], ["node"]).select("digest", "leader_id", "leader_hash")
-    rows = look_up(sketches.drop("head", "tail"), materialize_counted(led)[0], ["digest"], ["node"], "left")
+    rows = look_up(sketches.drop("head", "tail"), counted(led), ["digest"], ["node"], "left")
     return rows.selectExpr(
         "doc_id",
         "n_shingles",

@@ -19,6 +19,7 @@ from corate.operators.connectivity import connected_components
 from corate.operators.ranking import top_per_group
 from corate.operators.skew import look_up
 from corate.sources.scratch import (
+    counted,
     materialize,
     materialize_counted,
     materialize_measured,
@@ -136,13 +137,13 @@ class Descent:
             wanted.alias("wanted"),
             F.bool_or("new").alias("changed"),
         )
-        probes, _ = materialize_counted(probes.where("changed").select("pool", "node", "wanted"))
+        probes = counted(probes.where("changed").select("pool", "node", "wanted"))
 
         def step(reached: DataFrame) -> DataFrame:
             onward = look_up(graph.select("node", "other"), reached, ["node"], ["other"])
             return onward.selectExpr("pool", "other as node").distinct()
 
-        targets = step(materialize_counted(step(probes))[0])
+        targets = step(counted(step(probes)))
         return materialize(probes.union(targets.withColumn("wanted", F.lit(0))))
 
 
@@ -163,7 +164,7 @@ def _both_ways(entries: DataFrame) -> DataFrame:
 
 
 def _groups(vectors: DataFrame, points: DataFrame, links: DataFrame) -> DataFrame:
-    repeated, _ = materialize_counted(points.where("copies > 1").selectExpr("node as other", "copies"))
+    repeated = counted(points.where("copies > 1").selectExpr("node as other", "copies"))
     reached = look_up(links, repeated, ["other"], ["node"], "left").groupBy("node")
     placed = (
         points.join(reached.agg(F.expr("sum(coalesce(copies, 1)) as n_reached")), "node", "left")
@@ -172,7 +173,7 @@ def _groups(vectors: DataFrame, points: DataFrame, links: DataFrame) -> DataFram
             "digest", "copies - 1 + coalesce(n_reached, 0) as n_links", "coalesce(component, node) as lowest"
         )
     )
-    placed, _ = materialize_counted(placed.where("n_links > 0"))
+    placed = counted(placed.where("n_links > 0"))
     return look_up(vectors.select("vec_id", "digest"), placed, ["digest"], ["vec_id"], "left").selectExpr(
         "vec_id",
         "coalesce(n_links, 0) as n_links",

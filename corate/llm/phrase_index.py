@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from corate.llm.selection import identified
 from corate.operators.skew import look_up
-from corate.sources.scratch import materialize, materialize_counted
+from corate.sources.scratch import counted, materialize
 from corate.sources.tables import write_table
 
 # A word is a run of ASCII letters, ASCII digits and characters outside ASCII.
@@ -90,14 +90,14 @@ class PhraseIndex:
         rows = self.postings.select("term", "doc", "position")
         for key, named in (("doc", docs), ("term", terms)):
             if named is not None:
-                keys, _ = materialize_counted(named.select(key).distinct())
+                keys = counted(named.select(key).distinct())
                 rows = look_up(rows, keys, [key], ["doc", "position"], "left_semi")
         return rows
 
     def _by_rarity(self, phrases: DataFrame) -> DataFrame:
         """The terms of the phrases whose words all occur, with ``rarity`` 1 for the rarest."""
         terms = phrases.selectExpr("phrase", "size(terms) as length", "posexplode(terms) as (offset, term)")
-        counts, _ = materialize_counted(self._lists(terms).groupBy("term").count())
+        counts = counted(self._lists(terms).groupBy("term").count())
         ranked = look_up(terms, counts, ["term"], ["phrase"], "left").selectExpr(
             *terms.columns,
             "row_number() over (partition by phrase order by count, offset) as rarity",

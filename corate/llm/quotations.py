@@ -10,13 +10,7 @@ from pyspark.sql import functions as F
 
 from corate.operators.ranking import number_rows
 from corate.operators.skew import look_up
-from corate.sources.scratch import (
-    materialize,
-    materialize_counted,
-    materialize_measured,
-    materialize_result,
-    release,
-)
+from corate.sources.scratch import counted, materialize, materialize_measured, materialize_result, release
 
 # The uses of a passage are searched in stretches of this many messages, so none makes a hot group.
 STRETCH_MESSAGES = 4096
@@ -153,6 +147,6 @@ def _ancestry(parents: DataFrame) -> DataFrame:
 def _positions(places: DataFrame) -> DataFrame:
     """Numbering all messages at once spreads a conversation of any size over the tasks."""
     numbered = materialize(number_rows(places, ["conversation", "depth", "n"], "position"))
-    openings, _ = materialize_counted(numbered.where("depth = 0").selectExpr("conversation", "position as first"))
+    openings = counted(numbered.where("depth = 0").selectExpr("conversation", "position as first"))
     placed = look_up(numbered, openings, ["conversation"], ["n"])
     return placed.withColumn("position", F.expr("position - first")).drop("first")

@@ -35,7 +35,7 @@ from corate.llm.selection import IDENTITY, identified
 from corate.llm.texts import bounds_of, flatten, slices
 from corate.llm.tokens import id_column, vocabulary_size, worker_encoder
 from corate.operators.skew import look_up
-from corate.sources.files import locate, refuse_existing
+from corate.sources.files import make_folder, qualified, refuse_existing
 from corate.sources.scratch import materialize, materialize_counted, scratch_scope
 
 RECORD = np.dtype([("fingerprint", "<u8"), ("offset", "<i8"), ("n_tokens", "<u4"), ("shard", "<i4")])
@@ -53,9 +53,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -
     """
     spark = docs.sparkSession
     refuse_existing(spark, path)
-    system, location = locate(spark, path)
-    system.mkdirs(location)
-    folder = system.makeQualified(location).toString()
+    folder = qualified(spark, path)
+    make_folder(spark, folder)
     id_type = "<u2" if max(vocabulary_size(tokenizer) - 1, end_id) < 1 << 16 else "<u4"
 
     with scratch_scope(spark):

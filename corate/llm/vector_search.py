@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corate.functions.batches import Batches, Columns, map_batches, runs
+from corate.functions.batches import Batches, Columns, as_matrix, best_of_rows, map_batches, runs
 from corate.operators.skew import KeySplit, look_up, share_of, spread
 from corate.sources.scratch import materialize_measured
 
@@ -90,11 +90,11 @@ def pool_neighbours(members: DataFrame, points: DataFrame, floor: float) -> Data
         rows = rows.withColumn(side, F.explode(blocks)).drop(f"n_{side}")
     tile = ["pool", "probes", "targets"]
     tiles = spread(rows, *tile, work=split.n_rows + (measured["work"] or 0) / COMPARISONS_PER_ROW)
-    return map_batches(tiles.sortWithinPartitions(*tile), compare, _NEIGHBOURS)
+    return map_batches(tiles.sortWithinPartitions(*tile, "node"), compare, _NEIGHBOURS)
 
 
 def _unit_vectors(rows: pa.RecordBatch) -> np.ndarray:
-    vectors = rows["vector"].flatten().to_numpy().reshape(len(rows), -1).astype(float)
+    vectors = as_matrix(rows["vector"]).astype(float)
     # Scaling by the largest component first keeps the squares within range.
     vectors /= np.abs(vectors).max(axis=1, keepdims=True)
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
@@ -103,9 +103,5 @@ def _unit_vectors(rows: pa.RecordBatch) -> np.ndarray:
 def _nearest(
     probes: np.ndarray, targets: np.ndarray, cosines: np.ndarray, wanted: np.ndarray, floor: float
 ) -> Columns:
-    rows, columns = np.nonzero((cosines >= floor) & (probes[:, None] != targets))
-    order = np.lexsort((targets[columns], -cosines[rows, columns], rows))
-    rank = np.arange(len(rows)) - np.searchsorted(rows, rows)
-    chosen = order[rank < wanted[rows]]
-    rows, columns = rows[chosen], columns[chosen]
+    rows, columns = best_of_rows(cosines, (cosines >= floor) & (probes[:, None] != targets), wanted)
     return {"node": probes[rows], "other": targets[columns], "cosine": cosines[rows, columns]}

@@ -60,7 +60,7 @@ def test_hits_items_and_near_matches(spark):
         (24, 6, 4, 1, ["11"], True, 0),
         (25, 50_012, 12, 2, ["10", "9"], True, 0),
     ]
-    assert rows_of(found.where("not doc_id >= 20 or doc_id is null").where("not contaminated"), "doc_id", "n_words") == [
+    assert rows_of(found.where("coalesce(doc_id, 0) < 20 and not contaminated"), "doc_id", "n_words") == [
         *[(None, 0), (None, 30), (-7, 4), (1, 0), (2, 0), (3, 0)],
         *[(5, 30), (5, 30), (5, 30), (8, 60_000)],
     ]

@@ -80,7 +80,8 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
 
 def test_a_crowded_head_is_paired_by_deeper_prefixes_and_not_in_full(spark):
     tails = np.random.default_rng(0).permutation(np.repeat(np.arange(100), 3) << 56)
-    nodes = spark.createDataFrame([(node, [1], [int(tail)]) for node, tail in enumerate(tails)], ["node", "head", "tail"])
+    readings = [(node, [1], [int(tail)]) for node, tail in enumerate(tails)]
+    nodes = spark.createDataFrame(readings, ["node", "head", "tail"])
     pairs = rows_of(lsh_forest.neighbours(nodes).where("a != b"), "a", "b", "crowded")
     assert {(a, b, True) for a, b in combinations(range(300), 2) if tails[a] == tails[b]} <= set(pairs)
     assert len(pairs) < 400

@@ -22,8 +22,8 @@ def test_matches_sql(spark, medium_dir, query):
 
 def test_the_shards_hold_every_text(spark, small_dir):
     docs = rows_of(queries.corpus_table(spark, small_dir, "documents"), "doc_id", "text")
-    digests = queries.shard_digests(spark, small_dir)
-    assert rows_of(digests, "doc_id", "size", "text_crc32") == [(i, len(t.encode()) + 16, crc32(t.encode())) for i, t in docs]
+    expected = [(doc_id, len(text.encode()) + 16, crc32(text.encode())) for doc_id, text in docs]
+    assert rows_of(queries.shard_digests(spark, small_dir), "doc_id", "size", "text_crc32") == expected
 
 
 def test_empty_tables_give_empty_results(spark, small_dir, tmp_path):

@@ -42,7 +42,8 @@ def test_a_common_passage_leads_to_its_latest_earlier_author_within_the_scope(sp
 def test_a_long_chain_is_one_conversation(spark, tiny_limits):
     messages = [(n, 0, "user", f"> Step {n - 1}.\nStep {n}.") for n in range(12)]
     threaded = thread_messages(docs_frame(spark, messages, SCHEMA))
-    assert rows_of(threaded, "conversation", "position", "depth", "text") == [(1, n, n, f"Step {n}.") for n in range(12)]
+    expected = [(1, n, n, f"Step {n}.") for n in range(12)]
+    assert rows_of(threaded, "conversation", "position", "depth", "text") == expected
 
 
 def test_odd_messages(spark):

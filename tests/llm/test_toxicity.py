@@ -42,7 +42,8 @@ def test_the_dictionaries_hold_what_sets_the_classes_apart(model):
 
 
 def test_rude_words_are_found_in_any_case_and_at_the_very_end(spark, model):
-    docs = [(1, rude(901, 80)), (2, rude(902, 80).upper()), (3, f"{prose(3, 30_000)} {rude(903, 9)}"), (4, prose(904, 80))]
+    long_text = f"{prose(3, 30_000)} {rude(903, 9)}"
+    docs = [(1, rude(901, 80)), (2, rude(902, 80).upper()), (3, long_text), (4, prose(904, 80))]
     assert rows_of(model.score(docs_frame(spark, docs)), "doc_id", "predicted") == [(1, 1), (2, 1), (3, 1), (4, 0)]
 
 
