@@ -3,7 +3,7 @@
 *Documents* are rows with a ``doc_id`` and a ``text``. Unless an operator says otherwise:
 
 * Each row is a document of its own and gets its own result, also if its id is null or repeated.
-  Results carry ``doc_id`` and ``text_hash``, by which ``selection.without`` finds the rows again.
+  Where a result carries a ``text_hash`` beside the id, ``selection.without`` finds its rows again.
 * A null text counts as an empty one, and a text of any length is read to its end.
 * Other columns are not read, so their names cannot clash with those of a result.
 * An empty table gives an empty result.

@@ -5,7 +5,6 @@ number of bytes that the toxic one saves. A logistic curve, calibrated on exampl
 dictionaries have not seen, turns the windows that reach each threshold of gain into a probability.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import accumulate, cycle
 
@@ -13,15 +12,16 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corate.functions.batches import Batches, Columns, map_batches
+from corate.functions.batches import expose_library
 from corate.llm.dictionaries import Dictionaries, Examples
 from corate.llm.selection import IDENTITY, identified
 from corate.llm.texts import cut, flatten, slices, translate
 from corate.sources.scratch import materialize, materialize_measured, scratch_scope
 
+TOXIC_FROM = 0.5
 WINDOW_BYTES = 56
 WINDOW_STEP = 44
 GAIN_THRESHOLDS = np.array([1, 2, 3, 4])
@@ -71,21 +71,28 @@ class ToxicityModel:
         return cls(examples.train(np.ones(len(texts), bool)), weights)
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """``doc_id, score, predicted, text_hash``. Only the text enters the score, which is 0 to 1.
+        """``doc_id, score, predicted`` for each row. Only the text enters the score, which is 0 to 1.
 
         ``predicted`` is 1 from a score of one half. A null or empty text scores 0.
         """
+        scored = docs.select("doc_id", self._score_of_text(docs).alias("score"))
+        return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
 
-        def rate(batches: Batches) -> Iterator[Columns]:
-            meter = _Meter(self.dictionaries)
-            for batch in slices(batches):
-                texts = _normalised(batch["text"]).cast(pa.large_binary()).to_pylist()
-                score = _sigmoid(np.array([_features(meter.gains(text)) for text in texts]) @ self.weights)
-                score[pc.binary_length(batch["text"]).to_numpy() == 0] = 0
-                yield {name: batch[name] for name in IDENTITY} | {"score": score}
+    def drop_toxic(self, docs: DataFrame) -> DataFrame:
+        """The rows of ``docs`` that are not predicted to be toxic. Nothing is shuffled."""
+        return docs.where(self._score_of_text(docs) < TOXIC_FROM)
 
-        scored = map_batches(_valid(docs), rate, "doc_id long, text_hash long, score double")
-        return scored.selectExpr("doc_id", "score", "int(score >= 0.5) as predicted", "text_hash")
+    def _score_of_text(self, docs: DataFrame) -> Column:
+        @F.arrow_udf("double")
+        def toxicity(texts: pa.Array) -> pa.Array:
+            meter, logits = _Meter(self.dictionaries), []
+            for batch in slices([pa.record_batch({"text": texts})]):
+                normalised = _normalised(batch["text"]).cast(pa.large_binary()).to_pylist()
+                logits += [_features(meter.gains(text)) @ self.weights for text in normalised]
+            return pa.array(_sigmoid(np.array(logits)) * (pc.binary_length(texts).to_numpy() > 0))
+
+        expose_library(docs.sparkSession)
+        return toxicity(_valid_text())
 
 
 class _Meter:
@@ -103,8 +110,11 @@ class _Meter:
 
 
 def _features(gains: np.ndarray) -> np.ndarray:
-    """The length of a text and, per threshold, the number, share and densest run of windows that reach it."""
-    so_far = np.cumsum(gains[:, None] >= GAIN_THRESHOLDS, axis=0)
+    """The length of a text and, per threshold, the number, share and densest run of windows that reach it.
+
+    A window that gains several times the threshold counts several times.
+    """
+    so_far = np.cumsum(np.maximum(gains, 0)[:, None] // GAIN_THRESHOLDS, axis=0)
     in_stretch = so_far.copy()
     in_stretch[STRETCH_WINDOWS:] -= so_far[:-STRETCH_WINDOWS]
     counts, densest = so_far[-1], in_stretch.max(axis=0)
@@ -141,8 +151,8 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters)
 
 
-def _valid(docs: DataFrame) -> DataFrame:
-    return identified(docs).withColumn("text", F.make_valid_utf8("text"))
+def _valid_text() -> Column:
+    return F.make_valid_utf8(F.coalesce("text", F.lit("")))
 
 
 def _normalised(texts: pa.Array) -> pa.Array:
@@ -168,7 +178,8 @@ def _draw(docs: DataFrame, labels: DataFrame, max_examples: int, max_bytes: int)
         return rows.where(F.col("toxic") == label).orderBy("turn", *ties).limit(count)
 
     drawn = first(known, 0, max_examples).union(first(known, 1, max_examples))
-    examples = materialize(_valid(docs).join(F.broadcast(drawn), "doc_id").dropDuplicates(IDENTITY))
+    examples = identified(docs).join(F.broadcast(drawn), "doc_id").dropDuplicates(IDENTITY)
+    examples = materialize(examples.withColumn("text", _valid_text()))
     lengths = examples.select("toxic", "turn", "text_hash", F.octet_length("text").alias("length"))
     chosen = []
     for label in (0, 1):

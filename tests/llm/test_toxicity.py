@@ -45,6 +45,7 @@ def test_rude_words_are_found_in_any_case_and_at_the_very_end(spark, model):
     long_text = f"{prose(3, 30_000)} {rude(903, 9)}"
     docs = [(1, rude(901, 80)), (2, rude(902, 80).upper()), (3, long_text), (4, prose(904, 80))]
     assert rows_of(model.score(docs_frame(spark, docs)), "doc_id", "predicted") == [(1, 1), (2, 1), (3, 1), (4, 0)]
+    assert rows_of(model.drop_toxic(docs_frame(spark, docs))) == rows_of(docs_frame(spark, docs[3:]))
 
 
 def test_every_odd_row_gets_a_low_score(spark, model):
