@@ -88,7 +88,7 @@ class PhraseIndex:
     def _lists(self, terms: DataFrame, docs: DataFrame | None = None) -> DataFrame:
         """The postings of some terms, in some documents or in all."""
         rows = self.postings.select("term", "doc", "position")
-        for key, named in (("doc", docs), ("term", terms)):
+        for key, named in (("term", terms), ("doc", docs)):
             if named is not None:
                 keys = counted(named.select(key).distinct())
                 rows = look_up(rows, keys, [key], ["doc", "position"], "left_semi")

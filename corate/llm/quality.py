@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from corate.llm.kneser_ney import KneserNey
 from corate.llm.selection import identified
 from corate.operators.skew import look_up
-from corate.sources.scratch import materialize, materialize_result
+from corate.sources.scratch import counted, materialize, materialize_result
 
 # One in this many trusted texts is kept out of the model, to show what unseen good text scores.
 CALIBRATION_STRIDE = 5
@@ -31,14 +31,14 @@ def classify_quality(
     """
 
     def job() -> DataFrame:
-        marks = materialize(trusted.select("doc_id", F.lit(True).alias("trusted")).distinct())
-        rows = look_up(identified(docs, "lang"), marks, ["doc_id"], ["text_hash"], "left")
+        rows, marks = identified(docs, "lang"), counted(trusted.selectExpr("doc_id", "true as trusted").distinct())
         # The text decides, so that its copies are never on both sides.
         held_out = F.pmod("text_hash", F.lit(CALIBRATION_STRIDE)) == 0
-        usable = F.expr("trusted <=> true and text != ''")
-        model = KneserNey.fit(rows.where(usable & ~held_out), order)
-        scores = model.perplexities(rows.withColumn("calibrates", usable & held_out).drop("trusted"))
-        return _judge(materialize(scores), quantile, tolerance)
+        training = look_up(rows.where(~held_out).where("text != ''"), marks, ["doc_id"], ["text_hash"])
+        scores = materialize(KneserNey.fit(training, order).perplexities(rows))
+        scores = look_up(scores, marks, ["doc_id"], ["text_hash"], "left")
+        calibrates = held_out & F.expr("trusted is true and n_symbols > 1")
+        return _judge(scores.withColumn("calibrates", calibrates), quantile, tolerance)
 
     return materialize_result(docs.sparkSession, job)
 
@@ -56,7 +56,7 @@ def _judge(scores: DataFrame, quantile: float, tolerance: float) -> DataFrame:
     return judged.selectExpr("doc_id", "lang", "n_symbols", "perplexity", "threshold", kept, "text_hash")
 
 
-def _quantile(counted: Column, share: float) -> Column:
+def _quantile(included: Column, share: float) -> Column:
     """Rounding the logarithm up to thousandths leaves a histogram of bounded size to aggregate."""
-    steps = F.when(counted, F.ceil(1000 * F.log("perplexity")))
+    steps = F.when(included, F.ceil(1000 * F.log("perplexity")))
     return F.exp(F.percentile(steps, share) / 1000)
