@@ -20,8 +20,7 @@ from corate.sources.scratch import materialize_result, release
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that the compression classifier does not take for toxic."""
-    model = ToxicityModel.fit(docs, queries.training_labels(spark, sf_dir))
-    return without(docs, model.score(docs).where("predicted = 1"))
+    return ToxicityModel.fit(docs, queries.training_labels(spark, sf_dir)).drop_toxic(docs)
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
