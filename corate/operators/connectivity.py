@@ -62,13 +62,14 @@ def _stars(edges: DataFrame) -> DataFrame:
     def shrink(batches: Batches) -> Iterator[Columns]:
         for batch in gathered(batches, at_once):
             nodes, ends = np.unique(np.concatenate([batch["a"], batch["b"]]), return_inverse=True)
-            roots = nodes[_roots(len(nodes), *np.split(ends, 2))]
+            roots = nodes[lowest_reachable(len(nodes), *np.split(ends, 2))]
             yield {"node": nodes[roots != nodes], "component": roots[roots != nodes]}
 
     return map_batches(edges.toDF("a", "b"), shrink, "node long, component long")
 
 
-def _roots(n_nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+def lowest_reachable(n_nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For the nodes 0 to ``n_nodes - 1`` of a graph in memory, the lowest one in each one's component."""
     parent = np.arange(n_nodes)
     while (apart := a != b).any():
         a, b = a[apart], b[apart]
