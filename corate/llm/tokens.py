@@ -5,8 +5,12 @@ where the tokenizer would cut them anyway, and each worker encodes a part only w
 """
 
 import os
+import re
 from array import array
+from bisect import bisect_right
+from collections.abc import Iterator
 from functools import lru_cache
+from itertools import accumulate, batched, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -20,10 +24,12 @@ ID_TYPE = np.dtype("<u4")
 # A worker remembers the ids of this many parts, each of at most so many bytes.
 REMEMBERED_PARTS = 690_000
 LONGEST_REMEMBERED = 48
+WORDS_PER_CALL = 48
 
 _LETTERS_AND_DIGITS = bytes(value for value in range(128) if chr(value).isalnum())
 # Bytes that may begin white space in UTF-8, or the name of a special token.
 _UNSAFE_STARTS = bytes(range(0x21)) + b"\xc2\xe1\xe2\xe3<"
+_WORD = re.compile(rb"[ \n][^%b].{0,%d}" % (re.escape(_UNSAFE_STARTS), LONGEST_REMEMBERED), re.DOTALL)
 # Holds every kind of cut. A tokenizer that encodes it differently in parts gets whole texts.
 _PROBE = "It's 3.14, e.g. of the  www.example.com,\n\nor 1,000 cafés.\n Next \nline\t of it...\nEnd "
 
@@ -46,9 +52,10 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._known: dict[bytes, bytes] = {}
-        data, bounds = flatten(pa.array([_PROBE]))
-        in_parts = self._run(cut(data, _part_bounds(data, bounds)).to_pylist())
-        self._may_cut = [b"".join(in_parts)] == self._run([_PROBE.encode()])
+        self._may_cut = True
+        whole = self._tokenizer.encode(_PROBE, add_special_tokens=False).ids
+        self._may_cut = self.encode(pa.array([_PROBE]), 0)[0][:-1].tolist() == whole
+        self._known.clear()
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end_id``, and the bounds of the texts among them."""
@@ -67,21 +74,27 @@ class Encoder:
         # Frequent parts are met early, so the latest entries make room.
         for _ in range(min(len(self._known), len(self._known) + len(missing) - REMEMBERED_PARTS)):
             self._known.popitem()
-        for index, ids in zip(missing, self._run([parts[index] for index in missing]), strict=True):
-            encoded[index] = ids
-            if len(parts[index]) <= LONGEST_REMEMBERED:
-                self._known[parts[index]] = ids
+        learned = dict(self._run([parts[index] for index in missing]))
+        self._known.update(entry for entry in learned.items() if len(entry[0]) <= LONGEST_REMEMBERED)
+        for index in missing:
+            encoded[index] = learned[parts[index]]
         return encoded
 
-    def _run(self, parts: list[bytes], at_once: int = 512) -> list[bytes]:
-        return [
-            array("I", encoding.ids).tobytes()
-            for start in range(0, len(parts), at_once)
-            for encoding in self._tokenizer.encode_batch_fast(
-                [part.decode(errors="replace") for part in parts[start : start + at_once]],
-                add_special_tokens=False,
-            )
-        ]
+    def _run(self, parts: list[bytes]) -> Iterator[tuple[bytes, bytes]]:
+        """Each part with its ids. One that begins with a cut may follow any other, in the same call."""
+        words = []
+        for part in parts:
+            if self._may_cut and _WORD.fullmatch(part):
+                words.append(part)
+            else:
+                (alone,) = self._tokenizer.encode_batch_fast([part.decode(errors="replace")], add_special_tokens=False)
+                yield part, array("I", alone.ids).tobytes()
+        for group in batched(words, WORDS_PER_CALL):
+            texts = [word.decode(errors="replace") for word in group]
+            encoding = self._tokenizer.encode("".join(texts), add_special_tokens=False)
+            ids, ends = array("I", encoding.ids), [end for _, end in encoding.offsets]
+            cuts = [0, *(bisect_right(ends, end) for end in accumulate(map(len, texts)))]
+            yield from zip(group, [ids[first:end].tobytes() for first, end in pairwise(cuts)])
 
 
 @lru_cache(maxsize=1)
