@@ -19,7 +19,7 @@ from corate.llm.selection import identified
 from corate.llm.texts import bounds_of, slices
 from corate.llm.tokens import id_column, worker_encoder
 from corate.operators.ranking import number_rows
-from corate.operators.skew import sized, spread
+from corate.operators.skew import spread
 from corate.sources.scratch import materialize_measured, release
 
 # One row per partition, with an element for each of its pieces in every array.
@@ -88,7 +88,7 @@ def pack(pieces: DataFrame, capacity: int, partition_size: int = 16_384) -> Data
 
     places = partitions.selectExpr(*added[2:], "inline(arrays_zip(item, bin, offset))")
     places = places.withColumn("sequence_id", F.expr("shiftleft(part, 32) + bin")).select("item", *added)
-    return rows.join(sized(places, n_pieces * len(places.columns)), "item").select("row.*", *added)
+    return rows.join(places.hint("merge"), "item").select("row.*", *added)
 
 
 def sequences(packed: DataFrame) -> DataFrame:
