@@ -23,6 +23,7 @@ from corate.operators.lists import attach_titles, exclude_seen, filter_min_score
 from corate.operators.matrix import cooccurrence, history_cooccurrence, one_row_per_cell, side_by_side
 from corate.operators.ratings import distinct_ratings, folded, user_histories
 from corate.operators.scoring import score_terms, sum_scores
+from corate.plans.concurrency import concurrently
 from corate.sources import files, text
 from corate.sources.scratch import materialize
 
@@ -63,9 +64,12 @@ def scores_stage(
 ) -> DataFrame:
     """Multiply rating files by a saved matrix. Rated movies are scored too."""
     quarantine = _claim(spark, output, strict)
-    cells = text.read_cooccurrence(spark, matrix, quarantine("matrix"))
-    rows = text.read_ratings(spark, ratings, quarantine("ratings"))
-    return _write_scores(distinct_ratings(rows), cells, output, rounded).drop("rated")
+    cells, profiles = concurrently(
+        spark,
+        lambda: text.read_cooccurrence(spark, matrix, quarantine("matrix")),
+        lambda: distinct_ratings(text.read_ratings(spark, ratings, quarantine("ratings"))),
+    )
+    return _write_scores(profiles, cells, output, rounded).drop("rated")
 
 
 def results_stage(
@@ -86,12 +90,13 @@ def results_stage(
     """
     quarantine = _claim(spark, output, strict)
     read_scores = text.read_scores if min_score is None and k is None else text.read_final_scores
-    unseen = exclude_seen(
-        read_scores(spark, scores, quarantine("scores")),
-        text.read_ratings(spark, seen, quarantine("seen")),
+    saved, known, names = concurrently(
+        spark,
+        lambda: read_scores(spark, scores, quarantine("scores")),
+        lambda: text.read_ratings(spark, seen, quarantine("seen")),
+        lambda: text.read_titles(spark, titles, quarantine("titles")),
     )
-    names = text.read_titles(spark, titles, quarantine("titles"))
-    return _write_results(unseen, names, output, min_score, k).drop("line_id")
+    return _write_results(materialize(exclude_seen(saved, known)), names, output, min_score, k).drop("line_id")
 
 
 def extend_matrix(
@@ -102,10 +107,12 @@ def extend_matrix(
     The returned cells also show the two parts, ``n_saved`` and ``n_added``.
     """
     quarantine = _claim(spark, output, strict)
-    parts = side_by_side(
-        n_saved=one_row_per_cell(text.read_cooccurrence(spark, matrix, quarantine("matrix"))),
-        n_added=history_cooccurrence(text.read_histories(spark, histories, quarantine("histories"))),
+    cells, lines = concurrently(
+        spark,
+        lambda: text.read_cooccurrence(spark, matrix, quarantine("matrix")),
+        lambda: text.read_histories(spark, histories, quarantine("histories")),
     )
+    parts = side_by_side(n_saved=one_row_per_cell(cells), n_added=history_cooccurrence(lines))
     return _write_matrix(parts.withColumn("n", F.col("n_saved") + F.col("n_added")), output)
 
 
@@ -250,7 +257,8 @@ def _write_results(
     if min_score is not None:
         scores = filter_min_score(scores, min_score)
     if k is not None:
-        scores = top_k(scores, k)
-    results = materialize(attach_titles(scores, titles))
+        scores = materialize(top_k(scores, k))
+    # The scores are stored and only gain a title, so the largest table is not stored a second time.
+    results = attach_titles(scores, materialize(titles))
     text.write_recommendations(results, output)
     return results

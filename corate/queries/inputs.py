@@ -1,12 +1,14 @@
 """What the queries share: their inputs from a data folder and a place for their outputs."""
 
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corate.operators.ratings import usable_ratings, user_item_links
 from corate.operators.recommender import Recommender
+from corate.plans.concurrency import concurrently
 from corate.sources import formats
 from corate.sources.quarantine import separate
 from corate.sources.scratch import scratch_path
@@ -72,6 +74,11 @@ def text_files(spark: SparkSession, data_dir: str, name: str) -> str:
     return LineFeedFiles(f"{folder}/*/*")
 
 
+def all_text_files(spark: SparkSession, data_dir: str, *names: str) -> list[str]:
+    """``text_files`` for several tables at once."""
+    return concurrently(spark, *(partial(text_files, spark, data_dir, name) for name in names))
+
+
 def output_folder(spark: SparkSession, output: str | None) -> str:
     """Where a query writes: the given folder, or scratch space that ends with the application."""
     return output or scratch_path(spark, "output")

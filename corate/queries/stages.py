@@ -5,14 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from corate.operators.lists import ranked
 from corate.plans import chain
 from corate.queries import sql_parts as sql
-from corate.queries.inputs import LIST_LENGTH, MIN_SCORE, output_folder, text_files
+from corate.queries.inputs import LIST_LENGTH, MIN_SCORE, all_text_files, output_folder, text_files
 
 
 def recommend_end_to_end(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """From rating and title files to a rounded, titled score for each movie a user has not rated."""
     folder = output_folder(spark, output)
-    ratings = text_files(spark, data_dir, "rating_lines")
-    titles = text_files(spark, data_dir, "title_lines")
+    ratings, titles = all_text_files(spark, data_dir, "rating_lines", "title_lines")
     run = chain.run_chain(spark, ratings, ratings, titles, f"{folder}/stages", f"{folder}/results")
     return run.tables["results"]
 
@@ -26,11 +25,9 @@ SELECT user_id, item_id, title, rounded AS score FROM candidates LEFT JOIN title
 def run_chain_with_saved_matrix(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The whole chain, which writes a fresh matrix but scores with the one that was saved earlier."""
     folder = output_folder(spark, output)
-    ratings = text_files(spark, data_dir, "rating_lines")
-    titles = text_files(spark, data_dir, "title_lines")
+    ratings, titles, matrix = all_text_files(spark, data_dir, "rating_lines", "title_lines", "matrix_lines")
     paths = (ratings, ratings, titles, f"{folder}/stages", f"{folder}/results")
-    run = chain.run_chain(spark, *paths, saved_matrix=text_files(spark, data_dir, "matrix_lines"))
-    return run.tables["results"]
+    return chain.run_chain(spark, *paths, saved_matrix=matrix).tables["results"]
 
 
 RUN_CHAIN_WITH_SAVED_MATRIX_SQL = f"""
@@ -69,8 +66,7 @@ def score_with_saved_matrix(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Stage three alone: rounded scores from rating files and a matrix exactly as it was saved."""
-    matrix = text_files(spark, data_dir, "matrix_lines")
-    ratings = text_files(spark, data_dir, "rating_lines")
+    matrix, ratings = all_text_files(spark, data_dir, "matrix_lines", "rating_lines")
     return chain.scores_stage(spark, matrix, ratings, f"{output_folder(spark, output)}/scores")
 
 
@@ -82,9 +78,7 @@ SELECT user_id, item_id, rounded AS score FROM scores
 
 def list_unseen_titles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stage four alone: the saved score lines for movies not yet seen, with their titles."""
-    seen = text_files(spark, data_dir, "rating_lines")
-    titles = text_files(spark, data_dir, "title_lines")
-    scores = text_files(spark, data_dir, "score_lines")
+    seen, titles, scores = all_text_files(spark, data_dir, "rating_lines", "title_lines", "score_lines")
     return chain.results_stage(spark, seen, titles, scores, f"{output_folder(spark, output)}/results")
 
 
@@ -98,7 +92,7 @@ FROM saved_scores ANTI JOIN rated USING (user_id, item_id) LEFT JOIN titles USIN
 def shortlist_final_scores(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Two titled shortlists of unseen movies by final saved score: the best ten, and all from 2 up."""
     folder = output_folder(spark, output)
-    paths = [text_files(spark, data_dir, name) for name in ("rating_lines", "title_lines", "score_lines")]
+    paths = all_text_files(spark, data_dir, "rating_lines", "title_lines", "score_lines")
     top = chain.results_stage(spark, *paths, f"{folder}/top", k=LIST_LENGTH)
     confident = chain.results_stage(spark, *paths, f"{folder}/min_score", min_score=MIN_SCORE)
     # Whatever beats a score above the minimum is above it too, so these are the ranks among all.
@@ -123,8 +117,7 @@ def add_histories_to_saved_matrix(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Add the pairs of archived histories to a saved matrix, and save the sum beside it."""
-    matrix = text_files(spark, data_dir, "matrix_lines")
-    histories = text_files(spark, data_dir, "history_lines")
+    matrix, histories = all_text_files(spark, data_dir, "matrix_lines", "history_lines")
     return chain.extend_matrix(spark, matrix, histories, f"{output_folder(spark, output)}/matrix")
 
 

@@ -10,6 +10,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
+from threading import Lock
 from typing import Any
 from uuid import uuid4
 from weakref import WeakKeyDictionary
@@ -21,6 +22,7 @@ from corate.sources.files import locate
 from corate.sources.tables import write_table
 
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+_choosing_folder = Lock()
 # Where this application wrote each of its scratch tables, and the row counts that it knows.
 _paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _row_counts: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
@@ -43,7 +45,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str = "table") -> str:
     """A path in scratch space that nothing has used yet."""
-    folder = _scope_folder.get() or _application_folder(spark, shared_folder(spark))
+    with _choosing_folder:
+        folder = _scope_folder.get() or _application_folder(spark, shared_folder(spark))
     return f"{folder}/{label}-{uuid4().hex}"
 
 
