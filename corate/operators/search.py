@@ -53,23 +53,29 @@ def best_candidates(
     return top_k(_enough_scores(profiles, matrix, totals, load, k, seen, by_exact_score), k, by)
 
 
-def nearly_best_candidates(
-    profiles: DataFrame, matrix: DataFrame, k: int, min_share: float
-) -> DataFrame:
-    """Like ``best_candidates``, but with fewer terms and so with slightly low scores.
+def nearly_best_candidates(profiles: DataFrame, matrix: DataFrame, k: int, width: int) -> DataFrame:
+    """Like ``best_candidates``, but with estimated scores that take at most ``width`` terms per rating.
 
-    A row keeps the cells that weigh at least ``min_share`` of its k-th strongest beside the
-    diagonal. Measuring each row against itself thins out long tails and spares flat rows. The
-    lists are the exact ones of that pruned matrix, with the totals of the full one.
+    Each row keeps the weights of its ``width`` strongest cells beside the diagonal, and all its
+    other cells are taken to have their mean weight. That mean adds the same to every candidate of
+    a user, so only the excess of the strongest cells over it has to be multiplied.
     """
-    totals = materialize(row_totals(matrix))
-    weights = normalize_cooccurrence(matrix, totals)
-    ranked = top_per_group(weights.where("item_a != item_b"), ["item_a"], "weight", "item_b", k)
-    floors = counted(ranked.where(F.col("rank") == k).selectExpr("item_a", "weight as kth"))
-    weak = (F.col("weight") < min_share * F.col("kth")) & F.expr("item_a != item_b")
-    compared = look_up(weights, floors, ["item_a"], ["item_b"], "left")
-    pruned = materialize(compared.where(F.isnull("kth") | ~weak).select(*CELL, "n"))
-    return best_candidates(profiles, pruned, k, totals=totals)
+    weights = normalize_cooccurrence(matrix, materialize(row_totals(matrix)))
+    others = weights.where("item_a != item_b")
+    heads = top_per_group(others, ["item_a"], "weight", "item_b", width).selectExpr(*CELL, "weight", "1 as cells")
+    # The diagonal marks rated movies. Here it also brings the sum of its row to the head.
+    sums = weights.groupBy("item_a").agg(F.expr("sum(if(item_a = item_b, 0, weight)) as sum"), F.count("*").alias("n"))
+    kept = heads.union(sums.selectExpr("item_a", "item_a", "-sum", "1 - n"))
+    mean = "coalesce(try_divide(sum(weight) over (partition by item_a), sum(cells) over (partition by item_a)), 0)"
+    cells = materialize(kept.selectExpr(*CELL, f"if(item_a = item_b, {mean}, weight - {mean}) as weight"))
+
+    sources = profiles.select(*USER_ITEM, "rating")
+    terms = multiply(sources, cells, Workload.measure(sources, cells.withColumn("n", F.lit(1))))
+    excesses = per_candidate(terms).agg(F.expr("sum(rating * weight) as score"), is_rated().alias("rated"))
+    means = cells.where("item_a = item_b").selectExpr("item_a as item_id", "weight")
+    shared = look_up(sources, means, ["item_id"], ["user_id"]).groupBy("user_id")
+    lists = top_k(excesses.where("not rated"), k).join(shared.agg(F.expr("sum(rating * weight) as base")), "user_id")
+    return top_k(lists.selectExpr(*USER_ITEM, "base + score as score"), k)
 
 
 def terms_reaching(

@@ -23,7 +23,8 @@ ACTIVE_PERIOD = timedelta(days=7)
 AUDIENCE_SIZE = 20
 HALF_LIFE = timedelta(days=180)
 KEPT_NEIGHBORS = 20
-WEAK_CELL_SHARE = 0.25
+# The cells per matrix row whose weights the estimated scores take as they are.
+EXACT_CELLS = 32
 
 
 def recommend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,9 +130,9 @@ SELECT * FROM (
 
 
 def approx_top_lists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nearly the exact top-ten lists, from a matrix without the cells that hardly matter."""
+    """Nearly the exact top-ten lists, from matrix rows whose weaker cells are replaced by their mean."""
     model = inputs.model(spark, data_dir)
-    return nearly_best_candidates(model.profiles, model.matrix, LIST_LENGTH, WEAK_CELL_SHARE)
+    return nearly_best_candidates(model.profiles, model.matrix, LIST_LENGTH, EXACT_CELLS)
 
 
 def explain_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
