@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from corate.functions.batches import expose_library
 from corate.llm.dictionaries import Dictionaries, Examples
-from corate.llm.selection import IDENTITY, identified
+from corate.llm.selection import identified
 from corate.llm.texts import cut, flatten, slices, translate
 from corate.sources.scratch import materialize, materialize_measured, scratch_scope
 
@@ -54,8 +54,8 @@ class ToxicityModel:
         """Learn from the documents for which ``labels`` has a ``toxic`` of 0 or 1.
 
         Of each class at most ``max_examples`` whole texts with ``max_bytes`` in all are drawn, by
-        the hash of their id. Null labels are ignored, and an id with both labels counts as toxic.
-        Without toxic examples every score is below one half.
+        the hash of their id, and copies count once. Null labels are ignored, and an id with both
+        labels counts as toxic. Without toxic examples every score is below one half.
         """
         with scratch_scope(docs.sparkSession):
             sample, class_sizes = _draw(docs, labels, max_examples, max_bytes)
@@ -178,8 +178,8 @@ def _draw(docs: DataFrame, labels: DataFrame, max_examples: int, max_bytes: int)
         return rows.where(F.col("toxic") == label).orderBy("turn", *ties).limit(count)
 
     drawn = first(known, 0, max_examples).union(first(known, 1, max_examples))
-    examples = identified(docs).join(F.broadcast(drawn), "doc_id").dropDuplicates(IDENTITY)
-    examples = materialize(examples.withColumn("text", _valid_text()))
+    copies = identified(docs).join(F.broadcast(drawn), "doc_id").groupBy("toxic", "text_hash", "text")
+    examples = materialize(copies.agg(F.min("turn").alias("turn")).withColumn("text", _valid_text()))
     lengths = examples.select("toxic", "turn", "text_hash", F.octet_length("text").alias("length"))
     chosen = []
     for label in (0, 1):
