@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corate.sources.files import marking_writer
+from corate.sources.files import plain_writer
 from corate.sources.scratch import scratch_path
 
 BUCKET = "_bucket"
@@ -32,7 +32,7 @@ class Buckets:
         """Write a new folder with a subfolder per bucket, and return the rows with their bucket."""
         marked = rows.withColumn(BUCKET, F.expr(self.sql))
         ordered = marked.hint("rebalance", BUCKET).sortWithinPartitions(BUCKET, self.column)
-        marking_writer(ordered).partitionBy(BUCKET).parquet(path)
+        plain_writer(ordered).partitionBy(BUCKET).parquet(path)
         return rows.sparkSession.read.schema(marked.schema).parquet(path)
 
 

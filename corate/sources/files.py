@@ -5,6 +5,8 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system that serves ``path``, and the path as an object for it."""
@@ -77,7 +79,12 @@ def refuse_existing(spark: SparkSession, *paths: str | None) -> None:
 
 def marking_writer(rows: DataFrame) -> DataFrameWriter:
     """A writer that marks its folder as complete, even on clusters that turn the marker off."""
-    return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    return rows.write.option(_MARK_SUCCESS, "true")
+
+
+def plain_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer that spares the marker, for a folder that nobody looks at before it is complete."""
+    return rows.write.option(_MARK_SUCCESS, "false")
 
 
 def is_complete(spark: SparkSession, folder: str) -> bool:

@@ -18,8 +18,7 @@ from weakref import WeakKeyDictionary
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from corate.sources.files import locate
-from corate.sources.tables import write_table
+from corate.sources.files import locate, plain_writer
 
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 _choosing_folder = Lock()
@@ -118,7 +117,8 @@ def release(*tables: DataFrame) -> None:
 
 
 def _store(rows: DataFrame, path: str) -> DataFrame:
-    table = write_table(rows, path)
+    plain_writer(rows).parquet(path)
+    table = rows.sparkSession.read.schema(rows.schema).parquet(path)
     _paths[table] = path
     return table
 
