@@ -4,6 +4,7 @@ Toxic and poor documents go first, so that the one that stays of each group of n
 one. Documents with benchmark passages go next, and what is left is packed into sequences.
 """
 
+from argparse import ArgumentParser
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,11 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from corate.llm import queries
 from corate.llm.decontamination import contamination
 from corate.llm.near_duplicates import drop_near_duplicates
-from corate.llm.packing import pack
+from corate.llm.packing import pack, sequences
 from corate.llm.quality import classify_quality
 from corate.llm.selection import without
 from corate.llm.toxicity import ToxicityModel
+from corate.session import build_session
+from corate.sources.files import refuse_existing
 from corate.sources.scratch import materialize_result, release
+from corate.sources.tables import write_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,3 +65,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         release(docs)
         docs = result
     return docs
+
+
+def main() -> None:
+    """``python corpus_pipeline.py DATA_DIR OUTPUT``, or the same through ``spark-submit``."""
+    parser = ArgumentParser(description="Turn raw documents into training sequences.")
+    parser.add_argument("data_dir", help="folder with the tables documents, labels and benchmark")
+    parser.add_argument("output", help="new Parquet folder for the sequences")
+    arguments, spark = parser.parse_args(), build_session()
+    refuse_existing(spark, arguments.output)
+    write_table(sequences(run(spark, arguments.data_dir)), arguments.output)
+
+
+if __name__ == "__main__":
+    main()
