@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from corate.operators.packing import joined_lists
 from corate.operators.ranking import number_rows, running_totals, top_per_group
 from corate.operators.ratings import USER_ITEM, user_item_links, with_both_ids
-from corate.operators.skew import count_up, look_up
+from corate.operators.skew import KeySplit, count_up, fits_broadcast, look_up
 from corate.sources.scratch import counted, materialize, materialize_measured
 
 
@@ -22,7 +22,12 @@ def attach_titles(
     columns = list(rows.columns)
     columns.insert(columns.index(item) + 1, name)
     named = titles.select(F.col("item_id").alias(item), F.col("title").alias(name))
-    return rows.join(named, item, "left").select(*columns)
+    named, size = materialize_measured(named, n_values=f"2 * count(*) + coalesce(sum(octet_length({name})), 0) div 8")
+    if fits_broadcast(size["n_values"]):
+        return rows.join(F.broadcast(named), item, "left").select(*columns)
+    rows = materialize(rows)
+    split = KeySplit.measure(rows, [item])
+    return split.join(rows, named, rows.columns, split.n_rows, "left").select(*columns)
 
 
 def final_scores(lines: DataFrame, *order: str) -> DataFrame:

@@ -259,6 +259,6 @@ def _write_results(
     if k is not None:
         scores = materialize(top_k(scores, k))
     # The scores are stored and only gain a title, so the largest table is not stored a second time.
-    results = attach_titles(scores, materialize(titles))
+    results = attach_titles(scores, titles)
     text.write_recommendations(results, output)
     return results
