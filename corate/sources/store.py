@@ -73,8 +73,10 @@ class Store:
             self._parts.get(dirname(folder), []).append(_bucket(folder))
         self._abandoned = [entry for entry in entries if dirname(entry) not in committed]
         self._own_parts: set[str] = set()
-        recorded = (int(part.rpartition("-")[2]) for part in self._parts if _LAYOUT in basename(part))
-        self.n_buckets = next(recorded, n_buckets or spark.sparkContext.defaultParallelism)
+        recorded = [int(part.rpartition("-")[2]) for part in self._parts if _LAYOUT in basename(part)]
+        if committed and not recorded:
+            raise ValueError(f"{path} was written without buckets; load its data into a new store")
+        self.n_buckets = recorded[0] if recorded else n_buckets or spark.sparkContext.defaultParallelism
 
     def has(self, batch: str) -> bool:
         """Whether a batch of that name has been committed."""
