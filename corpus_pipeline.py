@@ -2,6 +2,11 @@
 
 Toxic and poor documents go first, so that the one that stays of each group of near copies is a good
 one. Documents with benchmark passages go next, and what is left is packed into sequences.
+
+A filtering stage returns rows of its input unchanged, with whatever columns they have, and an empty
+table stays empty. Null and empty texts pass every stage but the one for quality, which drops them.
+A row with a null id or language is judged by its text like any other, and of repeated rows the stage
+for near copies keeps one. Texts are read to their end.
 """
 
 from argparse import ArgumentParser
@@ -39,7 +44,7 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that hold no window of a benchmark item."""
-    found = contamination(docs, queries.corpus_table(spark, sf_dir, "benchmark"))
+    found = contamination(docs, queries.corpus_table(spark, sf_dir, "benchmark"), slop=0)
     return without(docs, found.where("contaminated"))
 
 
