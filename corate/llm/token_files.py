@@ -254,7 +254,8 @@ def _index_name(bucket: int) -> str:
 
 
 def _resolve(folder: str, name: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(f"{folder.removeprefix('file:')}/{name}")
+    """The file system and path of a file. PyArrow knows two of Hadoop's schemes by other names."""
+    return FileSystem.from_uri(f"{folder.removeprefix('file:').replace('s3a://', 's3://')}/{name}")
 
 
 def _opened(folder: str, name: str) -> pa.NativeFile:

@@ -9,7 +9,9 @@ import pytest
 import corpus_pipeline
 from corate.llm import queries
 from corate.llm.quotations import thread_messages
+from corate.sources.scratch import materialize
 from tests.comparison import assert_matches_sql, sql_of
+from tests.llm.samples import DOC_SCHEMA, docs_frame, odd_docs
 from tests.samples import frame, rows_of
 
 TABLES = ("documents", "labels", "benchmark", "embeddings")
@@ -46,6 +48,28 @@ def test_empty_tables_give_empty_results(spark, small_dir, tmp_path):
         assert list(pool.map(lambda job: job(spark, str(tmp_path)).collect(), jobs)) == [[]] * len(jobs)
 
 
+def test_every_stage_takes_odd_rows_and_an_empty_table(spark, small_dir, tmp_path):
+    pq.write_table(pq.read_table(f"{small_dir}/benchmark.parquet"), tmp_path / "benchmark.parquet")
+    labels = [(None, 1, 1), (1, None, None), (2, 1, 0)]
+    frame(spark, labels, "doc_id bigint, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    docs = materialize(docs_frame(spark, [(*row, None) for row in odd_docs()], f"{DOC_SCHEMA}, lang string"))
+
+    def kept_ids(stage, rows) -> list[int | None]:
+        result = stage(spark, rows, str(tmp_path))
+        if stage is corpus_pipeline.pack_sequences:
+            result = result.where("piece = 0")
+        else:
+            assert result.columns == docs.columns
+        return [doc_id for (doc_id,) in rows_of(result, "doc_id")]
+
+    stages = [stage for _, stage in corpus_pipeline.STAGES]
+    with ThreadPoolExecutor(5) as pool:
+        kept = list(pool.map(kept_ids, stages * 2, [docs] * 5 + [docs.limit(0)] * 5))
+    everything = [None, None, -7, 1, 2, 3, 5, 5, 5, 8]
+    with_text, distinct = [None, -7, 5, 5, 5, 8], [None, None, -7, 1, 2, 3, 5, 5, 8]
+    assert kept == [everything, with_text, distinct, everything, everything, *[[]] * 5]
+
+
 def test_the_pipeline_drops_planted_documents_and_packs_the_rest(spark, medium_dir, tmp_path):
     docs, labels, benchmark = (queries.corpus_table(spark, medium_dir, name) for name in TABLES[:3])
     labelled = docs.join(labels, "doc_id").where("lang = 'en' and n_chars > 1500").orderBy("doc_id")
