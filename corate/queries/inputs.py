@@ -10,6 +10,7 @@ from corate.operators.ratings import usable_ratings, user_item_links
 from corate.operators.recommender import Recommender
 from corate.plans.concurrency import concurrently
 from corate.sources import formats
+from corate.sources.files import make_folder
 from corate.sources.quarantine import separate
 from corate.sources.scratch import scratch_path
 from corate.sources.store import Store
@@ -71,6 +72,8 @@ def text_files(spark: SparkSession, data_dir: str, name: str) -> str:
     placed = lines.select(from_line, "source", "line_id", "line")
     ordered = placed.sortWithinPartitions("from_line", "source", "line_id")
     ordered.drop("line_id").write.partitionBy("from_line", "source").text(folder)
+    # The pattern must match something even if the table is empty.
+    make_folder(spark, f"{folder}/from_line=none/source=none")
     return LineFeedFiles(f"{folder}/*/*")
 
 
