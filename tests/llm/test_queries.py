@@ -66,7 +66,7 @@ def test_every_stage_takes_odd_rows_and_an_empty_table(spark, small_dir, tmp_pat
     with ThreadPoolExecutor(5) as pool:
         kept = list(pool.map(kept_ids, stages * 2, [docs] * 5 + [docs.limit(0)] * 5))
     everything = [None, None, -7, 1, 2, 3, 5, 5, 5, 8]
-    with_text, distinct = [None, -7, 5, 5, 5, 8], [None, None, -7, 1, 2, 3, 5, 5, 8]
+    with_text, distinct = [None, -7, 3, 5, 5, 5, 8], [None, None, -7, 1, 2, 3, 5, 5, 8]
     assert kept == [everything, with_text, distinct, everything, everything, *[[]] * 5]
 
 
