@@ -23,6 +23,12 @@ def expose_library(spark: SparkSession) -> None:
     environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(filter(None, folders)))
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. A worker outlives its task, and counts towards its executor."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def map_batches(rows: DataFrame, function: Callable[[Batches], Iterable[Columns]], schema: str) -> DataFrame:
     """``mapInArrow`` for a function that yields columns by name, as lists or arrays of any kind."""
     expose_library(rows.sparkSession)
@@ -32,6 +38,7 @@ def map_batches(rows: DataFrame, function: Callable[[Batches], Iterable[Columns]
     def typed(batches: Batches) -> Iterator[pa.RecordBatch]:
         for columns in function(batches):
             yield from pa.table(columns, schema=arrow_fields).to_batches()
+        release_memory()
 
     return rows.mapInArrow(typed, fields)
 
