@@ -25,8 +25,8 @@ def pagerank(interactions: DataFrame, iterations: int = 15, damping: float = 0.8
     The matrix is the product of the ratings with themselves, so a step through it is a step to
     the raters and a step back to their movies.
     """
-    totals = materialize(totals_without_matrix(interactions).drop("diagonal"))
-    graph = RatingGraph(materialize(interactions.drop("rating").join(totals, "item_id")))
+    totals = counted(totals_without_matrix(interactions).drop("diagonal"))
+    graph = RatingGraph(materialize(look_up(interactions.drop("rating"), totals, ["item_id"], ["user_id"])))
     uniform = 1 / max(graph.items.n_keys, 1)
 
     def step(ranks: DataFrame) -> DataFrame:
@@ -57,8 +57,8 @@ def communities(matrix: DataFrame, iterations: int = 8) -> DataFrame:
 
     own = matrix.where("item_a = item_b").selectExpr("item_a as item_id", "item_a as community_id")
     labels = iterate(own, step, iterations)
-    sizes = materialize(labels.groupBy("community_id").agg(F.count("*").alias("community_size")))
-    return labels.join(sizes, "community_id").select("item_id", *sizes.columns)
+    sizes = counted(labels.groupBy("community_id").agg(F.count("*").alias("community_size")))
+    return look_up(labels, sizes, ["community_id"], ["item_id"]).select("item_id", *sizes.columns)
 
 
 def related_by_walks(
