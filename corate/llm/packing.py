@@ -37,20 +37,20 @@ def cut_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) -> D
     """
 
     def encode(batches: Batches) -> Iterator[Columns]:
-        encoder = worker_encoder(tokenizer)
-        for batch in slices(batches):
-            ids, bounds = encoder.encode(batch["text"], end_id)
-            n_pieces = -(-np.diff(bounds) // capacity)
-            row = np.repeat(np.arange(len(batch)), n_pieces)
-            piece = np.arange(len(row)) - bounds_of(n_pieces)[row]
-            cuts = np.append(bounds[row] + piece * capacity, len(ids))
-            yield {
-                "doc_id": batch["doc_id"].take(row),
-                "piece": piece,
-                "start": piece * capacity,
-                "length": np.diff(cuts),
-                "ids": id_column(ids, cuts),
-            }
+        with worker_encoder(tokenizer) as encoder:
+            for batch in slices(batches):
+                ids, bounds = encoder.encode(batch["text"], end_id)
+                n_pieces = -(-np.diff(bounds) // capacity)
+                row = np.repeat(np.arange(len(batch)), n_pieces)
+                piece = np.arange(len(row)) - bounds_of(n_pieces)[row]
+                cuts = np.append(bounds[row] + piece * capacity, len(ids))
+                yield {
+                    "doc_id": batch["doc_id"].take(row),
+                    "piece": piece,
+                    "start": piece * capacity,
+                    "length": np.diff(cuts),
+                    "ids": id_column(ids, cuts),
+                }
 
     schema = "doc_id long, piece int, start long, length long, ids binary"
     return map_batches(identified(docs).drop("text_hash"), encode, schema)

@@ -169,9 +169,8 @@ def _write_shards(docs: DataFrame, folder: str, tokenizer: str, end_id: int, id_
     """Each range of ids becomes one file. The result says where each document lies in it."""
 
     def write(batches: Batches) -> Iterator[Columns]:
-        encoder, shard = worker_encoder(tokenizer), TaskContext.get().partitionId()
-        n_rows = n_ids = 0
-        with _created(folder, _shard_name(shard)) as file:
+        shard, n_rows, n_ids = TaskContext.get().partitionId(), 0, 0
+        with worker_encoder(tokenizer) as encoder, _created(folder, _shard_name(shard)) as file:
             for batch in slices(batches):
                 ids, bounds = encoder.encode(batch["text"], end_id)
                 file.write(ids.astype(id_type))

@@ -9,14 +9,17 @@ import re
 from array import array
 from bisect import bisect_right
 from collections.abc import Iterator
+from contextlib import AbstractContextManager, contextmanager
 from functools import lru_cache
 from itertools import accumulate, batched, pairwise
 from pathlib import Path
+from threading import Timer
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
+from corate.functions.batches import release_memory
 from corate.llm.texts import cut, flatten, is_among
 
 # Columns of ids are binary, with each id as a little-endian unsigned 32-bit integer.
@@ -24,6 +27,8 @@ ID_TYPE = np.dtype("<u4")
 # A worker remembers the ids of this many parts, each of at most so many bytes.
 REMEMBERED_PARTS = 690_000
 LONGEST_REMEMBERED = 48
+# It forgets them when it has encoded nothing for this long, so that other work gets the memory.
+IDLE_SECONDS = 20
 WORDS_PER_CALL = 48
 
 _LETTERS_AND_DIGITS = bytes(value for value in range(128) if chr(value).isalnum())
@@ -97,12 +102,37 @@ class Encoder:
             yield from zip(group, [ids[first:end].tobytes() for first, end in pairwise(cuts)])
 
 
-@lru_cache(maxsize=1)
-def worker_encoder(tokenizer: str) -> Encoder:
-    """The encoder of this worker, which keeps its memory from task to task."""
+class _WorkerEncoder:
+    """Lends tasks an encoder that keeps its memory from one to the next, but not once they stop coming."""
+
+    def __init__(self):
+        self._load = lru_cache(maxsize=1)(Encoder)
+        self._expiry: Timer | None = None
+
+    @contextmanager
+    def lend(self, tokenizer: str) -> Iterator[Encoder]:
+        if self._expiry:
+            self._expiry.cancel()
+        try:
+            yield self._load(tokenizer)
+        finally:
+            self._expiry = Timer(IDLE_SECONDS, self._forget)
+            self._expiry.daemon = True
+            self._expiry.start()
+
+    def _forget(self) -> None:
+        self._load.cache_clear()
+        release_memory()
+
+
+_WORKER = _WorkerEncoder()
+
+
+def worker_encoder(tokenizer: str) -> AbstractContextManager[Encoder]:
+    """The encoder of this worker, for the length of a task."""
     # Spark already runs one task per core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return Encoder(tokenizer)
+    return _WORKER.lend(tokenizer)
 
 
 def id_column(ids: np.ndarray, bounds: np.ndarray) -> pa.Array:

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer, pre_tokenizers
 from corate.llm import tokens
 from corate.llm.perfect_hash import DIGEST, PerfectHash
 from corate.llm.token_files import TokenFiles, write_token_files
-from corate.llm.tokens import Encoder, read_tokenizer
+from corate.llm.tokens import Encoder, read_tokenizer, worker_encoder
 from tests.llm.samples import docs_frame, in_order, odd_docs, prose
 from tests.samples import frame, rows_of
 
@@ -49,6 +49,17 @@ def test_a_tokenizer_that_cuts_elsewhere_gets_whole_texts(tokenizer):
     assert Encoder(library.to_str()).encode(pa.array([text]), 0)[0].tolist() == plain_ids(library, text, 0)
 
 
+def test_a_worker_keeps_its_encoder_only_while_tasks_keep_coming(monkeypatch, tokenizer):
+    with worker_encoder(tokenizer) as first:
+        pass
+    monkeypatch.setattr(tokens, "IDLE_SECONDS", 0)
+    with worker_encoder(tokenizer) as second:
+        assert second is first
+    tokens._WORKER._expiry.join()
+    with worker_encoder(tokenizer) as third:
+        assert third is not first
+
+
 @pytest.mark.parametrize("n_keys", [0, 1, 2, 65, 50_000])
 def test_the_hash_is_minimal_and_perfect(n_keys):
     digests = np.frombuffer(np.random.default_rng(n_keys).bytes(16 * n_keys), DIGEST)
