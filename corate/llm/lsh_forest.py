@@ -7,7 +7,7 @@ shallow where sets are sparse and deep where they crowd. Sorting by range keeps
 """
 
 from collections.abc import Iterator
-from math import ceil, log
+from math import ceil, comb, log
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
@@ -20,7 +20,10 @@ from corate.llm.texts import gram_hashes, mix
 MIN_DEPTH = 5
 TAIL_DEPTH = 8
 REGION_SIZE = 6
-# The chance that two sets exactly at the threshold share the head in no tree.
+# Sets that merely share a passage can share a head, but little of the tail. Asking for enough equal
+# bytes there costs a tree at most this share of the pairs that it should find.
+TAIL_LOSS = 0.06
+# The chance, roughly, that no tree finds two sets exactly at the threshold.
 MISS_CHANCE = 1e-6
 SHINGLES_PER_STEP = 2048
 ROWS_PER_SCAN = 500_000
@@ -30,7 +33,10 @@ class Forest:
     """The hash functions of enough trees for a threshold of similarity."""
 
     def __init__(self, threshold: float):
-        self.n_trees = ceil(log(MISS_CHANCE) / log(max(1 - threshold**MIN_DEPTH, MISS_CHANCE)))
+        chances = [comb(TAIL_DEPTH, k) * threshold**k * (1 - threshold) ** (TAIL_DEPTH - k) for k in range(TAIL_DEPTH)]
+        self._min_agreement = int(np.searchsorted(np.cumsum(chances), TAIL_LOSS))
+        found_in_tree = threshold**MIN_DEPTH * (1 - TAIL_LOSS)
+        self.n_trees = ceil(log(MISS_CHANCE) / log(1 - found_in_tree))
         n_hashes = self.n_trees * MIN_DEPTH
         self._factors = mix(np.arange(1, n_hashes + 1, dtype=np.uint64)).astype(np.uint32) | 1
         starts = np.arange(0, n_hashes, MIN_DEPTH)
@@ -50,39 +56,42 @@ class Forest:
         tails = np.ascontiguousarray(digits[:, self._tails], np.uint8).view(">i8")
         return heads.astype(np.int64), tails.astype(np.int64)
 
-
-def neighbours(nodes: DataFrame) -> DataFrame:
-    """Candidates ``a, b`` with their common ``depth``, for stored rows of ``node, head, tail``.
-
-    They are the sets that share a region, and those next to each other under one head. A row is
-    ``crowded`` if more sets may share the head than it is paired with. Such a set always has a row,
-    if only with itself.
+    def neighbours(self, nodes: DataFrame) -> DataFrame:
+        """Candidates ``a, b`` with their common ``depth``, for stored rows of ``node, head, tail``.
+
+        They are the sets that share a region, and those next to each other under one head, if
+        enough of their tails agree. A row is ``crowded`` if more sets may share the head than it is
+        paired with. Such a set always has a row, if only one of depth 0 that proposes nothing.
+        """
+        order, rows = ["head", "tail", "node"], nodes.selectExpr("node", "inline(arrays_zip(head, tail))")
+        ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+        return map_batches(ordered, self._scan, "a long, b long, depth long, crowded boolean")
+
+    def _scan(self, batches: Batches) -> Iterator[Columns]:
+        for batch in gathered(batches, ROWS_PER_SCAN):
+            nodes, heads, tails = (batch[name].to_numpy() for name in ("node", "head", "tail"))
+            too_many = np.pad(_compare(heads, tails, REGION_SIZE)[0], (REGION_SIZE, REGION_SIZE + 1))
+            overfull = sliding_window_view(too_many, REGION_SIZE + 1).max(axis=1)[: len(nodes)]
+            region_depth = np.maximum(overfull + 1, MIN_DEPTH)
+            # The first and the last head may go on in rows that this scan does not see.
+            at_edge = (heads == heads[0]) | (heads == heads[-1])
+            crowded, edge = at_edge | (overfull > 0), nodes[at_edge]
+            yield {"a": edge, "b": edge, "depth": np.zeros_like(edge), "crowded": crowded[at_edge]}
+            for distance in range(1, REGION_SIZE):
+                depth, agreement = _compare(heads, tails, distance)
+                near = depth >= (MIN_DEPTH if distance == 1 else region_depth[:-distance])
+                depth[agreement < self._min_agreement] = 0
+                rows = np.flatnonzero(near & ((depth > 0) | crowded[:-distance]))
+                yield {"a": nodes[rows], "b": nodes[rows + distance], "depth": depth[rows], "crowded": crowded[rows]}
+
+
+def _compare(heads: np.ndarray, tails: np.ndarray, distance: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each row and the row ``distance`` later, their common prefix and the equal bytes of their tails.
+
+    Both are 0 if the heads differ.
     """
-    rows = nodes.selectExpr("node", "inline(arrays_zip(head, tail))")
-    ordered = rows.repartitionByRange("head", "tail", "node").sortWithinPartitions("head", "tail", "node")
-    return map_batches(ordered, _scan, "a long, b long, depth int, crowded boolean")
-
-
-def _scan(batches: Batches) -> Iterator[Columns]:
-    for batch in gathered(batches, ROWS_PER_SCAN):
-        nodes, heads, tails = (batch[name].to_numpy() for name in ("node", "head", "tail"))
-        too_many = np.pad(_common_depth(heads, tails, REGION_SIZE), (REGION_SIZE, REGION_SIZE + 1))
-        overfull = sliding_window_view(too_many, REGION_SIZE + 1).max(axis=1)[: len(nodes)]
-        region_depth = np.maximum(overfull + 1, MIN_DEPTH)
-        # The first and the last head may go on in rows that this scan does not see.
-        at_edge = (heads == heads[0]) | (heads == heads[-1])
-        crowded = at_edge | (overfull > 0)
-        yield {"a": nodes[at_edge], "b": nodes[at_edge], "depth": overfull[at_edge], "crowded": crowded[at_edge]}
-        for distance in range(1, REGION_SIZE):
-            depth = _common_depth(heads, tails, distance)
-            near = np.flatnonzero(depth >= (MIN_DEPTH if distance == 1 else region_depth[:-distance]))
-            yield {"a": nodes[near], "b": nodes[near + distance], "depth": depth[near], "crowded": crowded[near]}
-
-
-def _common_depth(heads: np.ndarray, tails: np.ndarray, distance: int) -> np.ndarray:
-    """The length of each row's common prefix with the row ``distance`` later; 0 if the heads differ."""
-    depth = np.zeros(max(len(heads) - distance, 0), np.int32)
+    depth, agreement = np.zeros((2, max(len(heads) - distance, 0)), np.int64)
     rows = np.flatnonzero(heads[distance:] == heads[:-distance])
-    differences = (tails[rows] ^ tails[rows + distance]).astype(">i8").view(np.uint8).reshape(-1, TAIL_DEPTH)
-    depth[rows] = MIN_DEPTH + np.cumprod(differences == 0, axis=1).sum(axis=1)
-    return depth
+    equal = (tails[rows] ^ tails[rows + distance]).astype(">i8").view(np.uint8).reshape(-1, TAIL_DEPTH) == 0
+    depth[rows], agreement[rows] = MIN_DEPTH + np.cumprod(equal, axis=1).sum(axis=1), equal.sum(axis=1)
+    return depth, agreement

@@ -15,7 +15,7 @@ from xxhash import xxh3_128_digest
 
 from corate.functions.batches import Batches, Columns, map_batches
 from corate.llm.crowds import Crowd
-from corate.llm.lsh_forest import Forest, neighbours
+from corate.llm.lsh_forest import Forest
 from corate.llm.selection import IDENTITY, among, identified, without
 from corate.llm.shingles import confirmed, shingle_sets
 from corate.llm.texts import slices
@@ -42,12 +42,15 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = 0.8, width: int =
         raise ValueError(f"the threshold must be above 0 and at most 1, not {threshold}")
 
     def job() -> DataFrame:
-        sketches = materialize(_sketches(docs, Forest(threshold), width))
+        forest = Forest(threshold)
+        sketches = materialize(_sketches(docs, forest, width))
         first = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), *IDENTITY, "node")).alias("first")
         nodes = sketches.where("n_shingles > 0").groupBy("digest").agg(first, F.count("*").alias("copies"))
         nodes = materialize(nodes.withColumn("node", F.col("first.node")))
-        readings = sketches.select("node", "head", "tail").join(nodes.select("node"), "node")
-        components = _components(docs, nodes, neighbours(readings), Fraction(str(threshold)), width)
+        repeated = counted(nodes.where("copies > 1").selectExpr("digest", "node as chosen"))
+        readings = look_up(sketches, repeated, ["digest"], ["node"], "left")
+        readings = readings.where("n_shingles > 0 and coalesce(node = chosen, true)")
+        components = _components(docs, nodes, forest.neighbours(readings), Fraction(str(threshold)), width)
         return _groups(sketches, nodes, components)
 
     return materialize_result(docs.sparkSession, job)
@@ -86,12 +89,12 @@ def _components(
     proposed = proposed.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     proposed = materialize(proposed.agg(F.max("depth").alias("depth"), F.bool_or("crowded").alias("crowded")))
     ends = proposed.selectExpr("explode(array(a, b)) as node", "crowded")
-    involved = ends.groupBy("node").agg(F.bool_or("crowded").alias("crowded")).join(nodes, "node")
-    sets = _full_sets(docs, materialize(involved), width)
+    involved = counted(ends.groupBy("node").agg(F.bool_or("crowded").alias("crowded")))
+    sets = _full_sets(docs, materialize(look_up(nodes, involved, ["node"], ["node"])), width)
     crowd = Crowd(sets.where("crowded"), threshold)
     sets = sets.select("node", "shingles")
 
-    closest = top_per_group(proposed.where("crowded and a != b"), ["a"], "depth", "b", CLOSEST_NEIGHBOURS)
+    closest = top_per_group(proposed.where("crowded and depth > 0"), ["a"], "depth", "b", CLOSEST_NEIGHBOURS)
     pairs = proposed.where("not crowded").select("a", "b").union(closest.select("a", "b"))
     pairs = materialize(pairs.union(crowd.likely_pairs()))
     components = connected_components(confirmed(pairs, sets, threshold))
@@ -116,8 +119,8 @@ def _full_sets(docs: DataFrame, involved: DataFrame, width: int) -> DataFrame:
 
 
 def _groups(sketches: DataFrame, nodes: DataFrame, components: DataFrame) -> DataFrame:
-    placed = nodes.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    placed = materialize(placed)
+    placed = look_up(nodes, components, ["node"], ["node"], "left")
+    placed = materialize(placed.withColumn("component", F.coalesce("component", "node")))
     leaders = placed.groupBy("component").agg(F.min("first").alias("leader"), F.sum("copies").alias("size"))
     leaders = leaders.where("size > 1").select("component", "leader.doc_id", "leader.text_hash")
     leaders = counted(leaders.toDF("component", "leader_id", "leader_hash"))

@@ -29,6 +29,6 @@ def among(docs: DataFrame, chosen: DataFrame) -> DataFrame:
 
 
 def _join(docs: DataFrame, named: DataFrame, how: str) -> DataFrame:
-    named = lookup_table(named.select(*IDENTITY).distinct())
+    named = lookup_table(named.select(*IDENTITY))
     same = docs["doc_id"].eqNullSafe(named["doc_id"]) & (F.xxhash64(docs["text"]) == named["text_hash"])
     return docs.join(named, same, how)

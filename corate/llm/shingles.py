@@ -10,13 +10,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corate.llm.texts import gram_hashes, split_words
-from corate.operators.skew import KeySplit
+from corate.operators.skew import KeySplit, hot_keys, sized
+from corate.sources.scratch import materialize_measured
 
 WHITE_SPACE = b" \t\n\v\f\r"
 # The pairs that one task compares for one document, each with a whole set of shingles.
 PAIRS_PER_SHARE = 256
-# A pair costs as much as this many plain rows.
-PAIR_WORK = 100
+# Bringing a set to a pair costs as much as this many plain rows.
+SET_WORK = 50
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -41,10 +42,18 @@ def similar(overlap: Column, sizes: Column, threshold: Fraction) -> Column:
 
 def confirmed(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
     """The stored pairs ``a, b`` whose full sets, stored as ``node, shingles``, are similar."""
-    rows = pairs
+    uses = pairs.selectExpr("explode(array(a, b)) as node").groupBy("node").count()
+    uses, measured = materialize_measured(
+        uses.withColumn("shares", F.expr(f"int(ceil(count / {PAIRS_PER_SHARE}))")),
+        n_nodes="count(*)",
+        n_hot="count_if(shares > 1)",
+        n_uses="coalesce(sum(count), 0)",
+    )
+    rows, needed = pairs, sets.join(sized(uses.select("node"), measured["n_nodes"]), "node", "left_semi")
     for side, other in ("ab", "ba"):
-        split = KeySplit.measure(pairs, [side], PAIRS_PER_SHARE)
-        rows = split.join(rows, sets.toDF(side, f"set_{side}"), [other], PAIR_WORK * split.n_rows)
+        hot = hot_keys(uses.withColumnRenamed("node", side), [side], measured["n_hot"])
+        split = KeySplit([side], hot, measured["n_nodes"])
+        rows = split.join(rows, needed.toDF(side, f"set_{side}"), [other], SET_WORK * measured["n_uses"])
     overlap = F.expr("bigint(size(array_intersect(set_a, set_b)))")
     sizes = F.expr("bigint(size(set_a)) + size(set_b)")
     return rows.where(similar(overlap, sizes, threshold)).select("a", "b")

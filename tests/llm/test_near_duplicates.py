@@ -5,9 +5,10 @@ from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from corate.llm import lsh_forest
+from corate.llm.lsh_forest import Forest
 from corate.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from corate.operators import skew
 from tests.llm.samples import docs_frame, odd_docs, prose
@@ -82,6 +83,16 @@ def test_a_crowded_head_is_paired_by_deeper_prefixes_and_not_in_full(spark):
     tails = np.random.default_rng(0).permutation(np.repeat(np.arange(100), 3) << 56)
     readings = [(node, [1], [int(tail)]) for node, tail in enumerate(tails)]
     nodes = spark.createDataFrame(readings, ["node", "head", "tail"])
-    pairs = rows_of(lsh_forest.neighbours(nodes).where("a != b"), "a", "b", "crowded")
+    pairs = rows_of(Forest(0.8).neighbours(nodes).where("a != b"), "a", "b", "crowded")
     assert {(a, b, True) for a, b in combinations(range(300), 2) if tails[a] == tails[b]} <= set(pairs)
     assert len(pairs) < 400
+
+
+def test_the_forest_proposes_all_pairs_at_the_threshold_and_few_far_below(spark):
+    forest, draw = Forest(0.85), np.random.default_rng(1)
+    wholes = draw.integers(0, 2**63, (3000, 100)).astype(np.uint64)
+    sets = [part for n, whole in enumerate(wholes) for part in (whole, whole[: 85 if n < 2000 else 30])]
+    heads, tails = forest.readings(sets)
+    nodes = spark.createDataFrame(pa.table({"node": range(len(sets)), "head": list(heads), "tail": list(tails)}))
+    found = forest.neighbours(nodes).where("depth > 0").selectExpr("a div 2 as pair").distinct()
+    assert found.where("pair < 2000").count() == 2000 and found.count() < 2015
