@@ -1,7 +1,7 @@
 """A positional inverted index of documents, searched for phrases with Spark functions only.
 
-The postings are a Parquet table. Each file covers the documents of one task and is sorted by term,
-so building the index needs no shuffle and a frequent word makes no hot partition. A search starts
+The postings are a Parquet table. Each file covers a segment of the documents and is sorted by term,
+so no posting is shuffled to build it and a frequent word makes no hot partition. A search starts
 from each phrase's rarest term, keeps the places that its second rarest term confirms, and reads the
 lists of the other terms only for the documents that are left.
 """
@@ -12,13 +12,15 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corate.llm.selection import identified
-from corate.operators.skew import look_up
+from corate.llm.selection import IDENTITY, identified
+from corate.operators.skew import look_up, spread
 from corate.sources.scratch import counted, materialize
 from corate.sources.tables import write_table
 
 # A word is a run of ASCII letters, ASCII digits and characters outside ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# The text in a segment. Its postings take twelve times as much memory while they are sorted.
+SEGMENT_BYTES = 6 << 20
 # Lists meet on blocks of this many positions, so a long document never pairs all its occurrences.
 BLOCK_WORDS = 32
 
@@ -47,7 +49,10 @@ class PhraseIndex:
     @classmethod
     def build(cls, docs: DataFrame, path: str) -> "PhraseIndex":
         """Index every word of every document in a new folder."""
-        rows = identified(docs, F.monotonically_increasing_id().alias("doc"))
+        rows = identified(docs, F.spark_partition_id().alias("origin"))
+        n_bytes = rows.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
+        rows = spread(rows, *IDENTITY, "origin", work=n_bytes, per_task=SEGMENT_BYTES)
+        rows = rows.withColumn("doc", F.monotonically_increasing_id())
         closed = F.array_append(words_of("text"), F.lit(None).cast("string"))
         words = rows.select("doc", "doc_id", "text_hash", F.posexplode(closed).alias("position", "word"))
         postings = words.select(
