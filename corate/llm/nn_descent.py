@@ -2,38 +2,37 @@
 
 Equal vectors fold into one point. Random projection trees give each point its first neighbours.
 Then points whose lists changed are compared with the neighbours of their neighbours, until no list
-changes. A list holds every *link*, a neighbour at or above the threshold, and the nearest few below
-it. At the end an exact search for a stated set of vectors measures the recall, and if that falls
-short, more trees are planted and the descent goes on.
+changes. A list holds the *links* of its point, the neighbours at or above the threshold, and the
+nearest few below it. A list that is saturated with links is enlarged.
+
+A point whose list is saturated even at its greatest length is *dense*. Listing its links would
+store all pairs of a large group, so they are counted in tiles instead, exactly and completely.
+
+At the end an exact search for a stated set of vectors measures the recall. If that falls short,
+more trees are planted and the descent goes on.
 """
 
 import logging
 from dataclasses import dataclass
+from functools import reduce
 from math import acos, cos, pi
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corate.llm.vector_search import pool_neighbours, tree_neighbours
+from corate.llm.vector_search import pool_neighbours, pool_tallies, tree_neighbours
 from corate.operators.connectivity import connected_components
 from corate.operators.ranking import top_per_group
 from corate.operators.skew import look_up
-from corate.sources.scratch import (
-    counted,
-    materialize,
-    materialize_counted,
-    materialize_measured,
-    materialize_result,
-    release,
-)
+from corate.sources.scratch import counted, materialize, materialize_measured, materialize_result, release, row_count
 
 log = logging.getLogger(__name__)
 
 # A list that is saturated with links asks for this many times as many neighbours next.
-LIST_GROWTH = 8
-# Neighbours beyond this multiple of the threshold's angle rarely lead to a link, and are not listed.
-REACH = 3
+LIST_GROWTH = 4
 
+# As the number of neighbours that a probe wants.
+_ALL = 2**62
 _USABLE = """label is not null and exists(vector, x -> x != 0)
     and forall(vector, x -> x is not null and abs(x) < double('inf'))"""
 
@@ -44,14 +43,16 @@ class Descent:
 
     :param threshold: the lowest cosine of a link.
     :param n_neighbours: the length of a list that is not saturated.
+    :param max_neighbours: the most links that an enlarged list holds.
     :param n_trees: the projection trees to begin with. Each failed audit doubles them.
     :param max_trees: where the doubling ends, with a warning if the recall is still too low.
     :param audit_stride: the audit takes the vectors whose id is divisible by this.
-    :param min_recall: the share of their links that the descent must have found.
+    :param min_recall: the share of its links that must be found for such a vector, on average.
     """
 
     threshold: float = 0.98
     n_neighbours: int = 8
+    max_neighbours: int = 32
     n_trees: int = 8
     max_trees: int = 128
     audit_stride: int = 100
@@ -60,9 +61,10 @@ class Descent:
     def groups(self, embeddings: DataFrame) -> DataFrame:
         """``vec_id, n_links, component_id, kept, audited_recall`` for rows of ``vec_id, embedding, label``.
 
-        Vectors are compared, in double precision, if they have the same label and length. One with
-        a null label, and one that is null, empty, zero or not finite in every component, links
-        with nothing. ``component_id`` is the lowest id that links reach, and its vector is ``kept``.
+        Vectors are compared, in double precision, if they have the same label and length. A vector
+        links with nothing if its label is null, if it is null, empty or zero, or if any component
+        is null or not finite. ``component_id`` is the lowest id that links reach, and that vector
+        is ``kept``.
 
         An id names one vector: rows without an id are left out, and of rows that share one the
         greatest counts. Other columns are not read, and an empty table gives an empty result.
@@ -73,37 +75,38 @@ class Descent:
             audited = F.bool_or(F.col("vec_id") % self.audit_stride == 0).alias("audited")
             points = vectors.where("digest is not null").groupBy("digest", "space", "vector")
             points = points.agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"), audited)
-            points = materialize(points)
-            links, recall = self._links(points)
-            return _groups(vectors, points, links).withColumn("audited_recall", F.lit(recall))
+            return self._search(vectors, materialize(points))
 
         return materialize_result(embeddings.sparkSession, job)
 
-    def _links(self, points: DataFrame) -> tuple[DataFrame, float]:
-        """Stored links in both directions, and the audited recall of the descent."""
-        queries = points.where("audited").selectExpr("space as pool", "node", f"{2**62} as wanted")
-        audit = queries.union(points.selectExpr("space", "node", "0"))
-        truth, n_true = materialize_counted(pool_neighbours(audit, points, self.threshold))
-
-        graph, trees = truth.limit(0).withColumn("new", F.lit(False)), range(self.n_trees)
+    def _search(self, vectors: DataFrame, points: DataFrame) -> DataFrame:
+        audit = pool_tallies(_against_all(points.where("audited"), points), points, self.threshold)
+        truth = materialize(audit.where("probe").groupBy("node").agg(F.sum("n_linked").alias("n_true")))
+        graph = points.limit(0).selectExpr("node", "node as other", "0d as cosine", "false as new")
+        trees = range(self.n_trees)
         while True:
-            graph = self._descend(graph, tree_neighbours(points, trees, self.n_neighbours, self._floor), points)
-            missed, n_missed = materialize_counted(truth.join(graph, ["node", "other"], "left_anti"))
-            recall = 1 - n_missed / max(n_true, 1)
+            graph = self._descend(graph, tree_neighbours(points, trees, self.n_neighbours, self._reach), points)
+            links = materialize(self._links(graph, points))
+            reached = links.groupBy("node").agg(F.sum("n_linked").alias("n_reached"))
+            placed = points.drop("vector").join(reached, "node", "left").join(truth, "node", "left")
+            placed, found = materialize_measured(placed, share="coalesce(avg(coalesce(n_reached, 0) / n_true), 1)")
+            recall = found["share"]
             if recall >= self.min_recall or trees.stop >= self.max_trees:
                 break
             trees = range(trees.stop, 2 * trees.stop)
         if recall < self.min_recall:
             log.warning("the audited recall is only %.3f with %d trees", recall, trees.stop)
+        components = connected_components(links.select("node", "lowest"))
+        return _groups(vectors, placed, components).withColumn("audited_recall", F.lit(recall))
 
-        links = graph.where(F.col("cosine") >= self.threshold).select("node", "other")
-        if n_missed:
-            links = materialize(links.union(_both_ways(missed).select("node", "other").distinct()))
-        return links, recall
+    @property
+    def _linked(self) -> Column:
+        return F.col("cosine") >= self.threshold
 
     @property
-    def _floor(self) -> float:
-        return cos(min(REACH * acos(self.threshold), pi))
+    def _reach(self) -> float:
+        """The lowest cosine across three links. Farther points rarely lead to one, and are not listed."""
+        return cos(min(3 * acos(self.threshold), pi)) - 1e-9
 
     def _descend(self, graph: DataFrame, found: DataFrame, points: DataFrame) -> DataFrame:
         while True:
@@ -112,32 +115,32 @@ class Descent:
             graph = merged
             if not measured["n_new"]:
                 return graph
-            found = pool_neighbours(self._pools(graph), points, self._floor)
+            found = pool_neighbours(self._pools(graph), points, self._reach)
 
     def _merge(self, graph: DataFrame, found: DataFrame) -> DataFrame:
-        """The lists with what was found in either direction. A listed entry keeps its cosine."""
-        entries = graph.withColumn("new", F.lit(False)).union(_both_ways(found).withColumn("new", F.lit(True)))
+        """The lists with what was found, in either direction. A listed link is never pushed out."""
+        found = found.selectExpr("stack(2, node, other, other, node)", "cosine", "true")
         cosine = F.coalesce(F.max(F.when(~F.col("new"), F.col("cosine"))), F.max("cosine"))
-        entries = entries.groupBy("node", "other").agg(cosine.alias("cosine"), F.bool_and("new").alias("new"))
-        linked = F.col("cosine") >= self.threshold
-        near = top_per_group(entries.where(~linked), ["node"], "cosine", "other", self.n_neighbours)
-        return entries.where(linked).union(near.drop("rank"))
+        entries = graph.withColumn("new", F.lit(False)).union(found).groupBy("node", "other")
+        entries = entries.agg(cosine.alias("cosine"), F.bool_and("new").alias("new")).withColumn("link", self._linked)
+        priority = F.when(F.expr("link and not new"), 2).otherwise(F.col("cosine"))
+        ranked = top_per_group(entries, ["node", "link"], priority, "other", self.max_neighbours)
+        return ranked.where(F.col("link") | (F.col("rank") <= self.n_neighbours)).drop("link", "rank")
 
     def _pools(self, graph: DataFrame) -> DataFrame:
         """Points with a new neighbour as probes, and the neighbours of their neighbours as targets.
 
-        Probes whose lowest link is the same share a pool. In a dense group they reach the same
+        Probes whose lowest link is the same share a pool. Within a group they reach the same
         points, so the two steps are taken once for all of them and not once for each.
         """
-        linked = F.col("cosine") >= self.threshold
-        n_links = F.count_if(linked)
-        wanted = F.when(n_links >= self.n_neighbours, LIST_GROWTH * n_links).otherwise(self.n_neighbours)
+        n_links = F.count_if(self._linked)
+        enlarged = F.least(LIST_GROWTH * n_links, F.lit(self.max_neighbours))
         probes = graph.groupBy("node").agg(
-            F.least("node", F.min(F.when(linked, F.col("other")))).alias("pool"),
-            wanted.alias("wanted"),
-            F.bool_or("new").alias("changed"),
+            F.least("node", F.min(F.when(self._linked, F.col("other")))).alias("pool"),
+            F.when(n_links >= self.n_neighbours, enlarged).otherwise(self.n_neighbours).alias("wanted"),
+            (F.bool_or("new") & (n_links < self.max_neighbours)).alias("open"),
         )
-        probes = counted(probes.where("changed").select("pool", "node", "wanted"))
+        probes = counted(probes.where("open").select("pool", "node", "wanted"))
 
         def step(reached: DataFrame) -> DataFrame:
             onward = look_up(graph.select("node", "other"), reached, ["node"], ["other"])
@@ -146,6 +149,36 @@ class Descent:
         targets = step(counted(step(probes)))
         return materialize(probes.union(targets.withColumn("wanted", F.lit(0))))
 
+    def _links(self, graph: DataFrame, points: DataFrame) -> DataFrame:
+        """Rows that each link a ``node`` with ``n_linked`` vectors, and connect it with ``lowest``."""
+        listed = graph.where(self._linked).select("node", "other")
+        lists = listed.groupBy("node").agg(F.least("node", F.min("other")).alias("pool"), F.count("*").alias("n"))
+        dense = counted(lists.where(F.col("n") >= self.max_neighbours).drop("n"))
+        tallies = []
+        if row_count(dense):
+            counts = pool_tallies(self._dense_pools(listed, dense, points), points, self.threshold)
+            counts = look_up(materialize(counts), dense, ["node"], ["lowest"], "left")
+            tallies.append(counts.where("probe or pool is null").select("node", "n_linked", "lowest"))
+            for end, salt in (("node", "other"), ("other", "node")):
+                listed = look_up(listed, dense.toDF(end, "pool"), [end], [salt], "left_anti")
+        repeated = counted(points.where("copies > 1").selectExpr("node as other", "copies"))
+        weighted = look_up(listed, repeated, ["other"], ["node"], "left")
+        links = weighted.selectExpr("node", "coalesce(copies, 1) as n_linked", "other as lowest")
+        return reduce(DataFrame.union, tallies, links)
+
+    def _dense_pools(self, listed: DataFrame, dense: DataFrame, points: DataFrame) -> DataFrame:
+        """The dense points as probes, in the pool of the lowest point within two links of them.
+
+        By the triangle inequality, every link of a probe then ends within reach of that point.
+        """
+        onward = look_up(listed, dense.toDF("other", "pool"), ["other"], ["node"]).select("node", "pool")
+        lowest = onward.union(dense).groupBy("node").agg(F.min("pool").alias("pool"))
+        probes = materialize(lowest.join(dense, "node", "left_semi").selectExpr("pool", "node", "1 as wanted"))
+        centres = materialize(points.join(probes.selectExpr("pool as node").distinct(), "node").drop("vector"))
+        near = pool_neighbours(_against_all(centres, points), points, self._reach)
+        targets = near.selectExpr("node", "other", "0").union(centres.selectExpr("node", "node", "0"))
+        return materialize(probes.union(targets))
+
 
 def _vectors(embeddings: DataFrame) -> DataFrame:
     """One row per id. Usable vectors have a ``digest``, which equal ones of one label share."""
@@ -159,19 +192,15 @@ def _vectors(embeddings: DataFrame) -> DataFrame:
     )
 
 
-def _both_ways(entries: DataFrame) -> DataFrame:
-    return entries.selectExpr("stack(2, node, other, other, node) as (node, other)", "cosine")
+def _against_all(queries: DataFrame, points: DataFrame) -> DataFrame:
+    """One pool per space, with some of its points as probes and all of them as targets."""
+    probes = queries.selectExpr("space as pool", "node", f"{_ALL} as wanted")
+    return probes.union(points.selectExpr("space", "node", "0"))
 
 
-def _groups(vectors: DataFrame, points: DataFrame, links: DataFrame) -> DataFrame:
-    repeated = counted(points.where("copies > 1").selectExpr("node as other", "copies"))
-    reached = look_up(links, repeated, ["other"], ["node"], "left").groupBy("node")
-    placed = (
-        points.join(reached.agg(F.expr("sum(coalesce(copies, 1)) as n_reached")), "node", "left")
-        .join(connected_components(links.where("node < other")), "node", "left")
-        .selectExpr(
-            "digest", "copies - 1 + coalesce(n_reached, 0) as n_links", "coalesce(component, node) as lowest"
-        )
+def _groups(vectors: DataFrame, points: DataFrame, components: DataFrame) -> DataFrame:
+    placed = points.join(components, "node", "left").selectExpr(
+        "digest", "copies - 1 + coalesce(n_reached, 0) as n_links", "coalesce(component, node) as lowest"
     )
     placed = counted(placed.where("n_links > 0"))
     return look_up(vectors.select("vec_id", "digest"), placed, ["digest"], ["vec_id"], "left").selectExpr(

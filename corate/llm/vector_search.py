@@ -1,7 +1,7 @@
 """Compares vectors by cosine in tiles of bounded size.
 
 *Points* are stored rows of ``node, space, vector``. Only points of one space are compared, and they
-have the same number of components. Results are rows of ``node, other, cosine``.
+have the same number of components. *Neighbours* are rows of ``node, other, cosine``.
 """
 
 from collections.abc import Iterator
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corate.functions.batches import Batches, Columns, as_matrix, best_of_rows, map_batches, runs
+from corate.operators.connectivity import lowest_reachable
 from corate.operators.skew import KeySplit, look_up, share_of, spread
 from corate.sources.scratch import materialize_measured
 
@@ -25,6 +26,7 @@ TREE_DEPTH = 64
 COMPARISONS_PER_ROW = 50
 
 _NEIGHBOURS = "node long, other long, cosine double"
+_TILE = ["pool", "probes", "targets"]
 
 
 def tree_neighbours(points: DataFrame, trees: range, k: int, floor: float) -> DataFrame:
@@ -69,12 +71,41 @@ def pool_neighbours(members: DataFrame, points: DataFrame, floor: float) -> Data
     """
 
     def compare(batches: Batches) -> Iterator[Columns]:
-        for rows in runs(batches, tile):
+        for rows in runs(batches, _TILE):
             nodes, wanted, vectors = rows["node"].to_numpy(), rows["wanted"].to_numpy(), _unit_vectors(rows)
             probes = wanted > 0
             cosines = vectors[probes] @ vectors[~probes].T
             yield _nearest(nodes[probes], nodes[~probes], cosines, wanted[probes], floor)
 
+    return map_batches(_tiles(members, points.select("node", "vector")), compare, _NEIGHBOURS)
+
+
+def pool_tallies(members: DataFrame, points: DataFrame, threshold: float) -> DataFrame:
+    """Count the pairs of probe and target from ``threshold`` up, without listing them.
+
+    Each tile gives a row for each ``node`` with such a pair: whether it is a ``probe``, the sum
+    ``n_linked`` of its partners' ``copies``, and the ``lowest`` node that the tile connects it with.
+    """
+
+    def count(batches: Batches) -> Iterator[Columns]:
+        for rows in runs(batches, _TILE):
+            nodes, copies, vectors = rows["node"].to_numpy(), rows["copies"].to_numpy(), _unit_vectors(rows)
+            is_probe = rows["wanted"].to_numpy() > 0
+            probes, targets = np.flatnonzero(is_probe), np.flatnonzero(~is_probe)
+            linked = (vectors[probes] @ vectors[targets].T >= threshold) & (nodes[probes, None] != nodes[targets])
+            n_linked = np.zeros(len(rows), np.int64)
+            n_linked[probes], n_linked[targets] = linked @ copies[targets], copies[probes] @ linked
+            ends = np.nonzero(linked)
+            lowest = nodes[lowest_reachable(len(rows), probes[ends[0]], targets[ends[1]])]
+            columns = {"node": nodes, "probe": is_probe, "n_linked": n_linked, "lowest": lowest}
+            yield {name: values[n_linked > 0] for name, values in columns.items()}
+
+    tiles = _tiles(members, points.select("node", "vector", "copies"))
+    return map_batches(tiles, count, "node long, probe boolean, n_linked long, lowest long")
+
+
+def _tiles(members: DataFrame, points: DataFrame) -> DataFrame:
+    """The members with their points, so that each probe of a pool meets each target in exactly one tile."""
     sizes = members.groupBy("pool").agg(
         F.expr("count_if(wanted > 0) as n_probes"), F.expr("count_if(wanted = 0) as n_targets")
     )
@@ -83,14 +114,13 @@ def pool_neighbours(members: DataFrame, points: DataFrame, floor: float) -> Data
     )
     split = KeySplit.measure(members, ["node"])
     rows = look_up(members, large, ["pool"], ["node"], "left")
-    rows = split.join(rows, points.select("node", "vector"), ["pool"], split.n_rows)
+    rows = split.join(rows, points, ["pool"], split.n_rows)
     for side, own in (("probes", F.col("wanted") > 0), ("targets", F.col("wanted") == 0)):
         n_blocks = F.expr(f"int(greatest(ceil(n_{side} / {TILE_SIZE}), 1))")
         blocks = F.when(own, F.array(share_of(["node"], n_blocks))).otherwise(F.sequence(F.lit(0), n_blocks - 1))
         rows = rows.withColumn(side, F.explode(blocks)).drop(f"n_{side}")
-    tile = ["pool", "probes", "targets"]
-    tiles = spread(rows, *tile, work=split.n_rows + (measured["work"] or 0) / COMPARISONS_PER_ROW)
-    return map_batches(tiles.sortWithinPartitions(*tile, "node"), compare, _NEIGHBOURS)
+    tiles = spread(rows, *_TILE, work=split.n_rows + (measured["work"] or 0) / COMPARISONS_PER_ROW)
+    return tiles.sortWithinPartitions(*_TILE, "node")
 
 
 def _unit_vectors(rows: pa.RecordBatch) -> np.ndarray:

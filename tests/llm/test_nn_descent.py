@@ -50,10 +50,20 @@ def test_the_descent_completes_a_group_and_a_failed_audit_plants_more_trees(spar
 
     monkeypatch.setattr(nn_descent, "tree_neighbours", poor_trees)
     rows = [(i, vector, 0) for i, vector in enumerate(cloud(1, 40, 0.02).tolist())]
-    assert rows_of(Descent().groups(embeddings(spark, rows)), *COLUMNS) == [(i, 39, 0, i == 0) for i in range(40)]
+    groups = Descent(max_neighbours=64).groups(embeddings(spark, rows))
+    assert rows_of(groups, *COLUMNS) == [(i, 39, 0, i == 0) for i in range(40)]
     assert planted == [range(8), range(8, 16)]
 
 
+def test_one_link_between_two_dense_groups_joins_them(spark):
+    angles = np.concatenate([np.linspace(0, 0.05, 300), np.linspace(0.2503, 0.3003, 300)])
+    vectors, labels = np.column_stack([np.cos(angles), np.sin(angles)]), np.zeros(600, int)
+    expected = all_pairs_groups(vectors, labels)
+    assert sum(row[1] for row in expected) == 2 * 300 * 299 + 2
+    rows = [(i, vector, 0) for i, vector in enumerate(vectors.tolist())]
+    assert rows_of(Descent().groups(embeddings(spark, rows)), *COLUMNS) == expected
+
+
 def test_odd_vectors_link_with_nothing(spark):
     alone = [None, [], [0.0, -0.0], [1.0, None], [1.0, NAN], [1.0, -INF]] * 2
     rows = [(i, vector, 1) for i, vector in enumerate(alone)] + [(20, [1.0, 2.0], None), (21, [1.0, 2.0], None)]
