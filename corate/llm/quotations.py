@@ -38,12 +38,14 @@ def thread_messages(messages: DataFrame, scope: str | None = None) -> DataFrame:
     """
 
     def job() -> DataFrame:
-        parsed = materialize(_parse(_in_order(messages, scope)))
-        replies = _replies(parsed.selectExpr("n", "inline(passages)"))
-        parents = parsed.select("n").join(replies, "n", "left")
-        places = _positions(_ancestry(parents))
-        ids = parsed.selectExpr("n as parent", "message_id as parent_id")
-        named = look_up(places, ids, ["parent"], ["n"], "left").join(parsed, "n")
+        parsed = materialize(_parse(messages, scope))
+        numbers = _numbers(parsed)
+        passages = look_up(parsed.select("row", "passages"), numbers.select("row", "n"), ["row"], ["row"])
+        replies = _replies(passages.selectExpr("n", "inline(passages)"))
+        places = _positions(_ancestry(numbers.select("n").join(replies, "n", "left")))
+        ids = numbers.selectExpr("n as parent", "message_id as parent_id")
+        places = look_up(places, ids, ["parent"], ["n"], "left").join(numbers.select("n", "row"), "n")
+        named = places.join(parsed, "row")
         return named.select(
             "conversation", "position", "depth", "message_id", "parent_id", "role", "text", "quote_levels"
         )
@@ -58,20 +60,14 @@ def transcripts(threaded: DataFrame, max_turns: int = 256) -> DataFrame:
     return parts.agg(F.transform(ordered, lambda turn: turn.dropFields("position")).alias("turns"))
 
 
-def _in_order(messages: DataFrame, scope: str | None) -> DataFrame:
-    """The distinct messages, with their number ``n`` in time."""
-    rows = messages.select(
-        "message_id",
-        "sent_at",
-        "role",
-        F.coalesce("text", F.lit("")).alias("text"),
-        F.xxhash64(scope or F.lit(0)).alias("scope"),
-    )
-    order = [F.asc_nulls_last("sent_at"), "message_id", F.xxhash64("role", "text", "scope")]
-    return number_rows(rows.distinct(), order, "n")
+def _numbers(parsed: DataFrame) -> DataFrame:
+    """One stored ``row`` of each distinct message, with its number ``n`` in time. No text is sorted."""
+    distinct = parsed.groupBy("sent_at", "message_id", "content").agg(F.min("row").alias("row"))
+    numbered = number_rows(distinct, [F.asc_nulls_last("sent_at"), "message_id", "content"], "n")
+    return counted(numbered.select("row", "n", "message_id"))
 
 
-def _parse(messages: DataFrame) -> DataFrame:
+def _parse(messages: DataFrame, scope: str | None) -> DataFrame:
     """Each message's own ``text``, and its distinct ``passages`` with ``level, passage, length``."""
 
     def line(text: Column) -> Column:
@@ -95,13 +91,17 @@ def _parse(messages: DataFrame) -> DataFrame:
         normalised = F.transform(cut, lambda text: F.regexp_replace(text, r"[^\p{L}\p{N}]+", ""))
         return F.transform(F.array_remove(F.array_distinct(normalised), ""), describe)
 
-    rows = messages.withColumn("lines", F.transform(F.split("text", r"\r\n|\r|\n"), line))
+    text, board = F.coalesce("text", F.lit("")).alias("text"), F.xxhash64(scope or F.lit(0)).alias("scope")
+    rows = messages.select("message_id", "sent_at", "role", text, board)
+    rows = rows.withColumn("lines", F.transform(F.split("text", r"\r\n|\r|\n"), line))
     rows = rows.withColumn("lines", F.filter("lines", is_content))
     own = F.array_join(F.filter("lines", lambda this: this["level"] == 0)["text"], "\n")
     return rows.select(
-        "n",
+        F.monotonically_increasing_id().alias("row"),
         "message_id",
+        "sent_at",
         "role",
+        F.xxhash64("role", "text", "scope").alias("content"),
         F.btrim(own, F.lit(" \t\n")).alias("text"),
         F.array_max("lines.level").alias("quote_levels"),
         F.flatten(F.transform(F.array_distinct("lines.level"), passages)).alias("passages"),
