@@ -3,17 +3,27 @@
 With all shingles in one order from rare to common, two sets overlap in no more than what each has
 left from their first common shingle on (Xiao, Wang, Lin and Yu, 2008). So only the first few
 shingles of a set can lead to a partner. And sets that are already connected need no comparison,
-which leaves few pairs of a large group of near copies.
+which leaves little to do for a large group of near copies. Sets that stay just short of the
+threshold, like the pages of one template, are compared in tiles, so their pairs are never listed.
 """
 
 from fractions import Fraction
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corate.llm.shingles import similar
-from corate.operators.skew import look_up
-from corate.sources.scratch import counted, materialize
+from corate.functions.batches import Columns
+from corate.llm.shingles import overlaps, similar
+from corate.llm.tiles import map_tiles
+from corate.operators.connectivity import connected_components, lowest_reachable
+from corate.operators.skew import look_up, sized
+from corate.sources.scratch import counted, materialize, row_count
+
+# A set takes one place in a tile for every so many of its shingles.
+SHINGLES_PER_PLACE = 1024
 
 
 class Crowd:
@@ -24,7 +34,7 @@ class Crowd:
     """
 
     def __init__(self, sets: DataFrame, threshold: Fraction):
-        self._threshold = threshold
+        self._sets, self._threshold = sets.select("node", "shingles"), threshold
         members = sets.selectExpr("node", "bigint(size(shingles)) as size", "explode(shingles) as shingle")
         shared = counted(members.groupBy("shingle").count().where("count > 1"))
         rest = "bigint(row_number() over (partition by node order by count desc, shingle)) as rest"
@@ -44,18 +54,37 @@ class Crowd:
         best = F.expr("max_by(other_node, struct(other_rest / other_size, other_node)) as b")
         return possible.groupBy(F.col("node").alias("a")).agg(best)
 
-    def remaining_pairs(self, components: DataFrame) -> DataFrame:
-        """Every pair ``a, b`` that may be similar and is not yet in one of the stored ``components``."""
+    def complete(self, components: DataFrame) -> DataFrame:
+        """The stored ``components``, merged wherever two sets of the crowd are similar."""
+        members = self._pools(components)
+        if not row_count(members):
+            return components
+        sets = self._sets.join(sized(members.select("node"), row_count(members)), "node", "left_semi")
+        connect, weight = partial(_connect, threshold=self._threshold), f"ceil(size / {SHINGLES_PER_PLACE})"
+        ties = map_tiles(members, sets, connect, "node long, component long", weight)
+        return connected_components(components.union(ties))
+
+    def _pools(self, components: DataFrame) -> DataFrame:
+        """Stored probes and targets, pooled by hub. Any similar sets of two components meet in a pool."""
         rows = look_up(self._postings, components, ["node"], ["shingle"], "left")
         rows = look_up(rows, components.toDF("other_node", "of_hub"), ["other_node"], ["node"], "left")
-        rows = rows.withColumn("component", F.coalesce("component", "node"))
-        fields = ["node", "size", "rest", "component"]
         # Of two sets in different components, at least one is not in that of the hub.
-        apart = rows.where("component != coalesce(of_hub, other_node)")
-        apart = counted(apart.selectExpr("shingle", *(f"{n} as other_{n}" for n in fields)))
-        met = look_up(rows.select("shingle", *fields), apart, ["shingle"], ["node"])
-        possible = met.where(self._may_link() & F.expr("component != other_component"))
-        return possible.selectExpr("least(node, other_node) as a", "greatest(node, other_node) as b").distinct()
+        apart = materialize(rows.where("coalesce(component, node) != coalesce(of_hub, other_node)"))
+        at_best = apart.groupBy("shingle").agg(F.min("size").alias("other_size"), F.max("rest").alias("other_rest"))
+        met = look_up(self._postings.drop("other_size", "other_rest"), counted(at_best), ["shingle"], ["node"])
+        fields = ["other_node as pool", "node", "size"]
+        targets = met.where(self._may_link()).selectExpr(*fields, "0")
+        return counted(apart.selectExpr(*fields, "1 as wanted").union(targets).distinct())
 
     def _may_link(self) -> Column:
         return similar(F.least("rest", "other_rest"), F.expr("size + other_size"), self._threshold)
+
+
+def _connect(tile: pa.RecordBatch, threshold: Fraction) -> Columns:
+    """Tie each set of a tile to the lowest one that it reaches by similar probes and targets."""
+    nodes, sizes, wanted = (tile[name].to_numpy() for name in ("node", "size", "wanted"))
+    probes, targets = np.flatnonzero(wanted), np.flatnonzero(wanted == 0)
+    shared = overlaps(tile["shingles"].take(probes), tile["shingles"].take(targets))
+    rows, columns = np.nonzero(similar(shared, sizes[probes, None] + sizes[targets], threshold))
+    lowest = nodes[lowest_reachable(len(tile), probes[rows], targets[columns])]
+    return {"node": nodes[lowest != nodes], "component": lowest[lowest != nodes]}

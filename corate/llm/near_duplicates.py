@@ -22,7 +22,7 @@ from corate.llm.texts import slices
 from corate.operators.connectivity import connected_components
 from corate.operators.ranking import top_per_group
 from corate.operators.skew import look_up
-from corate.sources.scratch import counted, materialize, materialize_counted, materialize_result
+from corate.sources.scratch import counted, materialize, materialize_result
 
 # In a crowd, a node first tries this many of its neighbours with the longest common prefix.
 CLOSEST_NEIGHBOURS = 2
@@ -97,11 +97,7 @@ def _components(
     closest = top_per_group(proposed.where("crowded and depth > 0"), ["a"], "depth", "b", CLOSEST_NEIGHBOURS)
     pairs = proposed.where("not crowded").select("a", "b").union(closest.select("a", "b"))
     pairs = materialize(pairs.union(crowd.likely_pairs()))
-    components = connected_components(confirmed(pairs, sets, threshold))
-    pairs, n_pairs = materialize_counted(crowd.remaining_pairs(components))
-    if n_pairs:
-        components = connected_components(components.union(confirmed(pairs, sets, threshold)))
-    return components
+    return crowd.complete(connected_components(confirmed(pairs, sets, threshold)))
 
 
 def _full_sets(docs: DataFrame, involved: DataFrame, width: int) -> DataFrame:

@@ -6,6 +6,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +19,8 @@ WHITE_SPACE = b" \t\n\v\f\r"
 PAIRS_PER_SHARE = 256
 # Bringing a set to a pair costs as much as this many plain rows.
 SET_WORK = 50
+# Sets are compared in memory by tables of membership with about this many cells.
+CELLS_PER_STEP = 1 << 22
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -35,11 +38,32 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
             yield gram_hashes(words.hashes[start:end], max(end - start, 1))
 
 
-def similar(overlap: Column, sizes: Column, threshold: Fraction) -> Column:
+def similar(overlap: Column | np.ndarray, sizes: Column | np.ndarray, threshold: Fraction) -> Column | np.ndarray:
     """Whether two sets with that overlap and that sum of sizes reach a Jaccard similarity, exactly."""
     return (threshold.numerator + threshold.denominator) * overlap >= threshold.numerator * sizes
 
 
+def overlaps(left: pa.ListArray, right: pa.ListArray) -> np.ndarray:
+    """The size of the intersection of each left set with each right one, as a product of 0-1 tables."""
+    on_left = pc.unique(left.flatten())
+    common = on_left.filter(pc.is_in(on_left, right.flatten()))
+    step = max(CELLS_PER_STEP // (len(left) + len(right)), 1)
+
+    def memberships(sets: pa.ListArray) -> Iterator[np.ndarray]:
+        columns = pc.index_in(sets.flatten(), common).fill_null(-1).to_numpy().astype(np.int64)
+        cells = np.sort(columns * len(sets) + pc.list_parent_indices(sets).to_numpy())
+        for start, end in pairwise(len(sets) * np.append(np.arange(0, len(common), step), len(common))):
+            table = np.zeros(end - start, np.float32)
+            table[cells[slice(*np.searchsorted(cells, [start, end]))] - start] = 1
+            yield table.reshape(-1, len(sets))
+
+    sizes = np.zeros((len(left), len(right)), np.int64)
+    for in_left, in_right in zip(memberships(left), memberships(right), strict=True):
+        # A step counts to less than 2 ** 24, so single precision is exact.
+        sizes += (in_left.T @ in_right).astype(np.int64)
+    return sizes
+
+
 def confirmed(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
     """The stored pairs ``a, b`` whose full sets, stored as ``node, shingles``, are similar."""
     uses = pairs.selectExpr("explode(array(a, b)) as node").groupBy("node").count()

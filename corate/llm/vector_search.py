@@ -10,23 +10,16 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from corate.functions.batches import Batches, Columns, as_matrix, best_of_rows, map_batches, runs
+from corate.llm.tiles import map_tiles
 from corate.operators.connectivity import lowest_reachable
-from corate.operators.skew import KeySplit, look_up, share_of, spread
-from corate.sources.scratch import materialize_measured
 
-# The probes and the targets in one tile, on average.
-TILE_SIZE = 1024
 # In the order of a projection tree, a point meets at least this many on each side.
 LEAF_SIZE = 128
 TREE_DEPTH = 64
-# This many comparisons in a tile cost as much as one plain row.
-COMPARISONS_PER_ROW = 50
 
 _NEIGHBOURS = "node long, other long, cosine double"
-_TILE = ["pool", "probes", "targets"]
 
 
 def tree_neighbours(points: DataFrame, trees: range, k: int, floor: float) -> DataFrame:
@@ -70,14 +63,13 @@ def pool_neighbours(members: DataFrame, points: DataFrame, floor: float) -> Data
     targets from each tile, from ``floor`` up. A target wants 0.
     """
 
-    def compare(batches: Batches) -> Iterator[Columns]:
-        for rows in runs(batches, _TILE):
-            nodes, wanted, vectors = rows["node"].to_numpy(), rows["wanted"].to_numpy(), _unit_vectors(rows)
-            probes = wanted > 0
-            cosines = vectors[probes] @ vectors[~probes].T
-            yield _nearest(nodes[probes], nodes[~probes], cosines, wanted[probes], floor)
+    def compare(tile: pa.RecordBatch) -> Columns:
+        nodes, wanted, vectors = tile["node"].to_numpy(), tile["wanted"].to_numpy(), _unit_vectors(tile)
+        probes = wanted > 0
+        cosines = vectors[probes] @ vectors[~probes].T
+        return _nearest(nodes[probes], nodes[~probes], cosines, wanted[probes], floor)
 
-    return map_batches(_tiles(members, points.select("node", "vector")), compare, _NEIGHBOURS)
+    return map_tiles(members, points.select("node", "vector"), compare, _NEIGHBOURS)
 
 
 def pool_tallies(members: DataFrame, points: DataFrame, threshold: float) -> DataFrame:
@@ -87,40 +79,20 @@ def pool_tallies(members: DataFrame, points: DataFrame, threshold: float) -> Dat
     ``n_linked`` of its partners' ``copies``, and the ``lowest`` node that the tile connects it with.
     """
 
-    def count(batches: Batches) -> Iterator[Columns]:
-        for rows in runs(batches, _TILE):
-            nodes, copies, vectors = rows["node"].to_numpy(), rows["copies"].to_numpy(), _unit_vectors(rows)
-            is_probe = rows["wanted"].to_numpy() > 0
-            probes, targets = np.flatnonzero(is_probe), np.flatnonzero(~is_probe)
-            linked = (vectors[probes] @ vectors[targets].T >= threshold) & (nodes[probes, None] != nodes[targets])
-            n_linked = np.zeros(len(rows), np.int64)
-            n_linked[probes], n_linked[targets] = linked @ copies[targets], copies[probes] @ linked
-            ends = np.nonzero(linked)
-            lowest = nodes[lowest_reachable(len(rows), probes[ends[0]], targets[ends[1]])]
-            columns = {"node": nodes, "probe": is_probe, "n_linked": n_linked, "lowest": lowest}
-            yield {name: values[n_linked > 0] for name, values in columns.items()}
-
-    tiles = _tiles(members, points.select("node", "vector", "copies"))
-    return map_batches(tiles, count, "node long, probe boolean, n_linked long, lowest long")
-
-
-def _tiles(members: DataFrame, points: DataFrame) -> DataFrame:
-    """The members with their points, so that each probe of a pool meets each target in exactly one tile."""
-    sizes = members.groupBy("pool").agg(
-        F.expr("count_if(wanted > 0) as n_probes"), F.expr("count_if(wanted = 0) as n_targets")
-    )
-    large, measured = materialize_measured(
-        sizes, keep=f"greatest(n_probes, n_targets) > {TILE_SIZE}", work="sum(double(n_probes) * n_targets)"
-    )
-    split = KeySplit.measure(members, ["node"])
-    rows = look_up(members, large, ["pool"], ["node"], "left")
-    rows = split.join(rows, points, ["pool"], split.n_rows)
-    for side, own in (("probes", F.col("wanted") > 0), ("targets", F.col("wanted") == 0)):
-        n_blocks = F.expr(f"int(greatest(ceil(n_{side} / {TILE_SIZE}), 1))")
-        blocks = F.when(own, F.array(share_of(["node"], n_blocks))).otherwise(F.sequence(F.lit(0), n_blocks - 1))
-        rows = rows.withColumn(side, F.explode(blocks)).drop(f"n_{side}")
-    tiles = spread(rows, *_TILE, work=split.n_rows + (measured["work"] or 0) / COMPARISONS_PER_ROW)
-    return tiles.sortWithinPartitions(*_TILE, "node")
+    def count(tile: pa.RecordBatch) -> Columns:
+        nodes, copies, vectors = tile["node"].to_numpy(), tile["copies"].to_numpy(), _unit_vectors(tile)
+        is_probe = tile["wanted"].to_numpy() > 0
+        probes, targets = np.flatnonzero(is_probe), np.flatnonzero(~is_probe)
+        linked = (vectors[probes] @ vectors[targets].T >= threshold) & (nodes[probes, None] != nodes[targets])
+        n_linked = np.zeros(len(tile), np.int64)
+        n_linked[probes], n_linked[targets] = linked @ copies[targets], copies[probes] @ linked
+        ends = np.nonzero(linked)
+        lowest = nodes[lowest_reachable(len(tile), probes[ends[0]], targets[ends[1]])]
+        columns = {"node": nodes, "probe": is_probe, "n_linked": n_linked, "lowest": lowest}
+        return {name: values[n_linked > 0] for name, values in columns.items()}
+
+    schema = "node long, probe boolean, n_linked long, lowest long"
+    return map_tiles(members, points.select("node", "vector", "copies"), count, schema)
 
 
 def _unit_vectors(rows: pa.RecordBatch) -> np.ndarray:

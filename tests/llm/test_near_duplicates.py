@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from corate.llm import crowds, near_duplicates, shingles, tiles
 from corate.llm.lsh_forest import Forest
 from corate.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from corate.operators import skew
@@ -59,6 +60,34 @@ def test_groups_equal_those_of_all_pairs(spark, monkeypatch, threshold, broadcas
     assert rows_of(groups, *COLUMNS) == all_pairs_groups(docs, threshold)
 
 
+def test_pages_of_one_template_are_linked_exactly_without_a_row_for_each_pair(spark, monkeypatch):
+    monkeypatch.setattr(tiles, "TILE_SIZE", 200)
+    monkeypatch.setattr(crowds, "SHINGLES_PER_PLACE", 100)
+    pick, docs, n_listed = random.Random(3), [], []
+    for doc_id in range(400):
+        fields = pick.sample(range(200), 3)
+        docs.append((doc_id, " ".join(f"{doc_id}-{n}" if n in fields else f"w{n}" for n in range(200))))
+
+    def watched(pairs, *arguments):
+        n_listed.append(pairs.count())
+        return shingles.confirmed(pairs, *arguments)
+
+    monkeypatch.setattr(near_duplicates, "confirmed", watched)
+    expected = all_pairs_groups(docs, "0.85")
+    assert 200 < sum(kept for *_, kept in expected) < len(docs)
+    assert rows_of(near_duplicate_groups(docs_frame(spark, docs), 0.85), *COLUMNS) == expected
+    assert sum(n_listed) < 10 * len(docs)
+
+
+@pytest.mark.parametrize(("n_left", "n_right", "cells"), [(7, 9, 1), (7, 9, 100), (1, 30, 10**6), (0, 3, 9), (3, 0, 9)])
+def test_overlaps_equal_the_sizes_of_intersections(monkeypatch, n_left, n_right, cells):
+    monkeypatch.setattr(shingles, "CELLS_PER_STEP", cells)
+    pick = random.Random(cells)
+    left, right = ([pick.sample(range(-20, 20), pick.randint(0, 40)) for _ in range(n)] for n in (n_left, n_right))
+    found = shingles.overlaps(*(pa.array(sets, pa.list_(pa.int64())) for sets in (left, right)))
+    assert found.tolist() == [[len(set(a) & set(b)) for b in right] for a in left]
+
+
 def test_the_threshold_itself_links_and_odd_rows_have_their_place(spark):
     words = [f"w{n}" for n in range(104)]
     # Of 100 shingles, the second text has 85. The third has 84 of them, and 69 of those 85.

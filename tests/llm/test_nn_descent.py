@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from corate.llm import nn_descent, vector_search
+from corate.llm import nn_descent, tiles
 from corate.llm.nn_descent import Descent
 from tests.llm.samples import with_clashing_columns
 from tests.samples import INF, NAN, frame, rows_of
@@ -29,7 +29,7 @@ def all_pairs_groups(vectors: np.ndarray, labels: np.ndarray) -> list[tuple]:
 
 
 def test_groups_equal_those_of_all_pairs(spark, monkeypatch):
-    monkeypatch.setattr(vector_search, "TILE_SIZE", 100)
+    monkeypatch.setattr(tiles, "TILE_SIZE", 100)
     arc = np.pad([[np.cos(angle), np.sin(angle)] for angle in np.arange(30) * 0.15], ((0, 0), (0, 30)))
     twins = [cloud(seed, 2, 0.1) for seed in range(10, 150)]
     vectors = np.vstack([cloud(1, 350, 0.13), cloud(2, 40, 0), cloud(2, 3, 0.05), cloud(3, 200, 9), arc, *twins])
