@@ -14,7 +14,7 @@ from corate.operators.pairs import mirror, per_item_pair, tiled_pairs
 from corate.operators.ranking import top_per_group
 from corate.operators.ratings import history_entries, of_users
 from corate.operators.skew import look_up
-from corate.sources.scratch import counted, materialize
+from corate.sources.scratch import counted, materialize, projection
 
 CELL = ["item_a", "item_b"]
 
@@ -91,9 +91,10 @@ def normalize_cooccurrence(matrix: DataFrame, totals: DataFrame) -> DataFrame:
     """Add the ``total`` of the candidate ``item_b`` and ``weight = n / total`` to each cell.
 
     Cells whose candidate has no total, or a total of 0, cannot be weighted and are left out.
+    ``totals`` should be stored. A movie that is a candidate in most rows is spread over tasks.
     """
-    divisors = totals.where("total != 0").selectExpr("item_id as item_b", "total")
-    return matrix.join(divisors, "item_b").selectExpr(*matrix.columns, "total", "n / total as weight")
+    cells = look_up(matrix, projection(totals, "item_id as item_b", "total"), ["item_b"], ["item_a"])
+    return cells.where("total != 0").selectExpr(*matrix.columns, "total", "n / total as weight")
 
 
 def neighbor_lists(matrix: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from corate.operators import skew
-from corate.sources.scratch import materialize_measured
+from corate.sources.scratch import materialize_measured, projection
 
 # The cells in one stripe of the longest row, on average.
 STRIPE_WIDTH = 1024
@@ -49,8 +49,11 @@ class Workload:
     has_negative_cells: bool
 
     @classmethod
-    def measure(cls, profiles: DataFrame, matrix: DataFrame) -> "Workload":
-        """Count the cells and profile entries of each movie, and the entries of each user."""
+    def measure(cls, profiles: DataFrame, matrix: DataFrame, pruned_to: int | None = None) -> "Workload":
+        """Count the cells and profile entries of each movie, and the entries of each user.
+
+        With ``pruned_to``, the cost is that of rows cut to so many cells. The totals stay whole.
+        """
         tallies = (
             matrix.selectExpr("item_a as item_id", "n")
             .unionByName(profiles.select("item_id"), allowMissingColumns=True)
@@ -59,7 +62,7 @@ class Workload:
             .agg(
                 F.expr("sum(n) as total"),
                 F.expr("min(n) as lowest"),
-                F.expr("count(n) as width"),
+                F.least(F.count("n"), F.lit(pruned_to)).alias("width"),
                 F.expr("double(count_if(n is null)) as entries"),
             )
         )
@@ -68,6 +71,7 @@ class Workload:
             tallies.selectExpr("*", shares),
             keep="width > 0",
             n_items="count(item_id)",
+            n_entries="sum(if(item_id is null, entries, 0))",
             n_hot="count_if(shares > 1)",
             n_negative="count_if(lowest < 0)",
             n_cells="sum(width)",
@@ -81,8 +85,8 @@ class Workload:
         needed_rows = items.where("entries > 0").selectExpr("item_id as item_a")
         few_needed = 2 * count["n_needed"] < count["n_cells"]
         return cls(
-            rows=items.selectExpr("item_id", "total", "entries * width as n_terms"),
-            raters=skew.KeySplit(["item_id"], hot, count["n_items"]),
+            rows=projection(items, "item_id", "total", "entries * width as n_terms"),
+            raters=skew.KeySplit(["item_id"], hot, count["n_items"], int(count["n_entries"])),
             needed_rows=needed_rows if few_needed else None,
             n_cells=count["n_needed" if few_needed else "n_cells"],
             longest=max(1, count["longest"]),
@@ -94,7 +98,7 @@ class Workload:
     @property
     def totals(self) -> DataFrame:
         """``item_id, total`` for each row of the matrix."""
-        return self.rows.select("item_id", "total")
+        return projection(self.rows, "item_id", "total")
 
     def costliest_rows(self, count: int, min_terms: float) -> list[int]:
         """Up to ``count`` movies whose rows cause the most terms, if at least ``min_terms``."""

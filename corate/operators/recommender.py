@@ -52,7 +52,7 @@ class Recommender:
 
     def divisors(self) -> DataFrame:
         """The stored ``total`` of each movie."""
-        return materialize(row_totals(self.matrix)) if self.totals is None else self.totals
+        return counted(row_totals(self.matrix)) if self.totals is None else self.totals
 
     def pruned_cells(self, n_neighbors: int) -> DataFrame:
         """Each movie's strongest neighbours with their ``rank``, and its diagonal at rank 0."""

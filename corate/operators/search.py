@@ -60,7 +60,8 @@ def nearly_best_candidates(profiles: DataFrame, matrix: DataFrame, k: int, width
     other cells are taken to have their mean weight. That mean adds the same to every candidate of
     a user, so only the excess of the strongest cells over it has to be multiplied.
     """
-    weights = normalize_cooccurrence(matrix, materialize(row_totals(matrix)))
+    load = Workload.measure(profiles, matrix, pruned_to=width + 1)
+    weights = normalize_cooccurrence(matrix, load.totals)
     others = weights.where("item_a != item_b")
     heads = top_per_group(others, ["item_a"], "weight", "item_b", width).selectExpr(*CELL, "weight", "1 as cells")
     # The diagonal marks rated movies. Here it also brings the sum of its row to the head.
@@ -70,10 +71,10 @@ def nearly_best_candidates(profiles: DataFrame, matrix: DataFrame, k: int, width
     cells = materialize(kept.selectExpr(*CELL, f"if(item_a = item_b, {mean}, weight - {mean}) as weight"))
 
     sources = profiles.select(*USER_ITEM, "rating")
-    terms = multiply(sources, cells, Workload.measure(sources, cells.withColumn("n", F.lit(1))))
+    terms = multiply(sources, cells, load)
     excesses = per_candidate(terms).agg(F.expr("sum(rating * weight) as score"), is_rated().alias("rated"))
     means = cells.where("item_a = item_b").selectExpr("item_a as item_id", "weight")
-    shared = look_up(sources, means, ["item_id"], ["user_id"]).groupBy("user_id")
+    shared = load.raters.look_up(sources, means, ["user_id"]).groupBy("user_id")
     lists = top_k(excesses.where("not rated"), k).join(shared.agg(F.expr("sum(rating * weight) as base")), "user_id")
     return top_k(lists.selectExpr(*USER_ITEM, "base + score as score"), k)
 

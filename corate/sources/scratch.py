@@ -84,21 +84,22 @@ def materialize_measured(
     """
     observation = Observation()
     aggregates = (F.expr(f"{value} as {name}") for name, value in measures.items())
-    observed = rows.observe(observation, *aggregates)
+    observed = rows.observe(observation, *aggregates, F.expr(f"count_if({keep or 'true'}) as n_stored"))
     table = materialize(observed if keep is None else observed.where(keep))
-    return table, observation.get
+    measured = observation.get
+    _row_counts[table] = measured.pop("n_stored")
+    return table, measured
 
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """Materialize ``rows`` and count them in the same pass."""
-    table, measured = materialize_measured(rows, n_rows="count(*)")
-    _row_counts[table] = measured["n_rows"]
-    return table, measured["n_rows"]
+    table = counted(rows)
+    return table, row_count(table)
 
 
 def counted(rows: DataFrame) -> DataFrame:
     """Materialize ``rows`` so that their ``row_count`` is known without another pass."""
-    return materialize_counted(rows)[0]
+    return materialize_measured(rows)[0]
 
 
 def row_count(table: DataFrame) -> int:
@@ -108,6 +109,13 @@ def row_count(table: DataFrame) -> int:
     return _row_counts[table]
 
 
+def projection(table: DataFrame, *expressions: str) -> DataFrame:
+    """Some columns of a stored table, which share its ``row_count``."""
+    projected = table.selectExpr(*expressions)
+    _row_counts[projected] = row_count(table)
+    return projected
+
+
 def release(*tables: DataFrame) -> None:
     """Remove scratch tables that nothing will read again. Any other DataFrame is left alone."""
     for table in tables:

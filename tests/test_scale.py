@@ -15,6 +15,7 @@ from corate.operators.connectivity import connected_components
 from corate.operators.evaluation import leave_last_out
 from corate.operators.graph import related_by_walks
 from corate.operators.lists import exclude_seen, popular_fill, top_k
+from corate.operators.matrix import normalize_cooccurrence
 from corate.operators.pairs import tiled_pairs
 from corate.operators.ranking import running_totals, top_per_group
 from corate.operators.scoring import contributions, score_terms, sum_scores
@@ -150,6 +151,15 @@ def test_terms_are_summed_and_ranked_without_a_shuffle(hot_model, monkeypatch):
     assert "Exchange" not in after_unfolding
 
 
+def test_a_candidate_of_every_row_is_weighted_by_many_tasks(spark, tiny_limits, settings):
+    settings("spark.sql.autoBroadcastJoinThreshold", -1)
+    cells = [(item, candidate, 1) for item in range(1, 201) for candidate in (0, item)]
+    totals = frame(spark, [(0, 200), (1, 0), (2, 2)], "item_id bigint, total bigint")
+    weights = normalize_cooccurrence(frame(spark, cells, "item_a bigint, item_b bigint, n bigint"), totals)
+    assert rows_of(weights, "item_b", "weight") == [(0, 0.005)] * 200 + [(2, 0.5)]
+    assert largest_share(weights) < 0.4
+
+
 def test_nothing_is_broadcast_beyond_the_size_limits(hot_model, tiny_limits, settings):
     settings("spark.sql.autoBroadcastJoinThreshold", -1)
     plan = plan_of(hot_model.top_lists(10))
