@@ -50,33 +50,19 @@ def best_candidates(
     load = Workload.measure(profiles, matrix)
     totals = load.totals if totals is None else totals
     by_exact_score = isinstance(by, str) and by == "score"
-    return top_k(_enough_scores(profiles, matrix, totals, load, k, seen, by_exact_score), k, by)
+    width = product.HEAD_WIDTH if _worth_bounding(load, k) else None
+    return top_k(_enough_scores(profiles, matrix, totals, load, k, width, seen, by_exact_score), k, by)
 
 
-def nearly_best_candidates(profiles: DataFrame, matrix: DataFrame, k: int, width: int) -> DataFrame:
-    """Like ``best_candidates``, but with estimated scores that take at most ``width`` terms per rating.
+def bounded_best_candidates(profiles: DataFrame, matrix: DataFrame, k: int, width: int) -> DataFrame:
+    """The lists of ``best_candidates``, searched from heads of ``width`` cells whatever the size of the input.
 
-    Each row keeps the weights of its ``width`` strongest cells beside the diagonal, and all its
-    other cells are taken to have their mean weight. That mean adds the same to every candidate of
-    a user, so only the excess of the strongest cells over it has to be multiplied.
+    ``width`` decides only the cost. The rest of each row is bounded, contenders get their exact
+    scores, and the users whom the heads do not settle are scored in full.
     """
-    load = Workload.measure(profiles, matrix, pruned_to=width + 1)
-    weights = normalize_cooccurrence(matrix, load.totals)
-    others = weights.where("item_a != item_b")
-    heads = top_per_group(others, ["item_a"], "weight", "item_b", width).selectExpr(*CELL, "weight", "1 as cells")
-    # The diagonal marks rated movies. Here it also brings the sum of its row to the head.
-    sums = weights.groupBy("item_a").agg(F.expr("sum(if(item_a = item_b, 0, weight)) as sum"), F.count("*").alias("n"))
-    kept = heads.union(sums.selectExpr("item_a", "item_a", "-sum", "1 - n"))
-    mean = "coalesce(try_divide(sum(weight) over (partition by item_a), sum(cells) over (partition by item_a)), 0)"
-    cells = materialize(kept.selectExpr(*CELL, f"if(item_a = item_b, {mean}, weight - {mean}) as weight"))
-
-    sources = profiles.select(*USER_ITEM, "rating")
-    terms = multiply(sources, cells, load)
-    excesses = per_candidate(terms).agg(F.expr("sum(rating * weight) as score"), is_rated().alias("rated"))
-    means = cells.where("item_a = item_b").selectExpr("item_a as item_id", "weight")
-    shared = load.raters.look_up(sources, means, ["user_id"]).groupBy("user_id")
-    lists = top_k(excesses.where("not rated"), k).join(shared.agg(F.expr("sum(rating * weight) as base")), "user_id")
-    return top_k(lists.selectExpr(*USER_ITEM, "base + score as score"), k)
+    load = Workload.measure(profiles, matrix)
+    # The diagonal, which marks rated movies, takes a place in each head.
+    return top_k(_enough_scores(profiles, matrix, load.totals, load, k, width + 1, seen=None, by_exact_score=True), k)
 
 
 def terms_reaching(
@@ -111,10 +97,14 @@ def _enough_scores(
     totals: DataFrame,
     load: Workload,
     k: int,
+    width: int | None,
     seen: DataFrame | None,
     by_exact_score: bool,
 ) -> DataFrame:
-    """Exact scores for unseen movies, among them each user's ``k`` best."""
+    """Exact scores for unseen movies, among them each user's ``k`` best.
+
+    Everything is scored if the heads have no ``width``, or if negative cells would break the bounds.
+    """
     links = None if seen is None else user_item_links(seen)
 
     def unseen(scores: DataFrame) -> DataFrame:
@@ -122,10 +112,10 @@ def _enough_scores(
             return scores.where("not rated").drop("rated")
         return scores.drop("rated").join(links, USER_ITEM, "left_anti")
 
-    if not _worth_bounding(load, k):
+    if width is None or load.has_negative_cells:
         return unseen(sum_scores(score_terms(profiles, matrix, totals, load)))
 
-    intervals = unseen(_score_intervals(profiles, normalize_cooccurrence(load.needed(matrix), totals)))
+    intervals = unseen(_score_intervals(profiles, normalize_cooccurrence(load.needed(matrix), totals), width))
     contenders = materialize(_contenders(intervals, k, by_exact_score))
     products = contributions(contenders, profiles, matrix).groupBy(*USER_ITEM).agg(F.sum("product").alias("product"))
     divided = look_up(materialize(products), totals, ["item_id"], ["user_id"])
@@ -137,7 +127,6 @@ def _enough_scores(
 def _worth_bounding(load: Workload, k: int) -> bool:
     return (
         k < product.HEAD_WIDTH
-        and not load.has_negative_cells
         and load.n_head_terms <= MAX_HEAD_SHARE * load.n_terms
         and load.n_terms - load.n_head_terms >= MIN_TERMS_SAVED
     )
@@ -160,14 +149,13 @@ def _contenders(intervals: DataFrame, k: int, by_exact_score: bool) -> DataFrame
     )
 
 
-def _score_intervals(profiles: DataFrame, weights: DataFrame) -> DataFrame:
+def _score_intervals(profiles: DataFrame, weights: DataFrame, width: int) -> DataFrame:
     """``low`` and ``high`` for the candidates in a head, and ``outside_high`` for all others.
 
     A candidate is ``dominant`` if all ratings are positive and it is in the head of every row that
     was cut. It then beats each movie outside the heads, by score or by the lower id.
     Long histories are left to the full product, which bounds the candidates per user here.
     """
-    width = product.HEAD_WIDTH
     diagonal_first = F.when(F.expr("item_a = item_b"), float("inf")).otherwise(F.col("weight"))
     ranked = materialize(top_per_group(weights, ["item_a"], diagonal_first, "item_b", width + 1))
     heads = ranked.where(F.col("rank") <= width)

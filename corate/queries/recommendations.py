@@ -11,7 +11,7 @@ from corate.operators.audience import best_audiences
 from corate.operators.lists import attach_titles, seen_lists
 from corate.operators.ratings import decayed_interactions
 from corate.operators.recommender import Recommender
-from corate.operators.search import nearly_best_candidates
+from corate.operators.search import bounded_best_candidates
 from corate.operators.sessions import recent_viewers
 from corate.plans import serving
 from corate.queries import inputs
@@ -23,7 +23,7 @@ ACTIVE_PERIOD = timedelta(days=7)
 AUDIENCE_SIZE = 20
 HALF_LIFE = timedelta(days=180)
 KEPT_NEIGHBORS = 20
-# The cells per matrix row whose weights the estimated scores take as they are.
+# The cells per matrix row that are multiplied at once. The others are bounded, and read where they may matter.
 EXACT_CELLS = 32
 
 
@@ -130,9 +130,9 @@ SELECT * FROM (
 
 
 def approx_top_lists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nearly the exact top-ten lists, from matrix rows whose weaker cells are replaced by their mean."""
+    """Top-ten lists from the strongest cells of each matrix row, and from the weaker ones where they may matter."""
     model = inputs.model(spark, data_dir)
-    return nearly_best_candidates(model.profiles, model.matrix, LIST_LENGTH, EXACT_CELLS)
+    return bounded_best_candidates(model.profiles, model.matrix, LIST_LENGTH, EXACT_CELLS)
 
 
 def explain_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ import pytest
 
 from corate.queries import recommendations, reports, similarity
 from tests import quality, samples
+from tests.comparison import connect
 
 
 @pytest.fixture(params=["medium_dir", "odd_dir"])
@@ -20,6 +21,23 @@ def test_top_lists(spark, data_dir):
     assert (measured["not_candidates"], measured["misranked"], measured["longest"]) == (0, 0, 10)
 
 
+def test_top_lists_with_a_movie_that_a_third_of_the_users_rated(spark, medium_dir, tmp_path):
+    rows = connect(medium_dir).execute("SELECT user_id, item_id, rating, NULL FROM ratings").fetchall()
+    users = sorted({row[0] for row in rows} - {None})
+    # The hit and its ratings are made up for the test.
+    data_dir = samples.write_tables(tmp_path, ratings=rows + [(user, -1, 4.0, None) for user in users[::3]])
+    measured = quality.top_lists(recommendations.approx_top_lists(spark, data_dir), data_dir)
+    assert measured == {"found": 1, "close": 1, "not_candidates": 0, "misranked": 0, "longest": 10}
+
+
+def test_a_movie_outside_the_strongest_cells_of_every_row_can_lead_a_list(spark, tmp_path):
+    # Movies 1 and 2 each have 40 neighbours of weight 1/2. Movie 3 weighs only 1/3, but in both rows.
+    rows = [(user, item, 4.0, None) for user in range(100, 180) for item in (1 + user % 2, user)]
+    rows += [(1, item, 4.0, None) for item in (1, 2, 3)] + [(0, item, 4.0, None) for item in (1, 2)]
+    lists = recommendations.approx_top_lists(spark, samples.write_tables(tmp_path, ratings=rows))
+    assert samples.rows_of(lists.where("user_id = 0 and rank = 1"), "item_id", "score") == [(3, 8 / 3)]
+
+
 def test_similar_items(spark, data_dir):
     measured = quality.similar_items(similarity.approx_similar_items(spark, data_dir), data_dir)
     assert measured["n_found"] >= 0.9 * measured["n_wanted"] > 0
