@@ -3,13 +3,13 @@
 Equal vectors fold into one point. Random projection trees give each point its first neighbours.
 Then points whose lists changed are compared with the neighbours of their neighbours, until no list
 changes. A list holds the *links* of its point, the neighbours at or above the threshold, and the
-nearest few below it. A list that is saturated with links is enlarged.
+nearest few below it, however far they are. A list that is saturated with links is enlarged.
 
 A point whose list is saturated even at its greatest length is *dense*. Listing its links would
 store all pairs of a large group, so they are counted in tiles instead, exactly and completely.
 
-At the end an exact search for a stated set of vectors measures the recall. If that falls short,
-more trees are planted and the descent goes on.
+At the end an exact search for a stated set of vectors measures the recall. If that of the points
+that are not dense falls short, more trees are planted and the descent goes on.
 """
 
 import logging
@@ -33,6 +33,7 @@ LIST_GROWTH = 4
 
 # As the number of neighbours that a probe wants.
 _ALL = 2**62
+_RECALL = "coalesce(n_reached, 0) / n_true"
 _USABLE = """label is not null and exists(vector, x -> x != 0)
     and forall(vector, x -> x is not null and abs(x) < double('inf'))"""
 
@@ -47,7 +48,8 @@ class Descent:
     :param n_trees: the projection trees to begin with. Each failed audit doubles them.
     :param max_trees: where the doubling ends, with a warning if the recall is still too low.
     :param audit_stride: the audit takes the vectors whose id is divisible by this.
-    :param min_recall: the share of its links that must be found for such a vector, on average.
+    :param min_recall: the share of its links that must be found for such a vector, on average
+        over those that are not dense. The links of dense ones are complete, and would hide misses.
     """
 
     threshold: float = 0.98
@@ -85,19 +87,25 @@ class Descent:
         graph = points.limit(0).selectExpr("node", "node as other", "0d as cosine", "false as new")
         trees = range(self.n_trees)
         while True:
-            graph = self._descend(graph, tree_neighbours(points, trees, self.n_neighbours, self._reach), points)
-            links = materialize(self._links(graph, points))
+            graph = self._descend(graph, tree_neighbours(points, trees, self.n_neighbours), points)
+            listed = graph.where(self._linked).select("node", "other")
+            dense = self._dense(listed)
+            links = materialize(self._links(listed, dense, points))
             reached = links.groupBy("node").agg(F.sum("n_linked").alias("n_reached"))
             placed = points.drop("vector").join(reached, "node", "left").join(truth, "node", "left")
-            placed, found = materialize_measured(placed, share="coalesce(avg(coalesce(n_reached, 0) / n_true), 1)")
-            recall = found["share"]
+            placed, found = materialize_measured(
+                placed.join(dense, "node", "left"),
+                overall=f"coalesce(avg({_RECALL}), 1)",
+                sparse=f"coalesce(avg(if(pool is null, {_RECALL}, null)), 1)",
+            )
+            recall = found["sparse"]
             if recall >= self.min_recall or trees.stop >= self.max_trees:
                 break
             trees = range(trees.stop, 2 * trees.stop)
         if recall < self.min_recall:
-            log.warning("the audited recall is only %.3f with %d trees", recall, trees.stop)
+            log.warning("the audited recall outside dense groups is only %.3f with %d trees", recall, trees.stop)
         components = connected_components(links.select("node", "lowest"))
-        return _groups(vectors, placed, components).withColumn("audited_recall", F.lit(recall))
+        return _groups(vectors, placed, components).withColumn("audited_recall", F.lit(found["overall"]))
 
     @property
     def _linked(self) -> Column:
@@ -105,7 +113,7 @@ class Descent:
 
     @property
     def _reach(self) -> float:
-        """The lowest cosine across three links. Farther points rarely lead to one, and are not listed."""
+        """The lowest cosine across three links."""
         return cos(min(3 * acos(self.threshold), pi)) - 1e-9
 
     def _descend(self, graph: DataFrame, found: DataFrame, points: DataFrame) -> DataFrame:
@@ -115,7 +123,12 @@ class Descent:
             graph = merged
             if not measured["n_new"]:
                 return graph
-            found = pool_neighbours(self._pools(graph), points, self._reach)
+            found = pool_neighbours(self._pools(graph), points.join(self._floors(graph), "node"), F.col("floor"))
+
+    def _floors(self, graph: DataFrame) -> DataFrame:
+        """The cosine that it takes to enter each list. A pair below that of both its points changes nothing."""
+        full = F.count_if(~self._linked) >= self.n_neighbours
+        return graph.groupBy("node").agg(F.when(full, F.min("cosine")).otherwise(float("-inf")).alias("floor"))
 
     def _merge(self, graph: DataFrame, found: DataFrame) -> DataFrame:
         """The lists with what was found, in either direction. A listed link is never pushed out."""
@@ -130,30 +143,26 @@ class Descent:
     def _pools(self, graph: DataFrame) -> DataFrame:
         """Points with a new neighbour as probes, and the neighbours of their neighbours as targets.
 
-        Probes whose lowest link is the same share a pool. Within a group they reach the same
-        points, so the two steps are taken once for all of them and not once for each.
+        They meet in the pool of the neighbour between them. So a vector is shuffled for each list
+        entry, and not for each path of two entries.
         """
         n_links = F.count_if(self._linked)
         enlarged = F.least(LIST_GROWTH * n_links, F.lit(self.max_neighbours))
-        probes = graph.groupBy("node").agg(
-            F.least("node", F.min(F.when(self._linked, F.col("other")))).alias("pool"),
+        lists = graph.groupBy("node").agg(
             F.when(n_links >= self.n_neighbours, enlarged).otherwise(self.n_neighbours).alias("wanted"),
             (F.bool_or("new") & (n_links < self.max_neighbours)).alias("open"),
         )
-        probes = counted(probes.where("open").select("pool", "node", "wanted"))
-
-        def step(reached: DataFrame) -> DataFrame:
-            onward = look_up(graph.select("node", "other"), reached, ["node"], ["other"])
-            return onward.selectExpr("pool", "other as node").distinct()
+        probes = graph.join(lists.where("open"), "node").selectExpr("other as pool", "node", "wanted")
+        targets = graph.selectExpr("node as pool", "other as node", "0 as wanted")
+        return materialize(probes.union(targets.join(probes.select("pool").distinct(), "pool", "left_semi")))
 
-        targets = step(counted(step(probes)))
-        return materialize(probes.union(targets.withColumn("wanted", F.lit(0))))
+    def _dense(self, listed: DataFrame) -> DataFrame:
+        """The stored dense points, each with the lowest of itself and its listed links as ``pool``."""
+        lists = listed.groupBy("node").agg(F.least("node", F.min("other")).alias("pool"), F.count("*").alias("n"))
+        return counted(lists.where(F.col("n") >= self.max_neighbours).drop("n"))
 
-    def _links(self, graph: DataFrame, points: DataFrame) -> DataFrame:
+    def _links(self, listed: DataFrame, dense: DataFrame, points: DataFrame) -> DataFrame:
         """Rows that each link a ``node`` with ``n_linked`` vectors, and connect it with ``lowest``."""
-        listed = graph.where(self._linked).select("node", "other")
-        lists = listed.groupBy("node").agg(F.least("node", F.min("other")).alias("pool"), F.count("*").alias("n"))
-        dense = counted(lists.where(F.col("n") >= self.max_neighbours).drop("n"))
         tallies = []
         if row_count(dense):
             counts = pool_tallies(self._dense_pools(listed, dense, points), points, self.threshold)

@@ -9,7 +9,8 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from corate.functions.batches import Batches, Columns, as_matrix, best_of_rows, map_batches, runs
 from corate.llm.tiles import map_tiles
@@ -22,8 +23,8 @@ TREE_DEPTH = 64
 _NEIGHBOURS = "node long, other long, cosine double"
 
 
-def tree_neighbours(points: DataFrame, trees: range, k: int, floor: float) -> DataFrame:
-    """Each point's ``k`` nearest, from ``floor`` up, among those close to it in random projection trees.
+def tree_neighbours(points: DataFrame, trees: range, k: int) -> DataFrame:
+    """Each point's ``k`` nearest, whatever their cosine, among those close to it in random projection trees.
 
     The sides of a point to a tree's planes form its path. Sorting by the path and cutting the rows
     into leaves gives leaves of one size, however the points crowd.
@@ -48,7 +49,7 @@ def tree_neighbours(points: DataFrame, trees: range, k: int, floor: float) -> Da
                 leaf = slice(start, start + LEAF_SIZE)
                 around = slice(max(start - LEAF_SIZE, 0), start + 2 * LEAF_SIZE)
                 cosines = vectors[leaf] @ vectors[around].T
-                yield _nearest(nodes[leaf], nodes[around], cosines, np.full(len(cosines), k), floor)
+                yield _nearest(nodes[leaf], nodes[around], cosines, np.full(len(cosines), k), -np.inf)
 
     schema = "node long, space long, vector array<double>, tree int, path long"
     order = ["tree", "space", "path", "node"]
@@ -56,20 +57,23 @@ def tree_neighbours(points: DataFrame, trees: range, k: int, floor: float) -> Da
     return map_batches(paths.repartitionByRange(*order).sortWithinPartitions(*order), compare, _NEIGHBOURS)
 
 
-def pool_neighbours(members: DataFrame, points: DataFrame, floor: float) -> DataFrame:
+def pool_neighbours(members: DataFrame, points: DataFrame, floor: Column | float) -> DataFrame:
     """Compare the probes of each pool with its targets.
 
     ``members`` is stored and has ``pool, node, wanted``. A probe wants that many of its nearest
-    targets from each tile, from ``floor`` up. A target wants 0.
+    targets from each tile, from ``floor`` up. A target wants 0. If ``floor`` is a column of
+    ``points``, the lower one of a pair counts.
     """
 
     def compare(tile: pa.RecordBatch) -> Columns:
         nodes, wanted, vectors = tile["node"].to_numpy(), tile["wanted"].to_numpy(), _unit_vectors(tile)
         probes = wanted > 0
         cosines = vectors[probes] @ vectors[~probes].T
-        return _nearest(nodes[probes], nodes[~probes], cosines, wanted[probes], floor)
+        floors = tile["floor"].to_numpy()
+        lower = np.minimum.outer(floors[probes], floors[~probes])
+        return _nearest(nodes[probes], nodes[~probes], cosines, wanted[probes], lower)
 
-    return map_tiles(members, points.select("node", "vector"), compare, _NEIGHBOURS)
+    return map_tiles(members, points.select("node", "vector", F.lit(floor).alias("floor")), compare, _NEIGHBOURS)
 
 
 def pool_tallies(members: DataFrame, points: DataFrame, threshold: float) -> DataFrame:
@@ -103,7 +107,11 @@ def _unit_vectors(rows: pa.RecordBatch) -> np.ndarray:
 
 
 def _nearest(
-    probes: np.ndarray, targets: np.ndarray, cosines: np.ndarray, wanted: np.ndarray, floor: float
+    probes: np.ndarray, targets: np.ndarray, cosines: np.ndarray, wanted: np.ndarray, floor: np.ndarray | float
 ) -> Columns:
-    rows, columns = best_of_rows(cosines, (cosines >= floor) & (probes[:, None] != targets), wanted)
+    allowed = (cosines >= floor) & (probes[:, None] != targets)
+    if 0 < (most := wanted.max(initial=0)) < len(targets):
+        # Selecting the highest of each row first saves sorting the whole tile.
+        allowed &= cosines >= np.partition(np.where(allowed, cosines, -np.inf), -most, axis=1)[:, [-most]]
+    rows, columns = best_of_rows(cosines, allowed, wanted)
     return {"node": probes[rows], "other": targets[columns], "cosine": cosines[rows, columns]}

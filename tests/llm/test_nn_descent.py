@@ -4,6 +4,7 @@ import numpy as np
 
 from corate.llm import nn_descent, tiles
 from corate.llm.nn_descent import Descent
+from corate.llm.vector_search import tree_neighbours
 from tests.llm.samples import with_clashing_columns
 from tests.samples import INF, NAN, frame, rows_of
 
@@ -55,6 +56,26 @@ def test_the_descent_completes_a_group_and_a_failed_audit_plants_more_trees(spar
     assert planted == [range(8), range(8, 16)]
 
 
+def test_far_neighbours_lead_to_isolated_pairs_that_the_trees_miss(spark, monkeypatch):
+    monkeypatch.setattr(nn_descent, "tree_neighbours", lambda *given: tree_neighbours(*given).where("cosine < 0.98"))
+    vectors = np.vstack([cloud(3, 30, 9), *(cloud(seed, 2, 0.05) for seed in range(10, 15))])
+    expected = all_pairs_groups(vectors, np.zeros(40, int))
+    assert sum(row[1] for row in expected) == 10
+    rows = [(i, vector, 0) for i, vector in enumerate(vectors.tolist())]
+    assert rows_of(Descent().groups(embeddings(spark, rows)), *COLUMNS) == expected
+
+
+def test_a_dense_group_does_not_hide_a_missed_pair_from_the_audit(spark, monkeypatch):
+    def poor_trees(points, trees, *others):
+        return tree_neighbours(points if trees.start else points.where("node < 300"), trees, *others)
+
+    monkeypatch.setattr(nn_descent, "tree_neighbours", poor_trees)
+    vectors = np.vstack([cloud(1, 300, 0.02), cloud(2, 2, 0.02)])
+    rows = [(i, vector, 0) for i, vector in enumerate(vectors.tolist())]
+    groups = Descent(audit_stride=1).groups(embeddings(spark, rows))
+    assert rows_of(groups, *COLUMNS) == all_pairs_groups(vectors, np.zeros(302, int))
+
+
 def test_one_link_between_two_dense_groups_joins_them(spark):
     angles = np.concatenate([np.linspace(0, 0.05, 300), np.linspace(0.2503, 0.3003, 300)])
     vectors, labels = np.column_stack([np.cos(angles), np.sin(angles)]), np.zeros(600, int)
