@@ -7,7 +7,7 @@ one the load is strict and fails on such a line before it writes anything.
 
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from corate.operators.lists import final_scores
@@ -15,7 +15,7 @@ from corate.operators.ranking import number_rows
 from corate.operators.ratings import USER_ITEM, history_entries
 from corate.operators.skew import look_up
 from corate.sources import formats
-from corate.sources.files import refuse_existing
+from corate.sources.files import make_folder, refuse_existing
 from corate.sources.quarantine import REJECTED_SCHEMA, screen, separate
 from corate.sources.scratch import materialize_counted, scratch_path
 from corate.sources.store import Store, Table
@@ -63,19 +63,27 @@ def upsert_titles(lines: DataFrame, store: Store, strict: bool = False) -> DataF
     titles, rejected = separate(formats.parse_titles(lines), strict)
     with store.batch() as batch:
         batch.merge(REJECTED_TITLES, rejected)
-    for offered in _last_titles_by_file(titles):
-        held = store.read(CATALOG, near=offered).selectExpr("item_id as held_item", "line_id as held_line")
-        beaten = F.expr("held_item = item_id and held_line >= line_id")
+    for winners in _winning_titles_by_file(titles, store.read(CATALOG, near=titles)):
         with store.batch() as batch:
-            batch.merge(CATALOG, offered.join(held, beaten, "left_anti"))
+            batch.merge(CATALOG, winners)
     return store.read(CATALOG)
 
 
-def _last_titles_by_file(titles: DataFrame) -> Iterator[DataFrame]:
-    """For each file in name order, its last line per movie, in a scratch folder of its own."""
+def _winning_titles_by_file(titles: DataFrame, held: DataFrame) -> Iterator[DataFrame]:
+    """For each file in name order, the lines that beat ``held`` and all files before it.
+
+    One pass decides that for all files, so the catalogue is not read again for each of them.
+    """
     spark, folder = titles.sparkSession, scratch_path(titles.sparkSession)
     names, n_files = materialize_counted(number_rows(titles.select("file_name").distinct(), ["file_name"], "file"))
     last = titles.groupBy("file_name", "item_id").agg(F.max(F.struct("line_id", "title")).alias("last"))
     offered = look_up(last, names, ["file_name"], ["item_id"]).select("file", "item_id", "last.*", "file_name")
-    offered.hint("rebalance", "file").write.partitionBy("file").parquet(folder)
-    return (spark.read.schema(CATALOG.schema).parquet(f"{folder}/file={n + 1}") for n in range(n_files))
+    rivals = offered.unionByName(held.selectExpr("0 as file", "item_id", "line_id"), allowMissingColumns=True)
+    earlier = Window.partitionBy("item_id").orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
+    judged = rivals.withColumn("beaten", F.max("line_id").over(earlier) >= F.col("line_id"))
+    winners = judged.where("file > 0 and beaten is not true").drop("beaten")
+    winners.hint("rebalance", "file").write.partitionBy("file").parquet(folder)
+    for number in range(1, n_files + 1):
+        # A file without a winning line is a batch too.
+        make_folder(spark, f"{folder}/file={number}")
+        yield spark.read.schema(CATALOG.schema).parquet(f"{folder}/file={number}")

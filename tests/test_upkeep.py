@@ -120,6 +120,15 @@ def test_every_title_file_is_a_batch_of_its_own(spark, reopen, tmp_path):
     assert len(list(tmp_path.glob("batches/*/catalog.changes"))) == 13
 
 
+def test_the_catalogue_is_not_read_again_for_each_title_file(spark, reopen, monkeypatch):
+    store, reads = reopen(), []
+    read = store.read
+    monkeypatch.setattr(store, "read", lambda table, **options: reads.append(table) or read(table, **options))
+    lines = frame(spark, [(n * 3 % 4, f"{n}.txt", f"1,Cut {n}") for n in range(4)], "title_lines")
+    assert rows_of(loads.upsert_titles(lines, store)) == [(1, "Cut 1", 3, "1.txt")]
+    assert reads == [loads.CATALOG] * 2
+
+
 def test_a_strict_load_writes_nothing(spark, tmp_path):
     # The second line is damaged on purpose.
     lines = frame(spark, line_table(["1,2,3", "1,two,3"]), "rating_lines")
