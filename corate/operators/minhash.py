@@ -7,13 +7,12 @@ missed, but no reported similarity is an estimate.
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from corate.operators.pairs import tiled_pairs
-from corate.operators.ranking import top_per_group
 from corate.operators.similarity import jaccard
-from corate.operators.skew import KeySplit, look_up, share_of, sized, spread
+from corate.operators.skew import KeySplit, look_up, lookup_table, share_of, sized, spread
 from corate.sources.scratch import counted, materialize, materialize_counted, materialize_measured
 
 # 56 bands of 4 hashes propose a pair with probability 0.97 at a similarity of 0.5 and 0.09 at 0.2.
@@ -23,6 +22,12 @@ BANDS_PER_ROW, ROWS_PER_SET = 8, 7
 MAX_PACKED_SIZE = 2048
 # A search for a few matches per set starts with this many sets per bucket, and widens by a factor.
 FIRST_WIDTH, WIDENING = 64, 8
+# A wide lane is cut into blocks of about this many sets, and those who search it visit each block.
+SETS_PER_BLOCK = 16_384
+# Comparing a set with the others in its lane costs as much as this many plain rows.
+LANE_WORK = 16
+
+_LANE = ["bucket", "lane"]
 
 
 class SetIndex:
@@ -40,11 +45,15 @@ class SetIndex:
         members = members.join(sizes, "set_id").withColumn("part", part)
         n_hashed = n_members * ROWS_PER_SET
         self._members = materialize(spread(members, "set_id", "part", work=n_hashed).drop("part"))
-        small = self._members.where(F.col("size") <= MAX_PACKED_SIZE).groupBy("set_id")
-        packed = materialize(small.agg(F.collect_list("member").alias("members")))
+        small = spread(self._members.where(F.col("size") <= MAX_PACKED_SIZE), "set_id", work=n_hashed)
+        packed = materialize(small.groupBy("set_id").agg(F.sort_array(F.collect_list("member")).alias("members")))
         self._packed = sized(packed, n_members)
 
-        buckets = materialize(_band_buckets(self._members))
+        # A small set is shorter than its minima, so it is hashed where its members already lie.
+        buckets = _band_buckets(small)
+        if self._has_large_sets:
+            buckets = buckets.union(_band_buckets(self._members.where(F.col("size") > MAX_PACKED_SIZE)))
+        buckets = materialize(buckets)
         crowds = buckets.groupBy("bucket").agg(F.count("*").alias("crowd")).where("crowd > 1")
         self._buckets = materialize(buckets.join(materialize(crowds), "bucket"))
 
@@ -76,31 +85,32 @@ class SetIndex:
 
         Popular members make crowded buckets, whose sets mostly have matches to spare. So buckets
         are cut into narrow lanes at first, and only the sets that still lack matches search wider
-        lanes, up to the whole bucket.
+        lanes, up to the whole bucket. Sets bring their members to a lane and are compared there, so
+        no pair of small sets is shuffled unless it is a match.
         """
-        entries, found = self._buckets.withColumn("searching", F.lit(True)), None
-        widest = self._buckets.groupBy("set_id").agg(F.max("crowd").alias("crowd"))
+        entries, n_entries = materialize_counted(self._buckets.join(self._packed, "set_id", "left"))
+        widest = materialize(entries.groupBy("set_id").agg(F.max("crowd").alias("crowd")))
+        found = lacking = None
         for attempt in count():
             width = FIRST_WIDTH * WIDENING**attempt
-            lane = share_of(["set_id", "bucket"], F.ceil(F.col("crowd") / width)).alias("lane")
-            lanes = entries.select("bucket", lane, "set_id", "size", "searching")
-            pairs = tiled_pairs(lanes, ["bucket", "lane"], "set_id", left="searching")
-            matches = self._verified(pairs.where("a.set_id != b.set_id"), threshold)
-            matches = matches if found is None else matches.unionByName(found).distinct()
-            best = top_per_group(matches, ["set_a"], "similarity", "set_b", k).drop("rank")
-            found = materialize(best)
-
-            have = found.groupBy(F.col("set_a").alias("set_id")).count()
-            lacking = (
-                widest.where(F.col("crowd") > width)
-                .join(have, "set_id", "left")
-                .select("set_id", (k - F.coalesce("count", F.lit(0))).alias("lacks"))
-            )
-            lacking, n_lacking = materialize_counted(lacking.where("lacks > 0"))
+            lane = share_of(["set_id", "bucket"], F.ceil(F.col("crowd") / width))
+            seekers = lanes = entries.withColumn("lane", lane)
+            if lacking is not None:
+                seekers = lanes.join(lacking, "set_id", "left_semi")
+                lanes = lanes.join(lookup_table(seekers.select(*_LANE).distinct()), _LANE, "left_semi")
+            pairs = _lane_pairs(seekers, lanes, width, n_entries * LANE_WORK)
+            matches = _packed_matches(pairs, threshold)
+            if self._has_large_sets:
+                large = pairs.where(F.greatest("a.size", "b.size") > MAX_PACKED_SIZE)
+                matches = matches.unionByName(self._verified(large, threshold))
+            found = materialize(_best_matches(matches if found is None else matches.unionByName(found), k))
+
+            served = found.groupBy(F.col("set_a").alias("set_id")).count().where(F.col("count") >= k)
+            lacking = widest.where(F.col("crowd") > width).join(served, "set_id", "left_anti")
+            lacking, n_lacking = materialize_counted(lacking.select("set_id"))
             if not n_lacking:
                 return found
-            crowded = self._buckets.where(F.col("crowd") > width).join(lacking, "set_id", "left")
-            entries = crowded.withColumn("searching", F.isnotnull("lacks"))
+            entries, lacking = entries.where(F.col("crowd") > width), sized(lacking, n_lacking)
 
     def _verified(self, pairs: DataFrame, threshold: float) -> DataFrame:
         """The exact similarity of each distinct pair whose sizes allow it to reach ``threshold``."""
@@ -128,6 +138,40 @@ class SetIndex:
         return checked.where(F.col("similarity") >= threshold)
 
 
+def _lane_pairs(seekers: DataFrame, lanes: DataFrame, width: int, work: float) -> DataFrame:
+    """Each of the ``seekers`` as ``a``, with every other set of its lane as ``b``.
+
+    Both have their ``bits``, a word in which each member sets one bit.
+    """
+    n_blocks = F.ceil(F.least("crowd", F.lit(width)) / SETS_PER_BLOCK).cast("int")
+    own_block = share_of(["set_id"], n_blocks)
+    visited = own_block if width <= SETS_PER_BLOCK else F.explode(F.sequence(F.lit(0), n_blocks - 1))
+    bits = "aggregate(members, 0L, (bits, member) -> bits | shiftleft(1L, hash(member) & 63)) as bits"
+
+    def side(sets: DataFrame, name: str) -> DataFrame:
+        placed = spread(sets.drop("crowd"), *_LANE, "block", work=work)
+        return placed.selectExpr(*_LANE, "block", f"struct(set_id, size, members, {bits}) as {name}")
+
+    firsts, seconds = side(seekers.withColumn("block", visited), "a"), side(lanes.withColumn("block", own_block), "b")
+    return firsts.join(seconds.hint("merge"), [*_LANE, "block"]).where("a.set_id != b.set_id")
+
+
+def _packed_matches(pairs: DataFrame, threshold: float) -> DataFrame:
+    """The exact similarity of the ``_lane_pairs`` of small sets that reach ``threshold``."""
+    ends = pairs.selectExpr("a.set_id set_a", "b.set_id set_b", "a.size n_a", "b.size n_b", "a", "b")
+    # Each bit in which two words differ stands for a member that only one of the sets has.
+    possible = F.expr("bit_count(a.bits ^ b.bits)") <= F.ceil(F.expr("n_a + n_b") * (1 - threshold) / (1 + threshold))
+    overlaps = ends.withColumn("n_both", F.size(F.array_intersect("a.members", "b.members")))
+    checked = overlaps.select("set_a", "set_b", F.when(possible, jaccard()).alias("similarity"))
+    return checked.where(F.col("similarity") >= threshold)
+
+
+def _best_matches(matches: DataFrame, k: int) -> DataFrame:
+    """The ``k`` best of each set. Repeats share a dense rank, so Spark can cut the rest before it shuffles."""
+    ordered = Window.partitionBy("set_a").orderBy(F.desc("similarity"), "set_b")
+    return matches.withColumn("rank", F.dense_rank().over(ordered)).where(F.col("rank") <= k).drop("rank").distinct()
+
+
 def _band_buckets(members: DataFrame) -> DataFrame:
     """One ``bucket`` per set and band. Minima combine before the shuffle, so a set of any size will do."""
 
