@@ -5,9 +5,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from corate.operators import skew
 from corate.operators.pairs import tiled_pairs
-from corate.operators.skew import share_of, sized
-from corate.sources.scratch import materialize, materialize_counted
+from corate.operators.skew import fits_broadcast, share_of, spread
+from corate.sources.scratch import materialize, materialize_measured, row_count
 
 # The users of a stem are handled in lanes of about this many, whose counts combine in one task.
 USERS_PER_LANE = 2000
@@ -26,14 +27,15 @@ def frequent_sets(links: DataFrame, min_users: int, max_size: int) -> DataFrame:
 
     def frequent(occurrences: DataFrame, members: list[str]) -> tuple[DataFrame, int]:
         counts = occurrences.groupBy(*members).agg(F.count("*").alias("n_users"))
-        return materialize_counted(counts.where(F.col("n_users") >= min_users))
+        level, measured = materialize_measured(counts, keep=f"n_users >= {min_users}", n_rows="sum(n_users)")
+        return level, measured["n_rows"] or 0
 
     stem: list[str] = []
     occurrences = links.select("user_id", "item_id", F.col("user_id").alias("lane"))
-    level, n_sets = frequent(occurrences, ["item_id"])
+    level, n_rows = frequent(occurrences, ["item_id"])
     found = []
     for size in range(2, max_size + 1):
-        kept = materialize(occurrences.join(sized(level, n_sets * size), [*stem, "item_id"]))
+        kept = materialize(_of_level(occurrences, n_rows, level))
         pairs = tiled_pairs(kept, [*stem, "lane", "user_id"], together=[*stem, "lane"])
         lane = share_of(["user_id"], F.ceil(F.col("a.n_users") / USERS_PER_LANE)).alias("lane")
         fixed = f"item_{size - 1}"
@@ -41,6 +43,22 @@ def frequent_sets(links: DataFrame, min_users: int, max_size: int) -> DataFrame:
             "user_id", *stem, F.col("a.item_id").alias(fixed), "b.item_id", lane
         )
         stem = [*stem, fixed]
-        level, n_sets = frequent(occurrences, [*stem, "item_id"])
+        level, n_rows = frequent(occurrences, [*stem, "item_id"])
         found.append(level.select(F.array(*stem, "item_id").alias("items"), "n_users"))
     return reduce(DataFrame.unionByName, found)
+
+
+def _of_level(occurrences: DataFrame, n_rows: int, level: DataFrame) -> DataFrame:
+    """Of ``n_rows`` occurrences, those of the stored sets in ``level``, with their ``n_users``.
+
+    The most common sets are always few enough for a broadcast. No other set is hot, and their
+    occurrences are sorted in as many tasks as their number calls for.
+    """
+    members, width = level.columns[:-1], len(level.columns)
+    if fits_broadcast(row_count(level) * width):
+        return occurrences.join(F.broadcast(level), members)
+    is_common = F.col("n_users") * skew.BROADCAST_VALUES > n_rows * width
+    common = F.broadcast(level.where(is_common))
+    others = spread(occurrences.join(common, members, "left_anti"), *members, work=n_rows)
+    rarer = spread(level.where(~is_common), *members, work=n_rows)
+    return occurrences.join(common, members).unionByName(others.join(rarer.hint("merge"), members))

@@ -2,14 +2,14 @@
 
 import random
 from collections import Counter, defaultdict
-from itertools import accumulate, pairwise, product
+from itertools import accumulate, combinations, pairwise, product
 
 import pytest
 from pyspark.sql import functions as F
 
 from corate import Recommender, recommend
 from corate.functions.numbers import at_nine_decimals
-from corate.operators import cohort, search, skew
+from corate.operators import cohort, itemsets, search, skew
 from corate.operators.audience import best_audiences
 from corate.operators.connectivity import connected_components
 from corate.operators.evaluation import leave_last_out
@@ -129,6 +129,19 @@ def test_walks_through_a_hit_go_on_in_many_tasks(spark, joined_shares):
     assert max(joined_shares["related_id"]) < 0.3
 
 
+def test_bundles_beyond_a_broadcast_are_matched_in_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(skew, "BROADCAST_VALUES", 60)
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 100)
+    histories = {user: [0, *range(1 + user % 40, 6 + user % 40)] for user in range(100)}
+    links = frame(spark, [(user, item) for user, items in histories.items() for item in items], LINK_SCHEMA)
+    store, shares = itemsets.materialize, []
+    monkeypatch.setattr(itemsets, "materialize", lambda rows: shares.append(largest_share(rows)) or store(rows))
+    counts = Counter(found for items in histories.values() for size in (2, 3) for found in combinations(items, size))
+    expected = sorted((list(items), n) for items, n in counts.items() if n >= 3)
+    assert rows_of(itemsets.frequent_sets(links, min_users=3, max_size=3)) == expected
+    assert max(shares) < 0.4
+
+
 def test_components_of_chains_and_stars_that_no_task_may_hold(spark, monkeypatch):
     monkeypatch.setattr(skew, "ROWS_PER_TASK", 60)
     chain = random.Random(6).sample(range(10, 110), 100)
