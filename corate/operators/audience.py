@@ -30,8 +30,9 @@ def best_audiences(profiles: DataFrame, matrix: DataFrame, k: int) -> DataFrame:
     """
     load = Workload.measure(profiles, matrix)
     hits = load.costliest_rows(MAX_HITS, search.MIN_TERMS_SAVED)
-    if hits:
-        scores = _contenders(profiles, matrix, load.totals, hits, k)
+    # Classes store and shuffle the scores from all other movies, so those must be a small part.
+    if hits and load.n_terms - sum(hits.values()) <= search.MAX_HEAD_SHARE * load.n_terms:
+        scores = _contenders(profiles, matrix, load.totals, list(hits), k)
     else:
         scores = sum_scores(score_terms(profiles, matrix, load=load))
     candidates = scores.where("not rated").select("item_id", "user_id", "score")
@@ -41,7 +42,7 @@ def best_audiences(profiles: DataFrame, matrix: DataFrame, k: int) -> DataFrame:
 def _contenders(profiles: DataFrame, matrix: DataFrame, totals: DataFrame, hits: list[int], k: int) -> DataFrame:
     def sums(rows: DataFrame) -> DataFrame:
         parts = F.sum("product").alias("product"), F.max("total").alias("total"), is_rated().alias("rated")
-        return per_candidate(score_terms(rows, matrix, totals)).agg(*parts).drop("stripe")
+        return per_candidate(score_terms(rows, matrix, totals)).agg(*parts).drop("task")
 
     is_hit = F.col("item_id").isin(hits)
     taste = F.array_sort(F.collect_list(F.struct("item_id", "rating"))).alias("taste")

@@ -84,5 +84,5 @@ class Cohort:
 
 
 def _products(weights: DataFrame, cells: DataFrame) -> DataFrame:
-    terms = multiply(weights, cells, Workload.measure(weights, cells))
-    return per_candidate(terms).agg(F.expr("sum(rating * n) as product")).drop("stripe")
+    terms = multiply(Workload.measure(weights, cells), cells, "rating")
+    return per_candidate(terms).agg(F.expr("sum(rating * n) as product")).drop("task")

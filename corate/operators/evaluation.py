@@ -178,7 +178,7 @@ def rounding_effects(profiles: DataFrame, matrix: DataFrame, k: int) -> DataFram
     scores = per_candidate(score_terms(profiles, matrix)).agg(
         exact_score().alias("exact"), rounded_score().alias("rounded"), is_rated().alias("rated")
     )
-    stripe = Window.partitionBy("user_id", "stripe")
+    stripe = Window.partitionBy("user_id", "task")
 
     def if_leading(score: str) -> Column:
         """A sort key for the ``k`` best of each stripe, among which are the user's ``k`` best."""

@@ -4,15 +4,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corate.operators.packing import joined_lists
+from corate.operators.product import Owners
 from corate.operators.ranking import number_rows, running_totals, top_per_group
 from corate.operators.ratings import USER_ITEM, user_item_links, with_both_ids
 from corate.operators.skew import KeySplit, count_up, fits_broadcast, look_up
 from corate.sources.scratch import counted, materialize, materialize_measured
 
 
-def exclude_seen(scores: DataFrame, seen: DataFrame) -> DataFrame:
-    """Drop the rows whose user and movie occur together in ``seen``."""
-    return scores.join(user_item_links(seen), USER_ITEM, "left_anti")
+def exclude_seen(scores: DataFrame, seen: DataFrame, owners: Owners | None = None) -> DataFrame:
+    """Drop the rows whose user and movie occur together in ``seen``.
+
+    Scores that still lie with their ``owners`` stay there, and only ``seen`` is shuffled.
+    """
+    links = user_item_links(seen)
+    if owners:
+        return owners.tasks.join(scores, owners.of_candidates(links), USER_ITEM, "left_anti")
+    return scores.join(links, USER_ITEM, "left_anti")
 
 
 def attach_titles(
@@ -41,9 +48,12 @@ def filter_min_score(scores: DataFrame, min_score: float) -> DataFrame:
     return scores.where(F.col("score") >= min_score)
 
 
-def top_k(scores: DataFrame, k: int, by: Column | str = "score") -> DataFrame:
-    """Each user's ``k`` best movies with their ``rank``. Ties go to the lower movie id."""
-    return top_per_group(scores, ["user_id"], by, "item_id", k)
+def top_k(scores: DataFrame, k: int, by: Column | str = "score", owners: Owners | None = None) -> DataFrame:
+    """Each user's ``k`` best movies with their ``rank``. Ties go to the lower movie id.
+
+    Scores that still lie with their ``owners`` are ranked there.
+    """
+    return top_per_group(scores, owners.per_user if owners else ["user_id"], by, "item_id", k)
 
 
 def ranked(scores: DataFrame) -> DataFrame:

@@ -1,56 +1,114 @@
 """The sparse product of user profiles and matrix rows, laid out so that no term is shuffled.
 
-There are far more terms than ratings or cells. So a matrix row is packed into arrays, the arrays
-travel to the tasks that own the users who need them, and only there do they unfold into terms,
-which are summed on the spot. Two things keep the tasks even:
+There are far more terms than ratings or cells. So each user has a task, a matrix row is packed into
+arrays, and one copy of them travels to each task whose users need the row. Only there do they
+unfold into terms, which are summed on the spot.
 
-* The raters of a popular movie are cut into shares, and each share gets a copy of the row.
-* If any row or history is long, the candidates are cut into stripes. An array then holds one
-  stripe of a row, and a task owns one stripe of a user.
+* Users whose costliest movie is the same share tasks, because they need many of the same rows.
+* The candidates of a user with very many terms are cut into stripes, each with a task of its own.
 
 If the rows that are needed are counted to be few, they are broadcast instead.
 """
 
 from dataclasses import dataclass
-from math import ceil
+from functools import cached_property
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from corate.operators import skew
-from corate.sources.scratch import materialize_measured, projection
+from corate.operators.tasks import Tasks
+from corate.sources.scratch import counted, materialize, materialize_measured, projection, row_count
 
-# The cells in one stripe of the longest row, on average.
+# A row is packed in pieces of at most about this many cells.
 STRIPE_WIDTH = 1024
 # The cells of a row that a search for the best candidates looks at first.
 HEAD_WIDTH = 128
 # Sums are fastest in small hash tables, so tasks get about this many terms while their number allows.
 TERMS_PER_TASK = 400_000
 
-CANDIDATE = ["user_id", "stripe", "item_id"]
+CANDIDATE = ["user_id", "task", "item_id"]
+
+# A weighted cell has two movies, a count and a total.
+_CELL_VALUES = 4
+_REQUEST = ["task", "item_id", "stripes", "stripe"]
+
+
+@dataclass(frozen=True)
+class Owners:
+    """The tasks in which each user is scored.
+
+    ``homes`` has a user's first ``task`` and their number of ``stripes``, a power of two up to
+    ``max_stripes``. Without it, the id alone decides.
+    """
+
+    tasks: Tasks
+    homes: DataFrame | None = None
+    max_stripes: int = 1
+
+    @property
+    def per_user(self) -> list[str]:
+        """The keys that group rows by user, without a shuffle if no user has stripes."""
+        return ["task", "user_id"] if self.max_stripes == 1 else ["user_id"]
+
+    def of_profiles(self, profiles: DataFrame) -> DataFrame:
+        """``of_users`` for a stored table in which a user may be hot. The result is cheap to read again."""
+        if self.homes is None:
+            return self.of_users(profiles)
+        return materialize(self._in_every_stripe(skew.look_up(profiles, self.homes, ["user_id"], ["item_id"])))
+
+    def of_users(self, rows: DataFrame) -> DataFrame:
+        """A copy of each row for every ``task`` of its user, with its ``stripe`` of ``stripes``."""
+        return self._in_every_stripe(self._at_home(rows))
+
+    def of_candidates(self, rows: DataFrame) -> DataFrame:
+        """Add the ``task`` that scores each row's movie for its user. Users without terms may be left out."""
+        task = (F.col("task") + _share("item_id", F.col("stripes"))) % self.tasks.count
+        return self._at_home(rows).withColumn("task", task).drop("stripes")
+
+    def with_users(self, rows: DataFrame, values: DataFrame, how: str = "inner") -> DataFrame:
+        """Join ``rows`` where they lie with ``values``, which has one row per user."""
+        return self.tasks.join(rows, self.of_users(values).drop("stripes", "stripe"), ["user_id"], how)
+
+    def _at_home(self, rows: DataFrame) -> DataFrame:
+        if self.homes is None:
+            return rows.withColumns({"task": _share("user_id", self.tasks.count), "stripes": F.lit(1)})
+        return rows.join(skew.sized(self.homes, 3 * row_count(self.homes)), "user_id")
+
+    def _in_every_stripe(self, rows: DataFrame) -> DataFrame:
+        stripe = F.lit(0) if self.max_stripes == 1 else F.expr("explode(sequence(0, stripes - 1))")
+        return rows.withColumn("stripe", stripe).withColumn("task", F.expr(f"(task + stripe) % {self.tasks.count}"))
 
 
 @dataclass(frozen=True)
 class Workload:
     """What a product will cost, measured in one pass over its two stored inputs.
 
-    ``rows`` has the ``total`` and the ``n_terms`` of each movie's row.
+    ``rows`` has the ``total``, the ``width`` and the ``n_terms`` of each movie's row, and ``pieces``
+    says into how many the wide ones are cut.
     ``n_cells`` counts the cells that take part. If that is not all of them, ``needed_rows`` has
     the ``item_a`` of their rows. ``longest`` is the length of the longest such row or profile.
     """
 
+    profiles: DataFrame
+    matrix: DataFrame
     rows: DataFrame
     raters: skew.KeySplit
+    pieces: skew.KeySplit
     needed_rows: DataFrame | None
     n_cells: int
     longest: int
     n_terms: float
     n_head_terms: float
     has_negative_cells: bool
+    given_owners: Owners | None
 
     @classmethod
-    def measure(cls, profiles: DataFrame, matrix: DataFrame) -> "Workload":
-        """Count the cells and profile entries of each movie, and the entries of each user."""
+    def measure(cls, profiles: DataFrame, matrix: DataFrame, owners: Owners | None = None) -> "Workload":
+        """Count the cells and profile entries of each movie, and the entries of each user.
+
+        A part of a larger product can keep its users where they are, with the ``owners`` of that.
+        """
         tallies = (
             matrix.selectExpr("item_a as item_id", "n")
             .unionByName(profiles.select("item_id"), allowMissingColumns=True)
@@ -63,13 +121,14 @@ class Workload:
                 F.expr("double(count_if(n is null)) as entries"),
             )
         )
-        shares = f"int(least(ceil(entries * width / {skew.ROWS_PER_TASK}), entries)) as shares"
+        shares = f"int(ceil(entries / {skew.ROWS_PER_TASK})) as shares"
         items, measured = materialize_measured(
             tallies.selectExpr("*", shares),
             keep="width > 0",
             n_items="count(item_id)",
             n_entries="sum(if(item_id is null, entries, 0))",
             n_hot="count_if(shares > 1)",
+            n_wide=f"count_if(width > {STRIPE_WIDTH})",
             n_negative="count_if(lowest < 0)",
             n_cells="sum(width)",
             n_needed="sum(if(entries > 0, width, 0))",
@@ -79,53 +138,87 @@ class Workload:
         )
         count = {name: value or 0 for name, value in measured.items()}
         hot = skew.hot_keys(items, ["item_id"], count["n_hot"])
+        pieces = items.selectExpr("item_id", f"int(ceil(width / {STRIPE_WIDTH})) as shares")
         needed_rows = items.where("entries > 0").selectExpr("item_id as item_a")
         few_needed = 2 * count["n_needed"] < count["n_cells"]
         return cls(
-            rows=projection(items, "item_id", "total", "entries * width as n_terms"),
+            profiles=profiles,
+            matrix=matrix,
+            rows=projection(items, "item_id", "total", "width", "entries * width as n_terms"),
             raters=skew.KeySplit(["item_id"], hot, count["n_items"], int(count["n_entries"])),
+            pieces=skew.KeySplit(["item_id"], skew.hot_keys(pieces, ["item_id"], count["n_wide"]), count["n_items"]),
             needed_rows=needed_rows if few_needed else None,
             n_cells=count["n_needed" if few_needed else "n_cells"],
             longest=max(1, count["longest"]),
             n_terms=count["n_terms"],
             n_head_terms=count["n_head_terms"],
             has_negative_cells=count["n_negative"] > 0,
+            given_owners=owners,
         )
 
+    @cached_property
+    def owners(self) -> Owners:
+        """Where the users are scored."""
+        if self.given_owners:
+            return self.given_owners
+        tasks = Tasks(skew.task_count(self.rows.sparkSession, self.n_terms, TERMS_PER_TASK))
+        # A user has no more terms than the matrix has cells, unless the profile repeats movies heavily.
+        bounded_users = self.longest <= max(STRIPE_WIDTH, self.raters.n_keys)
+        if bounded_users and skew.fits_broadcast(self.n_cells * _CELL_VALUES):
+            return Owners(tasks)
+        costs = self.raters.look_up(self.profiles.select("user_id", "item_id"), self.rows.drop("total"), ["user_id"], 2)
+        doublings = f"least(ceil(log2(ceil(sum(width) / {skew.ROWS_PER_TASK}))), {tasks.count.bit_length() - 1})"
+        users = costs.groupBy("user_id").agg(
+            F.expr("max_by(item_id, n_terms) as anchor"),
+            F.expr("sum(width) as work"),
+            F.expr(f"shiftleft(1, int({doublings})) as stripes"),
+        )
+        users, measured = materialize_measured(users, max_stripes="max(stripes)")
+        return Owners(tasks, counted(tasks.deal(users, "user_id", self.n_terms)), measured["max_stripes"] or 1)
+
+    @cached_property
+    def entries(self) -> DataFrame:
+        """The profile entries, with a copy for each ``task`` of their user."""
+        return self.owners.of_profiles(self.profiles)
+
     @property
     def totals(self) -> DataFrame:
         """``item_id, total`` for each row of the matrix."""
         return projection(self.rows, "item_id", "total")
 
-    def costliest_rows(self, count: int, min_terms: float) -> list[int]:
-        """Up to ``count`` movies whose rows cause the most terms, if at least ``min_terms``."""
+    def costliest_rows(self, count: int, min_terms: float) -> dict[int, float]:
+        """The terms of up to ``count`` movies whose rows cause the most, if at least ``min_terms``."""
         if self.n_terms < min_terms:
-            return []
+            return {}
         costly = self.rows.where(F.col("n_terms") >= min_terms).orderBy(F.desc("n_terms"), "item_id")
-        return [row.item_id for row in costly.take(count)]
+        return {row.item_id: row.n_terms for row in costly.take(count)}
 
     def needed(self, cells: DataFrame) -> DataFrame:
         """The cells that take part."""
         return cells if self.needed_rows is None else cells.join(self.needed_rows, "item_a", "left_semi")
 
 
-def multiply(profiles: DataFrame, cells: DataFrame, load: Workload) -> DataFrame:
-    """One row per profile entry and cell in the row of its movie.
+def multiply(load: Workload, cells: DataFrame, *carried: str) -> DataFrame:
+    """One row per profile entry of ``load`` and cell in the row of its movie, in its ``task``.
 
-    The profile's movie becomes ``source_id`` and the cell's ``item_b`` becomes ``item_id``. All
-    other columns of both sides are carried along, so pass only those that are needed.
+    The profile's movie becomes ``source_id`` and the cell's ``item_b`` becomes ``item_id``. The
+    columns ``carried`` of the profile come along, as do all of the cell's, so pass only those needed.
     """
-    cells = load.needed(cells)
-    # A user has no more terms than the matrix has cells, unless the profile repeats movies heavily.
-    bounded_users = load.longest <= max(STRIPE_WIDTH, load.raters.n_keys)
-    if bounded_users and skew.fits_broadcast(load.n_cells * len(cells.columns)):
-        named = cells.withColumnsRenamed({"item_a": "source_id", "item_b": "item_id"})
-        terms = _to_owners(profiles, load, []).join(F.broadcast(named), "source_id")
-    elif load.longest <= STRIPE_WIDTH:
-        terms = _ship_rows(profiles, cells, load, [])
-    else:
-        return _ship_rows(profiles, cells, load, ["stripe"])
-    return terms.withColumn("stripe", F.lit(0))
+    owners = load.owners
+    if owners.max_stripes == 1 and skew.fits_broadcast(load.n_cells * len(cells.columns)):
+        entries = owners.tasks.send(load.entries.selectExpr("task", "user_id", "item_id as source_id", *carried))
+        named = load.needed(cells).withColumnsRenamed({"item_a": "source_id", "item_b": "item_id"})
+        return entries.join(F.broadcast(named), "source_id")
+
+    request = _REQUEST if owners.max_stripes > 1 else ["task", "item_id"]
+    values = [name for name in cells.columns if name not in ("item_a", "item_b")]
+    entries = owners.tasks.send(load.entries.select(*request, "user_id", *carried))
+    supplied = entries.join(_packed_rows(load, cells, values).hint("merge"), request).drop("stripes", "stripe")
+    # With a user's terms together, their sums stay in the cache, and a spill cuts few of them in two.
+    ordered = supplied.sortWithinPartitions("user_id").withColumnRenamed("item_id", "source_id")
+    unfolded = ordered.select("*", F.posexplode("item_b").alias("position", "item_id"))
+    fields = {name: F.expr(f"{name}[position]") for name in values}
+    return unfolded.withColumns(fields).drop("item_b", "position")
 
 
 def per_candidate(terms: DataFrame) -> GroupedData:
@@ -133,31 +226,28 @@ def per_candidate(terms: DataFrame) -> GroupedData:
     return terms.groupBy(*CANDIDATE)
 
 
-def _ship_rows(
-    profiles: DataFrame, cells: DataFrame, load: Workload, stripe: list[str]
-) -> DataFrame:
-    values = [name for name in cells.columns if name not in ("item_a", "item_b")]
-    pieces = cells.select(
-        F.col("item_a").alias("item_id"),
-        skew.share_of(["item_b"], ceil(load.longest / STRIPE_WIDTH)).alias("stripe"),
-        F.struct("item_b", *values).alias("cell"),
-    )
+def _packed_rows(load: Workload, cells: DataFrame, values: list[str]) -> DataFrame:
+    """In each task, the pieces of rows that it needs, as arrays of ``item_b`` and of each of ``values``.
+
+    A row has a multiple of every number of stripes as pieces, so a piece lies within one stripe.
+    """
+    most = load.owners.max_stripes
+    n_pieces = F.expr(f"int(ceil(shares / {most}) * {most})")
+    cut = load.pieces.with_shares(load.needed(cells).withColumnRenamed("item_a", "item_id"))
+    cut = cut.select("item_id", _share("item_b", n_pieces).alias("piece"), "item_b", *values)
     # One array per field takes little more than half the bytes of an array of structs.
     packed = (
-        skew.spread(pieces, "item_id", *stripe, work=load.n_terms)
-        .groupBy("item_id", *stripe)
-        .agg(F.collect_list("cell").alias("cells"))
-        .select("item_id", *stripe, *(f"cells.{name}" for name in ("item_b", *values)))
+        skew.spread(cut, "item_id", "piece", work=load.n_terms)
+        .groupBy("item_id", "piece")
+        .agg(F.sort_array(F.collect_list(F.struct("item_b", *values))).alias("cells"))
+        .select("item_id", "piece", *(f"cells.{name}" for name in ("item_b", *values)))
     )
-    supplied = load.raters.join(profiles, packed, salt_by=["user_id"], work=load.n_terms)
-    routed = _to_owners(supplied, load, stripe)
-    unfolded = routed.select("*", F.posexplode("item_b").alias("position", "item_id"))
-    fields = {name: F.expr(f"{name}[position]") for name in values}
-    return unfolded.withColumns(fields).drop("item_b", "position")
+    requests = load.pieces.with_shares(load.entries.select(*_REQUEST).distinct())
+    requests = requests.select(*_REQUEST, F.explode(F.sequence("stripe", n_pieces - 1, "stripes")).alias("piece"))
+    requests = skew.spread(requests, "item_id", "piece", work=load.n_terms)
+    return load.owners.tasks.send(requests.join(packed.hint("merge"), ["item_id", "piece"]).drop("piece"))
 
 
-def _to_owners(entries: DataFrame, load: Workload, stripe: list[str]) -> DataFrame:
-    """Move entries to the task that owns their user. Without stripes it can rank that user, too."""
-    owned = skew.spread(entries, "user_id", *stripe, work=load.n_terms, per_task=TERMS_PER_TASK)
-    # With a user's terms together, their sums stay in the cache, and a spill cuts few of them in two.
-    return owned.sortWithinPartitions("user_id").withColumnRenamed("item_id", "source_id")
+def _share(column: str, shares: Column | int) -> Column:
+    """The share of an id, which is the same in tables that hold it in integers of different widths."""
+    return skew.share_of([F.col(column).cast("string")], shares)

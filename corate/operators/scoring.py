@@ -35,7 +35,7 @@ def score_terms(
     load = load or Workload.measure(profiles, matrix)
     cells = normalize_cooccurrence(matrix, load.totals if totals is None else totals)
     counted = ["copies"] if "copies" in profiles.columns else []
-    terms = multiply(profiles.select(*USER_ITEM, "rating", *counted), cells.drop("weight"), load)
+    terms = multiply(load, cells.drop("weight"), "rating", *counted)
     default = [] if counted else ["1 as copies"]
     return terms.selectExpr("*", *default, "rating * n as product", "rating * n / total as term")
 
@@ -65,8 +65,13 @@ def is_rated() -> Column:
 
 def sum_scores(terms: DataFrame, rounded: bool = False) -> DataFrame:
     """``user_id, item_id, score`` for every scored movie, and whether the user has ``rated`` it."""
+    return owned_scores(terms, rounded).drop("task")
+
+
+def owned_scores(terms: DataFrame, rounded: bool = False) -> DataFrame:
+    """``sum_scores`` with the ``task`` in which each lies, for steps that go on there."""
     score = rounded_score() if rounded else exact_score()
-    return per_candidate(terms).agg(score.alias("score"), is_rated().alias("rated")).drop("stripe")
+    return per_candidate(terms).agg(score.alias("score"), is_rated().alias("rated"))
 
 
 def contributions(candidates: DataFrame, profiles: DataFrame, matrix: DataFrame) -> DataFrame:

@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 
 from corate.functions.numbers import hundredths
 from corate.operators import product
-from corate.operators.lists import top_k
+from corate.operators.lists import exclude_seen, top_k
 from corate.operators.matrix import CELL, normalize_cooccurrence, row_totals
-from corate.operators.product import Workload, multiply, per_candidate
+from corate.operators.product import Owners, Workload, multiply, per_candidate
 from corate.operators.ranking import top_per_group
-from corate.operators.ratings import USER_ITEM, of_users, user_item_links
-from corate.operators.scoring import contributions, is_rated, score_terms, sum_scores
+from corate.operators.ratings import USER_ITEM, of_users
+from corate.operators.scoring import contributions, is_rated, owned_scores, score_terms
 from corate.operators.skew import look_up
 from corate.sources.scratch import materialize, materialize_measured
 
@@ -47,11 +47,21 @@ def best_candidates(
     ``profiles`` has one row per user and movie. Those movies are left out, unless ``seen`` names
     the pairs to leave out instead. ``by`` may rank by the score at a lower precision.
     """
-    load = Workload.measure(profiles, matrix)
+    return owned_best_candidates(Workload.measure(profiles, matrix), k, totals=totals, seen=seen, by=by).drop("task")
+
+
+def owned_best_candidates(
+    load: Workload,
+    k: int,
+    *,
+    totals: DataFrame | None = None,
+    seen: DataFrame | None = None,
+    by: Column | str = "score",
+) -> DataFrame:
+    """``best_candidates`` of a measured product, with the ``task`` of each entry."""
     totals = load.totals if totals is None else totals
-    by_exact_score = isinstance(by, str) and by == "score"
     width = product.HEAD_WIDTH if _worth_bounding(load, k) else None
-    return top_k(_enough_scores(profiles, matrix, totals, load, k, width, seen, by_exact_score), k, by)
+    return _search(load, totals, k, width, seen, by)
 
 
 def bounded_best_candidates(profiles: DataFrame, matrix: DataFrame, k: int, width: int) -> DataFrame:
@@ -62,7 +72,7 @@ def bounded_best_candidates(profiles: DataFrame, matrix: DataFrame, k: int, widt
     """
     load = Workload.measure(profiles, matrix)
     # The diagonal, which marks rated movies, takes a place in each head.
-    return top_k(_enough_scores(profiles, matrix, load.totals, load, k, width + 1, seen=None, by_exact_score=True), k)
+    return _search(load, load.totals, k, width + 1, seen=None, by="score").drop("task")
 
 
 def terms_reaching(
@@ -91,37 +101,31 @@ def terms_reaching(
     return score_terms(profiles, matrix, totals)
 
 
-def _enough_scores(
-    profiles: DataFrame,
-    matrix: DataFrame,
-    totals: DataFrame,
-    load: Workload,
-    k: int,
-    width: int | None,
-    seen: DataFrame | None,
-    by_exact_score: bool,
+def _search(
+    load: Workload, totals: DataFrame, k: int, width: int | None, seen: DataFrame | None, by: Column | str
 ) -> DataFrame:
-    """Exact scores for unseen movies, among them each user's ``k`` best.
+    """Each user's ``k`` best unseen movies, with their exact scores.
 
     Everything is scored if the heads have no ``width``, or if negative cells would break the bounds.
     """
-    links = None if seen is None else user_item_links(seen)
+    profiles, matrix, owners = load.profiles, load.matrix, load.owners
 
     def unseen(scores: DataFrame) -> DataFrame:
-        if links is None:
-            return scores.where("not rated").drop("rated")
-        return scores.drop("rated").join(links, USER_ITEM, "left_anti")
+        return (scores.where("not rated") if seen is None else exclude_seen(scores, seen, owners)).drop("rated")
+
+    def in_full(part: Workload) -> DataFrame:
+        return top_k(unseen(owned_scores(score_terms(part.profiles, matrix, totals, part))), k, by, owners)
 
     if width is None or load.has_negative_cells:
-        return unseen(sum_scores(score_terms(profiles, matrix, totals, load)))
+        return in_full(load)
 
-    intervals = unseen(_score_intervals(profiles, normalize_cooccurrence(load.needed(matrix), totals), width))
-    contenders = materialize(_contenders(intervals, k, by_exact_score))
-    products = contributions(contenders, profiles, matrix).groupBy(*USER_ITEM).agg(F.sum("product").alias("product"))
+    intervals = unseen(_score_intervals(profiles, normalize_cooccurrence(load.needed(matrix), totals), owners, width))
+    contenders = materialize(_contenders(intervals, owners, k, by_exact_score=isinstance(by, str) and by == "score"))
+    products = per_candidate(contributions(contenders, profiles, matrix)).agg(F.sum("product").alias("product"))
     divided = look_up(materialize(products), totals, ["item_id"], ["user_id"])
-    settled = divided.selectExpr(*USER_ITEM, "product / total as score")
-    others = materialize(profiles.join(contenders, "user_id", "left_anti"))
-    return settled.unionByName(unseen(sum_scores(score_terms(others, matrix, totals))))
+    settled = top_k(divided.selectExpr("task", *USER_ITEM, "product / total as score"), k, by, owners)
+    others = materialize(profiles.join(contenders.select("user_id").distinct(), "user_id", "left_anti"))
+    return settled.unionByName(in_full(Workload.measure(others, matrix, owners)))
 
 
 def _worth_bounding(load: Workload, k: int) -> bool:
@@ -132,24 +136,24 @@ def _worth_bounding(load: Workload, k: int) -> bool:
     )
 
 
-def _contenders(intervals: DataFrame, k: int, by_exact_score: bool) -> DataFrame:
+def _contenders(intervals: DataFrame, owners: Owners, k: int, by_exact_score: bool) -> DataFrame:
     """For the users whom the heads settle, a set of candidates that holds their ``k`` best.
 
     A user is settled if their bar is out of reach for all movies outside the heads. Rows with many
     equal weights never allow that, so it also suffices that ``k`` candidates are ``dominant``.
     That holds only ``by_exact_score``: at a lower precision, a weaker movie can tie and win by its id.
     """
-    ranked = Window.partitionBy("user_id").orderBy(F.desc("low"))
+    ranked = Window.partitionBy(*owners.per_user).orderBy(F.desc("low"))
     whole = ranked.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
         intervals.withColumn("bar", F.nth_value("low", k).over(whole) - F.col("margin"))
         .withColumn("dominated", (F.count_if("dominant").over(whole) >= k) & by_exact_score)
         .where("(bar > outside_high or dominated) and high >= bar")
-        .select(*USER_ITEM)
+        .select("task", *USER_ITEM)
     )
 
 
-def _score_intervals(profiles: DataFrame, weights: DataFrame, width: int) -> DataFrame:
+def _score_intervals(profiles: DataFrame, weights: DataFrame, owners: Owners, width: int) -> DataFrame:
     """``low`` and ``high`` for the candidates in a head, and ``outside_high`` for all others.
 
     A candidate is ``dominant`` if all ratings are positive and it is in the head of every row that
@@ -181,14 +185,16 @@ def _score_intervals(profiles: DataFrame, weights: DataFrame, width: int) -> Dat
     users = materialize(users.where(F.col("length") <= width))
     sources = materialize(sources.join(users, "user_id", "left_semi"))
 
-    terms = multiply(sources, heads.select(*CELL, "weight"), Workload.measure(sources, heads))
+    load = Workload.measure(sources, heads, owners)
+    terms = multiply(load, heads.select(*CELL, "weight"), "rating", "gain", "loss", "cut")
     known = per_candidate(terms).agg(
         F.expr("sum(rating * weight - loss)").alias("low"),
         F.expr("sum(rating * weight - gain)").alias("high"),
         F.count_if("cut").alias("in_cut_heads"),
         is_rated().alias("rated"),
     )
-    return known.join(users, "user_id").selectExpr(
+    return owners.with_users(known, users).selectExpr(
+        "task",
         *USER_ITEM,
         "rated",
         "low + outside_low as low",

@@ -8,7 +8,7 @@ the hot ones are cut into shares with a ``KeySplit``.
 from dataclasses import dataclass
 from math import ceil
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corate.sources.scratch import materialize_counted, materialize_measured, row_count
@@ -30,15 +30,19 @@ def spread(rows: DataFrame, *keys: str, work: float, per_task: int | None = None
 
     The number of tasks is stated, because adaptive execution would size them by their small input.
     """
-    spark = rows.sparkSession
+    return rows.repartition(task_count(rows.sparkSession, work, per_task), *keys)
+
+
+def task_count(spark: SparkSession, work: float, per_task: int | None = None) -> int:
+    """The number of tasks for ``work`` rows."""
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     fewest = min(partitions, spark.sparkContext.defaultParallelism)
     most = max(partitions, min(partitions * MAX_TASK_FACTOR, MAX_RAISED_TASKS))
     wanted = ceil(work / (per_task or ROWS_PER_TASK))
-    return rows.repartition(min(max(fewest, wanted), most), *keys)
+    return min(max(fewest, wanted), most)
 
 
-def share_of(columns: list[str], shares: Column | int) -> Column:
+def share_of(columns: list[Column | str], shares: Column | int) -> Column:
     """A row's share, from 0. It depends on values only, so a retried task repeats it."""
     return F.pmod(F.xxhash64(*columns), F.lit(shares)).cast("int")
 

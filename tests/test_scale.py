@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from corate import Recommender, recommend
 from corate.functions.numbers import at_nine_decimals
-from corate.operators import cohort, itemsets, search, skew
+from corate.operators import audience, cohort, itemsets, search, skew
 from corate.operators.audience import best_audiences
 from corate.operators.connectivity import connected_components
 from corate.operators.evaluation import leave_last_out
@@ -224,6 +224,13 @@ def test_audiences_of_hits_equal_scoring_everything(hot_model, always_bound, k):
     assert rows_of(best_audiences(hot_model.profiles, hot_model.matrix, k)) == expected
 
 
+def test_no_scores_are_stored_for_hits_that_cause_a_minor_part_of_the_terms(spark, monkeypatch):
+    model = Recommender.fit(frame(spark, [(user, (user + n) % 20, 4.0) for user in range(20) for n in range(3)]))
+    monkeypatch.setattr(search, "MIN_TERMS_SAVED", 0)
+    monkeypatch.setattr(audience, "materialize", lambda rows: pytest.fail(f"stored {rows.columns}"))
+    assert best_audiences(model.profiles, model.matrix, 1).count() == 20
+
+
 @pytest.mark.parametrize("max_raters", [0, 30, 1000])
 def test_peers_and_matrix_rows_give_the_same_scores(hot_model, monkeypatch, max_raters):
     monkeypatch.setattr(cohort, "MAX_RATERS", max_raters)
