@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corate.operators.packing import joined_lists
-from corate.operators.product import Owners
+from corate.operators.product import Owners, Workload
 from corate.operators.ranking import number_rows, running_totals, top_per_group
 from corate.operators.ratings import USER_ITEM, user_item_links, with_both_ids
 from corate.operators.skew import KeySplit, count_up, fits_broadcast, look_up
@@ -23,15 +23,20 @@ def exclude_seen(scores: DataFrame, seen: DataFrame, owners: Owners | None = Non
 
 
 def attach_titles(
-    rows: DataFrame, titles: DataFrame, item: str = "item_id", name: str = "title"
+    rows: DataFrame, titles: DataFrame, item: str = "item_id", name: str = "title", load: Workload | None = None
 ) -> DataFrame:
-    """Add the title of the movie in column ``item`` right after it; null if there is none."""
+    """Add the title of the movie in column ``item`` right after it; null if there is none.
+
+    Scores that still lie in the tasks of the product ``load`` get their titles there.
+    """
     columns = list(rows.columns)
     columns.insert(columns.index(item) + 1, name)
     named = titles.select(F.col("item_id").alias(item), F.col("title").alias(name))
     named, size = materialize_measured(named, n_values=f"2 * count(*) + coalesce(sum(octet_length({name})), 0) div 8")
     if fits_broadcast(size["n_values"]):
         return rows.join(F.broadcast(named), item, "left").select(*columns)
+    if load and item == "item_id":
+        return load.with_items(rows, named, "left").select(*columns)
     rows = materialize(rows)
     split = KeySplit.measure(rows, [item])
     return split.join(rows, named, rows.columns, split.n_rows, "left").select(*columns)

@@ -197,6 +197,11 @@ class Workload:
         """The cells that take part."""
         return cells if self.needed_rows is None else cells.join(self.needed_rows, "item_a", "left_semi")
 
+    def with_items(self, rows: DataFrame, values: DataFrame, how: str = "inner") -> DataFrame:
+        """Join candidates where they lie with the ``values`` of their movie, without computing them twice."""
+        reach = _packed_rows(self, self.matrix, []).selectExpr("task", "explode(item_b) as item_id")
+        return self.owners.tasks.look_up(rows, values, ["item_id"], how, wanted=reach)
+
 
 def multiply(load: Workload, cells: DataFrame, *carried: str) -> DataFrame:
     """One row per profile entry of ``load`` and cell in the row of its movie, in its ``task``.

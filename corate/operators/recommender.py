@@ -16,7 +16,7 @@ from corate.operators.matrix import (
     strongest_neighbors,
 )
 from corate.operators.ratings import distinct_ratings, folded, interactions, of_users, usable_ratings
-from corate.operators.scoring import contributions, score_terms, sum_scores
+from corate.operators.scoring import contributions, owned_scores, score_terms, sum_scores
 from corate.operators.search import best_candidates, terms_reaching
 from corate.operators.skew import look_up
 from corate.sources.scratch import counted, materialize, row_count
@@ -105,7 +105,7 @@ def recommend(
     ratings = usable_ratings(ratings)
     everyone = distinct_ratings(ratings) if rounded else interactions(ratings)
     profiles = everyone if users is None else counted(of_users(everyone, users))
-    totals = cohort = None
+    totals = cohort = load = None
     if matrix is not None:
         # Repeated cells must be rounded one by one, and may be added up otherwise.
         matrix = matrix.select(*CELL, "n") if rounded else materialize(one_row_per_cell(matrix))
@@ -127,9 +127,13 @@ def recommend(
     elif k is not None and not rounded:
         scores = best_candidates(profiles, matrix, k, totals=totals, seen=exclude)
     else:
-        scores = sum_scores(terms_reaching(profiles, matrix, totals, min_score, rounded), rounded)
-        scores = scores.where("not rated") if exclude is None else exclude_seen(scores, exclude)
-        scores = scores.drop("rated") if k is None else top_k(scores.drop("rated"), k)
+        terms, load = terms_reaching(profiles, matrix, totals, min_score, rounded)
+        scores = owned_scores(terms, rounded)
+        scores = scores.where("not rated") if exclude is None else exclude_seen(scores, exclude, load.owners)
+        scores = scores.drop("rated") if k is None else top_k(scores.drop("rated"), k, owners=load.owners).drop("task")
     if min_score is not None:
         scores = filter_min_score(scores, min_score)
-    return scores if titles is None else attach_titles(scores, titles)
+    if titles is not None:
+        # Short lists are cheaper to move than the titles of all candidates.
+        scores = attach_titles(scores, titles, load=load if k is None else None)
+    return scores.drop("task")

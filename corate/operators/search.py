@@ -77,16 +77,17 @@ def bounded_best_candidates(profiles: DataFrame, matrix: DataFrame, k: int, widt
 
 def terms_reaching(
     profiles: DataFrame, matrix: DataFrame, totals: DataFrame | None, min_score: float | None, rounded: bool
-) -> DataFrame:
+) -> tuple[DataFrame, Workload]:
     """``score_terms``, without those that make no difference to any score of ``min_score`` or more.
 
     These are all terms of users who would fall short even with the strongest cell of every row,
     and, if terms are rounded, the cells whose terms come to 0 for the largest rating.
+    The workload is that of the terms that remain.
     """
     load = Workload.measure(profiles, matrix)
     totals = load.totals if totals is None else totals
     if (min_score or 0) <= 0 or load.has_negative_cells or load.n_terms < MIN_TERMS_SAVED:
-        return score_terms(profiles, matrix, totals, load)
+        return score_terms(profiles, matrix, totals, load), load
 
     weights = normalize_cooccurrence(matrix, totals)
     strongest = weights.groupBy(F.col("item_a").alias("item_id")).agg(F.max("weight").alias("weight"))
@@ -98,7 +99,8 @@ def terms_reaching(
     if rounded:
         matters = hundredths((measured["largest"] or 0.0) * F.col("n") / F.col("total")) != 0
         matrix = materialize(weights.where(matters | F.expr("item_a = item_b")).select(*CELL, "n"))
-    return score_terms(profiles, matrix, totals)
+    load = Workload.measure(profiles, matrix)
+    return score_terms(profiles, matrix, totals, load), load
 
 
 def _search(

@@ -246,6 +246,11 @@ def test_bounded_search_with_a_separate_seen_list(spark, hot_model, always_bound
     assert rows_of(found) == rows_of(top_k(exclude_seen(scores, seen), 3))
 
 
+def test_a_seen_list_may_hold_its_ids_in_narrower_integers(spark, hot_ratings):
+    seen = hot_ratings.selectExpr("int(user_id) as user_id", "int(item_id) as item_id")
+    assert rows_of(recommend(hot_ratings, exclude=seen)) == rows_of(recommend(hot_ratings))
+
+
 @pytest.mark.parametrize("rounded", [False, True])
 def test_a_threshold_skips_terms_but_loses_no_score(spark, hot_ratings, always_bound, rounded):
     # The copies raise the total of movie 1 so far that most terms for it round to 0.
