@@ -1,6 +1,7 @@
 """From ratings to recommendations: the operators of this package put together."""
 
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,10 +16,10 @@ from corate.operators.matrix import (
     row_totals,
     strongest_neighbors,
 )
+from corate.operators.product import Workload
 from corate.operators.ratings import distinct_ratings, folded, interactions, of_users, usable_ratings
-from corate.operators.scoring import contributions, owned_scores, score_terms, sum_scores
-from corate.operators.search import best_candidates, terms_reaching
-from corate.operators.skew import look_up
+from corate.operators.scoring import owned_contributions, owned_scores, score_terms, sum_scores
+from corate.operators.search import best_candidates, owned_best_candidates, terms_reaching
 from corate.sources.scratch import counted, materialize, row_count
 
 # To score at most this share of the ratings, no more of the matrix is built than they need.
@@ -46,6 +47,11 @@ class Recommender:
         """The same from a stored table of ``user_id, item_id, n_rows, rating``."""
         return cls(profiles, materialize(cooccurrence(profiles)))
 
+    @cached_property
+    def load(self) -> Workload:
+        """The measured product of the profiles and the matrix."""
+        return Workload.measure(self.profiles, self.matrix)
+
     def for_users(self, users: DataFrame) -> "Recommender":
         """Score only the users named in ``users``. The matrix stays that of everyone."""
         return replace(self, profiles=materialize(of_users(self.profiles, users)))
@@ -61,23 +67,28 @@ class Recommender:
 
     def candidates(self) -> DataFrame:
         """``user_id, item_id, score`` for every scored movie outside the user's profile."""
-        scores = sum_scores(score_terms(self.profiles, self.matrix, self.totals))
+        scores = sum_scores(score_terms(self.profiles, self.matrix, self.totals, self.load))
         return scores.where("not rated").drop("rated")
 
     def top_lists(self, k: int, by: Column | str = "score") -> DataFrame:
         """Each user's ``k`` best candidates with their ``rank``."""
-        return best_candidates(self.profiles, self.matrix, k, totals=self.totals, by=by)
+        return self.owned_lists(k, by).drop("task")
+
+    def owned_lists(self, k: int, by: Column | str = "score") -> DataFrame:
+        """``top_lists`` with the ``task`` that each entry has in ``load``, for steps that go on there."""
+        return owned_best_candidates(self.load, k, totals=self.totals, by=by)
 
     def explain(self, lists: DataFrame) -> DataFrame:
         """Add the rated movie that contributes most to each entry, its amount, and ``n_sources``."""
-        entries = look_up(materialize(lists), self.divisors(), ["item_id"], ["user_id"])
-        terms = contributions(entries, self.profiles, self.matrix)
+        entries = materialize(self.load.owners.of_candidates(lists))
+        terms = owned_contributions(entries, self.load, self.divisors())
         amount = F.col("product") / F.col("total")
-        return terms.groupBy(*lists.columns).agg(
+        reasons = terms.groupBy("task", *lists.columns).agg(
             F.min_by("source_id", F.struct(-amount, "source_id")).alias("source_id"),
             F.max(amount).alias("contribution"),
             F.count("*").alias("n_sources"),
         )
+        return reasons.drop("task")
 
 
 def recommend(

@@ -88,6 +88,20 @@ def contributions(candidates: DataFrame, profiles: DataFrame, matrix: DataFrame)
     return terms.withColumn("product", F.col("rating") * F.col("n"))
 
 
+def owned_contributions(candidates: DataFrame, load: Workload, totals: DataFrame) -> DataFrame:
+    """``contributions`` with the candidate's ``total``, for stored candidates that have their ``task`` in ``load``.
+
+    The terms stay in that task, which asks once for each cell that its users need.
+    """
+    tasks = load.owners.tasks
+    sources = tasks.send(load.entries.selectExpr("task", "user_id", "item_id as source_id", "rating"))
+    cells = load.matrix.selectExpr("item_a as source_id", "item_b as item_id", "n")
+    wanted = sources.join(tasks.send(candidates).hint("merge"), ["task", "user_id"])
+    terms = tasks.look_up(wanted, cells, ["source_id", "item_id"])
+    terms = tasks.look_up(terms, totals.select("item_id", "total"), ["item_id"], wanted=candidates)
+    return terms.withColumn("product", F.col("rating") * F.col("n"))
+
+
 def score_steps(profiles: DataFrame, matrix: DataFrame) -> DataFrame:
     """Every rounded score broken into its terms, each with its ``step`` and ``running_score``.
 
