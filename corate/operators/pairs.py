@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from corate.operators.skew import KeySplit, share_of, spread
+from corate.sources.scratch import materialize
 
 # Members per block, on average. A tile yields the square of this.
 BLOCK_SIZE = 512
@@ -25,6 +26,7 @@ def tiled_pairs(
     left: str = "true",
     right: str = "true",
     together: list[str] | None = None,
+    stored: bool = False,
 ) -> DataFrame:
     """The ordered pairs of entries in each group, every entry with itself included.
 
@@ -32,6 +34,7 @@ def tiled_pairs(
     columns and the structs ``a`` and ``b``, which hold the other columns of the two entries.
     The SQL conditions ``left`` and ``right`` say which entries may stand as ``a`` and as ``b``.
     Groups that are equal in the columns ``together`` share a task, so their pairs combine there.
+    If the tiles are ``stored``, the pairs can be read several times without another shuffle.
     """
     split = KeySplit.measure(entries, group, BLOCK_SIZE)
     fields = ", ".join(name for name in entries.columns if name not in group)
@@ -57,6 +60,7 @@ def tiled_pairs(
             F.expr("collect_list(if(follows, entry, null)) as seconds"),
         )
     )
+    tiles = materialize(tiles) if stored else tiles
     halves = tiles.selectExpr(*group, "explode(firsts) as a", "seconds")
     return halves.selectExpr(*group, "a", "explode(seconds) as b")
 

@@ -1,22 +1,22 @@
 """Scores each first rating with the matrix as it stood just before, for a test that never sees the future.
 
-No matrix is built for any instant. Two ratings of one user raise a cell and two totals at the time
-of the later one, and a first rating asks for a few cells and one total at its own time. Sorted
-together by cell and time, questions ahead of raises, a running sum answers every question.
+No matrix is built for any instant. Two ratings of one user are an *event* in the row of each movie:
+they raise a cell and the total at the time of the later one, and if that is a first rating, it asks
+for their values just before. Events travel once, to the task of their row, where running sums answer
+every question. The row of a hit is cut into periods, each of which starts from the sums before it.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from corate.operators.pairs import tiled_pairs
-from corate.operators.ranking import running_totals
 from corate.operators.ratings import USER_ITEM
-from corate.operators.skew import look_up
+from corate.operators.skew import KeySplit, look_up, share_of, sized, spread
 from corate.sources.scratch import materialize
 
-# A counter is a cell with its lower movie first. A diagonal cell is never asked for, so its place
-# holds the movie's total.
-_COUNTER = ["low", "high"]
+_PART = ["item_id", "period", "lane"]
+# An event is sorted twice in its task, which costs as much as this many plain rows.
+EVENT_WORK = 2
 
 
 def scores_as_of(ratings: DataFrame) -> DataFrame:
@@ -26,39 +26,80 @@ def scores_as_of(ratings: DataFrame) -> DataFrame:
     with this one, its ``total``, and the unrounded ``score``, which is null without a source.
     Rows without a time are left out.
     """
-    moments = _moments(ratings)
-    pairs = tiled_pairs(moments, ["user_id"], member="turn").where("a.at <= b.at")
-    pairs = pairs.selectExpr("*", "least(a.item_id, b.item_id) as low", "greatest(a.item_id, b.item_id) as high")
-
-    # Ratings of one instant are paired in both orders, and all others with the earlier one first.
-    raises = pairs.selectExpr(
-        "b.at",
+    pairs = tiled_pairs(_moments(ratings), ["user_id"], member="turn", stored=True)
+    # A first rating asks for a cell with each earlier rating of its user, and for the total with itself.
+    events = pairs.withColumn("source", F.expr("if(a.first and b.at < a.at, b, null)")).selectExpr(
+        "user_id",
+        "a.item_id",
+        "greatest(a.at, b.at) as at",
+        "b.item_id as source_id",
         "a.n * b.n as amount",
-        """stack(3, true, a.item_id, a.item_id,
-                    a.at < b.at, b.item_id, b.item_id,
-                    if(a.at < b.at, low < high, a.item_id < b.item_id), low, high) as (counts, low, high)""",
+        "if(a.first and b.first and a.item_id = b.item_id, 0, source.n) as n",
+        "source.first",
+        "source.rating",
+    )
+    split = KeySplit.measure(events, ["item_id"])
+    if split.hot is None:
+        part, gain = ["item_id"], F.col("amount")
+    else:
+        events = _with_opening_sums(_in_periods(events, split.hot))
+        part, gain = _PART, F.expr("if(at is null and source_id is not null, 0, amount)")
+
+    answers = spread(events, *part, work=EVENT_WORK * split.n_rows).withColumns(
+        {"value": _sum_before(F.col("amount"), [*part, "source_id"], "at"), "total": _sum_before(gain, part, "at")}
     )
-    raises = raises.where("counts").groupBy(*_COUNTER, "at").agg(F.sum("amount").alias("amount"))
-    asking = pairs.where("b.first and a.at < b.at")
-    for_cells = asking.select(*_COUNTER, "b.at", "user_id", "b.item_id", "a.n", "a.rating", "a.first")
-    for_totals = moments.where("first").selectExpr("item_id as low", "item_id as high", "at", *USER_ITEM)
-    rows = for_cells.unionByName(for_totals, allowMissingColumns=True)
-    rows = rows.unionByName(raises, allowMissingColumns=True).fillna(0, ["amount"])
-
-    order = ["at", "amount", "user_id"]
-    answers = running_totals(materialize(rows), order, per=_COUNTER, value=F.col("amount")).where("amount = 0")
-    summed = answers.groupBy(*USER_ITEM, F.col("at").alias("first_rated_at")).agg(
-        F.expr("coalesce(sum(n), 0) as n_history"),
-        F.expr("count_if(first and value > 0) as n_sources"),
-        F.expr("max(if(low = high, value, 0)) as total"),
-        F.expr("sum(rating * value) as product"),
+    summed = (
+        answers.where("n is not null")
+        .groupBy(*part, "user_id", "at")
+        .agg(
+            F.expr("sum(n) as n_history"),
+            F.expr("count_if(first and value > 0) as n_sources"),
+            F.expr("max(total) as total"),
+            F.expr("sum(rating * value) as product"),
+        )
     )
-    return summed.withColumn("score", F.expr("if(n_sources > 0, product / total, null)")).drop("product")
+    time, score = "timestamp_micros(at) as first_rated_at", "if(n_sources > 0, product / total, null) as score"
+    return summed.selectExpr(*USER_ITEM, time, "n_history", "n_sources", "total", score)
+
+
+def _sum_before(amount: Column, group: list[str], order: str) -> Column:
+    """The sum over the rows of the group that come strictly earlier. Rows with a null ``order`` come first."""
+    earlier = Window.partitionBy(*group).orderBy(order).rangeBetween(Window.unboundedPreceding, -1)
+    return F.coalesce(F.sum(amount).over(earlier), F.lit(0))
+
+
+def _in_periods(events: DataFrame, hot: DataFrame) -> DataFrame:
+    """Add a ``period`` and a ``lane``, which are null except in the ``hot`` rows.
+
+    Quantiles of a row's times are its bounds. A bound is a period of its own, cut into lanes by user,
+    because one instant may hold any number of events and they do not see each other.
+    """
+    most, n_values = hot.agg(F.max("shares"), F.sum("shares")).first()
+    quantiles = F.percentile_approx("at", [share / most for share in range(1, most)]).alias("quantiles")
+    chosen = f"transform(sequence(1L, shares - 1), share -> quantiles[int(share * {most} div shares) - 1]) as bounds"
+    bounds = events.join(hot, "item_id").groupBy("item_id", "shares").agg(quantiles).selectExpr("item_id", chosen)
+    rows = events.join(sized(materialize(bounds), n_values), "item_id", "left").withColumn("passed", F.lit(0))
+    # A binary search for the number of bounds before the event.
+    for step in (2**power for power in reversed(range((most - 1).bit_length()))):
+        rows = rows.withColumn("passed", F.expr(f"passed + if(get(bounds, passed + {step - 1}) < at, {step}, 0)"))
+    on_bound = F.expr("if(bounds is null, null, int(get(bounds, passed) <=> at))")
+    lane = on_bound * share_of(["user_id"], F.array_size("bounds") + 1)
+    return rows.select((2 * F.col("passed") + on_bound).alias("period"), lane.alias("lane"), *events.columns)
+
+
+def _with_opening_sums(events: DataFrame) -> DataFrame:
+    """Add rows without a time, with what earlier periods gave each cell and, without a source, the total."""
+    amount = F.sum("amount").alias("amount")
+    cells = materialize(events.where("period is not null").groupBy(*_PART, "source_id").agg(amount))
+    for sums, counter in ((cells, ["item_id", "source_id"]), (cells.groupBy(*_PART).agg(amount), ["item_id"])):
+        opening = sums.withColumn("amount", _sum_before(F.col("amount"), counter, "period"))
+        events = events.unionByName(opening, allowMissingColumns=True)
+    return events
 
 
 def _moments(ratings: DataFrame) -> DataFrame:
     """One stored row per user, movie and instant, which says whether it is the ``first`` of the two."""
-    timed = ratings.where("rated_at is not null").groupBy(*USER_ITEM, F.col("rated_at").alias("at"))
+    timed = ratings.where("rated_at is not null").groupBy(*USER_ITEM, F.unix_micros("rated_at").alias("at"))
     moments = materialize(timed.agg(F.count("*").alias("n"), F.sum("rating").alias("rating")))
     again = moments.groupBy(*USER_ITEM).agg(F.min("at").alias("earliest"), F.count("*").alias("times"))
     marked = look_up(moments, materialize(again.where("times > 1").drop("times")), USER_ITEM, ["at"], "left")

@@ -18,7 +18,9 @@ from corate.operators.lists import exclude_seen, popular_fill, top_k
 from corate.operators.matrix import normalize_cooccurrence
 from corate.operators.pairs import tiled_pairs
 from corate.operators.ranking import running_totals, top_per_group
+from corate.operators.replay import scores_as_of
 from corate.operators.scoring import contributions, score_terms, sum_scores
+from corate.sources import scratch
 from corate.sources.text import order_by_key
 from tests.samples import at, frame, rows_of
 
@@ -294,3 +296,19 @@ def test_long_runs_are_counted_up_in_pages(spark, tiny_limits):
     runs = frame(spark, [(1, 1), (2, 7), (3, 22)], "key bigint, length bigint")
     numbers = skew.count_up(runs, "length", "number", 22, ["key"])
     assert rows_of(numbers, "length", "number") == [(n, i + 1) for n in (1, 7, 22) for i in range(n)]
+
+
+def test_a_replay_stores_no_pairs_and_splits_a_hit_within_one_instant(spark, monkeypatch):
+    rows = [(user, item, 3.0, at(user * item % 7 if user % 2 else 3)) for user in range(60) for item in range(10)]
+    ratings, store, sizes = frame(spark, rows, "ratings"), scratch._store, []
+    expected = rows_of(scores_as_of(ratings))
+
+    def watched(rows, path):
+        table = store(rows, path)
+        sizes.append(table.count())
+        return table
+
+    monkeypatch.setattr(scratch, "_store", watched)
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 200)
+    assert rows_of(scores_as_of(ratings)) == expected
+    assert max(sizes) <= 2 * len(rows)
