@@ -14,7 +14,8 @@ from corate.operators.iteration import RatingGraph, iterate
 from corate.operators.matrix import strongest_neighbors, totals_without_matrix
 from corate.operators.ranking import top_per_group
 from corate.operators.ratings import USER_ITEM
-from corate.operators.skew import KeySplit, look_up, sized, spread
+from corate.operators.skew import KeySplit, fits_broadcast, look_up, share_of, sized, spread, task_count
+from corate.operators.tasks import Tasks
 from corate.sources.buckets import BucketedTable
 from corate.sources.scratch import counted, materialize, materialize_counted, materialize_measured, release
 
@@ -66,7 +67,8 @@ def related_by_walks(
 ) -> DataFrame:
     """Each movie's ``k`` most visited other movies, on walks that keep returning to it.
 
-    A walk follows only the strongest neighbours, so the state per start movie stays bounded.
+    A walk follows only the strongest neighbours, so the state per start movie stays bounded. It
+    never leaves the task of its start.
     """
     share = F.col("n") / F.sum("n").over(Window.partitionBy("item_a"))
     moves = strongest_neighbors(matrix, n_neighbors).select("item_a", "item_b", share.alias("p"))
@@ -74,18 +76,40 @@ def related_by_walks(
     stays = matrix.where("item_a = item_b").select("item_a", "item_b", F.lit(0.0).alias("p"))
     moves, n_moves = materialize_counted(moves.union(stays).toDF("related_id", "next_id", "p"))
 
-    starts = stays.selectExpr("item_a as item_id", "item_a as related_id", "1d as score")
-    state = spread(starts, "item_id", work=n_moves * n_neighbors * steps)
-    # Walks gather on the movies that many moves lead to.
-    arrivals = moves.selectExpr("next_id as related_id")
-    hubs = KeySplit.measure(arrivals, ["related_id"], max(1, skew.ROWS_PER_TASK // (n_neighbors * steps)))
+    tasks = Tasks(task_count(matrix.sparkSession, n_moves * n_neighbors * steps))
+    if fits_broadcast(n_moves * len(moves.columns)):
+        starts = stays.select(F.col("item_a").alias("item_id"), share_of(["item_a"], tasks.count).alias("task"))
+        offered, on = F.broadcast(moves), ["related_id"]
+    else:
+        starts, in_reach = _moves_in_reach(moves, tasks, steps, max(1, skew.ROWS_PER_TASK // (n_neighbors * steps)))
+        offered, on = tasks.send(in_reach).hint("merge"), ["task", "related_id"]
+
+    state = tasks.send(starts.selectExpr("task", "item_id", "item_id as related_id", "1d as score"))
     for _ in range(steps):
         back = F.when(F.col("item_id") == F.col("next_id"), restart).otherwise(0.0)
         score = (1 - restart) * F.expr("sum(score * p)") + back
-        moved = hubs.look_up(state, moves, ["item_id"], width=2, n_values=n_moves).groupBy("item_id", "next_id")
+        moved = state.join(offered, on).groupBy("task", "item_id", "next_id")
         state = moved.agg(score.alias("score")).withColumnRenamed("next_id", "related_id")
     reached = state.where("item_id != related_id and score > 0")
-    return top_per_group(reached, ["item_id"], at_nine_decimals(F.col("score")), "related_id", k)
+    return top_per_group(reached, ["task", "item_id"], at_nine_decimals(F.col("score")), "related_id", k).drop("task")
+
+
+def _moves_in_reach(moves: DataFrame, tasks: Tasks, steps: int, hub_size: int) -> tuple[DataFrame, DataFrame]:
+    """The ``task`` of each start, and for each task the moves that its walks can make in ``steps``.
+
+    Starts with the same lowest neighbour share a task, because their walks cover much the same ground.
+    """
+    movies = moves.groupBy(F.col("related_id").alias("item_id"))
+    anchored = movies.agg(F.min("next_id").alias("anchor"), F.expr("count_if(related_id = next_id) as work"))
+    anchored, n_starts = materialize_counted(anchored.where("work > 0"))
+    starts = materialize(tasks.deal(anchored, "item_id", n_starts))
+    # Walks gather on the movies that many moves lead to.
+    hubs = KeySplit.measure(moves.selectExpr("next_id as related_id"), ["related_id"], hub_size)
+    onward = hubs.join(starts.selectExpr("task", "item_id as related_id"), moves, ["task"], hubs.n_rows)
+    for _ in range(steps - 1):
+        reach = onward.selectExpr("task", "explode(array(related_id, next_id)) as related_id").distinct()
+        onward = hubs.join(reach, moves, ["task"], hubs.n_rows)
+    return starts, materialize(onward)
 
 
 def components(links: DataFrame) -> DataFrame:
