@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corate.functions.times import micros
+from corate.operators.product import Owners
 from corate.operators.ratings import USER_ITEM, split_at
 from corate.operators.recommender import Recommender
-from corate.operators.skew import look_up
 from corate.sources.files import refuse_existing
 from corate.sources.scratch import materialize
 
@@ -38,7 +38,8 @@ def train_reranker(ratings: DataFrame, path: str, n_candidates: int) -> None:
     refuse_existing(ratings.sparkSession, path)
     then = _latest_instant(ratings) - micros(HORIZON)
     before, since = split_at(ratings, F.timestamp_micros(F.lit(then)))
-    rehearsal = mark_rated(_described_candidates(before, n_candidates, then), since)
+    candidates, owners = _described_candidates(before, n_candidates, then)
+    rehearsal = mark_rated(candidates, since, owners)
     examples = rehearsal.select(*FEATURES, F.col("rated_later").cast("double").alias("label"))
     # One blank example of each outcome keeps the fit defined when the rehearsal has none.
     prior = ratings.sparkSession.range(2, numPartitions=1).select(
@@ -53,23 +54,30 @@ def train_reranker(ratings: DataFrame, path: str, n_candidates: int) -> None:
 
 def rerank(ratings: DataFrame, path: str, n_candidates: int) -> DataFrame:
     """``user_id, item_id, score, probability`` for each user's best candidates by score."""
-    candidates = _described_candidates(ratings, n_candidates, _latest_instant(ratings))
+    candidates, _ = _described_candidates(ratings, n_candidates, _latest_instant(ratings))
     probability = vector_to_array(F.col("chances"))[1].alias("probability")
     return PipelineModel.load(path).transform(candidates).select(*USER_ITEM, "score", probability)
 
 
-def mark_rated(candidates: DataFrame, later: DataFrame) -> DataFrame:
-    """Add ``rated_later``: whether ``later`` has a row for the user and movie."""
+def mark_rated(candidates: DataFrame, later: DataFrame, owners: Owners | None = None) -> DataFrame:
+    """Add ``rated_later``: whether ``later`` has a row for the user and movie.
+
+    Candidates that still lie with their ``owners`` stay there.
+    """
     rated = later.select(*USER_ITEM, F.lit(True).alias("rated_later")).distinct()
-    return candidates.join(rated, USER_ITEM, "left").fillna(False, ["rated_later"])
+    if owners:
+        marked = owners.tasks.join(candidates, owners.of_candidates(rated), USER_ITEM, "left")
+    else:
+        marked = candidates.join(rated, USER_ITEM, "left")
+    return marked.fillna(False, ["rated_later"])
 
 
 def _latest_instant(ratings: DataFrame) -> int:
     return ratings.agg(F.max(F.unix_micros("rated_at"))).first()[0] or 0
 
 
-def _described_candidates(ratings: DataFrame, n_candidates: int, now: int) -> DataFrame:
-    """The candidates with their features as of ``now``, in microseconds since the epoch."""
+def _described_candidates(ratings: DataFrame, n_candidates: int, now: int) -> tuple[DataFrame, Owners]:
+    """The candidates with their features as of ``now``, in microseconds since the epoch, and their owners."""
     horizons_ago = (now - F.unix_micros("rated_at")) / micros(HORIZON)
 
     def activity(side: str) -> DataFrame:
@@ -81,6 +89,8 @@ def _described_candidates(ratings: DataFrame, n_candidates: int, now: int) -> Da
             )
         )
 
-    lists = materialize(Recommender.fit(ratings).top_lists(n_candidates).join(activity("user"), "user_id"))
-    described = look_up(lists, activity("item"), ["item_id"], ["user_id"])
-    return described.withColumns({name: F.expr(value) for name, value in FEATURES.items()})
+    model = Recommender.fit(ratings)
+    owners = model.load.owners
+    lists = owners.with_users(model.owned_lists(n_candidates), activity("user"))
+    described = model.load.with_items(lists, activity("item"))
+    return described.withColumns({name: F.expr(value) for name, value in FEATURES.items()}), owners
