@@ -21,7 +21,7 @@ from corate.operators.matrix import CELL, normalize_cooccurrence, row_totals
 from corate.operators.product import Owners, Workload, multiply, per_candidate
 from corate.operators.ranking import top_per_group
 from corate.operators.ratings import USER_ITEM, of_users
-from corate.operators.scoring import contributions, is_rated, owned_scores, score_terms
+from corate.operators.scoring import is_rated, owned_contributions, owned_scores, score_terms
 from corate.operators.skew import look_up
 from corate.sources.scratch import materialize, materialize_measured
 
@@ -123,9 +123,8 @@ def _search(
 
     intervals = unseen(_score_intervals(profiles, normalize_cooccurrence(load.needed(matrix), totals), owners, width))
     contenders = materialize(_contenders(intervals, owners, k, by_exact_score=isinstance(by, str) and by == "score"))
-    products = per_candidate(contributions(contenders, profiles, matrix)).agg(F.sum("product").alias("product"))
-    divided = look_up(materialize(products), totals, ["item_id"], ["user_id"])
-    settled = top_k(divided.selectExpr("task", *USER_ITEM, "product / total as score"), k, by, owners)
+    exact = per_candidate(owned_contributions(contenders, load, totals))
+    settled = top_k(exact.agg(F.expr("sum(product) / max(total) as score")), k, by, owners)
     others = materialize(profiles.join(contenders.select("user_id").distinct(), "user_id", "left_anti"))
     return settled.unionByName(in_full(Workload.measure(others, matrix, owners)))
 
