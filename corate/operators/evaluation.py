@@ -15,8 +15,9 @@ from corate.operators.ratings import USER_ITEM, interactions
 from corate.operators.recommender import Recommender
 from corate.operators.scoring import contributions, exact_score, is_rated, rounded_score, score_terms
 from corate.operators.similarity import audience_sizes, count_users, jaccard
-from corate.operators.skew import KeySplit, look_up
-from corate.sources.scratch import counted, materialize, materialize_measured
+from corate.operators.skew import KeySplit, look_up, task_count
+from corate.operators.tasks import Tasks
+from corate.sources.scratch import materialize, materialize_measured
 
 
 def ranking_metrics(model: Recommender, later: DataFrame, cutoffs: Sequence[int]) -> DataFrame:
@@ -156,21 +157,26 @@ def diversity_and_novelty(lists: DataFrame, links: DataFrame) -> DataFrame:
         look_up(materialize(lists), audience_sizes(links), ["item_id"], ["user_id"])
         .groupBy("user_id")
         .agg(
-            F.collect_list(F.struct("item_id", "n_users")).alias("items"),
+            F.sort_array(F.collect_list(F.struct("item_id", "n_users"))).alias("items"),
             F.avg(F.log2(n_users / F.col("n_users"))).alias("novelty"),
+            F.min("item_id").alias("anchor"),
+            F.pow(F.count("*"), 2).alias("work"),
         )
     )
+    # Lists with the same lowest movie share a task, and so most of the pairs that it asks for.
+    listed, measured = materialize_measured(listed, work="coalesce(sum(work), 0)")
+    tasks = Tasks(task_count(lists.sparkSession, measured["work"]))
+    listed = tasks.send(tasks.deal(listed, "user_id", measured["work"]))
     # Pairing each movie with itself too keeps the users with a list of one.
     pairs = (
         listed.select("*", F.size("items").alias("n_listed"), F.inline("items").alias("item_a", "n_a"))
         .select("*", F.inline("items").alias("item_b", "n_b"))
         .where("item_a < item_b or n_listed = 1")
     )
-    pairs = look_up(pairs, counted(common_raters(links)), CELL, ["user_id"], "left")
+    pairs = tasks.look_up(pairs, common_raters(links), CELL, "left")
     distance = F.when(F.col("n_listed") > 1, 1 - F.coalesce(jaccard(), F.lit(0.0)))
-    return pairs.groupBy("user_id", "n_listed").agg(
-        F.max("novelty").alias("novelty"), F.avg(distance).alias("diversity")
-    )
+    users = pairs.groupBy("task", "user_id", "n_listed")
+    return users.agg(F.max("novelty").alias("novelty"), F.avg(distance).alias("diversity")).drop("task")
 
 
 def rounding_effects(profiles: DataFrame, matrix: DataFrame, k: int) -> DataFrame:
