@@ -7,15 +7,14 @@ from math import log2
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from corate.operators import product
 from corate.operators.matrix import CELL, common_raters
 from corate.operators.product import per_candidate
 from corate.operators.ranking import running_totals, top_per_group
 from corate.operators.ratings import USER_ITEM, interactions
 from corate.operators.recommender import Recommender
-from corate.operators.scoring import contributions, exact_score, is_rated, rounded_score, score_terms
+from corate.operators.scoring import contributions, exact_score, is_rated, owned_scores, rounded_score, score_terms
 from corate.operators.similarity import audience_sizes, count_users, jaccard
-from corate.operators.skew import KeySplit, look_up, task_count
+from corate.operators.skew import look_up, task_count
 from corate.operators.tasks import Tasks
 from corate.sources.scratch import materialize, materialize_measured
 
@@ -76,9 +75,9 @@ def leave_last_out(ratings: DataFrame) -> DataFrame:
         "(score > hidden_score or (score = hidden_score and item_id < hidden_id))"
     )
     rank = F.when(F.count("hidden_id") > 0, F.count_if(is_better) + 1).cast("int")
-    histories = KeySplit.measure(model.profiles, ["user_id"], product.STRIPE_WIDTH)
+    candidates = owned_scores(score_terms(model.profiles, model.matrix, load=model.load)).where("not rated")
     places = (
-        histories.look_up(model.candidates(), materialize(found), ["item_id"], width=2, how="left")
+        model.load.owners.with_users(candidates, materialize(found), "left")
         .groupBy("user_id")
         .agg(F.count("*").alias("n_candidates"), rank.alias("rank"))
     )
