@@ -15,6 +15,9 @@ from pyspark.sql.types import StructType
 Batches = Iterable[pa.RecordBatch]
 Columns = dict[str, Any]
 
+# A batch for a Python worker ends with the row that brings it to this size.
+BATCH_BYTES = 2 << 20
+
 
 def expose_library(spark: SparkSession) -> None:
     """Let Python workers on this machine import the library. Other machines need ``--py-files``."""
@@ -23,6 +26,17 @@ def expose_library(spark: SparkSession) -> None:
     environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(filter(None, folders)))
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Keep the session's Arrow batches small, unless it has a setting of its own.
+
+    A batch is copied several times outside the heap, in the executor and in its worker, and both
+    keep much of that memory afterwards. By default, one of long texts takes tens of megabytes.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, BATCH_BYTES)
+
+
 def release_memory() -> None:
     """Hand freed memory back to the system. A worker outlives its task, and counts towards its executor."""
     pa.default_memory_pool().release_unused()
@@ -32,6 +46,7 @@ def release_memory() -> None:
 def map_batches(rows: DataFrame, function: Callable[[Batches], Iterable[Columns]], schema: str) -> DataFrame:
     """``mapInArrow`` for a function that yields columns by name, as lists or arrays of any kind."""
     expose_library(rows.sparkSession)
+    bound_batches(rows.sparkSession)
     fields = StructType.fromDDL(schema)
     arrow_fields = to_arrow_schema(fields)
 

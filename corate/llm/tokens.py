@@ -17,6 +17,7 @@ from threading import Timer
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from corate.functions.batches import release_memory
@@ -56,34 +57,31 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(tokenizer)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[bytes, bytes] = {}
+        self._known = _entries({})
         self._may_cut = True
         whole = self._tokenizer.encode(_PROBE, add_special_tokens=False).ids
         self._may_cut = self.encode(pa.array([_PROBE]), 0)[0][:-1].tolist() == whole
-        self._known.clear()
+        self._known = _entries({})
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end_id``, and the bounds of the texts among them."""
         data, bounds = flatten(texts)
         cuts = _part_bounds(data, bounds) if self._may_cut else np.unique(bounds)
         parts = cut(data, cuts).dictionary_encode()
-        distinct = self._recall(parts.dictionary.to_numpy(zero_copy_only=False).tolist())
-        ids, part_bounds = flatten(pa.array(distinct, pa.large_binary()).take(parts.indices))
+        ids, part_bounds = flatten(self._recall(parts.dictionary).take(parts.indices))
         id_bounds = part_bounds[np.searchsorted(cuts, bounds)] // ID_TYPE.itemsize
         ended = np.insert(ids.view(np.uint32), id_bounds[1:], end_id).astype(ID_TYPE, copy=False)
         return ended, id_bounds + np.arange(len(bounds))
 
-    def _recall(self, parts: list[bytes]) -> list[bytes]:
-        encoded = list(map(self._known.get, parts))
-        missing = [index for index, ids in enumerate(encoded) if ids is None]
+    def _recall(self, parts: pa.Array) -> pa.Array:
+        met = self._known.filter(pc.is_in(self._known["part"], parts))
+        missing = parts.filter(pc.invert(pc.is_in(parts, met["part"])))
+        learned = _entries(dict(self._run(missing.to_numpy(zero_copy_only=False).tolist())))
+        short = learned.filter(pc.less_equal(pc.binary_length(learned["part"]), LONGEST_REMEMBERED))
         # Frequent parts are met early, so the latest entries make room.
-        for _ in range(min(len(self._known), len(self._known) + len(missing) - REMEMBERED_PARTS)):
-            self._known.popitem()
-        learned = dict(self._run([parts[index] for index in missing]))
-        self._known.update(entry for entry in learned.items() if len(entry[0]) <= LONGEST_REMEMBERED)
-        for index in missing:
-            encoded[index] = learned[parts[index]]
-        return encoded
+        self._known = pa.concat_batches([self._known[: max(REMEMBERED_PARTS - len(short), 0)], short])
+        found = pa.concat_batches([met, learned])
+        return found["ids"].take(pc.index_in(parts, found["part"]))
 
     def _run(self, parts: list[bytes]) -> Iterator[tuple[bytes, bytes]]:
         """Each part with its ids. One that begins with a cut may follow any other, in the same call."""
@@ -140,6 +138,12 @@ def id_column(ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return cut(ids.astype(ID_TYPE, copy=False), bounds * ID_TYPE.itemsize)
 
 
+def _entries(ids: dict[bytes, bytes]) -> pa.RecordBatch:
+    """Each ``part`` with its ``ids``. As columns they take a fraction of the memory of Python objects."""
+    schema = pa.schema({"part": pa.large_binary(), "ids": pa.large_binary()})
+    return pa.record_batch({"part": list(ids), "ids": list(ids.values())}, schema=schema)
+
+
 def _part_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
     """Cuts before the last blank ahead of a word, and between a word and a full stop or comma."""
     begins = np.zeros(len(data) + 1, bool)
