@@ -3,7 +3,6 @@
 The vector of an id solves a small system of equations, and that system is a sum over the id's rows.
 Tasks add up the rows that they hold, the partial sums of an id meet, and it is solved once. So the
 rows of a hot id can lie in many tasks, and the model does not depend on how they are divided.
-Any other id is solved in the one task that holds its rows, because its sums are larger than they are.
 """
 
 from collections.abc import Iterator
@@ -39,20 +38,15 @@ def fit_factors(
 
     def solved(own: KeySplit, other: KeySplit, vectors: DataFrame) -> DataFrame:
         rows = own.with_shares(other.look_up(values, vectors, own.keys, rank))
-        share = share_of(other.keys, F.col("shares")).alias("share")
-        rows = rows.select(F.col(*own.keys).alias("id"), "shares", share, "value", "vector")
+        rows = rows.select(*own.keys, share_of(other.keys, F.col("shares")).alias("share"), "value", "vector")
+        rows = spread(rows.toDF("id", *rows.columns[1:]), "id", "share", work=own.n_rows * rank)
         # Under implicit feedback every absent pair counts too, with a weight of 1 and a target of 0.
         common = 0.0 if confidence is None else _gram(vectors, rank)
-
-        def sums(ids: str) -> DataFrame:
-            placed = spread(rows.where(ids).drop("shares"), "id", "share", work=own.n_rows * rank)
-            return _partial_sums(placed.sortWithinPartitions("id"), confidence)
-
-        solutions = _solve(sums("shares = 1"), common, regularization)
+        sums = _partial_sums(rows.sortWithinPartitions("id"), confidence)
+        # The sums are larger than the rows, and have to meet only if an id lies in several tasks.
         if own.hot is not None:
-            met = sums("shares > 1").repartition("id").sortWithinPartitions("id")
-            solutions = solutions.union(_solve(met, common, regularization))
-        return materialize(solutions.toDF(*own.keys, "vector"))
+            sums = spread(sums, "id", work=own.n_keys * rank**2).sortWithinPartitions("id")
+        return materialize(_solve(sums, common, regularization).toDF(*own.keys, "vector"))
 
     noise = (F.xxhash64(F.lit(SEED + axis), "user_id") / 2.0**63 * (3 / rank) ** 0.5 for axis in range(rank))
     users = items = materialize(values.select("user_id").distinct().withColumn("vector", F.array(*noise)))
