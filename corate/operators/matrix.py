@@ -22,9 +22,10 @@ CELL = ["item_a", "item_b"]
 def cooccurrence(interactions: DataFrame, group: str = "user_id") -> DataFrame:
     """The matrix of a stored table with one row per ``group`` and movie, and its ``n_rows``.
 
-    Only one half is counted and shuffled. The other is its mirror image.
+    Only one half is counted and shuffled. The other is its mirror image. Similar histories are
+    counted in the same task, so that a cell leaves few tasks however many there are.
     """
-    pairs = tiled_pairs(interactions.select(group, "item_id", "n_rows"), [group])
+    pairs = tiled_pairs(interactions.select(group, "item_id", "n_rows"), [group], gathered=True)
     return mirror(per_item_pair(pairs, diagonal=True).agg(F.expr("sum(a.n_rows * b.n_rows) as n")))
 
 

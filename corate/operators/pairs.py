@@ -9,11 +9,13 @@ Callers aggregate the pairs in the task that makes them, unless they ask for onl
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from corate.operators.skew import KeySplit, share_of, spread
+from corate.operators.skew import KeySplit, share_of, spread, task_count
 from corate.sources.scratch import materialize
 
 # Members per block, on average. A tile yields the square of this.
 BLOCK_SIZE = 512
+# Only groups up to this size are placed beside similar ones. Larger ones would overload their task.
+MAX_GATHERED_SIZE = 64
 
 _TILE = ["tile_row", "tile_column"]
 
@@ -26,6 +28,7 @@ def tiled_pairs(
     left: str = "true",
     right: str = "true",
     together: list[str] | None = None,
+    gathered: bool = False,
     stored: bool = False,
 ) -> DataFrame:
     """The ordered pairs of entries in each group, every entry with itself included.
@@ -34,6 +37,7 @@ def tiled_pairs(
     columns and the structs ``a`` and ``b``, which hold the other columns of the two entries.
     The SQL conditions ``left`` and ``right`` say which entries may stand as ``a`` and as ``b``.
     Groups that are equal in the columns ``together`` share a task, so their pairs combine there.
+    So do groups with similar members if they are ``gathered``, which shuffles each tile once more.
     If the tiles are ``stored``, the pairs can be read several times without another shuffle.
     """
     split = KeySplit.measure(entries, group, BLOCK_SIZE)
@@ -60,6 +64,8 @@ def tiled_pairs(
             F.expr("collect_list(if(follows, entry, null)) as seconds"),
         )
     )
+    if gathered:
+        tiles = _gathered(tiles, group, member, task_count(entries.sparkSession, split.n_pairs))
     tiles = materialize(tiles) if stored else tiles
     halves = tiles.selectExpr(*group, "explode(firsts) as a", "seconds")
     return halves.selectExpr(*group, "a", "explode(seconds) as b")
@@ -80,3 +86,16 @@ def mirror(upper: DataFrame) -> DataFrame:
         "if(flipped, item_a, item_b) as item_b",
         *(name for name in upper.columns if name not in ("item_a", "item_b")),
     )
+
+
+def _gathered(tiles: DataFrame, group: list[str], member: str, n_tasks: int) -> DataFrame:
+    """Order tiles by the smallest hash of their members, which is likelier to agree the more they share."""
+    sides, fields = ("firsts", "seconds"), tiles.schema["firsts"].dataType.elementType.names
+    arrays = (f"{side}.{name} as {side}_{name}" for side in sides for name in fields)
+    members, own = F.col(f"firsts_{member}"), F.xxhash64(*group, *_TILE)
+    smallest = F.array_min(F.transform(members, lambda value: F.xxhash64(value)))
+    # Large groups have small minima. The second hash keeps them from all landing in the first tasks.
+    place = F.when(F.size(members) <= MAX_GATHERED_SIZE, F.xxhash64(smallest)).otherwise(own)
+    placed = tiles.selectExpr(*group, *_TILE, *arrays).repartitionByRange(n_tasks, place, own)
+    zipped = (F.arrays_zip(*(F.col(f"{side}_{name}").alias(name) for name in fields)).alias(side) for side in sides)
+    return placed.select(*group, *zipped)
