@@ -5,6 +5,7 @@ arrays, and one copy of them travels to each task whose users need the row. Only
 unfold into terms, which are summed on the spot.
 
 * Users whose costliest movie is the same share tasks, because they need many of the same rows.
+  So do users whose costliest movies have similar rows.
 * The candidates of a user with very many terms are cut into stripes, each with a task of its own.
 
 If the rows that are needed are counted to be few, they are broadcast instead.
@@ -85,7 +86,8 @@ class Workload:
     """What a product will cost, measured in one pass over its two stored inputs.
 
     ``rows`` has the ``total``, the ``width`` and the ``n_terms`` of each movie's row, and ``pieces``
-    says into how many the wide ones are cut.
+    says into how many the wide ones are cut. Rows that are alike tend to agree in their ``landmarks``,
+    the first and the strongest of their movies.
     ``n_cells`` counts the cells that take part. If that is not all of them, ``needed_rows`` has
     the ``item_a`` of their rows. ``longest`` is the length of the longest such row or profile.
     """
@@ -93,6 +95,7 @@ class Workload:
     profiles: DataFrame
     matrix: DataFrame
     rows: DataFrame
+    landmarks: DataFrame
     raters: skew.KeySplit
     pieces: skew.KeySplit
     needed_rows: DataFrame | None
@@ -110,13 +113,15 @@ class Workload:
         A part of a larger product can keep its users where they are, with the ``owners`` of that.
         """
         tallies = (
-            matrix.selectExpr("item_a as item_id", "n")
+            matrix.selectExpr("item_a as item_id", "item_b", "n")
             .unionByName(profiles.select("item_id"), allowMissingColumns=True)
             .unionByName(profiles.select("user_id"), allowMissingColumns=True)
             .groupBy("item_id", "user_id")
             .agg(
                 F.expr("sum(n) as total"),
                 F.expr("min(n) as lowest"),
+                F.expr("min(item_b) as first_id"),
+                F.expr("max_by(item_b, if(item_b = item_id, null, n)) as strongest_id"),
                 F.count("n").alias("width"),
                 F.expr("double(count_if(n is null)) as entries"),
             )
@@ -145,6 +150,7 @@ class Workload:
             profiles=profiles,
             matrix=matrix,
             rows=projection(items, "item_id", "total", "width", "entries * width as n_terms"),
+            landmarks=items.selectExpr("first_id", "strongest_id", "item_id as anchor"),
             raters=skew.KeySplit(["item_id"], hot, count["n_items"], int(count["n_entries"])),
             pieces=skew.KeySplit(["item_id"], skew.hot_keys(pieces, ["item_id"], count["n_wide"]), count["n_items"]),
             needed_rows=needed_rows if few_needed else None,
@@ -174,7 +180,8 @@ class Workload:
             F.expr(f"shiftleft(1, int({doublings})) as stripes"),
         )
         users, measured = materialize_measured(users, max_stripes="max(stripes)")
-        return Owners(tasks, counted(tasks.deal(users, "user_id", self.n_terms)), measured["max_stripes"] or 1)
+        homes = counted(tasks.deal_in_order(users, "user_id", self.n_terms, self.landmarks))
+        return Owners(tasks, homes, measured["max_stripes"] or 1)
 
     @cached_property
     def entries(self) -> DataFrame:

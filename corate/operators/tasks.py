@@ -9,8 +9,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corate.operators.skew import KeySplit, hot_keys, share_of
-from corate.sources.scratch import materialize_measured
+from corate.operators.ranking import running_totals
+from corate.operators.skew import KeySplit, hot_keys, look_up, share_of
+from corate.sources.scratch import counted, materialize_measured
 
 # The rows of an anchor are cut into shares, of which this many make up the work of one task.
 SHARES_PER_TASK = 3
@@ -36,6 +37,21 @@ class Tasks:
         task = (share_of(["anchor"], self.count) + share_of([key], F.col("shares"))) % self.count
         return split.with_shares(rows).withColumn("task", task).drop("anchor", "work", "shares")
 
+    def deal_in_order(self, rows: DataFrame, key: str, total_work: float, order: DataFrame) -> DataFrame:
+        """``deal``, where related anchors share tasks too.
+
+        ``order`` has a row per ``anchor``. The anchors are lined up by its columns, and the line is cut
+        into tasks of equal work. Only an anchor with more work than a task is itself cut.
+        """
+        per_task = max(total_work / self.count, 1)
+        anchors = rows.groupBy("anchor").agg(F.sum("work").alias("span")).join(order.hint("merge"), "anchor")
+        lined_up = counted(running_totals(anchors, order.columns, stop=F.col("span")).select("anchor", "span", "stop"))
+        span = F.col("span")
+        offset = F.when(span > per_task, F.pmod(F.xxhash64(key), span)).otherwise(span / 2)
+        task = ((F.col("stop") - span + offset) / per_task).cast("int") % self.count
+        placed = look_up(rows, lined_up, ["anchor"], [key]).withColumn("task", task)
+        return placed.drop("anchor", "work", "span", "stop")
+
     def send(self, rows: DataFrame) -> DataFrame:
         """Move each row to its ``task``."""
         return rows.repartitionById(self.count, "task")

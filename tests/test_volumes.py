@@ -1,8 +1,11 @@
 """What the recommender shuffles follows the size of its tables, not the number of its tasks."""
 
+from itertools import combinations
+
 import pytest
 from pyspark.sql import functions as F
 
+from corate import Recommender
 from corate.operators import matrix, skew
 from corate.operators.pairs import tiled_pairs
 from corate.operators.ratings import interactions
@@ -32,3 +35,17 @@ def test_equal_histories_are_paired_in_the_same_task(spark, many_tasks, monkeypa
     cells = rows_of(matrix.cooccurrence(interactions(frame(spark, rows))))
     assert cells == [(a, b, 8) for circle in circles for a in circle for b in circle]
     assert partial_cells[0] < 1.5 * len(cells)
+
+
+@pytest.fixture(scope="module")
+def circle_ratings() -> list[tuple]:
+    """Separate circles of movies, with one user for each two movies of a circle."""
+    circles = (range(circle, N_CIRCLES * CIRCLE_SIZE, N_CIRCLES) for circle in range(N_CIRCLES))
+    histories = (pair for circle in circles for pair in combinations(circle, 2))
+    return [(user, item, 1.0 + (user + item) % 5) for user, items in enumerate(histories) for item in items]
+
+
+def test_users_of_similar_movies_need_one_copy_of_their_rows(spark, circle_ratings, many_tasks):
+    entries = Recommender.fit(frame(spark, circle_ratings)).load.entries
+    assert entries.select("task", "item_id").distinct().count() < 1.2 * N_CIRCLES * CIRCLE_SIZE
+    assert rows_of(entries.groupBy("task").count()) == [(0, 300), (1, 300), (2, 300)]
