@@ -7,6 +7,7 @@ from corate.operators.packing import joined_lists
 from corate.operators.product import Owners, Workload
 from corate.operators.ranking import number_rows, running_totals, top_per_group
 from corate.operators.ratings import USER_ITEM, user_item_links, with_both_ids
+from corate.operators.runs import ScoreRuns
 from corate.operators.skew import KeySplit, count_up, fits_broadcast, look_up
 from corate.sources.scratch import counted, materialize, materialize_measured
 
@@ -23,7 +24,11 @@ def exclude_seen(scores: DataFrame, seen: DataFrame, owners: Owners | None = Non
 
 
 def attach_titles(
-    rows: DataFrame, titles: DataFrame, item: str = "item_id", name: str = "title", load: Workload | None = None
+    rows: DataFrame,
+    titles: DataFrame,
+    item: str = "item_id",
+    name: str = "title",
+    load: Workload | ScoreRuns | None = None,
 ) -> DataFrame:
     """Add the title of the movie in column ``item`` right after it; null if there is none.
 

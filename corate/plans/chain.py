@@ -21,8 +21,10 @@ from pyspark.sql import functions as F
 
 from corate.operators.lists import attach_titles, exclude_seen, filter_min_score, top_k
 from corate.operators.matrix import cooccurrence, history_cooccurrence, one_row_per_cell, side_by_side
+from corate.operators.product import Workload
 from corate.operators.ratings import distinct_ratings, folded, user_histories
-from corate.operators.scoring import score_terms, sum_scores
+from corate.operators.runs import ScoreRuns
+from corate.operators.scoring import owned_scores, score_terms
 from corate.plans.concurrency import concurrently
 from corate.sources import files, text
 from corate.sources.scratch import materialize
@@ -69,7 +71,7 @@ def scores_stage(
         lambda: text.read_cooccurrence(spark, matrix, quarantine("matrix")),
         lambda: distinct_ratings(text.read_ratings(spark, ratings, quarantine("ratings"))),
     )
-    return _write_scores(profiles, cells, output, rounded).drop("rated")
+    return _write_scores(profiles, cells, output, rounded).rows().drop("rated")
 
 
 def results_stage(
@@ -183,11 +185,12 @@ def run_chain(
             return text.read_cooccurrence(spark, saved_matrix, quarantine("matrix"))
         return earlier("matrix", text.read_cooccurrence)
 
-    def unseen() -> DataFrame:
-        if seen == ratings and "scores" in tables and not saved_matrix:
-            return tables["scores"].where("not rated")
-        known = rated() if seen == ratings else text.read_ratings(spark, seen, quarantine("seen"))
-        return exclude_seen(earlier("scores", text.read_scores), known)
+    @cache
+    def scored() -> ScoreRuns:
+        return _write_scores(rated(), cells(), folders["scores"], rounded)
+
+    def known() -> DataFrame:
+        return rated() if seen == ratings else text.read_ratings(spark, seen, quarantine("seen"))
 
     def run(stage: str, output: str) -> DataFrame:
         if stage == "histories":
@@ -195,9 +198,13 @@ def run_chain(
         if stage == "matrix":
             return _write_matrix(cooccurrence(folded(rated())), output)
         if stage == "scores":
-            return _write_scores(rated(), cells(), output, rounded)
+            return scored().rows()
         names = text.read_titles(spark, titles, quarantine("titles"))
-        return _write_results(unseen().drop("rated", "line_id"), names, output, min_score, k)
+        if seen == ratings and "scores" in tables and not saved_matrix:
+            unseen = scored().owned_rows().where("not rated")
+            return _write_owned_results(unseen.drop("rated"), scored(), names, output, min_score, k)
+        unseen = exclude_seen(earlier("scores", text.read_scores), known())
+        return _write_results(unseen.drop("rated", "line_id"), names, output, min_score, k)
 
     # What each stage depends on, beyond what the stages before it do.
     sources = {"histories": [ratings], "matrix": [], "scores": [saved_matrix], "results": [seen, titles]}
@@ -245,12 +252,26 @@ def _write_matrix(cells: DataFrame, output: str) -> DataFrame:
     return matrix
 
 
-def _write_scores(profiles: DataFrame, matrix: DataFrame, output: str, rounded: bool) -> DataFrame:
-    scores = materialize(sum_scores(score_terms(profiles, matrix), rounded))
-    text.write_scores(scores, output)
+def _write_scores(profiles: DataFrame, matrix: DataFrame, output: str, rounded: bool) -> ScoreRuns:
+    load = Workload.measure(profiles, matrix)
+    scores = ScoreRuns.store(owned_scores(score_terms(profiles, matrix, load=load), rounded), load.owners)
+    text.write_scores(scores.packed, output)
     return scores
 
 
+def _write_owned_results(
+    scores: DataFrame, runs: ScoreRuns, titles: DataFrame, output: str, min_score: float | None, k: int | None
+) -> DataFrame:
+    """``_write_results`` for scores that lie in the tasks of ``runs``, and are cut and titled there."""
+    if min_score is not None:
+        scores = filter_min_score(scores, min_score)
+    if k is not None:
+        scores = top_k(scores, k, owners=runs.owners)
+    results = ScoreRuns.store(attach_titles(scores, titles, load=runs), runs.owners)
+    text.write_recommendations(results.packed, output)
+    return results.rows()
+
+
 def _write_results(
     scores: DataFrame, titles: DataFrame, output: str, min_score: float | None, k: int | None
 ) -> DataFrame:

@@ -3,11 +3,14 @@
 A reader takes a file, a folder or a glob, whose lines may end in LF, CRLF or CR. It fails on a
 malformed line unless it is given a ``quarantine`` folder. A writer refuses a folder that exists. It
 orders the lines numerically across its part files, which takes a sampling pass, so give it a stored
-table.
+table. Scores and recommendations may also be given as the packed table of ``ScoreRuns``.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from corate.operators.lists import final_scores
 from corate.sources import formats
@@ -81,19 +84,21 @@ def write_cooccurrence(matrix: DataFrame, path: str) -> None:
 
 
 def write_scores(scores: DataFrame, path: str) -> None:
-    """One line ``user<TAB>item:score`` per row."""
-    line = F.concat_ws("\t", "user_id", F.concat_ws(":", "item_id", "score"))
-    write_lines(scores, line, ["user_id", "item_id"], path)
+    """One line ``user<TAB>item:score`` per score."""
+    _write_scored(scores, "item_id", lambda item, score: F.concat_ws(":", item, score), path)
 
 
 def write_recommendations(recommendations: DataFrame, path: str) -> None:
-    """One line ``user<TAB>title:score`` per row, with the word ``null`` for a missing title.
+    """One line ``user<TAB>title:score`` per score, with the word ``null`` for a missing title.
 
     A line break inside a title, which only a typed catalogue can hold, is written as a space.
     """
-    title = F.coalesce(F.regexp_replace("title", r"[\r\n]", " "), F.lit("null"))
-    line = F.concat_ws("\t", "user_id", F.concat_ws(":", title, "score"))
-    write_lines(recommendations, line, ["user_id", "item_id"], path)
+
+    def entry(title: Column, score: Column) -> Column:
+        one_line = F.replace(F.replace(title, F.lit("\r"), F.lit(" ")), F.lit("\n"), F.lit(" "))
+        return F.concat_ws(":", F.coalesce(one_line, F.lit("null")), score)
+
+    _write_scored(recommendations, "title", entry, path)
 
 
 def write_lines(rows: DataFrame, line: Column, keys: list[str], path: str) -> None:
@@ -108,3 +113,16 @@ def order_by_key(rows: DataFrame, *keys: str) -> DataFrame:
     """
     order = [*keys, "line_id"] if "line_id" in rows.columns else keys
     return rows.repartitionByRange(*order).sortWithinPartitions(*order)
+
+
+def _write_scored(rows: DataFrame, label: str, entry: Callable[[Column, Column], Column], path: str) -> None:
+    """Write each user with the ``entry`` for a ``label`` and its score, ordered by user and movie."""
+    if not isinstance(rows.select("item_id").schema[0].dataType, ArrayType):
+        line = F.concat_ws("\t", "user_id", entry(F.col(label), F.col("score")))
+        return write_lines(rows, line, ["user_id", "item_id"], path)
+    # A run is shuffled as one text, and its user is put before each line only afterwards.
+    entries = F.array_join(F.zip_with(label, "score", entry), "\n").alias("entries")
+    runs = rows.select("user_id", F.col("item_id")[0].alias("item_id"), entries)
+    user = F.concat("user_id", F.lit("\t"))
+    lines = F.concat(user, F.replace("entries", F.lit("\n"), F.concat(F.lit("\n"), user)))
+    return write_lines(runs, lines, ["user_id", "item_id"], path)

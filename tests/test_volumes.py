@@ -6,10 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from corate import Recommender
-from corate.operators import matrix, skew
+from corate.operators import matrix, runs, skew
 from corate.operators.pairs import tiled_pairs
 from corate.operators.ratings import interactions
-from tests.samples import frame, rows_of
+from corate.plans.chain import results_stage, run_chain
+from corate.sources import scratch, text
+from tests.samples import csv_lines, frame, read_text, rows_of, write_text
+from tests.test_shuffles import SCORES, shuffles_of
 
 N_CIRCLES, CIRCLE_SIZE = 30, 6
 
@@ -49,3 +52,49 @@ def test_users_of_similar_movies_need_one_copy_of_their_rows(spark, circle_ratin
     entries = Recommender.fit(frame(spark, circle_ratings)).load.entries
     assert entries.select("task", "item_id").distinct().count() < 1.2 * N_CIRCLES * CIRCLE_SIZE
     assert rows_of(entries.groupBy("task").count()) == [(0, 300), (1, 300), (2, 300)]
+
+
+@pytest.fixture(scope="module")
+def circle_files(circle_ratings, tmp_path_factory) -> tuple[str, str, str]:
+    folder = tmp_path_factory.mktemp("circles")
+    ratings = write_text(folder / "ratings.txt", csv_lines(circle_ratings))
+    return ratings, ratings, write_text(folder / "titles.txt", [f"{item},Movie {item}" for item in range(150)])
+
+
+@pytest.fixture
+def sorted_rows(monkeypatch) -> list[int]:
+    """The number of rows in each table that is sorted for a text folder."""
+    order, sizes = text.order_by_key, []
+    monkeypatch.setattr(text, "order_by_key", lambda rows, *keys: sizes.append(rows.count()) or order(rows, *keys))
+    return sizes
+
+
+@pytest.fixture
+def shuffled(monkeypatch) -> list[set[str]]:
+    """The columns of every shuffle on the way to a scratch table."""
+    store, seen = scratch._store, []
+    monkeypatch.setattr(scratch, "_store", lambda rows, path: seen.extend(shuffles_of(rows)) or store(rows, path))
+    return seen
+
+
+def scattered_scores(shuffled: list[set[str]]) -> list[set[str]]:
+    return [columns for columns in shuffled if SCORES <= columns and "task" not in columns]
+
+
+def test_the_chain_sorts_runs_in_place_of_scores(spark, circle_files, many_tasks, sorted_rows, shuffled, tmp_path):
+    run = run_chain(spark, *circle_files, f"{tmp_path}/stages", f"{tmp_path}/results")
+    assert sorted_rows[2:] == [450, 450] and not scattered_scores(shuffled)
+    by_line = results_stage(spark, *circle_files[1:], run.folders["scores"], f"{tmp_path}/by_line")
+    assert by_line.count() == 450 * (CIRCLE_SIZE - 2) and rows_of(run.tables["results"]) == rows_of(by_line)
+    assert read_text(tmp_path / "results") == read_text(tmp_path / "by_line")
+
+
+def test_long_and_striped_lists_are_written_in_order(spark, many_tasks, monkeypatch, tmp_path):
+    monkeypatch.setattr(runs, "RUN_LENGTH", 7)
+    rows = [(1, item, 3.0) for item in range(50)] + [(2, 9, 4.0)]
+    ratings = write_text(tmp_path / "ratings.txt", csv_lines(rows))
+    titles = write_text(tmp_path / "titles.txt", [f"{item},{item}" for item in range(50)])
+    run = run_chain(spark, ratings, ratings, titles, f"{tmp_path}/stages", f"{tmp_path}/results")
+    keys = {stage: [line.partition(":")[0] for line in read_text(folder)] for stage, folder in run.folders.items()}
+    assert keys["scores"] == [f"{user}\t{item}" for user in (1, 2) for item in range(50)]
+    assert keys["results"] == [f"2\t{item}" for item in range(50) if item != 9]
