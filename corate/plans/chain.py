@@ -192,6 +192,11 @@ def run_chain(
     def known() -> DataFrame:
         return rated() if seen == ratings else text.read_ratings(spark, seen, quarantine("seen"))
 
+    def unseen(runs: ScoreRuns) -> DataFrame:
+        if seen == ratings and not saved_matrix:
+            return runs.owned_rows().where("not rated").drop("rated")
+        return exclude_seen(runs.owned_rows().drop("rated"), known(), runs.owners)
+
     def run(stage: str, output: str) -> DataFrame:
         if stage == "histories":
             return _write_histories(rated(), output)
@@ -200,11 +205,10 @@ def run_chain(
         if stage == "scores":
             return scored().rows()
         names = text.read_titles(spark, titles, quarantine("titles"))
-        if seen == ratings and "scores" in tables and not saved_matrix:
-            unseen = scored().owned_rows().where("not rated")
-            return _write_owned_results(unseen.drop("rated"), scored(), names, output, min_score, k)
-        unseen = exclude_seen(earlier("scores", text.read_scores), known())
-        return _write_results(unseen.drop("rated", "line_id"), names, output, min_score, k)
+        if "scores" in tables:
+            return _write_owned_results(unseen(scored()), scored(), names, output, min_score, k)
+        saved = text.read_scores(spark, folders["scores"]).drop("line_id")
+        return _write_results(exclude_seen(saved, known()), names, output, min_score, k)
 
     # What each stage depends on, beyond what the stages before it do.
     sources = {"histories": [ratings], "matrix": [], "scores": [saved_matrix], "results": [seen, titles]}

@@ -98,3 +98,13 @@ def test_long_and_striped_lists_are_written_in_order(spark, many_tasks, monkeypa
     keys = {stage: [line.partition(":")[0] for line in read_text(folder)] for stage, folder in run.folders.items()}
     assert keys["scores"] == [f"{user}\t{item}" for user in (1, 2) for item in range(50)]
     assert keys["results"] == [f"2\t{item}" for item in range(50) if item != 9]
+
+
+def test_seen_movies_are_dropped_where_the_scores_of_a_saved_matrix_lie(
+    spark, circle_ratings, circle_files, many_tasks, shuffled, tmp_path
+):
+    saved = write_text(tmp_path / "saved.txt", ["0:30\t1", "30:30\t2"])
+    run_chain(spark, *circle_files, f"{tmp_path}/stages", f"{tmp_path}/results", saved_matrix=saved)
+    expected = [f"{user}\tMovie 30:{rating / 2}" for user, item, rating in circle_ratings if item == 0 and user != 0]
+    assert read_text(tmp_path / "results") == expected
+    assert not scattered_scores(shuffled)
