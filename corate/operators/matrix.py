@@ -26,7 +26,9 @@ def cooccurrence(interactions: DataFrame, group: str = "user_id") -> DataFrame:
     counted in the same task, so that a cell leaves few tasks however many there are.
     """
     pairs = tiled_pairs(interactions.select(group, "item_id", "n_rows"), [group], gathered=True)
-    return mirror(per_item_pair(pairs, diagonal=True).agg(F.expr("sum(a.n_rows * b.n_rows) as n")))
+    cells = mirror(per_item_pair(pairs, diagonal=True).agg(F.expr("sum(a.n_rows * b.n_rows) as n")))
+    # Sorted cells compress better, in files and in later shuffles.
+    return cells.sortWithinPartitions(*CELL)
 
 
 def cooccurrence_rows(interactions: DataFrame, items: DataFrame) -> DataFrame:

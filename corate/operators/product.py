@@ -52,11 +52,16 @@ class Owners:
         """The keys that group rows by user, without a shuffle if no user has stripes."""
         return ["task", "user_id"] if self.max_stripes == 1 else ["user_id"]
 
-    def of_profiles(self, profiles: DataFrame) -> DataFrame:
-        """``of_users`` for a stored table in which a user may be hot. The result is cheap to read again."""
+    def of_profiles(self, profiles: DataFrame, longest: int) -> DataFrame:
+        """``of_users`` for a stored table with up to ``longest`` rows per user. The result is cheap to read again."""
         if self.homes is None:
             return self.of_users(profiles)
-        return materialize(self._in_every_stripe(skew.look_up(profiles, self.homes, ["user_id"], ["item_id"])))
+        if longest > skew.ROWS_PER_TASK:
+            at_home = skew.look_up(profiles, self.homes, ["user_id"], ["item_id"])
+        else:
+            none_hot = skew.KeySplit(["user_id"], None, row_count(self.homes), row_count(profiles))
+            at_home = none_hot.look_up(profiles, self.homes, ["item_id"], 2)
+        return materialize(self._in_every_stripe(at_home))
 
     def of_users(self, rows: DataFrame) -> DataFrame:
         """A copy of each row for every ``task`` of its user, with its ``stripe`` of ``stripes``."""
@@ -186,7 +191,15 @@ class Workload:
     @cached_property
     def entries(self) -> DataFrame:
         """The profile entries, with a copy for each ``task`` of their user."""
-        return self.owners.of_profiles(self.profiles)
+        return self.owners.of_profiles(self.profiles, self.longest)
+
+    @cached_property
+    def requests(self) -> tuple[DataFrame, float]:
+        """Which task needs which stripe of which row, stored, and the cells in all those copies."""
+        wanted = self.entries.select(*_REQUEST).distinct()
+        widths = self.raters.look_up(wanted, self.rows.select("item_id", "width"), ["task"])
+        stored, measured = materialize_measured(widths, n_copied="sum(width / stripes)")
+        return stored.select(*_REQUEST), measured["n_copied"] or 0
 
     @property
     def totals(self) -> DataFrame:
@@ -244,19 +257,22 @@ def _packed_rows(load: Workload, cells: DataFrame, values: list[str]) -> DataFra
     A row has a multiple of every number of stripes as pieces, so a piece lies within one stripe.
     """
     most = load.owners.max_stripes
+    # Sized by the terms, these steps would send nearly every row in a shuffle block of its own.
+    requests, n_copied = load.requests
+    work = max(n_copied, load.n_cells)
     n_pieces = F.expr(f"int(ceil(shares / {most}) * {most})")
     cut = load.pieces.with_shares(load.needed(cells).withColumnRenamed("item_a", "item_id"))
     cut = cut.select("item_id", _share("item_b", n_pieces).alias("piece"), "item_b", *values)
     # One array per field takes little more than half the bytes of an array of structs.
     packed = (
-        skew.spread(cut, "item_id", "piece", work=load.n_terms)
+        skew.spread(cut, "item_id", "piece", work=work)
         .groupBy("item_id", "piece")
         .agg(F.sort_array(F.collect_list(F.struct("item_b", *values))).alias("cells"))
         .select("item_id", "piece", *(f"cells.{name}" for name in ("item_b", *values)))
     )
-    requests = load.pieces.with_shares(load.entries.select(*_REQUEST).distinct())
+    requests = load.pieces.with_shares(requests)
     requests = requests.select(*_REQUEST, F.explode(F.sequence("stripe", n_pieces - 1, "stripes")).alias("piece"))
-    requests = skew.spread(requests, "item_id", "piece", work=load.n_terms)
+    requests = skew.spread(requests, "item_id", "piece", work=work)
     return load.owners.tasks.send(requests.join(packed.hint("merge"), ["item_id", "piece"]).drop("piece"))
 
 

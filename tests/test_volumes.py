@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from corate import Recommender
 from corate.operators import matrix, runs, skew
 from corate.operators.pairs import tiled_pairs
-from corate.operators.ratings import interactions
+from corate.operators.ratings import distinct_ratings, folded, interactions
+from corate.operators.scoring import score_steps
 from corate.plans.chain import results_stage, run_chain
 from corate.sources import scratch, text
 from tests.samples import csv_lines, frame, read_text, rows_of, write_text
@@ -108,3 +109,18 @@ def test_seen_movies_are_dropped_where_the_scores_of_a_saved_matrix_lie(
     expected = [f"{user}\tMovie 30:{rating / 2}" for user, item, rating in circle_ratings if item == 0 and user != 0]
     assert read_text(tmp_path / "results") == expected
     assert not scattered_scores(shuffled)
+
+
+def test_rows_are_packed_in_as_many_tasks_as_their_copies_need(spark, many_tasks, monkeypatch):
+    profiles = distinct_ratings(frame(spark, [(user, item, 3.0) for user in range(300) for item in range(10)]))
+    cells = scratch.materialize(matrix.cooccurrence(folded(profiles)))
+    spread, sized_for = skew.spread, {}
+
+    def watched(rows, *keys, work):
+        sized_for[keys] = work
+        return spread(rows, *keys, work=work)
+
+    monkeypatch.setattr(skew, "spread", watched)
+    steps = score_steps(profiles, cells).groupBy("step", "running_score").count()
+    assert rows_of(steps) == [(step, step * 30 / 100, 3000) for step in range(1, 11)]
+    assert sized_for["item_id", "piece"] == 3 * cells.count()
