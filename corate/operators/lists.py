@@ -9,6 +9,7 @@ from corate.operators.ranking import number_rows, running_totals, top_per_group
 from corate.operators.ratings import USER_ITEM, user_item_links, with_both_ids
 from corate.operators.runs import ScoreRuns
 from corate.operators.skew import KeySplit, count_up, fits_broadcast, look_up
+from corate.operators.tasks import Tasks
 from corate.sources.scratch import counted, materialize, materialize_measured
 
 
@@ -29,10 +30,12 @@ def attach_titles(
     item: str = "item_id",
     name: str = "title",
     load: Workload | ScoreRuns | None = None,
+    tasks: Tasks | None = None,
 ) -> DataFrame:
     """Add the title of the movie in column ``item`` right after it; null if there is none.
 
-    Scores that still lie in the tasks of the product ``load`` get their titles there.
+    Scores that still lie in the tasks of the product ``load`` get their titles there. Short lists
+    that name one of ``tasks`` are stored first, so that each task asks only for the titles it lists.
     """
     columns = list(rows.columns)
     columns.insert(columns.index(item) + 1, name)
@@ -43,6 +46,8 @@ def attach_titles(
     if load and item == "item_id":
         return load.with_items(rows, named, "left").select(*columns)
     rows = materialize(rows)
+    if tasks:
+        return tasks.look_up(tasks.send(rows), named, [item], "left", wanted=rows).select(*columns)
     split = KeySplit.measure(rows, [item])
     return split.join(rows, named, rows.columns, split.n_rows, "left").select(*columns)
 

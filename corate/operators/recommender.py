@@ -141,10 +141,10 @@ def recommend(
         terms, load = terms_reaching(profiles, matrix, totals, min_score, rounded)
         scores = owned_scores(terms, rounded)
         scores = scores.where("not rated") if exclude is None else exclude_seen(scores, exclude, load.owners)
-        scores = scores.drop("rated") if k is None else top_k(scores.drop("rated"), k, owners=load.owners).drop("task")
+        scores = scores.drop("rated") if k is None else top_k(scores.drop("rated"), k, owners=load.owners)
     if min_score is not None:
         scores = filter_min_score(scores, min_score)
     if titles is not None:
         # Short lists are cheaper to move than the titles of all candidates.
-        scores = attach_titles(scores, titles, load=load if k is None else None)
+        scores = attach_titles(scores, titles, load=load if k is None else None, tasks=load and load.owners.tasks)
     return scores.drop("task")

@@ -5,7 +5,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from corate import Recommender
+from corate import Recommender, recommend
 from corate.operators import matrix, runs, skew
 from corate.operators.pairs import tiled_pairs
 from corate.operators.ratings import distinct_ratings, folded, interactions
@@ -124,3 +124,11 @@ def test_rows_are_packed_in_as_many_tasks_as_their_copies_need(spark, many_tasks
     steps = score_steps(profiles, cells).groupBy("step", "running_score").count()
     assert rows_of(steps) == [(step, step * 30 / 100, 3000) for step in range(1, 11)]
     assert sized_for["item_id", "piece"] == 3 * cells.count()
+
+
+def test_short_lists_get_their_titles_in_their_own_task(spark, circle_ratings, many_tasks, shuffled):
+    titles = frame(spark, [(item, f"Movie {item}") for item in range(150)], "item_id bigint, title string")
+    lists = scratch.materialize(recommend(frame(spark, circle_ratings), titles, rounded=True, k=2))
+    assert lists.columns == ["user_id", "item_id", "title", "score", "rank"] and lists.count() == 900
+    assert all(row.title == (f"Movie {row.item_id}" if row.item_id < 150 else None) for row in lists.collect())
+    assert not scattered_scores(shuffled)
