@@ -63,8 +63,9 @@ def text_files(spark: SparkSession, data_dir: str, name: str) -> str:
     so a quarantined line can be traced from the path and the line number that it is reported with.
     """
     folder = scratch_path(spark, name)
-    stretch = f"(partition by shiftright(line_id, {_STRETCH_BITS}) order by line_id)"
-    lines = read_table(spark, data_dir, name)
+    # Two windows share one shuffle only if they are partitioned by a column, not by an expression.
+    stretch = "(partition by stretch order by line_id)"
+    lines = read_table(spark, data_dir, name).withColumn("stretch", F.shiftright("line_id", _STRETCH_BITS))
     lines = lines.selectExpr("*", f"if(lag(file_name) over {stretch} = file_name, null, line_id) as opens")
     lines = lines.selectExpr("line", "line_id", f"max(opens) over {stretch} as first", "file_name as source")
     # Paths sort as text: equal widths put the numbers in order, and complements the negative ones.

@@ -11,6 +11,7 @@ from corate.operators.pairs import tiled_pairs
 from corate.operators.ratings import distinct_ratings, folded, interactions
 from corate.operators.scoring import score_steps
 from corate.plans.chain import results_stage, run_chain
+from corate.queries.inputs import text_files
 from corate.sources import scratch, text
 from tests.samples import csv_lines, frame, read_text, rows_of, write_text
 from tests.test_shuffles import SCORES, shuffles_of
@@ -132,3 +133,11 @@ def test_short_lists_get_their_titles_in_their_own_task(spark, circle_ratings, m
     assert lists.columns == ["user_id", "item_id", "title", "score", "rank"] and lists.count() == 900
     assert all(row.title == (f"Movie {row.item_id}" if row.item_id < 150 else None) for row in lists.collect())
     assert not scattered_scores(shuffled)
+
+
+def test_lines_are_shuffled_once_on_their_way_into_files(spark, odd_dir, monkeypatch):
+    frames, written = type(spark.range(0)), []
+    writer = frames.write.fget
+    monkeypatch.setattr(frames, "write", property(lambda rows: written.append(rows) or writer(rows)))
+    text_files(spark, odd_dir, "rating_lines")
+    assert [len(shuffles_of(rows)) for rows in written] == [1]
