@@ -37,6 +37,17 @@ def bound_batches(spark: SparkSession) -> None:
         spark.conf.set(setting, BATCH_BYTES)
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Give Python workers the library, small batches and, unless the session names another, the system's allocator.
+
+    Arrow's own allocator holds on to freed memory that NumPy cannot reuse, even after ``release_memory``.
+    All steps should be prepared alike, because an executor keeps separate workers for each environment.
+    """
+    expose_library(spark)
+    bound_batches(spark)
+    spark.sparkContext.environment.setdefault("ARROW_DEFAULT_MEMORY_POOL", "system")
+
+
 def release_memory() -> None:
     """Hand freed memory back to the system. A worker outlives its task, and counts towards its executor."""
     pa.default_memory_pool().release_unused()
@@ -45,8 +56,7 @@ def release_memory() -> None:
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Iterable[Columns]], schema: str) -> DataFrame:
     """``mapInArrow`` for a function that yields columns by name, as lists or arrays of any kind."""
-    expose_library(rows.sparkSession)
-    bound_batches(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     fields = StructType.fromDDL(schema)
     arrow_fields = to_arrow_schema(fields)
 

@@ -61,7 +61,8 @@ class Crowd:
             return components
         sets = self._sets.join(sized(members.select("node"), row_count(members)), "node", "left_semi")
         connect, weight = partial(_connect, threshold=self._threshold), f"ceil(size / {SHINGLES_PER_PLACE})"
-        ties = map_tiles(members, sets, connect, "node long, component long", weight)
+        # Stored, because a task with two Python steps starts two workers, and its executor keeps both.
+        ties = materialize(map_tiles(members, sets, connect, "node long, component long", weight))
         return connected_components(components.union(ties))
 
     def _pools(self, components: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corate.functions.batches import bound_batches, expose_library
+from corate.functions.batches import prepare_workers
 from corate.llm.dictionaries import Dictionaries, Examples
 from corate.llm.selection import identified
 from corate.llm.texts import cut, flatten, slices, translate
@@ -91,8 +91,7 @@ class ToxicityModel:
                 logits += [_features(meter.gains(text)) @ self.weights for text in normalised]
             return pa.array(_sigmoid(np.array(logits)) * (pc.binary_length(texts).to_numpy() > 0))
 
-        expose_library(docs.sparkSession)
-        bound_batches(docs.sparkSession)
+        prepare_workers(docs.sparkSession)
         return toxicity(_valid_text())
 
 

@@ -1,12 +1,17 @@
 """Workers hold little memory, however long the texts are and however many words they have."""
 
 import tracemalloc
+from fractions import Fraction
 
 import pyarrow as pa
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from corate.functions.batches import map_batches
+from corate.llm.crowds import Crowd
 from corate.llm.tokens import Encoder
+from corate.sources import scratch
+from corate.sources.files import plain_writer
+from tests.samples import rows_of
 
 
 def test_long_texts_reach_a_worker_in_small_batches(spark):
@@ -26,3 +31,27 @@ def test_remembered_words_are_not_python_objects():
         assert tracemalloc.get_traced_memory()[0] < 1 << 20
     finally:
         tracemalloc.stop()
+
+
+def test_a_crowd_is_connected_with_one_worker_per_task(spark, monkeypatch):
+    plans = []
+
+    def recording_writer(rows):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return plain_writer(rows)
+
+    sets = spark.range(4).selectExpr("id as node", "array_append(sequence(1L, 20L), 100 + id) as shingles")
+    crowd = Crowd(scratch.materialize(sets), Fraction(4, 5))
+    unconnected = scratch.materialize(spark.range(0).selectExpr("id as node", "id as component"))
+    monkeypatch.setattr(scratch, "plain_writer", recording_writer)
+    assert rows_of(crowd.complete(unconnected)) == [(1, 0), (2, 0), (3, 0)]
+    assert max(plan.count("MapInArrow") for plan in plans) == 1
+
+
+def test_arrow_shares_the_system_allocator_unless_the_session_names_another(spark, monkeypatch):
+    def allocator(batches):
+        return ({"name": [pa.default_memory_pool().backend_name]} for _ in batches)
+
+    assert rows_of(map_batches(spark.range(1), allocator, "name string")) == [("system",)]
+    monkeypatch.setitem(spark.sparkContext.environment, "ARROW_DEFAULT_MEMORY_POOL", "mimalloc")
+    assert rows_of(map_batches(spark.range(1), allocator, "name string")) == [("mimalloc",)]
