@@ -5,17 +5,29 @@ everyday language, and the few words that matter drown in the accidents of its c
 dictionary is trained against the other class. The toxic one takes the words whose beginnings are
 far more frequent in toxic text. The ordinary one takes the ordinary words that look most like them.
 Toxic text uses those too, so they also close the toxic dictionary, and then save the same in both.
+
+Words are counted and judged on Spark. Only those that may enter a dictionary are collected.
 """
 
 from bisect import bisect_left
+from collections.abc import Iterator
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from corate.functions.batches import Batches, Columns, map_batches, whole_runs
+from corate.operators.skew import spread
+from corate.sources.scratch import materialize, materialize_measured, release, row_count
 
 # The bytes of toxic words in a dictionary, at most.
 TOXIC_BYTES = 8192
+# Each word takes two spaces and a separator there.
+WORD_OVERHEAD = 3
 # Longer runs of letters are no words.
 LONGEST_WORD = 40
 STEM_LENGTHS = range(3, 13)
@@ -31,56 +43,109 @@ class Dictionaries(NamedTuple):
     toxic: bytes
 
 
-class Examples:
-    """The words of labelled texts, in which spaces separate words."""
-
-    def __init__(self, texts: pa.Array, toxic: np.ndarray):
-        split = pc.ascii_split_whitespace(texts)
-        coded = split.flatten().dictionary_encode()
-        self._vocabulary = np.array(coded.dictionary.to_numpy(zero_copy_only=False))
-        self._words = coded.indices.to_numpy().astype(np.int64)
-        self._texts = pc.list_parent_indices(split).to_numpy()
-        self._toxic = toxic
-        # With its closing space, a whole word is one of its own stems.
-        closed = pa.array(self._vocabulary + " ", pa.string())
-        self._stems = [pc.utf8_slice_codeunits(closed, 0, n).dictionary_encode() for n in STEM_LENGTHS]
-        self._is_word = pc.utf8_length(closed).to_numpy() <= LONGEST_WORD
-
-    def train(self, chosen: np.ndarray) -> Dictionaries:
-        """The dictionaries of the ``chosen`` texts."""
-        ordinary, toxic = self._counts(chosen & ~self._toxic), self._counts(chosen & self._toxic)
-        marked = self._marked(ordinary, toxic)
-        frequent_first = np.argsort(-toxic, kind="stable")
-        markers = self._vocabulary[frequent_first[(marked & self._is_word & (toxic > 0))[frequent_first]]]
-        markers = markers[np.cumsum([len(word.encode()) + 3 for word in markers]) <= TOXIC_BYTES]
-        harmless = self._vocabulary[~marked & self._is_word & (ordinary > 0)]
-        ending_alike = _nearest([word[::-1] for word in markers], [word[::-1] for word in harmless])
-        background = _content(_nearest(markers, harmless) | {word[::-1] for word in ending_alike})
-        return Dictionaries(background, _content(set(markers)) + background)
-
-    def _counts(self, chosen: np.ndarray) -> np.ndarray:
-        """After how many different words each word stands, so that copied passages count once."""
-        size = max(len(self._vocabulary), 1)
-        pairs = pc.unique((np.roll(self._words, 1) * size + self._words)[chosen[self._texts]])
-        return np.bincount(pairs.to_numpy() % size, minlength=len(self._vocabulary))
-
-    def _marked(self, ordinary: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-        """Which words begin with a toxic stem. Of stems that overlap, the best attested counts."""
-        marked = np.zeros(len(self._vocabulary), bool)
-        if not (ordinary.any() and toxic.any()):
-            return marked
-        share = toxic.sum() / (toxic.sum() + ordinary.sum())
-        candidates = []
-        for stems in self._stems:
-            codes = stems.indices.to_numpy()
-            here, elsewhere = np.bincount(codes, toxic), np.bincount(codes, ordinary)
-            evidence = _surprise(here, share, elsewhere) + _surprise(elsewhere, 1 - share, here)
-            typical = (evidence >= MIN_EVIDENCE) & (here * (1 - share) >= MIN_LIFT * elsewhere * share)
-            candidates += [(evidence[code], np.flatnonzero(codes == code)) for code in np.flatnonzero(typical)]
-        for _, words in sorted(candidates, key=lambda candidate: -candidate[0]):
-            if not marked[words].any():
-                marked[words] = True
+def train_dictionaries(examples: DataFrame, n_folds: int) -> list[Dictionaries]:
+    """The dictionaries that leave out each ``fold`` of the examples in turn, and last those of all.
+
+    An example has a ``toxic`` of 0 or 1 and a ``text`` with spaces around every word. Of equally
+    frequent toxic words, the one that is met first in the order of ``place`` is taken first.
+    """
+    trainings = range(n_folds + 1)
+    words = _judged(_word_counts(examples, trainings), trainings)
+    markers = [_markers(words.where(F.col("training") == training)) for training in trainings]
+    backgrounds = [_content(alike) for alike in _harmless_alike(words, markers)]
+    release(words)
+    return [Dictionaries(shared, _content(set(own)) + shared) for own, shared in zip(markers, backgrounds)]
+
+
+def _word_counts(examples: DataFrame, trainings: range) -> DataFrame:
+    """After how many different words each word stands, so that copied passages count once.
+
+    There is a count for each class and training. A training leaves out the fold with its own number.
+    """
+    split = examples.selectExpr("place", "fold", "toxic", "split(text, ' +') as words")
+    following = "posexplode(zip_with(words, array_prepend(words, ''), (word, before) -> array(word, before)))"
+    met = split.selectExpr("place", "fold", "toxic", f"{following} as (position, pair)")
+    pairs = met.groupBy(F.expr("pair[0] as word"), F.expr("pair[1] as before"), "toxic").agg(
+        F.expr("bit_or(shiftleft(1, fold)) as folds"), F.expr("min(shiftleft(place, 32) + position) as first_met")
+    )
+    counts = [
+        F.expr(f"count_if(toxic = {label} and folds != {1 << training}) as {name}_{training}")
+        for label, name in enumerate(["ordinary", "toxic"])
+        for training in trainings
+    ]
+    return pairs.where("word is not null").groupBy("word").agg(F.min("first_met").alias("first_met"), *counts)
+
+
+def _judged(counts: DataFrame, trainings: range) -> DataFrame:
+    """A stored table of each training's toxic words, which are ``marked``, and of its harmless ones."""
+    sums = {name: f"coalesce(sum({name}), 0)" for name in counts.drop("word", "first_met").columns}
+    counts, totals = materialize_measured(counts, **sums)
+
+    def judge(batches: Batches) -> Iterator[Columns]:
+        for batch in whole_runs(batches, ["beginning"]):
+            stems = [pc.utf8_slice_codeunits(batch["closed"], 0, n).dictionary_encode() for n in STEM_LENGTHS]
+            is_word = pc.utf8_length(batch["closed"]).to_numpy() <= LONGEST_WORD
+            for training in trainings:
+                names = [f"ordinary_{training}", f"toxic_{training}"]
+                ordinary, toxic = (batch[name].to_numpy() for name in names)
+                marked = _marked(stems, ordinary, toxic, *(totals[name] for name in names))
+                rows = np.flatnonzero(is_word & (np.where(marked, toxic, ordinary) > 0))
+                judged = {"training": np.full(len(rows), training), "marked": marked[rows], "n_toxic": toxic[rows]}
+                yield judged | {name: batch[name].take(rows) for name in ("word", "first_met")}
+
+    # With its closing space, a whole word is one of its own stems. Words that share a stem share the shortest.
+    closed = counts.selectExpr("*", "word || ' ' as closed", f"xxhash64(left(word, {min(STEM_LENGTHS)})) as beginning")
+    placed = spread(closed, "beginning", work=row_count(counts)).sortWithinPartitions("beginning")
+    schema = "training int, word string, marked boolean, n_toxic long, first_met long"
+    words = materialize(map_batches(placed, judge, schema))
+    release(counts)
+    return words
+
+
+def _marked(
+    stems: list[pa.DictionaryArray], ordinary: np.ndarray, toxic: np.ndarray, n_ordinary: int, n_toxic: int
+) -> np.ndarray:
+    """Which words begin with a toxic stem. Of stems that overlap, the best attested counts."""
+    marked = np.zeros(len(toxic), bool)
+    if not (n_ordinary and n_toxic):
         return marked
+    share = n_toxic / (n_toxic + n_ordinary)
+    candidates = []
+    for of_one_length in stems:
+        codes = of_one_length.indices.to_numpy()
+        here, elsewhere = np.bincount(codes, toxic), np.bincount(codes, ordinary)
+        evidence = _surprise(here, share, elsewhere) + _surprise(elsewhere, 1 - share, here)
+        typical = (evidence >= MIN_EVIDENCE) & (here * (1 - share) >= MIN_LIFT * elsewhere * share)
+        candidates += [(evidence[code], np.flatnonzero(codes == code)) for code in np.flatnonzero(typical)]
+    for _, words in sorted(candidates, key=lambda candidate: -candidate[0]):
+        if not marked[words].any():
+            marked[words] = True
+    return marked
+
+
+def _markers(words: DataFrame) -> list[str]:
+    """The most frequent marked words, as many as fit a dictionary."""
+    frequent = words.where("marked").orderBy(F.desc("n_toxic"), "first_met").limit(TOXIC_BYTES // WORD_OVERHEAD)
+    markers = [word for (word,) in frequent.select("word").collect()]
+    sizes = accumulate(len(word.encode()) + WORD_OVERHEAD for word in markers)
+    return [word for word, size in zip(markers, sizes) if size <= TOXIC_BYTES]
+
+
+def _harmless_alike(words: DataFrame, markers: list[list[str]]) -> list[set[str]]:
+    """For each training, the harmless words most like its markers. They are also the nearest in their task."""
+
+    def nearest(batches: Batches) -> Iterator[Columns]:
+        found = [[] for _ in markers]
+        for batch in batches:
+            for training, own in enumerate(markers):
+                met = batch["word"].filter(pc.equal(batch["training"], training)).to_pylist()
+                found[training] = list(_alike(own, found[training] + met))
+        yield {"training": list(range(len(found))), "words": found}
+
+    harmless, candidates = words.where("not marked").select("training", "word"), [[] for _ in markers]
+    for training, found in map_batches(harmless, nearest, "training int, words array<string>").collect():
+        candidates[training] += found
+    return list(map(_alike, markers, candidates))
 
 
 def _surprise(count: np.ndarray, share: float, others: np.ndarray) -> np.ndarray:
@@ -88,6 +153,12 @@ def _surprise(count: np.ndarray, share: float, others: np.ndarray) -> np.ndarray
     return count * np.log(np.maximum(count, 1) / (np.maximum(count + others, 1) * share))
 
 
+def _alike(words: list[str], others: list[str]) -> set[str]:
+    """The ``others`` that begin or end most like one of ``words``."""
+    ending_alike = _nearest([word[::-1] for word in words], [word[::-1] for word in others])
+    return _nearest(words, others) | {word[::-1] for word in ending_alike}
+
+
 def _nearest(words: list[str], others: list[str]) -> set[str]:
     """The ``others`` that stand next to one of ``words`` in alphabetical order."""
     others = sorted(others)

@@ -5,8 +5,9 @@ number of bytes that the toxic one saves. A logistic curve, calibrated on exampl
 dictionaries have not seen, turns the windows that reach each threshold of gain into a probability.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import accumulate, cycle
+from itertools import accumulate, chain, cycle
 
 import numpy as np
 import pyarrow as pa
@@ -15,8 +16,8 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corate.functions.batches import prepare_workers
-from corate.llm.dictionaries import Dictionaries, Examples
+from corate.functions.batches import Batches, Columns, map_batches, prepare_workers
+from corate.llm.dictionaries import Dictionaries, train_dictionaries
 from corate.llm.selection import identified
 from corate.llm.texts import cut, flatten, slices, translate
 from corate.sources.scratch import materialize, materialize_measured, scratch_scope
@@ -56,19 +57,15 @@ class ToxicityModel:
         Of each class at most ``max_examples`` whole texts with ``max_bytes`` in all are drawn, by
         the hash of their id, and copies count once. Null labels are ignored, and an id with both
         labels counts as toxic. Without toxic examples every score is below one half.
+
+        The texts stay on the executors. Of each, only one number per window is collected.
         """
         with scratch_scope(docs.sparkSession):
             sample, class_sizes = _draw(docs, labels, max_examples, max_bytes)
-        texts, toxic = _normalised(sample["text"].combine_chunks()), sample["toxic"].to_numpy() == 1
-        examples = Examples(texts, toxic)
-        folds = sample["text_hash"].to_numpy() % CALIBRATION_FOLDS
-        gains = np.empty(len(texts), object)
-        for fold in range(CALIBRATION_FOLDS):
-            meter = _Meter(examples.train(folds != fold))
-            for row in np.flatnonzero(folds == fold):
-                gains[row] = meter.gains(texts[row].as_py().encode())
-        weights = _calibrate(list(gains[~toxic]), list(gains[toxic]), class_sizes)
-        return cls(examples.train(np.ones(len(texts), bool)), weights)
+            examples = materialize(_examples(sample))
+            *without_fold, dictionaries = train_dictionaries(examples, CALIBRATION_FOLDS)
+            ordinary, toxic = _unseen_gains(examples, without_fold)
+        return cls(dictionaries, _calibrate(ordinary, toxic, class_sizes))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """``doc_id, score, predicted`` for each row. Only the text enters the score, which is 0 to 1.
@@ -109,6 +106,32 @@ class _Meter:
         return ordinary - toxic
 
 
+def _examples(sample: DataFrame) -> DataFrame:
+    """The sample with normalised texts, each in the ``fold`` that its hash decides."""
+
+    def normalise(batches: Batches) -> Iterator[Columns]:
+        for batch in slices(batches):
+            yield {name: batch[name] for name in ("place", "fold", "toxic")} | {"text": _normalised(batch["text"])}
+
+    folded = sample.selectExpr("place", f"pmod(text_hash, {CALIBRATION_FOLDS}) as fold", "toxic", "text")
+    return map_batches(folded, normalise, "place long, fold int, toxic int, text string")
+
+
+def _unseen_gains(examples: DataFrame, without_fold: list[Dictionaries]) -> list[list[np.ndarray]]:
+    """The gains of the ordinary and of the toxic examples, each under the dictionaries that left it out."""
+
+    def measure(batches: Batches) -> Iterator[Columns]:
+        meters = [_Meter(dictionaries) for dictionaries in without_fold]
+        for batch in slices(batches):
+            texts = batch["text"].cast(pa.large_binary()).to_pylist()
+            gains = [meters[fold].gains(text) for fold, text in zip(batch["fold"].to_pylist(), texts)]
+            yield {"place": batch["place"], "toxic": batch["toxic"], "gains": gains}
+
+    measured = map_batches(examples, measure, "place long, toxic int, gains array<short>").toArrow().sort_by("place")
+    classes = (measured["gains"].filter(pc.equal(measured["toxic"], label)) for label in (0, 1))
+    return [list(gains.to_numpy()) for gains in classes]
+
+
 def _features(gains: np.ndarray) -> np.ndarray:
     """The length of a text and, per threshold, the number, share and densest run of windows that reach it.
 
@@ -130,11 +153,11 @@ def _calibrate(ordinary: list[np.ndarray], toxic: list[np.ndarray], class_sizes:
     """
     draw, features, labels, importance = np.random.default_rng(0), [], [], []
     for label, examples in enumerate([ordinary, toxic]):
-        lengthened = [
+        lengthened = (
             np.concatenate([*(ordinary[row] for row in draw.choice(len(ordinary), n_before)), gains])
             for gains, n_before in zip(examples[::LENGTHENED_STRIDE] if ordinary else [], cycle(LENGTHENED_BY))
-        ]
-        rows = list(map(_features, examples + lengthened))
+        )
+        rows = list(map(_features, chain(examples, lengthened)))
         # Each class weighs as much as it does among all labels, whatever its share of the sample.
         weight = (len(ordinary) + len(toxic)) * class_sizes[label] / max(sum(class_sizes) * len(rows), 1)
         features, labels, importance = features + rows, labels + [label] * len(rows), importance + [weight] * len(rows)
@@ -165,8 +188,8 @@ def _normalised(texts: pa.Array) -> pa.Array:
     return pc.utf8_title(cut(spaced, bounds + 2 * np.arange(len(bounds))).view(pa.large_string()))
 
 
-def _draw(docs: DataFrame, labels: DataFrame, max_examples: int, max_bytes: int) -> tuple[pa.Table, list[int]]:
-    """The bounded sample, and how many ordinary and toxic documents have a label."""
+def _draw(docs: DataFrame, labels: DataFrame, max_examples: int, max_bytes: int) -> tuple[DataFrame, list[int]]:
+    """The bounded sample with each text's ``place`` in it, and how many ordinary and toxic documents have a label."""
     known = labels.where("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     known, sizes = materialize_measured(
         known.join(docs.select("doc_id").distinct(), "doc_id").withColumn("turn", F.xxhash64("doc_id")),
@@ -186,10 +209,10 @@ def _draw(docs: DataFrame, labels: DataFrame, max_examples: int, max_bytes: int)
         rows = first(lengths.where(F.col("length") <= max_bytes), label, max_examples, "text_hash").collect()
         totals = accumulate(row.length for row in rows)
         chosen += [(row.turn, row.text_hash) for row, total in zip(rows, totals) if total <= max_bytes]
-    keys = pa.table(list(np.array(chosen, np.int64).reshape(-1, 2).T), names=["turn", "text_hash"])
-    sample = examples.join(F.broadcast(docs.sparkSession.createDataFrame(keys)), keys.column_names).toArrow()
-    ordered = sample.sort_by([(name, "ascending") for name in keys.column_names])
-    return ordered, [sizes["ordinary"], sizes["toxic"]]
+    keys = np.array(sorted(chosen), np.int64).reshape(-1, 2)
+    places = pa.table([*keys.T, np.arange(len(keys))], names=["turn", "text_hash", "place"])
+    sample = examples.join(F.broadcast(docs.sparkSession.createDataFrame(places)), ["turn", "text_hash"])
+    return sample, [sizes["ordinary"], sizes["toxic"]]
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:

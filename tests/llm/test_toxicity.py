@@ -1,6 +1,7 @@
 """The compression classifier on held-out documents. The rude words are made up for these tests."""
 
 import random
+import tracemalloc
 
 import pytest
 from pyspark.sql import functions as F
@@ -60,6 +61,20 @@ def test_the_sample_is_bounded_and_does_not_depend_on_partitioning(examples):
     assert first.dictionaries == second.dictionaries and first.weights == pytest.approx(second.weights)
 
 
+def test_fitting_leaves_the_texts_on_the_executors(spark):
+    texts = [(n, (prose if n % 4 else rude)(n, 3000)) for n in range(200)]
+    labels = frame(spark, [(n, int(n % 4 == 0)) for n, _ in texts], LABEL_SCHEMA)
+    docs, n_bytes = docs_frame(spark, texts), sum(len(text) for _, text in texts)
+    tracemalloc.start()
+    try:
+        fitted = ToxicityModel.fit(docs, labels)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert all(word.title().encode() in fitted.dictionaries.toxic for word in RUDE)
+    assert peak < n_bytes
+
+
 @pytest.mark.parametrize("known", ["toxic = 0", "false"])
 def test_without_toxic_examples_nothing_is_toxic(examples, known):
     docs, labels = examples
