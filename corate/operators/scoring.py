@@ -19,6 +19,12 @@ from corate.operators.skew import KeySplit, count_up, look_up
 
 # Tasks that look up the terms of chosen candidates are sized for this many of them per user.
 CHOSEN_PER_USER = 16
+# Repeats count as few if they add at most this share to the rows, and no rating has more than this many copies.
+FEW_REPEATS = 0.1
+FEW_COPIES = 100
+
+# While the ratings add up to less than this, a double holds every sum of their hundredths exactly.
+_EXACT_SUM = 1e13
 
 
 def score_terms(
@@ -105,23 +111,38 @@ def owned_contributions(candidates: DataFrame, load: Workload, totals: DataFrame
 def score_steps(profiles: DataFrame, matrix: DataFrame) -> DataFrame:
     """Every rounded score broken into its terms, each with its ``step`` and ``running_score``.
 
-    Steps go by source movie and then by term. ``profiles`` must have ``copies``: the window sees
-    equal ratings as one row, and their steps are worked out from it afterwards.
+    Steps go by source movie and then by term. ``profiles`` must have ``copies``. Few repeats get rows
+    of their own before the product, so that each term is one step. Many would swell its sort: then
+    the window sees equal ratings as one row, and their steps are worked out from it afterwards.
     """
     so_far = (
-        Window.partitionBy(*CANDIDATE)
+        Window.partitionBy(*USER_ITEM, "task")
         .orderBy("source_id", "amount")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     amount, copies = F.col("amount"), F.col("copies")
-    runs = (
-        score_terms(profiles, matrix)
-        .select(*CANDIDATE, "source_id", copies, hundredths(F.col("term")).alias("amount"))
-        .withColumns({"steps": F.sum(copies).over(so_far), "sum": F.sum(copies * amount).over(so_far)})
-    )
-    most_copies = profiles.agg(F.max(copies)).first()[0] or 0
-    still_to_come = copies - F.col("copy")
-    return count_up(runs, "copies", "copy", most_copies, USER_ITEM).select(
+    most_copies, few_repeats, exact = profiles.selectExpr(
+        "coalesce(max(copies), 0)",
+        f"avg(copies - 1) <= {FEW_REPEATS} and max(copies) <= {FEW_COPIES}",
+        f"sum(abs(rating) * copies) < {_EXACT_SUM}",
+    ).first()
+
+    def unfolded(rows: DataFrame) -> DataFrame:
+        return count_up(rows, "copies", "copy", most_copies, USER_ITEM)
+
+    def amounts(ratings: DataFrame) -> DataFrame:
+        rounded = hundredths(F.col("term")).alias("amount")
+        return score_terms(ratings, matrix).select(*CANDIDATE, "source_id", copies, rounded)
+
+    if few_repeats and exact:
+        sums = {"steps": F.row_number().over(so_far), "sum": F.sum(amount).over(so_far)}
+        steps = amounts(unfolded(profiles).drop("copies", "copy")).withColumns(sums)
+        still_to_come = F.lit(0)
+    else:
+        sums = {"steps": F.sum(copies).over(so_far), "sum": F.sum(copies * amount).over(so_far)}
+        steps = unfolded(amounts(profiles).withColumns(sums))
+        still_to_come = copies - F.col("copy")
+    return steps.select(
         *USER_ITEM,
         (F.col("steps") - still_to_come).cast("int").alias("step"),
         "source_id",
