@@ -7,6 +7,7 @@ table. Scores and recommendations may also be given as the packed table of ``Sco
 """
 
 from collections.abc import Callable
+from math import inf
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,10 @@ from corate.sources.quarantine import screen
 # The columns of ``read_lines`` that put lines into reading order.
 READING_ORDER = ("file_name", "split_start", "line_id")
 
+# A range of users spans this many quantiles. A user who fills one of them is too large to keep in one piece.
+_QUANTILES_PER_RANGE = 8
+_RANGE = "_range"
+
 
 class LineFeedFiles(str):
     """A path to files in which only LF ends a line, so that a CR is a character like any other."""
@@ -110,8 +115,11 @@ def order_by_key(rows: DataFrame, *keys: str) -> DataFrame:
     """Sort across partitions. Ranges cover all keys, so a hot first key spans several tasks.
 
     Rows that came from lines may repeat all keys. Their ``line_id`` then cuts the copies apart.
+    Rows that already name their range are not sampled.
     """
     order = [*keys, "line_id"] if "line_id" in rows.columns else keys
+    if _RANGE in rows.columns:
+        return rows.repartitionById(_range_count(rows), _RANGE).drop(_RANGE).sortWithinPartitions(*order)
     return rows.repartitionByRange(*order).sortWithinPartitions(*order)
 
 
@@ -125,4 +133,27 @@ def _write_scored(rows: DataFrame, label: str, entry: Callable[[Column, Column],
     runs = rows.select("user_id", F.col("item_id")[0].alias("item_id"), entries)
     user = F.concat("user_id", F.lit("\t"))
     lines = F.concat(user, F.replace("entries", F.lit("\n"), F.concat(F.lit("\n"), user)))
-    return write_lines(runs, lines, ["user_id", "item_id"], path)
+    return write_lines(_in_ranges_of_users(runs), lines, ["user_id", "item_id"], path)
+
+
+def _in_ranges_of_users(rows: DataFrame) -> DataFrame:
+    """Name each row's range from the user ids alone. Spark's own sampling would compute all columns for it.
+
+    If one user has a large part of a range, the rows are left to that sampling, which can split a user.
+    """
+    # Python workers import this module too, and should not have to hold MLlib.
+    from pyspark.ml.feature import Bucketizer
+
+    n_quantiles = _QUANTILES_PER_RANGE * _range_count(rows)
+    quantiles = rows.approxQuantile("user_id", [i / n_quantiles for i in range(n_quantiles)], 0.1 / n_quantiles)
+    if len(set(quantiles)) < n_quantiles:
+        return rows
+    bounds = quantiles[_QUANTILES_PER_RANGE::_QUANTILES_PER_RANGE]
+    if not bounds:
+        return rows.withColumn(_RANGE, F.lit(0))
+    ranges = Bucketizer(splits=[-inf, *bounds, inf], inputCol="user_id", outputCol=_RANGE).transform(rows)
+    return ranges.withColumn(_RANGE, F.coalesce(F.col(_RANGE).cast("int"), F.lit(0)))
+
+
+def _range_count(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
