@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from corate.operators.lists import attach_titles, exclude_seen, filter_min_score, top_k
 from corate.operators.matrix import cooccurrence, history_cooccurrence, one_row_per_cell, side_by_side
+from corate.operators.pairs import mirror
 from corate.operators.product import Workload
 from corate.operators.ratings import distinct_ratings, folded, user_histories
 from corate.operators.runs import ScoreRuns
@@ -201,7 +202,7 @@ def run_chain(
         if stage == "histories":
             return _write_histories(rated(), output)
         if stage == "matrix":
-            return _write_matrix(cooccurrence(folded(rated())), output)
+            return _write_matrix(cooccurrence(folded(rated())), output, symmetric=True)
         if stage == "scores":
             return scored().rows()
         names = text.read_titles(spark, titles, quarantine("titles"))
@@ -250,8 +251,9 @@ def _write_histories(ratings: DataFrame, output: str) -> DataFrame:
     return histories
 
 
-def _write_matrix(cells: DataFrame, output: str) -> DataFrame:
-    matrix = materialize(cells)
+def _write_matrix(cells: DataFrame, output: str, symmetric: bool = False) -> DataFrame:
+    """Write and return all cells. If they are ``symmetric``, one half is stored, and mirrored when it is read."""
+    matrix = mirror(materialize(cells.where("item_a <= item_b"))) if symmetric else materialize(cells)
     text.write_cooccurrence(matrix, output)
     return matrix
 

@@ -4,11 +4,11 @@ from pathlib import Path
 
 import pytest
 
-from corate import cli, run_chain
+from corate import Recommender, cli, run_chain
 from corate.plans.chain import STAGES, ChangedInputError
 from corate.sources import text
 from corate.sources.quarantine import MalformedLineError
-from tests.samples import RATINGS, TITLES, csv_lines, read_text, rows_of, write_text
+from tests.samples import LARGEST_ID, RATINGS, SMALLEST_ID, TITLES, csv_lines, frame, read_text, rows_of, write_text
 
 RESULT_LINES = [
     "1\tSalt, Sand and Stone:1.57",
@@ -50,6 +50,17 @@ def test_the_chain_writes_all_four_folders(whole_run):
     assert read_text(whole_run.folders["results"]) == RESULT_LINES
 
 
+@pytest.mark.parametrize("rows", [[*RATINGS, (1, 10, 5.0), (8, LARGEST_ID, -1.0), (8, SMALLEST_ID, 0.0)], []])
+def test_the_chain_stores_half_of_the_matrix_and_delivers_all_of_it(spark, inputs, tmp_path, rows):
+    ratings = write_text(tmp_path / "ratings.txt", [*csv_lines(rows), "", "1,,3"])
+    run = run_chain(spark, ratings, *inputs[1:], f"{tmp_path}/stages", f"{tmp_path}/out", last_stage="matrix")
+    cells = rows_of(Recommender.fit(frame(spark, rows)).matrix)
+    assert rows_of(run.tables["matrix"]) == cells
+    assert read_text(run.folders["matrix"]) == [f"{a}:{b}\t{n}" for a, b, n in cells]
+    stored = spark.read.parquet(*run.tables["matrix"].inputFiles())
+    assert rows_of(stored) == [(a, b, n) for a, b, n in cells if a <= b]
+
+
 def test_stages_run_one_by_one_give_the_same_files(spark, inputs, whole_run, tmp_path):
     ratings, seen, titles = inputs
     histories, matrix, scores, results = (f"{tmp_path}/{stage}" for stage in STAGES)
