@@ -40,26 +40,27 @@ class Owners:
     """The tasks in which each user is scored.
 
     ``homes`` has a user's first ``task`` and their number of ``stripes``, a power of two up to
-    ``max_stripes``. Without it, the id alone decides.
+    ``max_stripes``, for profiles of up to ``longest`` rows. Without it, the id alone decides.
     """
 
     tasks: Tasks
     homes: DataFrame | None = None
     max_stripes: int = 1
+    longest: int = 0
 
     @property
     def per_user(self) -> list[str]:
         """The keys that group rows by user, without a shuffle if no user has stripes."""
         return ["task", "user_id"] if self.max_stripes == 1 else ["user_id"]
 
-    def of_profiles(self, profiles: DataFrame, longest: int) -> DataFrame:
-        """``of_users`` for a stored table with up to ``longest`` rows per user. The result is cheap to read again."""
+    def of_profiles(self, profiles: DataFrame, n_rows: int) -> DataFrame:
+        """``of_users`` for a stored table of ``n_rows`` profile entries. The result is cheap to read again."""
         if self.homes is None:
             return self.of_users(profiles)
-        if longest > skew.ROWS_PER_TASK:
+        if self.longest > skew.ROWS_PER_TASK:
             at_home = skew.look_up(profiles, self.homes, ["user_id"], ["item_id"])
         else:
-            none_hot = skew.KeySplit(["user_id"], None, row_count(self.homes), row_count(profiles))
+            none_hot = skew.KeySplit(["user_id"], None, row_count(self.homes), n_rows)
             at_home = none_hot.look_up(profiles, self.homes, ["item_id"], 2)
         return materialize(self._in_every_stripe(at_home))
 
@@ -94,7 +95,7 @@ class Workload:
     says into how many the wide ones are cut. Rows that are alike tend to agree in their ``landmarks``,
     the first and the strongest of their movies.
     ``n_cells`` counts the cells that take part. If that is not all of them, ``needed_rows`` has
-    the ``item_a`` of their rows. ``longest`` is the length of the longest such row or profile.
+    the ``item_a`` of their rows. ``widest`` is the width of the widest such row.
     """
 
     profiles: DataFrame
@@ -105,7 +106,7 @@ class Workload:
     pieces: skew.KeySplit
     needed_rows: DataFrame | None
     n_cells: int
-    longest: int
+    widest: int
     n_terms: float
     n_head_terms: float
     has_negative_cells: bool
@@ -113,15 +114,14 @@ class Workload:
 
     @classmethod
     def measure(cls, profiles: DataFrame, matrix: DataFrame, owners: Owners | None = None) -> "Workload":
-        """Count the cells and profile entries of each movie, and the entries of each user.
+        """Count the cells and profile entries of each movie.
 
         A part of a larger product can keep its users where they are, with the ``owners`` of that.
         """
         tallies = (
             matrix.selectExpr("item_a as item_id", "item_b", "n")
             .unionByName(profiles.select("item_id"), allowMissingColumns=True)
-            .unionByName(profiles.select("user_id"), allowMissingColumns=True)
-            .groupBy("item_id", "user_id")
+            .groupBy("item_id")
             .agg(
                 F.expr("sum(n) as total"),
                 F.expr("min(n) as lowest"),
@@ -136,13 +136,13 @@ class Workload:
             tallies.selectExpr("*", shares),
             keep="width > 0",
             n_items="count(item_id)",
-            n_entries="sum(if(item_id is null, entries, 0))",
+            n_entries="sum(entries)",
             n_hot="count_if(shares > 1)",
             n_wide=f"count_if(width > {STRIPE_WIDTH})",
             n_negative="count_if(lowest < 0)",
             n_cells="sum(width)",
             n_needed="sum(if(entries > 0, width, 0))",
-            longest="max(if(item_id is null, entries, if(entries > 0, width, 0)))",
+            widest="max(if(entries > 0, width, 0))",
             n_terms="sum(entries * width)",
             n_head_terms=f"sum(entries * least(width, {HEAD_WIDTH}))",
         )
@@ -160,7 +160,7 @@ class Workload:
             pieces=skew.KeySplit(["item_id"], skew.hot_keys(pieces, ["item_id"], count["n_wide"]), count["n_items"]),
             needed_rows=needed_rows if few_needed else None,
             n_cells=count["n_needed" if few_needed else "n_cells"],
-            longest=max(1, count["longest"]),
+            widest=count["widest"],
             n_terms=count["n_terms"],
             n_head_terms=count["n_head_terms"],
             has_negative_cells=count["n_negative"] > 0,
@@ -173,25 +173,33 @@ class Workload:
         if self.given_owners:
             return self.given_owners
         tasks = Tasks(skew.task_count(self.rows.sparkSession, self.n_terms, TERMS_PER_TASK))
-        # A user has no more terms than the matrix has cells, unless the profile repeats movies heavily.
-        bounded_users = self.longest <= max(STRIPE_WIDTH, self.raters.n_keys)
-        if bounded_users and skew.fits_broadcast(self.n_cells * _CELL_VALUES):
+        if skew.fits_broadcast(self.n_cells * _CELL_VALUES) and self._has_bounded_users():
             return Owners(tasks)
         costs = self.raters.look_up(self.profiles.select("user_id", "item_id"), self.rows.drop("total"), ["user_id"], 2)
         doublings = f"least(ceil(log2(ceil(sum(width) / {skew.ROWS_PER_TASK}))), {tasks.count.bit_length() - 1})"
         users = costs.groupBy("user_id").agg(
             F.expr("max_by(item_id, n_terms) as anchor"),
             F.expr("sum(width) as work"),
+            F.expr("count(*) as length"),
             F.expr(f"shiftleft(1, int({doublings})) as stripes"),
         )
-        users, measured = materialize_measured(users, max_stripes="max(stripes)")
-        homes = counted(tasks.deal_in_order(users, "user_id", self.n_terms, self.landmarks))
-        return Owners(tasks, homes, measured["max_stripes"] or 1)
+        users, measured = materialize_measured(
+            users, max_stripes="max(stripes)", of_other_users="sum(length) - max(length)"
+        )
+        homes = counted(tasks.deal_in_order(users.drop("length"), "user_id", self.n_terms, self.landmarks))
+        # Entries without a matrix row were not counted here, and might all belong to the longest profile.
+        longest = self.raters.n_rows - (measured["of_other_users"] or 0)
+        return Owners(tasks, homes, measured["max_stripes"] or 1, longest)
+
+    def _has_bounded_users(self) -> bool:
+        """A user has no more terms than the matrix has cells, unless the profile repeats movies heavily."""
+        longest = self.profiles.groupBy("user_id").count().agg(F.max("count")).first()[0] or 0
+        return max(longest, self.widest) <= max(STRIPE_WIDTH, self.raters.n_keys)
 
     @cached_property
     def entries(self) -> DataFrame:
         """The profile entries, with a copy for each ``task`` of their user."""
-        return self.owners.of_profiles(self.profiles, self.longest)
+        return self.owners.of_profiles(self.profiles, self.raters.n_rows)
 
     @cached_property
     def requests(self) -> tuple[DataFrame, float]:

@@ -2,8 +2,11 @@
 
 import pytest
 
-from corate.sources import text
-from tests.samples import LARGEST_ID, SMALLEST_ID, read_text
+from corate.operators import skew
+from corate.operators.product import Workload
+from corate.sources import scratch, text
+from tests.samples import LARGEST_ID, RATINGS, SMALLEST_ID, frame, read_text, rows_of
+from tests.test_recommender import CELL_SCHEMA, CELLS
 from tests.test_scale import largest_share, plan_of
 
 RUN_SCHEMA = "user_id bigint, item_id array<bigint>, title array<string>, score array<double>"
@@ -47,3 +50,17 @@ def test_a_run_without_a_user_comes_first(spark, tmp_path):
     runs = [(user, [1], ["A"], [1.0]) for user in (*range(100), None)]
     text.write_scores(spark.createDataFrame(runs, RUN_SCHEMA), f"{tmp_path}/out")
     assert read_text(tmp_path / "out") == ["", *(f"{user}\t1:1.0" for user in range(100))]
+
+
+def test_a_product_is_measured_in_one_scan_of_each_table(spark, monkeypatch):
+    rows = [*RATINGS, (1, 10, 5.0), (1, None, 1.0), *((7, item, 2.0) for item in range(100, 120))]
+    profiles = scratch.materialize(frame(spark, [*rows, (None, 10, 1.0)]))
+    matrix = scratch.materialize(frame(spark, CELLS, CELL_SCHEMA))
+    store, plans = scratch._store, []
+    monkeypatch.setattr(scratch, "_store", lambda table, path: plans.append(plan_of(table)) or store(table, path))
+    monkeypatch.setattr(skew, "BROADCAST_VALUES", 0)
+    load = Workload.measure(profiles, matrix)
+    assert [plan.count("FileScan") for plan in plans] == [2]
+    # Most of the 21 movies of user 7 have no matrix row.
+    assert load.owners.longest >= 21
+    assert rows_of(load.entries, *profiles.columns) == rows_of(frame(spark, rows))
