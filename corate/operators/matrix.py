explain_recommendations: reuse what scoring has already read

Symptom: explain_recommendations read 42.9 million rows for 1.8 million ratings.
Evidence: After scoring it stored the lists and scanned them three times, scanned the ratings and the matrix twice more each, and joined lists with ratings twice.
Fix: Lists keep their task and pick their terms from the rows and totals that scoring has shuffled, in one plan. With more than 128 terms per rating, single cells are looked up as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2951 -> 2833 s, shuffle 7.37 -> 4.78 GB, spill 0.00 -> 0.00 GB, read 3.31 -> 2.06 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 470 -> 336 MB; at 6 GB of input CPU 12274 -> 12575 s, shuffle 49.58 -> 34.91 GB, spill 0.00 -> 0.00 GB, read 21.27 -> 14.28 GB, longest task 10 -> 20 s, peak JVM execution memory of a task 839 -> 806 MB.

@@ -6,7 +6,7 @@ matrix is sparse and symmetric, and it includes each movie with itself.
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corate.operators.packing import joined_lists
@@ -68,9 +68,12 @@ def cooccurrence_change(counts: DataFrame) -> DataFrame:
     return mirror(upper.where("change != 0"))
 
 
-def row_totals(matrix: DataFrame) -> DataFrame:
-    """``item_id, total``: the sum of each matrix row, the divisor of all that movie's scores."""
-    return matrix.groupBy(F.col("item_a").alias("item_id")).agg(F.sum("n").alias("total"))
+def row_totals(matrix: DataFrame, *tallies: Column) -> DataFrame:
+    """``item_id, total``: the sum of each matrix row, the divisor of all that movie's scores.
+
+    ``tallies`` are further aggregates of each row, taken in the same pass.
+    """
+    return matrix.groupBy(F.col("item_a").alias("item_id")).agg(F.sum("n").alias("total"), *tallies)
 
 
 def history_lengths(interactions: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from corate.operators import skew
+from corate.operators.matrix import row_totals
 from corate.operators.tasks import Tasks
 from corate.sources.scratch import counted, materialize, materialize_measured, projection, row_count
 
@@ -70,6 +71,8 @@ class Owners:
 
     def of_candidates(self, rows: DataFrame) -> DataFrame:
         """Add the ``task`` that scores each row's movie for its user. Users without terms may be left out."""
+        if "task" in rows.columns:
+            return rows
         task = (F.col("task") + _share("item_id", F.col("stripes"))) % self.tasks.count
         return self._at_home(rows).withColumn("task", task).drop("stripes")
 
@@ -118,18 +121,14 @@ class Workload:
 
         A part of a larger product can keep its users where they are, with the ``owners`` of that.
         """
-        tallies = (
-            matrix.selectExpr("item_a as item_id", "item_b", "n")
-            .unionByName(profiles.select("item_id"), allowMissingColumns=True)
-            .groupBy("item_id")
-            .agg(
-                F.expr("sum(n) as total"),
-                F.expr("min(n) as lowest"),
-                F.expr("min(item_b) as first_id"),
-                F.expr("max_by(item_b, if(item_b = item_id, null, n)) as strongest_id"),
-                F.count("n").alias("width"),
-                F.expr("double(count_if(n is null)) as entries"),
-            )
+        entries = profiles.selectExpr("item_id as item_a")
+        tallies = row_totals(
+            matrix.select("item_a", "item_b", "n").unionByName(entries, allowMissingColumns=True),
+            F.expr("min(n) as lowest"),
+            F.expr("min(item_b) as first_id"),
+            F.expr("max_by(item_b, if(item_b = item_a, null, n)) as strongest_id"),
+            F.count("n").alias("width"),
+            F.expr("double(count_if(n is null)) as entries"),
         )
         shares = f"int(ceil(entries / {skew.ROWS_PER_TASK})) as shares"
         items, measured = materialize_measured(
@@ -231,11 +230,12 @@ class Workload:
         return self.owners.tasks.look_up(rows, values, ["item_id"], how, wanted=reach)
 
 
-def multiply(load: Workload, cells: DataFrame, *carried: str) -> DataFrame:
+def multiply(load: Workload, cells: DataFrame, *carried: str, by_user: bool = True) -> DataFrame:
     """One row per profile entry of ``load`` and cell in the row of its movie, in its ``task``.
 
     The profile's movie becomes ``source_id`` and the cell's ``item_b`` becomes ``item_id``. The
     columns ``carried`` of the profile come along, as do all of the cell's, so pass only those needed.
+    Terms that are only filtered, not summed, need not be brought together ``by_user``.
     """
     owners = load.owners
     if owners.max_stripes == 1 and skew.fits_broadcast(load.n_cells * len(cells.columns)):
@@ -248,8 +248,9 @@ def multiply(load: Workload, cells: DataFrame, *carried: str) -> DataFrame:
     entries = owners.tasks.send(load.entries.select(*request, "user_id", *carried))
     supplied = entries.join(_packed_rows(load, cells, values).hint("merge"), request).drop("stripes", "stripe")
     # With a user's terms together, their sums stay in the cache, and a spill cuts few of them in two.
-    ordered = supplied.sortWithinPartitions("user_id").withColumnRenamed("item_id", "source_id")
-    unfolded = ordered.select("*", F.posexplode("item_b").alias("position", "item_id"))
+    ordered = supplied.sortWithinPartitions("user_id") if by_user else supplied
+    sources = ordered.withColumnRenamed("item_id", "source_id")
+    unfolded = sources.select("*", F.posexplode("item_b").alias("position", "item_id"))
     fields = {name: F.expr(f"{name}[position]") for name in values}
     return unfolded.withColumns(fields).drop("item_b", "position")
 

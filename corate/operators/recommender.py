@@ -24,6 +24,8 @@ from corate.sources.scratch import counted, materialize, row_count
 
 # To score at most this share of the ratings, no more of the matrix is built than they need.
 FEW_PROFILES = 0.02
+# Up to this many terms per rating, going through them again costs less than shuffling single cells.
+FEW_TERMS = 128
 
 
 @dataclass(frozen=True)
@@ -57,8 +59,10 @@ class Recommender:
         return replace(self, profiles=materialize(of_users(self.profiles, users)))
 
     def divisors(self) -> DataFrame:
-        """The stored ``total`` of each movie."""
-        return counted(row_totals(self.matrix)) if self.totals is None else self.totals
+        """The stored ``total`` of each movie. Once the product is measured, it has them."""
+        if self.totals is not None:
+            return self.totals
+        return self.load.totals if "load" in vars(self) else counted(row_totals(self.matrix))
 
     def pruned_cells(self, n_neighbors: int) -> DataFrame:
         """Each movie's strongest neighbours with their ``rank``, and its diagonal at rank 0."""
@@ -70,9 +74,10 @@ class Recommender:
         scores = sum_scores(score_terms(self.profiles, self.matrix, self.totals, self.load))
         return scores.where("not rated").drop("rated")
 
-    def top_lists(self, k: int, by: Column | str = "score") -> DataFrame:
-        """Each user's ``k`` best candidates with their ``rank``."""
-        return self.owned_lists(k, by).drop("task")
+    def top_lists(self, k: int, by: Column | str = "score", with_task: bool = False) -> DataFrame:
+        """Each user's ``k`` best candidates with their ``rank``. Keeping their ``task`` saves ``explain`` a join."""
+        lists = self.owned_lists(k, by)
+        return lists if with_task else lists.drop("task")
 
     def owned_lists(self, k: int, by: Column | str = "score") -> DataFrame:
         """``top_lists`` with the ``task`` that each entry has in ``load``, for steps that go on there."""
@@ -80,10 +85,12 @@ class Recommender:
 
     def explain(self, lists: DataFrame) -> DataFrame:
         """Add the rated movie that contributes most to each entry, its amount, and ``n_sources``."""
-        entries = materialize(self.load.owners.of_candidates(lists))
-        terms = owned_contributions(entries, self.load, self.divisors())
+        load = self.load
+        whole_rows = load.n_terms <= FEW_TERMS * load.raters.n_rows
+        entries = load.owners.of_candidates(lists)
+        terms = owned_contributions(entries if whole_rows else materialize(entries), load, self.divisors(), whole_rows)
         amount = F.col("product") / F.col("total")
-        reasons = terms.groupBy("task", *lists.columns).agg(
+        reasons = terms.groupBy(*entries.drop("task").columns, "task").agg(
             F.min_by("source_id", F.struct(-amount, "source_id")).alias("source_id"),
             F.max(amount).alias("contribution"),
             F.count("*").alias("n_sources"),

@@ -94,17 +94,25 @@ def contributions(candidates: DataFrame, profiles: DataFrame, matrix: DataFrame)
     return terms.withColumn("product", F.col("rating") * F.col("n"))
 
 
-def owned_contributions(candidates: DataFrame, load: Workload, totals: DataFrame) -> DataFrame:
+def owned_contributions(
+    candidates: DataFrame, load: Workload, totals: DataFrame, whole_rows: bool = False
+) -> DataFrame:
     """``contributions`` with the candidate's ``total``, for stored candidates that have their ``task`` in ``load``.
 
-    The terms stay in that task, which asks once for each cell that its users need.
+    The terms stay in that task, which asks once for each cell that its users need. With
+    ``whole_rows`` it picks them from the matrix rows that it is sent for scoring. The candidates
+    are then read once and need not be stored, so a plan that also scores them reuses its shuffles.
     """
     tasks = load.owners.tasks
-    sources = tasks.send(load.entries.selectExpr("task", "user_id", "item_id as source_id", "rating"))
-    cells = load.matrix.selectExpr("item_a as source_id", "item_b as item_id", "n")
-    wanted = sources.join(tasks.send(candidates).hint("merge"), ["task", "user_id"])
-    terms = tasks.look_up(wanted, cells, ["source_id", "item_id"])
-    terms = tasks.look_up(terms, totals.select("item_id", "total"), ["item_id"], wanted=candidates)
+    if whole_rows:
+        cells = normalize_cooccurrence(load.matrix, totals).drop("weight")
+        terms = tasks.look_up(multiply(load, cells, "rating", by_user=False), candidates, USER_ITEM)
+    else:
+        sources = tasks.send(load.entries.selectExpr("task", "user_id", "item_id as source_id", "rating"))
+        cells = load.matrix.selectExpr("item_a as source_id", "item_b as item_id", "n")
+        wanted = sources.join(tasks.send(candidates).hint("merge"), ["task", "user_id"])
+        terms = tasks.look_up(wanted, cells, ["source_id", "item_id"])
+        terms = tasks.look_up(terms, totals.select("item_id", "total"), ["item_id"], wanted=candidates)
     return terms.withColumn("product", F.col("rating") * F.col("n"))
 
 

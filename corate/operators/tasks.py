@@ -65,7 +65,10 @@ class Tasks:
     ) -> DataFrame:
         """Join ``rows`` where they lie with ``table``. A task asks once for a key, so none is hot.
 
-        ``rows`` are computed twice, unless ``wanted`` has the keys that each task may need.
+        ``rows`` are computed twice, unless ``wanted`` has the keys that each task may need, or the
+        rows of ``table`` already name the ``task`` that they are for.
         """
+        if "task" in table.columns:
+            return self.join(rows, table, keys, how)
         questions = (rows if wanted is None else wanted).select("task", *keys).distinct()
         return self.join(rows, questions.join(table.hint("merge"), keys), keys, how)

@@ -138,7 +138,8 @@ def approx_top_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 def explain_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each top-ten entry, the "because you rated" movie and how much it adds to the score."""
     model = inputs.model(spark, data_dir)
-    reasons = model.explain(model.top_lists(LIST_LENGTH).select("user_id", "item_id", "rank", "score"))
+    lists = model.top_lists(LIST_LENGTH, with_task=True)
+    reasons = model.explain(lists.select("user_id", "item_id", "rank", "score", "task"))
     return attach_titles(reasons, read_table(spark, data_dir, "movies"), "source_id", "source_title")
 
 
